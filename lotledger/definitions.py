@@ -2,32 +2,34 @@
 
 The ``.sql`` files beside the code state each result in DuckDB's dialect, in the most direct way
 and with no thought for scale. They are documentation that can be run: the tests hold every Spark
-query to its statement. A file can select from another by that file's name.
+query to its statement.
+
+A file selects from another by that file's name. To state a variant of a query, it defines the
+tables or steps that differ in its own ``WITH`` and selects from ``($query)``.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from functools import cache
 from graphlib import TopologicalSorter
 from pathlib import Path
 
 from lotledger.sources.schemas import TABLES, SourceTable
 
-_TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
-
 
-def sql_definition(name: str) -> str:
-    """One self-contained statement for the named query, over the source tables under their own names."""
-    statements = _statements()
+def sql_definition(name: str, given: Collection[str] = ()) -> str:
+    """One statement for the named query over the source tables, with all its steps but the ``given`` ones."""
+    statements = {step: sql for step, sql in _statements().items() if step not in given}
     needs: dict[str, list[str]] = {}
     pending = [name]
     while pending:
-        current = pending.pop()
-        needs[current] = [used for used in _TABLE_NAME.findall(statements[current]) if used in statements]
-        pending.extend(used for used in needs[current] if used not in needs)
-    steps = ",\n".join(f"{step} AS (\n{statements[step]})" for step in TopologicalSorter(needs).static_order())
-    return f"WITH {steps}\nSELECT * FROM {name}"
+        step = pending.pop()
+        needs[step] = [used for used in re.findall(r"(?:FROM|JOIN) (\w+)", statements[step]) if used in statements]
+        pending.extend(used for used in needs[step] if used not in needs)
+    steps = (f"{step} AS (\n{_with_variants(statements[step])})" for step in TopologicalSorter(needs).static_order())
+    return f"WITH {', '.join(steps)}\nSELECT * FROM {name}"
 
 
 def has_sql_definition(name: str) -> bool:
@@ -35,6 +37,11 @@ def has_sql_definition(name: str) -> bool:
     return name in _statements()
 
 
+def _with_variants(sql: str) -> str:
+    own_steps = re.findall(r"(\w+) AS \(", sql)
+    return re.sub(r"\$(\w+)", lambda variant: sql_definition(variant[1], own_steps), sql)
+
+
 @cache
 def _statements() -> dict[str, str]:
     """Every file's statement, and as ``clean_<table>`` each source table with its codes normalised."""

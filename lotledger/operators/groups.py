@@ -38,6 +38,10 @@ class Groups:
     def __init__(self, keys: Sequence[str]):
         self.keys = keys
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Drop repeated rows, in the same shuffle that the other calculations need."""
+        return rows.repartition(*self.keys).distinct()
+
     def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates of its whole group to every row."""
         group = Window.partitionBy(*self.keys)
@@ -72,6 +76,9 @@ class HotGroups(Groups):
         super().__init__(keys)
         self._slices = Groups([*keys, "_slice"])
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct()
+
     def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         totals = rows.groupBy(*self.keys).agg(*(value.alias(name) for name, value in aggregates.items()))
         return join_null_safe(rows, F.broadcast(totals), self.keys, "inner")

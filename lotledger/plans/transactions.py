@@ -121,7 +121,7 @@ class Reconciler:
         if self.rules.include_passing:
             itemized.append(passing_rows(assessed, self.credits))
         unmatched = as_whole_posting(unmatched_rows(assessed), UNMATCHED)
-        return assemble(ledger, unmatched, itemized, self.return_lines, self.codes)
+        return assemble(inventory_rows(ledger, self.rules), unmatched, itemized, self.return_lines, self.codes)
 
 
 def has_amount() -> Column:
@@ -135,18 +135,23 @@ def reported_lines(erp: Extract) -> DataFrame:
     return lines.withColumnsRenamed({"so_prod_key": "line_product", "so_rtdtl_crmoamt": "line_credit"})
 
 
+def inventory_rows(ledger: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The entries that book stock and name a return line, which need not exist."""
+    rows = stock_postings(ledger, *entry_fields(), F.lit(INVENTORY).alias("type"))
+    return rows if rules.count_repeats else rows.distinct()
+
+
 def assemble(
-    ledger: DataFrame,
+    inventory: DataFrame,
     unmatched: DataFrame,
     itemized: Sequence[DataFrame],
     return_lines: DataFrame,
     codes: DataFrame,
 ) -> DataFrame:
-    """Put the ledger's inventory rows and the memo rows together as the published columns.
+    """Put the inventory rows and the memo rows together as the published columns.
 
     ``itemized`` are memo rows that point at a return line and ``unmatched`` those that don't.
     """
-    inventory = stock_postings(ledger, *entry_fields(), F.lit(INVENTORY).alias("type"))
     pointing = stack([inventory, stack(itemized).withColumnRenamed("in_brnch_key", "so_brnch_key")])
     rows = with_code_names(stack([_with_lines(pointing, return_lines), unmatched]), codes)
     defaults = {name: value for name, value in TRANSACTION_COLUMNS.items() if value is not None}

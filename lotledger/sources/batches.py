@@ -34,10 +34,7 @@ class AppendTable:
         """The numbers of the complete batches, ascending."""
         names = files.children(self.spark, self.path)
         numbers = sorted(int(name.removeprefix("batch-")) for name in names if name.startswith("batch-"))
-        # Batches are written one after another, so only the newest can be unfinished.
-        if numbers and not is_complete(self.spark, self._folder(numbers[-1])):
-            numbers.pop()
-        return numbers
+        return [number for number in numbers if is_complete(self.spark, self._folder(number))]
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch. Later batches don't change the returned rows."""
@@ -66,7 +63,7 @@ class KeyedTable(AppendTable):
     def merge(self, rows: DataFrame, batch: int | None = None, clear: DataFrame | None = None) -> None:
         """Replace the rows of these rows' keys. The keys in ``clear`` lose their old rows as well."""
         changes = rows.withColumn("_live", F.lit(True))
-        if clear is not None:
+        if clear is not None and self.batches():
             cleared = clear.select(*self.key, F.lit(False).alias("_live"))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
         self.append(changes, batch)

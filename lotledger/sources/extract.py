@@ -29,7 +29,7 @@ class Extract:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Extract:
         """Tables stored as ``<folder>/<table name>.parquet``, each a file or a folder of files."""
-        return cls(lambda table: spark.read.parquet(table_path(folder, table)))
+        return cls(lambda table: spark.read.parquet(f"{folder}/{table.file_name}"))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Extract:
@@ -66,11 +66,6 @@ def open_extract(spark: SparkSession, source: Source) -> Extract:
     return source if isinstance(source, Extract) else Extract.from_folder(spark, source)
 
 
-def table_path(folder: str, table: SourceTable) -> str:
-    """Where an extract folder keeps a table."""
-    return f"{folder}/{table.name}.parquet"
-
-
 def conform(rows: DataFrame, table: SourceTable) -> DataFrame:
     """Check rows against the table's declared schema, keep its columns and normalise its codes."""
     table.check(rows.schema)

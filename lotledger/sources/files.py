@@ -30,3 +30,9 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file."""
+    system, location = locate(spark, path)
+    return system.isFile(location)

@@ -52,6 +52,11 @@ class SourceTable:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(name, _TYPES[kind]) for name, kind in self.columns.items()])
 
+    @property
+    def file_name(self) -> str:
+        """The name of the table's file, or folder of files, in an extract folder."""
+        return f"{self.name}.parquet"
+
     @property
     def codes(self) -> list[str]:
         return [name for name, kind in self.columns.items() if kind == "code"]

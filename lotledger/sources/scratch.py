@@ -33,9 +33,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once, and return them as a scan with no lineage behind it."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once, and return them as a scan in their own session or in the one given."""
+    spark = spark or rows.sparkSession
     path = f"{new_folder(spark, label)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
