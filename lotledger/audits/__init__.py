@@ -21,6 +21,7 @@ from lotledger.audits.returns import (
     return_line_fallout,
 )
 from lotledger.audits.validation import ledger_validation
+from lotledger.audits.variance import variance_failure_causes
 
 __all__ = [
     "adjustment_conservation",
@@ -40,4 +41,5 @@ __all__ = [
     "source_key_audit",
     "source_reference_audit",
     "unbalanced_journals",
+    "variance_failure_causes",
 ]

@@ -61,6 +61,7 @@ LINKS = (
 def source_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per source table, how far its key is unique, filled and different from the default 0."""
     erp = open_extract(spark, source)
+    erp.open(*TABLES)
     keys = stack(
         erp[table].selectExpr(f"'{table.name}' AS source_table", f"{_key(table, table.key)} AS key")
         for table in TABLES
@@ -84,6 +85,7 @@ def source_key_audit(spark: SparkSession, source: Source) -> DataFrame:
 def source_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per link between the tables, the child rows whose pointer is incomplete or leads nowhere."""
     erp = open_extract(spark, source)
+    erp.open(*TABLES)
     ends = stack(erp[table].selectExpr(f"inline(array({', '.join(_link_ends(table))}))") for table in TABLES)
     values = ends.groupBy("link", "key").agg(
         F.count_if(~F.col("is_parent")).alias("rows"), F.max("is_parent").alias("has_parent")

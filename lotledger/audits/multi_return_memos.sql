@@ -7,7 +7,9 @@ SELECT
     coalesce(min(postings), 0) AS ledger_lines
 FROM clean_so_rtdtl_tbl
 LEFT JOIN (
-    SELECT gl_cmp_key, in_brnch_key AS so_brnch_key, ar_dbcrm_key, count(DISTINCT system_of_record_natural_id) AS postings
+    SELECT
+        gl_cmp_key, in_brnch_key AS so_brnch_key, ar_dbcrm_key,
+        count(DISTINCT system_of_record_natural_id) AS postings
     FROM memo_postings
     GROUP BY ALL
 ) USING (gl_cmp_key, so_brnch_key, ar_dbcrm_key)

@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger import audits, jobs, models, plans, reports, streaming
-from lotledger.jobs.incremental import Load
+from lotledger.jobs.incremental import Load, merge_load
 from lotledger.jobs.publish import publish
 from lotledger.jobs.restart import STAGES, run_stages
 from lotledger.jobs.restatement import restate
@@ -53,9 +53,8 @@ def _resume(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
     """Merge newly entered ledger rows into the maintained transaction table."""
-    loads = [Load(options.entered_from, options.entered_before)]
-    rows = jobs.transactions_incremental_merge(spark, options.source, options.target, loads, _rules(options))
-    return _counts(rows, "type")
+    load = Load(options.entered_from, options.entered_before)
+    return _counts(merge_load(spark, options.source, options.target, load, _rules(options)), "type")
 
 
 def _restate(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from lotledger.functions.dates import instant
 from lotledger.plans.ledger import ENTRY_KEY
 from lotledger.plans.matching import STANDARD_RULES, Rules
+from lotledger.plans.scope import behind_postings
 from lotledger.plans.transactions import Reconciler
+from lotledger.sources import scratch
 from lotledger.sources.batches import KeyedTable
 from lotledger.sources.extract import Source, open_extract
 from lotledger.sources.schemas import LEDGER, LEDGER_LINE
@@ -41,6 +43,8 @@ class Load:
         return ledger
 
 
+WHOLE_LEDGER = Load()
+
 # The standard schedule: the history, then a catch-up that reaches a month back into it, sent twice.
 HISTORY = Load(end=datetime(2016, 4, 1, tzinfo=timezone.utc))
 CATCH_UP = Load(start=datetime(2016, 3, 1, tzinfo=timezone.utc))
@@ -53,19 +57,29 @@ def transactions_incremental_merge(
     loads: Sequence[Load] = (HISTORY, CATCH_UP, CATCH_UP),
     rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
-    """Merge the loads into the target's `maintained_table`, one after another, and return that table.
+    """`merge_load` for a series of loads, which share one allocation of all the returns."""
+    erp, table = open_extract(spark, source), maintained_table(Target(spark, target))
+    with scratch.scope(spark):
+        reconciler = Reconciler.of(erp, rules).stored()
+        for load in loads:
+            ledger = load.of(erp[LEDGER])
+            table.merge(reconciler.transactions(ledger), clear=entry_keys(ledger))
+    return table.read()
+
+
+def merge_load(
+    spark: SparkSession, source: Source, target: str, load: Load, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Merge a load into the target's `maintained_table`, and return that table.
 
-    A load replaces whatever the table holds for its ledger lines and touches no other line, so
-    loads may overlap, be repeated or be rerun after a stop.
+    Only the documents behind the load are allocated. It replaces whatever the table holds for its
+    ledger lines and touches no other line, so loads may overlap, be repeated or be rerun after a stop.
     """
-    erp = open_extract(spark, source)
-    table = maintained_table(Target(spark, target))
-    reconciler = Reconciler.of(erp, rules)
-    if len(loads) > 1:
-        reconciler = reconciler.stored()
-    for load in loads:
-        ledger = load.of(erp[LEDGER])
-        table.merge(reconciler.transactions(ledger), clear=entry_keys(ledger))
+    erp, table = open_extract(spark, source), maintained_table(Target(spark, target))
+    with scratch.scope(spark):
+        if load != WHOLE_LEDGER:
+            erp = behind_postings(erp, load.of(erp[LEDGER]))
+        table.merge(Reconciler.of(erp, rules).transactions(erp[LEDGER]), clear=entry_keys(erp[LEDGER]))
     return table.read()
 
 

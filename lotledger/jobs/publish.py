@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,11 @@ from lotledger.functions.dates import instant, utc_day
 from lotledger.functions.money import total
 from lotledger.plans.ledger import ENTRY_AMOUNT, ENTRY_KEY
 from lotledger.plans.matching import STANDARD_RULES, Rules
+from lotledger.plans.scope import behind_postings
 from lotledger.plans.transactions import Reconciler
-from lotledger.sources import files
+from lotledger.sources import files, scratch
 from lotledger.sources.extract import Source, open_extract
 from lotledger.sources.schemas import LEDGER
-from lotledger.sources.scratch import materialize
 from lotledger.sources.target import Target
 
 PUBLISHED_TABLE = "transactions_by_period"
@@ -31,9 +32,10 @@ def transactions_period_publish(
 ) -> DataFrame:
     """Publish every period, then publish the period ``reload`` again, and return the `manifest`."""
     erp, path = open_extract(spark, source), Target(spark, target).claim(PUBLISHED_TABLE)
-    reconciler = Reconciler.of(erp).stored()
-    _publish_all(reconciler, erp[LEDGER], path)
-    return manifest(_publish_period(reconciler, erp[LEDGER], path, reload))
+    with scratch.scope(spark):
+        reconciler = Reconciler.of(erp).stored()
+        _publish_all(reconciler, erp[LEDGER], path)
+        return manifest(_publish_period(reconciler, erp[LEDGER], path, reload))
 
 
 def publish(
@@ -44,10 +46,11 @@ def publish(
     Only that period's ledger rows are reconciled. Returns the `manifest` of all that is published.
     """
     erp, path = open_extract(spark, source), Target(spark, target).claim(PUBLISHED_TABLE)
-    reconciler = Reconciler.of(erp, rules)
-    if period is None:
-        return manifest(_publish_all(reconciler, erp[LEDGER], path))
-    return manifest(_publish_period(reconciler, erp[LEDGER], path, period))
+    with scratch.scope(spark):
+        if period is None:
+            return manifest(_publish_all(Reconciler.of(erp, rules), erp[LEDGER], path))
+        reconciler = Reconciler.of(behind_postings(erp, _in_period(erp[LEDGER], period)), rules)
+        return manifest(_publish_period(reconciler, erp[LEDGER], path, period))
 
 
 def manifest(published: DataFrame) -> DataFrame:
@@ -66,7 +69,7 @@ def _publish_all(reconciler: Reconciler, ledger: DataFrame, path: str) -> DataFr
 
 
 def _publish_period(reconciler: Reconciler, ledger: DataFrame, path: str, period: str) -> DataFrame:
-    transactions = materialize(reconciler.transactions(_in_period(ledger, period)), "period")
+    transactions = scratch.materialize(reconciler.transactions(_in_period(ledger, period)), "period")
     _empty_vacated_folders(transactions, path, period)
     return _write(transactions, path, "dynamic")
 
@@ -76,6 +79,8 @@ def _in_period(ledger: DataFrame, period: str) -> DataFrame:
     booked = F.col("gl_interface_date")
     if period == UNKNOWN_PERIOD:
         return ledger.where(booked.isNull())
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}", period):
+        raise ValueError(f"A period is 'YYYY-MM' or {UNKNOWN_PERIOD!r}, not {period!r}.")
     start = datetime.strptime(period, "%Y-%m")
     end = (start + timedelta(days=31)).replace(day=1)
     return ledger.where((booked >= instant(start)) & (booked < instant(end)))

@@ -7,8 +7,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.plans.matching import STANDARD_RULES, Rules
-from lotledger.plans.return_lines import returns_after
+from lotledger.plans.scope import returns_after
 from lotledger.plans.transactions import Reconciler
+from lotledger.sources import scratch
 from lotledger.sources.extract import Source, open_extract
 from lotledger.sources.schemas import LEDGER
 from lotledger.sources.target import Target
@@ -32,11 +33,11 @@ def return_accounting_transactions(
     no return line (type 4) and the matched postings that fail the variance test (type 5). With
     ``since``, only returns dated after that moment take part.
     """
-    erp = open_extract(spark, source)
+    erp, tables = open_extract(spark, source), Target(spark, target)
     if since is not None:
         erp = returns_after(erp, since)
-    transactions = Reconciler.of(erp, rules).transactions(erp[LEDGER])
-    return Target(spark, target).write(TRANSACTIONS_TABLE, transactions)
+    with scratch.scope(spark):
+        return tables.write(TRANSACTIONS_TABLE, Reconciler.of(erp, rules).transactions(erp[LEDGER]))
 
 
 def return_accounting_transactions_full(

@@ -24,9 +24,9 @@ from lotledger.plans.matching import (
     with_variance,
 )
 from lotledger.plans.transactions import assemble, has_amount, inventory_rows, reported_lines
+from lotledger.sources import scratch
 from lotledger.sources.extract import Extract, Source, open_extract
 from lotledger.sources.schemas import LEDGER
-from lotledger.sources.scratch import materialize
 from lotledger.sources.target import Target
 
 ALLOCATION, MATCHES, FAILURES = "round_allocation", "match_gl_to_returns", "variance_failures"
@@ -66,10 +66,10 @@ def _transactions(erp: Extract, run: Target) -> DataFrame:
     ledger = erp[LEDGER].where(has_amount())
     entries = memo_postings(ledger, *entry_fields()).distinct().withColumn(ENTRY_ID, entry_id())
     reported = lookup(stack([matches.where("type IS NULL"), failing]), entries, [ENTRY_ID], "inner")
-    reported = materialize(reported, "postings")
+    reported = scratch.materialize(reported, "postings")
     unmatched = as_whole_posting(reported.where("type IS NULL"), UNMATCHED)
     variances = as_whole_posting(reported.where("type IS NOT NULL"), VARIANCE)
-    return assemble(inventory_rows(ledger), unmatched, [variances], reported_lines(erp), erp.codes)
+    return assemble([inventory_rows(ledger), variances], [unmatched], reported_lines(erp), erp.codes)
 
 
 STAGES = (
@@ -104,7 +104,8 @@ def run_stages(spark: SparkSession, source: Source, target: str, stop_after: str
     for stage in stages:
         reusable = reusable and run.has(stage.name)
         if not reusable:
-            run.write(stage.name, stage.build(erp, run))
+            with scratch.scope(spark):
+                run.write(stage.name, stage.build(erp, run))
     return stack(control_totals(run, stage) for stage in stages)
 
 

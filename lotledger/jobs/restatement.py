@@ -9,23 +9,17 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.dates import instant
 from lotledger.functions.postings import is_credit_memo
-from lotledger.jobs.incremental import Load, entry_keys, maintained_table, transactions_incremental_merge
+from lotledger.jobs.incremental import WHOLE_LEDGER, entry_keys, maintained_table, merge_load
 from lotledger.operators.compare import count_on_both_sides
 from lotledger.operators.joins import lookup, with_match
 from lotledger.plans.adjustments import is_credit
 from lotledger.plans.ledger import ENTRY_ID, ENTRY_KEY, POSTED_MEMO
 from lotledger.plans.matching import STANDARD_RULES, Rules
+from lotledger.plans.scope import behind_postings
 from lotledger.plans.transactions import TRANSACTION_COLUMNS, Reconciler
 from lotledger.sources.batches import KeyedTable
 from lotledger.sources.extract import Extract, Source, open_extract
-from lotledger.sources.schemas import (
-    ADJUSTMENTS,
-    LEDGER,
-    MEMO,
-    MEMO_HEADERS,
-    RETURN_LINES,
-    SETTLING_MEMO,
-)
+from lotledger.sources.schemas import ADJUSTMENTS, LEDGER, MEMO, MEMO_HEADERS, SETTLING_MEMO, TABLES
 from lotledger.sources.scratch import materialize
 from lotledger.sources.target import Target
 
@@ -50,9 +44,10 @@ def transactions_restatement(
 ) -> DataFrame:
     """Publish the transactions without the adjustments that missed the close, then `restate` them."""
     erp, folder = open_extract(spark, source), Target(spark, target).folder
+    erp.open(*TABLES)
     late = _open_at(erp, close).withColumnRenamed("in_brnch_key", "so_brnch_key")
     on_time = lookup(erp[ADJUSTMENTS], late, [*SETTLING_MEMO, "ar_dbcrm_type"], "left_anti")
-    transactions_incremental_merge(spark, erp.replacing({ADJUSTMENTS: on_time}), folder, [Load()])
+    merge_load(spark, erp.replacing({ADJUSTMENTS: on_time}), folder, WHOLE_LEDGER)
     return restate(spark, erp, folder, close)
 
 
@@ -65,7 +60,9 @@ def restate(
     that changed gives one of each.
     """
     erp, table = open_extract(spark, source), maintained_table(Target(spark, target))
-    changes = find_changes(_only_memos(erp, _open_at(erp, close).where(is_credit())), table.read(), rules)
+    memos = _open_at(erp, close).where(is_credit()).select(*MEMO).toDF(*POSTED_MEMO)
+    postings = lookup(erp[LEDGER].where(is_credit_memo()), memos, POSTED_MEMO, "left_semi")
+    changes = find_changes(behind_postings(erp, materialize(postings, "late-postings")), table.read(), rules)
     apply_changes(table, changes)
     return changes.select(*CHANGE_COLUMNS)
 
@@ -90,17 +87,3 @@ def apply_changes(table: KeyedTable, changes: DataFrame) -> None:
 def _open_at(erp: Extract, close: datetime) -> DataFrame:
     completed = F.col("comp_date_key")
     return erp[MEMO_HEADERS].where(completed.isNull() | (completed >= instant(close)))
-
-
-def _only_memos(erp: Extract, headers: DataFrame) -> Extract:
-    def of_these(rows: DataFrame, memo_key: tuple[str, ...]) -> DataFrame:
-        return lookup(rows, headers.select(*MEMO).toDF(*memo_key), memo_key, "left_semi")
-
-    return erp.replacing(
-        {
-            MEMO_HEADERS: headers,
-            ADJUSTMENTS: of_these(erp[ADJUSTMENTS], SETTLING_MEMO),
-            RETURN_LINES: of_these(erp[RETURN_LINES], SETTLING_MEMO),
-            LEDGER: of_these(erp[LEDGER].where(is_credit_memo()), POSTED_MEMO),
-        }
-    )

@@ -13,7 +13,7 @@ from lotledger.jobs.reconcile import HISTORY_CUTOFF
 from lotledger.operators.joins import lookup, stack, with_match
 from lotledger.plans.adjustments import SPREAD_KIND
 from lotledger.plans.products import products_on_memos
-from lotledger.plans.return_lines import returns_after
+from lotledger.plans.scope import returns_after
 from lotledger.session import concurrently
 from lotledger.sources.extract import Extract, Source, open_extract
 from lotledger.sources.schemas import (
@@ -36,6 +36,7 @@ from lotledger.sources.target import Target
 def stage_sources(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store every source table in its `staged` form, and report the rows read and the rows stored."""
     erp = open_extract(spark, source)
+    erp.open(*TABLES)
     return _store(erp, erp, Target(spark, target))
 
 
@@ -44,6 +45,7 @@ def stage_sources_scoped(
 ) -> DataFrame:
     """`stage_sources` for only the rows in `memo_scope`."""
     erp = open_extract(spark, source)
+    erp.open(*TABLES)
     return _store(erp, memo_scope(erp, since), Target(spark, target))
 
 

@@ -19,7 +19,8 @@ def customer_return_segments(spark: SparkSession, source: Source, segments: int
     """Each customer's segment, by k-means on the share of their return lines under each reason."""
     erp = open_extract(spark, source)
     stated = erp[RETURN_LINES].where(is_filled("so_resn_code"))
-    shares = (F.count_if(F.col("so_resn_code") == reason) / F.count("*") for reason in commonest_reasons(stated, "so_resn_code"))
+    reasons = commonest_reasons(stated, "so_resn_code")
+    shares = (F.count_if(F.col("so_resn_code") == reason) / F.count("*") for reason in reasons)
     customers = (
         with_return_header(erp, stated, "en_cust_key")
         .where("en_cust_key IS NOT NULL")

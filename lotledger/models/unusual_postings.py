@@ -51,9 +51,14 @@ def unusual_credit_postings(spark: SparkSession, source: Source) -> DataFrame:
         scored = join_null_safe(scored, _rarity(postings, peers, column, f"{aspect}_score"), [*peers, column], "inner")
 
     scores = {aspect: F.col(f"{aspect}_score") for aspect in ASPECTS}
-    worst = F.greatest(*(F.struct(score.alias("score"), F.lit(aspect).alias("name")) for aspect, score in scores.items()))
-    score = F.round(sum(scores.values()), 3)
-    scored = scored.select(*_SHOWN, "amount", *scores.values(), score.alias("score"), worst["name"].alias("main_aspect"))
+    named = (F.struct(score.alias("score"), F.lit(aspect).alias("name")) for aspect, score in scores.items())
+    scored = scored.select(
+        *_SHOWN,
+        "amount",
+        *scores.values(),
+        F.round(sum(scores.values()), 3).alias("score"),
+        F.greatest(*named)["name"].alias("main_aspect"),
+    )
     usual_last = materialize(scored, "scores").withColumn("usualness", -F.col("score"))
     return number_rows(usual_last, ["gl_cmp_key"], ["usualness", *LEDGER_LINE], "review_rank").drop("usualness")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +17,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     task. Joining on the keys' hash as well prevents that, and gives a sort-merge join a far more
     selective first sort column than the company. Spark still broadcasts a table that it finds small.
     """
-    key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    twins, types = _twins(keys), dict(rows.select(*keys).dtypes)
+    # Equal values hash alike only if they have the same type.
+    twin_hash = F.xxhash64(*(F.expr(f"try_cast(`{twin}` AS {types[key]})") for key, twin in twins.items()))
+    equal = [F.xxhash64(*keys) == twin_hash, _pairwise(twins, "=")]
+    return rows.join(table.withColumnsRenamed(twins), equal, how).drop(*twins.values())
 
 
 def with_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,11 +44,19 @@ def join_null_safe(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, *conditions: Column
 ) -> DataFrame:
     """Equi-join on same-named keys where null equals null; the result keeps the keys of ``rows``."""
-    twins = {key: f"_twin_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return rows.join(table.withColumnsRenamed(twins), [*equal, *conditions], how).drop(*twins.values())
+    twins = _twins(keys)
+    return rows.join(table.withColumnsRenamed(twins), [_pairwise(twins, "<=>"), *conditions], how).drop(*twins.values())
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def _twins(keys: Sequence[str]) -> dict[str, str]:
+    """Names for the right side's keys that tell them from the left side's."""
+    return {key: f"_twin_{key}" for key in keys}
+
+
+def _pairwise(twins: Mapping[str, str], comparison: str) -> Column:
+    return F.expr(" AND ".join(f"`{key}` {comparison} `{twin}`" for key, twin in twins.items()))

@@ -18,9 +18,23 @@ from lotledger.plans.adjustments import adjusted_details, is_credit, total_by_pr
 from lotledger.plans.products import product_masks, with_account
 from lotledger.plans.return_lines import settled_lines
 from lotledger.sources.extract import Extract, Source, open_extract
-from lotledger.sources.schemas import MEMO, MEMO_DETAIL, MEMO_HEADERS, MEMO_PRODUCT, RETURN_HEADERS
+from lotledger.sources.schemas import (
+    ACCOUNT_MASKS,
+    ADJUSTMENTS,
+    CODES,
+    MEMO,
+    MEMO_DETAIL,
+    MEMO_DETAILS,
+    MEMO_HEADERS,
+    MEMO_PRODUCT,
+    PRODUCTS,
+    RETURN_HEADERS,
+    RETURN_LINES,
+)
 from lotledger.sources.scratch import materialize
 
+CREDIT_TABLES = (MEMO_HEADERS, MEMO_DETAILS, ADJUSTMENTS, RETURN_LINES, RETURN_HEADERS, ACCOUNT_MASKS, PRODUCTS, CODES)
+
 UNTIED, TIED = 1, 2
 
 # Credit lines that share one adjustment, and their order from the lowest credit to the highest.
@@ -65,6 +79,7 @@ def memo_without_rma_tie(spark: SparkSession, source: Source) -> DataFrame:
 
 def bookable_details(erp: Extract) -> DataFrame:
     """Credit memo details that have a header and a listed product, with adjustment and account mask."""
+    erp.open(*CREDIT_TABLES)
     masks = product_masks(erp).withColumnsRenamed({"so_brnch_key": "in_brnch_key", "so_prod_key": "product_key"})
     details = lookup(adjusted_details(erp), credit_headers(erp), MEMO, "left_semi")
     return (
@@ -99,7 +114,8 @@ def _tied(erp: Extract, details: DataFrame, carry: Sequence[str] = ()) -> DataFr
 
 def _untied(erp: Extract, details: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     lines = _lines(erp, carry).where("ar_dbcrdtl_key IS NULL").drop("ar_dbcrdtl_key")
-    products = total_by_product(with_match(details, lines, MEMO), "account_mask")
+    # Stating the filter that only the inner join implies lets both joins share one computation of this.
+    products = total_by_product(with_match(details.where("product_key IS NOT NULL"), lines, MEMO), "account_mask")
     # An outer join would say this in one step, but Spark cannot split a hot key on its optional side.
     returned = lookup(lines, products, MEMO_PRODUCT, "inner")
     not_returned = without_match(products, lines, MEMO_PRODUCT)
@@ -107,13 +123,13 @@ def _untied(erp: Extract, details: DataFrame, carry: Sequence[str] = ()) -> Data
 
 
 def _lines(erp: Extract, carry: Sequence[str]) -> DataFrame:
-    return settled_lines(erp).select(
+    return settled_lines(erp).selectExpr(
         *MEMO_DETAIL,
         "so_rthdr_key",
         "so_rtdtl_key",
         "so_dtl_sltyp",
-        F.col("so_prod_key").alias("product_key"),
-        F.col("so_rtdtl_crmoamt").alias("unrounded_credit"),
+        "so_prod_key AS product_key",
+        "so_rtdtl_crmoamt AS unrounded_credit",
         *carry,
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.money import CENTS, exceeds_tolerance, to_cents
 from lotledger.operators.groups import number_rows
-from lotledger.operators.joins import lookup, stack
+from lotledger.operators.joins import lookup, stack, with_match
 from lotledger.operators.repeat import repeat_rows
 from lotledger.plans.allocation import allocated_lines, net_credit
 from lotledger.plans.credit_lines import MEMO_QUANTITIES
@@ -89,6 +89,10 @@ class MemoCredits:
             self, accounts=materialize(self.accounts, "memo-accounts"), memos=materialize(self.memos, "memos")
         )
 
+    def narrowed_to(self, postings: DataFrame) -> MemoCredits:
+        """The credits of only the memos that these postings book."""
+        return MemoCredits(*(with_match(table, postings, MEMO) for table in (self.lines, self.accounts, self.memos)))
+
 
 def match_gl_to_returns(spark: SparkSession, source: Source) -> DataFrame:
     """Every posting of a return's credit memo, once per credit line it matches or once unmatched."""

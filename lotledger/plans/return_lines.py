@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.codes import stock_unit
-from lotledger.functions.dates import instant
-from lotledger.operators.joins import lookup, with_match
+from lotledger.operators.joins import lookup
 from lotledger.sources.extract import Extract, Source, open_extract
 from lotledger.sources.schemas import (
     ORDER,
@@ -54,6 +51,7 @@ def return_line_attributes(spark: SparkSession, source: Source) -> DataFrame:
 
 def describe_lines(erp: Extract, *extra: str) -> DataFrame:
     """The rows of `return_line_attributes`, with any further columns of the return line."""
+    erp.open(RETURN_LINES, RETURN_HEADERS, ORDER_LINES, ORDER_HEADERS, SITES)
     # Customers are resolved on the narrow order and header tables, so the lines are joined only twice.
     billing = _with_site_customer(erp, erp.once(RETURN_HEADERS, "ar_bill_key"), "BILL", "ar_bill_key")
     billing = billing.select(*RETURN, F.col("site_customer").alias("billing_customer_code"))
@@ -83,12 +81,6 @@ def settled_lines(erp: Extract) -> DataFrame:
     return erp[RETURN_LINES].where("ar_dbcrm_key IS NOT NULL").withColumnRenamed("so_brnch_key", "in_brnch_key")
 
 
-def returns_after(erp: Extract, cutoff: datetime) -> Extract:
-    """The extract with only the returns dated after the cut-off; undated and headless ones are out."""
-    headers = erp[RETURN_HEADERS].where(F.col("so_rthdr_rtdt") > instant(cutoff))
-    return erp.replacing({RETURN_HEADERS: headers, RETURN_LINES: with_match(erp[RETURN_LINES], headers, RETURN)})
-
-
 def _describe_orders(erp: Extract) -> DataFrame:
     headers = erp[ORDER_HEADERS].select(
         *ORDER,

@@ -31,7 +31,7 @@ from lotledger.plans.ledger import (
 from lotledger.plans.matching import STANDARD_RULES, MemoCredits, Rules, assess, unmatched_rows
 from lotledger.plans.return_lines import describe_lines
 from lotledger.sources.extract import Extract
-from lotledger.sources.schemas import RETURN_LINE
+from lotledger.sources.schemas import TABLES
 from lotledger.sources.scratch import materialize
 
 # The published columns in their order, each with the value that stands for null, if there is one.
@@ -100,7 +100,8 @@ class Reconciler:
 
     @classmethod
     def of(cls, erp: Extract, rules: Rules = STANDARD_RULES) -> Reconciler:
-        """Prepare everything but the ledger of an extract."""
+        """Prepare the returns side of an extract, after checking all its tables."""
+        erp.open(*TABLES)
         credits = MemoCredits.of(erp, itemized=rules.include_passing)
         return cls(credits, reported_lines(erp), erp.codes, rules)
 
@@ -109,6 +110,10 @@ class Reconciler:
         lines = materialize(self.return_lines, "return-lines")
         return replace(self, credits=self.credits.stored(), return_lines=lines)
 
+    def narrowed_to(self, ledger: DataFrame) -> Reconciler:
+        """A stored reconciler cut down for a small batch, so that its tables are scanned but not shuffled."""
+        return replace(self, credits=self.credits.narrowed_to(memo_postings(ledger)))
+
     def transactions(self, ledger: DataFrame) -> DataFrame:
         """The transactions of these ledger rows, which must include all copies of their lines."""
         ledger = ledger.where(has_amount())
@@ -117,11 +122,13 @@ class Reconciler:
             assessed = assessed.where("fails OR NOT matched")
         assessed = materialize(assessed, "postings")
 
-        itemized = [variance_rows(assessed)]
+        with_line = [inventory_rows(ledger, self.rules), variance_rows(assessed)]
+        without_line = [as_whole_posting(unmatched_rows(assessed), UNMATCHED)]
         if self.rules.include_passing:
-            itemized.append(passing_rows(assessed, self.credits))
-        unmatched = as_whole_posting(unmatched_rows(assessed), UNMATCHED)
-        return assemble(inventory_rows(ledger, self.rules), unmatched, itemized, self.return_lines, self.codes)
+            passing = materialize(passing_rows(assessed.drop("largest"), self.credits), "passing")
+            with_line.append(passing)
+            without_line.append(passing.where("so_rtdtl_key IS NULL"))
+        return assemble(with_line, without_line, self.return_lines, self.codes)
 
 
 def has_amount() -> Column:
@@ -131,29 +138,25 @@ def has_amount() -> Column:
 
 def reported_lines(erp: Extract) -> DataFrame:
     """What transactions show of each return line."""
-    lines = describe_lines(erp, "so_prod_key", "so_rtdtl_crmoamt").withColumn("line_exists", F.lit(True))
-    return lines.withColumnsRenamed({"so_prod_key": "line_product", "so_rtdtl_crmoamt": "line_credit"})
+    names = {"so_brnch_key": "in_brnch_key", "so_prod_key": "line_product", "so_rtdtl_crmoamt": "line_credit"}
+    return describe_lines(erp, "so_prod_key", "so_rtdtl_crmoamt").withColumnsRenamed(names)
 
 
 def inventory_rows(ledger: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The entries that book stock and name a return line, which need not exist."""
     rows = stock_postings(ledger, *entry_fields(), F.lit(INVENTORY).alias("type"))
+    rows = rows.withColumnRenamed("so_brnch_key", "in_brnch_key")
     return rows if rules.count_repeats else rows.distinct()
 
 
 def assemble(
-    inventory: DataFrame,
-    unmatched: DataFrame,
-    itemized: Sequence[DataFrame],
-    return_lines: DataFrame,
-    codes: DataFrame,
+    with_line: Sequence[DataFrame], without_line: Sequence[DataFrame], return_lines: DataFrame, codes: DataFrame
 ) -> DataFrame:
-    """Put the inventory rows and the memo rows together as the published columns.
+    """Put the rows of all types together as the published columns.
 
-    ``itemized`` are memo rows that point at a return line and ``unmatched`` those that don't.
+    A row of ``with_line`` is kept only if it names one of the `reported_lines`, which then describes it.
     """
-    pointing = stack([inventory, stack(itemized).withColumnRenamed("in_brnch_key", "so_brnch_key")])
-    rows = with_code_names(stack([_with_lines(pointing, return_lines), unmatched]), codes)
+    rows = with_code_names(stack([_described(stack(with_line), return_lines), *without_line]), codes)
     defaults = {name: value for name, value in TRANSACTION_COLUMNS.items() if value is not None}
     derived = {
         ENTRY_ID: F.concat(entry_id(), F.lit("_"), F.col("so_rtdtl_key").cast("string")),
@@ -163,15 +166,14 @@ def assemble(
     return rows.fillna(defaults).withColumns(derived).select(*TRANSACTION_COLUMNS)
 
 
-def _with_lines(rows: DataFrame, return_lines: DataFrame) -> DataFrame:
-    """Describe the return line of every row in one join, which also drops stock that wasn't returned."""
+def _described(rows: DataFrame, return_lines: DataFrame) -> DataFrame:
+    """Stock shows its line's own product and unrounded credit; a failed posting doesn't show a reason."""
     is_inventory = F.col("type") == INVENTORY
-    credit = F.when(is_inventory, F.col("line_credit")).otherwise(F.col("so_rtdtl_crmoamt"))
-    described = lookup(rows, return_lines, RETURN_LINE).where(~is_inventory | F.col("line_exists"))
-    return described.withColumns(
+    line_key = ["gl_cmp_key", "in_brnch_key", "so_rthdr_key", "so_rtdtl_key"]
+    return lookup(rows, return_lines, line_key, "inner").withColumns(
         {
             "product_key": F.when(is_inventory, F.col("line_product")).otherwise(F.col("product_key")),
-            "so_rtdtl_crmoamt": credit,
+            "so_rtdtl_crmoamt": F.when(is_inventory, F.col("line_credit")).otherwise(F.col("so_rtdtl_crmoamt")),
             "so_resn_code": F.when(F.col("type") != VARIANCE, F.col("so_resn_code")),
         }
     )

@@ -17,6 +17,7 @@ from lotledger.reports.credits import (
 from lotledger.reports.customers import customer_return_rate, customer_role_credits
 from lotledger.reports.goods import frequent_returned_lots, lot_return_trace, warehouse_return_flows
 from lotledger.reports.networks import customer_trading_groups, settlement_groups
+from lotledger.reports.settlement import return_accrual_rollforward, return_cycle_times
 from lotledger.reports.variance import approx_variance_quantiles, variance_threshold_sweep
 
 __all__ = [
@@ -36,6 +37,8 @@ __all__ = [
     "lot_return_trace",
     "open_return_aging",
     "product_return_margin",
+    "return_accrual_rollforward",
+    "return_cycle_times",
     "settlement_groups",
     "top_returned_products",
     "variance_threshold_sweep",

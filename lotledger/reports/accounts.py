@@ -73,8 +73,8 @@ def account_running_balance(spark: SparkSession, source: Source) -> DataFrame:
 def late_postings(spark: SparkSession, source: Source) -> DataFrame:
     """Per company, source and accounting month, what was entered after that month had ended."""
     booked_on, entered_on = F.col("booked_on"), F.col("entered_on")
-    lines = open_extract(spark, source)[LEDGER].where("gl_interface_date IS NOT NULL AND gl_interface_crtdt IS NOT NULL")
-    lines = lines.select(
+    ledger = open_extract(spark, source)[LEDGER]
+    lines = ledger.where("gl_interface_date IS NOT NULL AND gl_interface_crtdt IS NOT NULL").select(
         *LEDGER_LINE,
         "gl_cmp_key",
         "gl_interface_srce",

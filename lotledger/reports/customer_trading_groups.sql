@@ -9,7 +9,9 @@ WITH RECURSIVE parties AS (
     )
     WHERE customer_key IS NOT NULL
 ), partners AS (
-    SELECT DISTINCT one.customer_key, other.customer_key AS partner FROM parties AS one JOIN parties AS other USING (line)
+    SELECT DISTINCT one.customer_key, other.customer_key AS partner
+    FROM parties AS one
+    JOIN parties AS other USING (line)
 ), lowest (customer_key, group_key) USING KEY (customer_key) AS (
     SELECT DISTINCT customer_key, customer_key FROM parties
     UNION ALL

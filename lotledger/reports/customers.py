@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.money import CENTS_TOTAL, or_zero, total
-from lotledger.operators.joins import lookup
 from lotledger.plans.allocation import allocated_lines, net_credit
 from lotledger.plans.return_lines import CUSTOMER_ROLES, describe_lines
 from lotledger.sources.extract import Source, open_extract

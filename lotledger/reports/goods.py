@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.codes import NO_UNIT, is_filled, stock_unit
-from lotledger.functions.money import CENTS_TOTAL, QUANTITY_TOTAL, or_zero, total
+from lotledger.functions.money import CENTS_TOTAL, QUANTITY_TOTAL, total
 from lotledger.operators.joins import lookup
 from lotledger.plans.allocation import allocated_lines, net_credit
 from lotledger.plans.return_lines import with_return_header

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lotledger.operators.joins import join_null_safe
 from lotledger.sources import files
-from lotledger.sources.target import Target, is_complete
+from lotledger.sources.target import Target, is_complete, write_completely
 
 
 class AppendTable:
@@ -28,7 +28,7 @@ class AppendTable:
         """Store the rows as that batch, or as the one after the last complete batch."""
         if batch is None:
             batch = max(self.batches(), default=-1) + 1
-        rows.withColumn("_batch", F.lit(batch)).write.mode("overwrite").parquet(self._folder(batch))
+        write_completely(rows.withColumn("_batch", F.lit(batch)), self._folder(batch))
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.codes import normal_code
+from lotledger.session import concurrently
 from lotledger.sources.schemas import CODES, SourceTable
 
 # The code lists are broadcast up to this many rows, and joined through a shuffle beyond it.
@@ -22,28 +23,33 @@ class Extract:
     ``read`` returns a table as stored, which lets an extract sit on anything Spark can read.
     """
 
-    def __init__(self, read: Callable[[SourceTable], DataFrame]):
+    def __init__(self, spark: SparkSession, read: Callable[[SourceTable], DataFrame]):
+        self._spark = spark
         self._read = read
         self._tables: dict[SourceTable, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Extract:
         """Tables stored as ``<folder>/<table name>.parquet``, each a file or a folder of files."""
-        return cls(lambda table: spark.read.parquet(f"{folder}/{table.file_name}"))
+        return cls(spark, lambda table: spark.read.parquet(f"{folder}/{table.file_name}"))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Extract:
         """Tables registered under their names in a database of the session's catalog."""
-        return cls(lambda table: spark.table(f"{database}.{table.name}"))
+        return cls(spark, lambda table: spark.table(f"{database}.{table.name}"))
 
     def __getitem__(self, table: SourceTable) -> DataFrame:
         if table not in self._tables:
             self._tables[table] = conform(self._read(table), table)
         return self._tables[table]
 
+    def open(self, *tables: SourceTable) -> None:
+        """Open several tables at once. Each takes a file listing and a schema lookup, which can overlap."""
+        concurrently(self._spark, (partial(self.__getitem__, table) for table in tables if table not in self._tables))
+
     def replacing(self, tables: Mapping[SourceTable, DataFrame]) -> Extract:
         """This extract with some tables swapped for rows that have been through `conform`."""
-        other = Extract(self._read)
+        other = Extract(self._spark, self._read)
         other._tables = {**self._tables, **tables}
         return other
 

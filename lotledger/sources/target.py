@@ -30,7 +30,7 @@ class Target:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows in place of the table's earlier content, and return the stored table."""
         path = self.claim(name)
-        rows.write.mode("overwrite").parquet(path)
+        write_completely(rows, path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def read(self, name: str) -> DataFrame:
@@ -42,6 +42,12 @@ class Target:
         return is_complete(self.spark, f"{self.folder}/{name}")
 
 
+def write_completely(rows: DataFrame, path: str, **options: str | int) -> None:
+    """Write rows to a claimed path and then mark it, also on clusters that turn success markers off."""
+    rows.write.mode("overwrite").options(**options).parquet(path)
+    files.touch(rows.sparkSession, f"{path}/_SUCCESS")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether the write to a folder committed. Spark leaves its success marker as the last step."""
+    """Whether `write_completely` got to its end."""
     return files.exists(spark, f"{path}/_SUCCESS")

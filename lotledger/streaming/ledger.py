@@ -43,8 +43,12 @@ def stream_return_accounting_transactions(
     stream = Stream(spark, "streamed_transactions", source, target, pace)
     table = AppendTable(stream.target, stream.name)
     reconciler = Reconciler.of(Extract.from_folder(spark, source), rules).stored()
+
+    def reconcile(lines: DataFrame, batch: int) -> None:
+        table.append(reconciler.narrowed_to(lines).transactions(lines), batch)
+
     relevant = stream.feed(LEDGER).where((is_credit_memo() | is_stock_movement()) & has_amount())
-    stream.run_batches(first_arrivals(relevant), lambda lines, batch: table.append(reconciler.transactions(lines), batch))
+    stream.run_batches(first_arrivals(relevant), reconcile)
     return table.read()
 
 
@@ -55,9 +59,9 @@ def stream_daily_account_totals(
     stream = Stream(spark, "daily_account_totals", source, target, pace)
     table = KeyedTable(stream.target, stream.name, ["gl_cmp_key", "gl_acct_key", "day"])
     postings = stream.feed(LEDGER).where(is_credit_memo()).withColumn("day", utc_day("gl_interface_date"))
-    postings = postings.select(*LEDGER_LINE, *table.key, "gl_interface_postf", "gl_interface_dbamt", "gl_interface_cramt")
+    figures = ["gl_interface_postf", "gl_interface_dbamt", "gl_interface_cramt"]
     totals = (
-        first_arrivals(postings)
+        first_arrivals(postings.select(*LEDGER_LINE, *table.key, *figures))
         .groupBy(*table.key)
         .agg(
             F.count("*").alias("line_count"),

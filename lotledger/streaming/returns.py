@@ -12,7 +12,16 @@ from lotledger.plans.credit_lines import bookable_details, credit_lines
 from lotledger.plans.ledger import stock_postings
 from lotledger.sources.batches import AppendTable, KeyedTable
 from lotledger.sources.extract import Extract
-from lotledger.sources.schemas import LEDGER, LEDGER_LINE, MEMO, RETURN_LINE, RETURN_LINES, SETTLING_MEMO
+from lotledger.sources.schemas import (
+    LEDGER,
+    LEDGER_LINE,
+    MEMO,
+    RETURN,
+    RETURN_HEADERS,
+    RETURN_LINE,
+    RETURN_LINES,
+    SETTLING_MEMO,
+)
 from lotledger.sources.scratch import materialize
 from lotledger.streaming.ledger import first_arrivals
 from lotledger.streaming.runner import CATCH_UP, Pace, Stream
@@ -35,11 +44,14 @@ def stream_allocation_upkeep(
 
     def restate_memos(new_lines: DataFrame, batch: int) -> None:
         arrived.append(new_lines, batch)
-        lines = materialize(with_match(arrived.read(), new_lines, SETTLING_MEMO), "memo-lines")
-        paired = credit_lines(erp.replacing({RETURN_LINES: lines}), details=details)
+        lines = materialize(with_match(arrived.read(), new_lines, SETTLING_MEMO).distinct(), "memo-lines")
+        touched = erp.replacing({RETURN_LINES: lines, RETURN_HEADERS: with_match(erp[RETURN_HEADERS], lines, RETURN)})
+        paired = credit_lines(touched, details=details)
         allocation.merge(allocation_workings(paired), batch)
 
-    stream.run_batches(stream.feed(RETURN_LINES).where("ar_dbcrm_key IS NOT NULL"), restate_memos)
+    settled = stream.feed(RETURN_LINES).where("ar_dbcrm_key IS NOT NULL")
+    credit_columns = ["ar_dbcrm_key", "ar_dbcrdtl_key", "so_prod_key", "so_dtl_sltyp", "so_rtdtl_crmoamt"]
+    stream.run_batches(settled.select(*RETURN_LINE, *credit_columns), restate_memos)
     return allocation.read()
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lotledger.sources import files, scratch
 from lotledger.sources.extract import conform
 from lotledger.sources.schemas import SourceTable
-from lotledger.sources.target import Target
+from lotledger.sources.target import Target, write_completely
 
 # Unless told otherwise, a stream works off the files that it finds in this many batches of bounded size.
 BACKLOG_BATCHES = 3
@@ -100,8 +100,7 @@ class Stream:
         parts = self.target.claim(name)
         if not self.target.has(name):
             rows = self.spark.read.parquet(path)
-            part_rows = ceil(rows.count() / BACKLOG_BATCHES)
-            rows.write.mode("overwrite").option("maxRecordsPerFile", part_rows).parquet(parts)
+            write_completely(rows, parts, maxRecordsPerFile=ceil(rows.count() / BACKLOG_BATCHES))
         return parts
 
 

@@ -1 +1,5 @@
 """Tests of lotledger. TEST_DATA_DIR names the folder that holds the sample extracts."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

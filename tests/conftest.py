@@ -10,6 +10,16 @@ from tests.extracts import hostile_tables, write_extract
 from tests.support import settings
 
 
+def pytest_addoption(parser):
+    parser.addoption("--exhaustive", action="store_true", help="run every query on every kind of extract")
+
+
+def pytest_collection_modifyitems(config, items):
+    if not config.getoption("--exhaustive"):
+        config.hook.pytest_deselected(items=[item for item in items if item.get_closest_marker("exhaustive")])
+        items[:] = [item for item in items if not item.get_closest_marker("exhaustive")]
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -38,7 +48,7 @@ def medium_extract():
 
 @pytest.fixture(scope="session")
 def hostile_extract(tmp_path_factory):
-    return write_extract(tmp_path_factory.mktemp("hostile"), hostile_tables(seed=1))
+    return write_extract(tmp_path_factory.mktemp("hostile"), hostile_tables(seed=5))
 
 
 @pytest.fixture(scope="session")

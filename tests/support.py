@@ -1,7 +1,8 @@
 """Helpers for comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -23,15 +24,20 @@ def run_sql(sql, folder):
 
 
 def assert_matches_definition(result, name, folder):
-    """Check a result's columns, types and rows, with repeats, against the named SQL definition."""
+    """Check a result's columns, types and rows, with repeats, against the named SQL definition.
+
+    Returns the number of rows compared.
+    """
     actual, expected = result.toArrow(), run_sql(sql_definition(name), folder)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     inexact = [field.name for field in expected.schema if field.type == pa.float64()]
     order = [(column, "ascending") for column in expected.column_names if column not in inexact]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     assert actual.drop_columns(inexact).to_pylist() == expected.drop_columns(inexact).to_pylist()
     for column in inexact:
         assert actual[column].to_pylist() == pytest.approx(expected[column].to_pylist(), rel=1e-9, abs=1e-9)
+    return expected.num_rows
 
 
 def bag(rows, *columns):
@@ -41,7 +47,14 @@ def bag(rows, *columns):
 
 def data_files(folder):
     """The Parquet files under a folder. Spark never reuses a name, so equal sets mean no rewrite."""
-    return {path for path in Path(folder).rglob("part-*.parquet")}
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
+def plan_of(rows):
+    """The physical plan of a DataFrame, as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
 
 
 @contextmanager

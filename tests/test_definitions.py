@@ -1,4 +1,8 @@
-"""Every query against its SQL definition: on ordinary data, on hostile data and on no data."""
+"""Every query against its SQL definition.
+
+Each query runs on a hostile extract with nearly all groups treated as hot. The main steps also run
+on a sample extract, and those with rules for it on an empty one; ``--exhaustive`` runs all on both.
+"""
 
 import pytest
 
@@ -13,25 +17,53 @@ QUERIES = {
     for name in package.__all__
 }
 DEFINED = [name for name in QUERIES if has_sql_definition(name)]
-ESTIMATED = [name for name in QUERIES if not has_sql_definition(name)]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_ordinary_extract(spark, small_extract, name):
-    assert_matches_definition(QUERIES[name](spark, small_extract), name, small_extract)
+def exhaustive_except(names, *always):
+    return [pytest.param(name, marks=() if name in always else pytest.mark.exhaustive) for name in names]
 
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_hostile_extract_with_hot_groups(spark, hostile_extract, name):
-    with settings(spark, {HOT_GROUP_SETTING: 3}):
-        assert_matches_definition(QUERIES[name](spark, hostile_extract), name, hostile_extract)
+    with settings(spark, {HOT_GROUP_SETTING: 2}):
+        assert assert_matches_definition(QUERIES[name](spark, hostile_extract), name, hostile_extract) > 0
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_empty_extract(spark, empty_extract, name):
-    assert_matches_definition(QUERIES[name](spark, empty_extract), name, empty_extract)
+@pytest.mark.parametrize(
+    "name",
+    exhaustive_except(
+        DEFINED,
+        "return_accounting_transactions",
+        "return_accounting_transactions_full",
+        "round_allocation",
+        "match_gl_to_returns",
+        "account_running_balance",
+        "frequent_returned_lots",
+        "settlement_groups",
+        "top_returned_products",
+    ),
+)
+def test_sample_extract(spark, small_extract, name):
+    assert_matches_definition(QUERIES[name](spark, small_extract), name, small_extract)
 
 
-@pytest.mark.parametrize("name", ESTIMATED)
-def test_estimates_of_an_empty_extract_are_empty(spark, empty_extract, name):
-    assert QUERIES[name](spark, empty_extract).collect() == []
+@pytest.mark.parametrize(
+    "name",
+    exhaustive_except(
+        QUERIES,
+        "credit_account_rollup",
+        "customer_return_segments",
+        "return_credit_forecast",
+        "source_key_audit",
+        "source_reference_audit",
+        "stage_sources",
+        "stream_daily_account_totals",
+        "transactions_staged_restart",
+    ),
+)
+def test_empty_extract(spark, empty_extract, name):
+    result = QUERIES[name](spark, empty_extract)
+    if name in DEFINED:
+        assert_matches_definition(result, name, empty_extract)
+    else:
+        assert result.collect() == []
