@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.codes import RECEIVABLES_PREFIX
-from lotledger.functions.money import AMOUNT, AMOUNT_TOTAL, CENTS, or_zero, total
+from lotledger.functions.money import AMOUNT, AMOUNT_TOTAL, CENTS, total
 from lotledger.functions.postings import is_credit_memo, is_stock_movement, net_amount
 from lotledger.operators.joins import flag_match, lookup, stack, with_match, without_match
 from lotledger.plans.allocation import allocated_lines, net_credit
@@ -27,19 +27,32 @@ from lotledger.sources.schemas import (
     RETURN_LINES,
 )
 
+# What can become of a ledger line. Of those that hold for a line, the last is reported.
+DISPOSITIONS = (
+    "other_document",
+    "no_return",
+    "passed",
+    "no_credit",
+    "variance",
+    "unmatched",
+    "inventory",
+    "zero_amount",
+)
+
 
 def ledger_line_disposition(spark: SparkSession, source: Source) -> DataFrame:
     """For every ledger line, why it is or isn't among the transactions, and with how many rows."""
     erp = open_extract(spark, source)
-    unrelated = F.when(is_credit_memo() | is_stock_movement(), "no_return").otherwise("other_document")
-    lines = erp[LEDGER].select(*LEDGER_LINE, unrelated.alias("unrelated")).distinct()
-    outcomes = stack([_memo_outcomes(erp), _stock_outcomes(erp)])
-    disposition = F.coalesce("outcome", "unrelated")
-    reported = disposition.isin("inventory", "unmatched", "variance")
-    return lines.join(outcomes, list(LEDGER_LINE), "left").select(
-        *LEDGER_LINE,
-        disposition.alias("disposition"),
-        F.when(reported, F.col("rows")).otherwise(0).alias("output_rows"),
+    unrelated = F.when(is_credit_memo() | is_stock_movement(), _rank("no_return")).otherwise(_rank("other_document"))
+    every_row = erp[LEDGER].select(*LEDGER_LINE, unrelated.alias("rank"))
+    restocked = lookup(stock_postings(erp[LEDGER], *amount_fields()), erp[RETURN_LINES], RETURN_LINE, "left_semi")
+    return (
+        stack([every_row, _outcomes(restocked, _rank("inventory"), F.lit(1)), _memo_outcomes(erp)])
+        .groupBy(*LEDGER_LINE)
+        .agg(
+            F.get(F.lit(list(DISPOSITIONS)), F.max("rank")).alias("disposition"),
+            total("rows", "long").alias("output_rows"),
+        )
     )
 
 
@@ -89,20 +102,21 @@ def returns_without_stock_posting(spark: SparkSession, source: Source) -> DataFr
 
 
 def _memo_outcomes(erp: Extract) -> DataFrame:
-    outcome = (
-        F.when(~F.col("matched"), "unmatched")
-        .when(F.col("fails"), "variance")
-        .when(F.col("calculated_amount").isNull(), "no_credit")
-        .otherwise("passed")
+    unmatched, fails = ~F.col("matched"), F.col("fails")
+    rank = (
+        F.when(unmatched, _rank("unmatched"))
+        .when(fails, _rank("variance"))
+        .when(F.col("calculated_amount").isNull(), _rank("no_credit"))
+        .otherwise(_rank("passed"))
     )
-    return _outcomes(assessed_lines(erp), outcome, F.when(F.col("matched"), 1).otherwise(F.col("copies")))
+    return _outcomes(assessed_lines(erp), rank, F.when(unmatched, F.col("copies")).when(fails, 1))
 
 
-def _stock_outcomes(erp: Extract) -> DataFrame:
-    postings = lookup(stock_postings(erp[LEDGER], *amount_fields()), erp[RETURN_LINES], RETURN_LINE, "left_semi")
-    return _outcomes(postings.groupBy(*ENTRY_KEY, ENTRY_AMOUNT).count(), F.lit("inventory"), F.col("count"))
+def _outcomes(entries: DataFrame, rank: Column, rows: Column) -> DataFrame:
+    has_amount = F.col(ENTRY_AMOUNT) != 0
+    rank = F.when(has_amount, rank).otherwise(_rank("zero_amount"))
+    return entries.select(*ENTRY_KEY, rank, F.when(has_amount, rows)).toDF(*LEDGER_LINE, "rank", "rows")
 
 
-def _outcomes(lines: DataFrame, outcome: Column, rows: Column) -> DataFrame:
-    outcome = F.when(or_zero(ENTRY_AMOUNT) == 0, "zero_amount").otherwise(outcome)
-    return lines.select(*ENTRY_KEY, outcome, rows).toDF(*LEDGER_LINE, "outcome", "rows")
+def _rank(disposition: str) -> Column:
+    return F.lit(DISPOSITIONS.index(disposition))

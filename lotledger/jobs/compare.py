@@ -7,12 +7,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.functions.postings import is_credit_memo, is_stock_movement
 from lotledger.operators.compare import count_on_both_sides
-from lotledger.plans.ledger import ENTRY_KEY
+from lotledger.operators.joins import lookup, stack, with_match
+from lotledger.plans.ledger import ENTRY_KEY, memo_postings
 from lotledger.plans.matching import STANDARD_RULES, Rules
+from lotledger.plans.return_lines import return_counts
+from lotledger.plans.scope import behind_postings
 from lotledger.plans.transactions import Reconciler
-from lotledger.sources.extract import Source, open_extract
-from lotledger.sources.schemas import LEDGER
+from lotledger.sources.extract import Extract, Source, open_extract
+from lotledger.sources.schemas import LEDGER, LEDGER_LINE, MEMO
+from lotledger.sources.scratch import materialize
 
 EACH_LINE_ONCE = Rules(count_repeats=False, copy_per_return=False)
 
@@ -21,7 +26,8 @@ def transactions_version_compare(
     spark: SparkSession, source: Source, rules_a: Rules = STANDARD_RULES, rules_b: Rules = EACH_LINE_ONCE
 ) -> DataFrame:
     """Reconcile one extract under two sets of rules, and list the `differing_lines`."""
-    erp = open_extract(spark, source)
+    whole = open_extract(spark, source)
+    erp = behind_postings(whole, materialize(_rows_at_stake(whole, rules_a, rules_b), "postings"))
     shared = Reconciler.of(erp, Rules(include_passing=rules_a.include_passing or rules_b.include_passing)).stored()
     versions = (replace(shared, rules=rules).transactions(erp[LEDGER]) for rules in (rules_a, rules_b))
     return differing_lines(*versions)
@@ -47,3 +53,17 @@ def differing_lines(version_a: DataFrame, version_b: DataFrame) -> DataFrame:
         )
         .where("only_a + only_b > 0")
     )
+
+
+def _rows_at_stake(erp: Extract, rules_a: Rules, rules_b: Rules) -> DataFrame:
+    """The ledger rows that the two sets of rules can treat differently; all others come out the same.
+
+    The rules for counting copies act only on repeated lines and on memos of several returns. The
+    other rules act on any memo posting.
+    """
+    ledger = erp[LEDGER].where(is_credit_memo() | is_stock_movement())
+    repeated = ledger.groupBy(*LEDGER_LINE).count().where("count > 1")
+    postings = memo_postings(ledger, *LEDGER_LINE)
+    if replace(rules_a, count_repeats=rules_b.count_repeats, copy_per_return=rules_b.copy_per_return) == rules_b:
+        postings = lookup(postings, return_counts(erp).where("return_count > 1"), MEMO, "left_semi")
+    return with_match(ledger, stack([repeated, postings]), LEDGER_LINE)

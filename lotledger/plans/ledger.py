@@ -49,13 +49,12 @@ ENTRY_COLUMNS = (
 def ledger_entries(spark: SparkSession, source: Source) -> DataFrame:
     """Every ledger row, repeats included, with its id, side, amount, posted flag and code names."""
     erp = open_extract(spark, source)
-    return as_entries(erp[LEDGER], erp.codes)
+    return complete_entries(erp[LEDGER].select(*entry_fields()), erp.codes)
 
 
-def as_entries(ledger: DataFrame, codes: DataFrame) -> DataFrame:
-    """A batch or a stream of ledger rows in the form of `ledger_entries`."""
-    entries = with_code_names(ledger.select(*entry_fields()), codes)
-    return entries.withColumn(ENTRY_ID, entry_id()).select(*ENTRY_COLUMNS)
+def complete_entries(entries: DataFrame, codes: DataFrame) -> DataFrame:
+    """A batch or a stream of `entry_fields` in the form of `ledger_entries`."""
+    return with_code_names(entries, codes).withColumn(ENTRY_ID, entry_id()).select(*ENTRY_COLUMNS)
 
 
 def amount_fields() -> list[Column]:

@@ -21,7 +21,7 @@ from lotledger.operators.repeat import repeat_rows
 from lotledger.plans.allocation import allocated_lines, net_credit
 from lotledger.plans.credit_lines import MEMO_QUANTITIES
 from lotledger.plans.ledger import ENTRY_AMOUNT, amount_fields, entry_id, memo_postings
-from lotledger.plans.return_lines import settled_lines
+from lotledger.plans.return_lines import return_counts
 from lotledger.sources.extract import Extract, Source, open_extract
 from lotledger.sources.schemas import LEDGER, MEMO, MEMO_ACCOUNT
 from lotledger.sources.scratch import materialize
@@ -80,8 +80,7 @@ class MemoCredits:
             F.sum("net_credit").cast(CENTS).alias("account_credit"),
             F.max(F.struct(*LINE_ORDER, *MEMO_QUANTITIES.values())).alias("largest"),
         )
-        returns = settled_lines(erp).groupBy(*MEMO).agg(F.count_distinct("so_rthdr_key").alias("return_count"))
-        return cls(lines, accounts, returns.join(lines.select(*MEMO).distinct(), list(MEMO)))
+        return cls(lines, accounts, return_counts(erp).join(lines.select(*MEMO).distinct(), list(MEMO)))
 
     def stored(self) -> MemoCredits:
         """The same credits with their summaries computed once, for use with several ledger loads."""

@@ -9,6 +9,7 @@ from lotledger.functions.codes import stock_unit
 from lotledger.operators.joins import lookup
 from lotledger.sources.extract import Extract, Source, open_extract
 from lotledger.sources.schemas import (
+    MEMO,
     ORDER,
     ORDER_HEADERS,
     ORDER_LINE,
@@ -81,6 +82,11 @@ def settled_lines(erp: Extract) -> DataFrame:
     return erp[RETURN_LINES].where("ar_dbcrm_key IS NOT NULL").withColumnRenamed("so_brnch_key", "in_brnch_key")
 
 
+def return_counts(erp: Extract) -> DataFrame:
+    """Per memo number, the ``return_count`` of the returns that name it under any memo type."""
+    return settled_lines(erp).groupBy(*MEMO).agg(F.count_distinct("so_rthdr_key").alias("return_count"))
+
+
 def _describe_orders(erp: Extract) -> DataFrame:
     headers = erp[ORDER_HEADERS].select(
         *ORDER,

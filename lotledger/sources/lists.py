@@ -1,0 +1,39 @@
+"""Reading straight from the ERP's own layout, which keeps each site list and code list in a table of its own."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lotledger.operators.joins import stack
+from lotledger.sources.extract import Extract
+from lotledger.sources.schemas import CODES, PRODUCTS, SITES, SourceTable
+
+# For each table that an extract combines: the ERP tables behind it, with SQL for its columns in order.
+# Item and pack are not kept with the sales products, so material ids are unknown in this layout.
+PARTS = {
+    SITES: {
+        "en_bill_tbl": ("en_bill_key", "'BILL'", "en_cust_key"),
+        "en_ship_tbl": ("en_ship_key", "'SHIP'", "en_cust_key"),
+    },
+    CODES: {
+        "en_sltyp_tbl": ("'SLTYP'", "en_sltyp_key", "en_sltyp_desc", "en_sltyp_glid"),
+        "gl_appcd_tbl": ("'APPCD'", "gl_appcd_key", "gl_appcd_desc", "string(NULL)"),
+        "gl_appdoc_tbl": ("gl_appcd_key", "gl_appdoc_key", "gl_appdoc_desc", "string(NULL)"),
+    },
+    PRODUCTS: {
+        "so_prod_tbl": ("gl_cmp_key", "so_prod_key", "so_prod_desc", "so_prod_shipf", "string(NULL)", "string(NULL)"),
+    },
+}
+
+
+def extract_from_erp(spark: SparkSession, read: Callable[[str], DataFrame]) -> Extract:
+    """An extract over the ERP's fifteen tables, which ``read`` returns by name."""
+
+    def combined(table: SourceTable) -> DataFrame:
+        if table not in PARTS:
+            return read(table.name)
+        return stack(read(name).selectExpr(*columns).toDF(*table.columns) for name, columns in PARTS[table].items())
+
+    return Extract(spark, combined)

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from lotledger.functions.dates import utc_day
 from lotledger.functions.money import total
 from lotledger.functions.postings import is_credit_memo, is_posted, is_stock_movement
-from lotledger.plans.ledger import as_entries
+from lotledger.plans.ledger import ENTRY_KEY, complete_entries, entry_fields
 from lotledger.plans.matching import STANDARD_RULES, Rules
 from lotledger.plans.transactions import Reconciler, has_amount
 from lotledger.sources.batches import AppendTable, KeyedTable
 from lotledger.sources.extract import Extract
 from lotledger.sources.schemas import LEDGER, LEDGER_LINE
+from lotledger.streaming.repeats import first_arrivals
 from lotledger.streaming.runner import CATCH_UP, Pace, Stream
 
 
@@ -26,7 +27,8 @@ def stream_ledger_ingest(
 ) -> DataFrame:
     """Load the ledger feed into a table of readable entries, each ledger line exactly once."""
     stream = Stream(spark, "ledger_entries", source, target, pace)
-    entries = as_entries(first_arrivals(stream.feed(LEDGER)), Extract.from_folder(spark, source).codes)
+    new_lines = first_arrivals(stream.feed(LEDGER).select(*entry_fields()), ENTRY_KEY)
+    entries = complete_entries(new_lines, Extract.from_folder(spark, source).codes)
     path = stream.target.claim(stream.name)
     stream.run(entries.writeStream.format("parquet").option("path", path))
     return spark.read.schema(entries.schema).parquet(path)
@@ -48,7 +50,7 @@ def stream_return_accounting_transactions(
         table.append(reconciler.narrowed_to(lines).transactions(lines), batch)
 
     relevant = stream.feed(LEDGER).where((is_credit_memo() | is_stock_movement()) & has_amount())
-    stream.run_batches(first_arrivals(relevant), reconcile)
+    stream.run_batches(first_arrivals(relevant, LEDGER_LINE), reconcile)
     return table.read()
 
 
@@ -61,7 +63,7 @@ def stream_daily_account_totals(
     postings = stream.feed(LEDGER).where(is_credit_memo()).withColumn("day", utc_day("gl_interface_date"))
     figures = ["gl_interface_postf", "gl_interface_dbamt", "gl_interface_cramt"]
     totals = (
-        first_arrivals(postings.select(*LEDGER_LINE, *table.key, *figures))
+        first_arrivals(postings.select(*LEDGER_LINE, *table.key, *figures), LEDGER_LINE)
         .groupBy(*table.key)
         .agg(
             F.count("*").alias("line_count"),
@@ -72,8 +74,3 @@ def stream_daily_account_totals(
     )
     stream.run(totals.writeStream.outputMode("update").foreachBatch(table.merge))
     return table.read()
-
-
-def first_arrivals(ledger: DataFrame) -> DataFrame:
-    """A stream of ledger rows without the copies of lines that it has carried before."""
-    return ledger.dropDuplicates(list(LEDGER_LINE))

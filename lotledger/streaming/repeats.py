@@ -1,0 +1,24 @@
+"""Dropping the rows that a feed sends more than once."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A stream without the rows whose key it has carried before, however long ago.
+
+    Spark's streaming deduplication shuffles every copy of a row to one task, and a stream has no
+    partial aggregation that could go before it. So that a line sent over and over cannot swamp
+    that task, copies that lie close together are dropped where they are read.
+    """
+    columns = list(key)
+
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(columns).to_pandas().duplicated().to_numpy())
+
+    return rows.mapInArrow(without_nearby_copies, rows.schema).dropDuplicates(columns)

@@ -23,7 +23,7 @@ from lotledger.sources.schemas import (
     SETTLING_MEMO,
 )
 from lotledger.sources.scratch import materialize
-from lotledger.streaming.ledger import first_arrivals
+from lotledger.streaming.repeats import first_arrivals
 from lotledger.streaming.runner import CATCH_UP, Pace, Stream
 
 
@@ -67,7 +67,7 @@ def stream_return_stock_match(
     table = KeyedTable(stream.target, stream.name, RETURN_LINE)
     lines = stream.feed(RETURN_LINES).select(*RETURN_LINE, F.lit(True).alias("is_line"))
     amounts = ["gl_interface_dbamt", "gl_interface_cramt", "gl_interface_crtdt"]
-    postings = first_arrivals(stock_postings(stream.feed(LEDGER), *LEDGER_LINE, *amounts))
+    postings = first_arrivals(stock_postings(stream.feed(LEDGER), *LEDGER_LINE, *amounts), LEDGER_LINE)
     status = (
         stack([lines, postings])
         .groupBy(*RETURN_LINE)

@@ -228,6 +228,11 @@ def test_a_memo_without_a_return_is_not_reported(with_passing):
     assert with_passing(NO_RETURN, "type") == []
 
 
+def test_a_change_of_tolerance_is_traced_to_its_ledger_line(spark, extract):
+    differences = jobs.transactions_version_compare(spark, extract, Rules(), Rules(tolerance=Decimal("0.004")))
+    assert [tuple(row) for row in differences.collect()] == [(UNDER_TOLERANCE, 1, None, 5, 0, 1, 0, 1)]
+
+
 def test_failures_are_explained(spark, extract):
     causes = dict(audits.variance_failure_causes(spark, extract).select("ar_dbcrm_key", "cause").collect())
     assert causes == {AT_TOLERANCE: "unexplained", TWO_RETURNS: "multiplied", RESENT: "multiplied"}

@@ -11,9 +11,10 @@ from lotledger import jobs, plans
 from lotledger.sources import scratch
 from lotledger.sources.batches import AppendTable, KeyedTable
 from lotledger.sources.extract import Extract
-from lotledger.sources.schemas import ADJUSTMENTS, CODES, LEDGER, SchemaError
+from lotledger.sources.lists import extract_from_erp
+from lotledger.sources.schemas import ADJUSTMENTS, CODES, LEDGER, SITES, TABLES, SchemaError
 from lotledger.sources.target import Target
-from tests.support import bag, data_files, plan_of, settings
+from tests.support import assert_matches_definition, bag, data_files, plan_of, settings
 
 
 def test_a_missing_or_mistyped_column_stops_the_job_before_it_writes(spark, small_extract, tmp_path):
@@ -35,6 +36,21 @@ def test_catalog_tables_with_further_columns_serve_as_an_extract(spark, small_ex
     assert bag(from_catalog) == bag(plans.adjustment_by_detail(spark, small_extract))
 
 
+def test_separate_site_and_code_lists_give_the_same_transactions(spark, small_extract):
+    combined = Extract.from_folder(spark, small_extract)
+    sites, codes = combined[SITES], combined[CODES]
+    tables = {
+        "en_bill_tbl": sites.where("site_role = 'BILL'").toDF("en_bill_key", "role", "en_cust_key"),
+        "en_ship_tbl": sites.where("site_role = 'SHIP'").toDF("en_ship_key", "role", "en_cust_key"),
+        "en_sltyp_tbl": codes.where("code_list = 'SLTYP'").toDF("of", "en_sltyp_key", "en_sltyp_desc", "en_sltyp_glid"),
+        "gl_appcd_tbl": codes.where("code_list = 'APPCD'").toDF("of", "gl_appcd_key", "gl_appcd_desc", "id"),
+        "gl_appdoc_tbl": codes.toDF("gl_appcd_key", "gl_appdoc_key", "gl_appdoc_desc", "id"),
+    }
+    tables |= {table.name: combined[table] for table in set(TABLES) - {SITES, CODES}}
+    transactions = jobs.return_accounting_transactions(spark, extract_from_erp(spark, tables.__getitem__))
+    assert_matches_definition(transactions, "return_accounting_transactions", small_extract)
+
+
 @pytest.mark.parametrize(("rows", "broadcast"), [(10_000, True), (10_001, False)])
 def test_code_lists_are_broadcast_only_up_to_their_bound(spark, small_extract, rows, broadcast):
     codes = spark.range(rows).selectExpr(*(f"string(id) AS {name}" for name in CODES.columns))
