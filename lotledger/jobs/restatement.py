@@ -13,6 +13,7 @@ from lotledger.jobs.incremental import WHOLE_LEDGER, entry_keys, maintained_tabl
 from lotledger.operators.compare import count_on_both_sides
 from lotledger.operators.joins import lookup, with_match
 from lotledger.plans.adjustments import is_credit
+from lotledger.plans.branches import INVENTORY
 from lotledger.plans.ledger import ENTRY_ID, ENTRY_KEY, POSTED_MEMO
 from lotledger.plans.matching import STANDARD_RULES, Rules
 from lotledger.plans.scope import behind_postings
@@ -69,8 +70,9 @@ def restate(
 
 def find_changes(erp: Extract, published: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The transactions to 'delete' or 'insert' so that the extract's memo postings are right."""
-    old = with_match(published, entry_keys(erp[LEDGER]), ENTRY_KEY)
-    new = Reconciler.of(erp, rules).transactions(erp[LEDGER])
+    postings = erp[LEDGER].where(is_credit_memo())
+    old = _of_postings(published, entry_keys(postings))
+    new = Reconciler.of(erp, rules).transactions(postings)
     # The rows of a memo posting differ in gl_row_count, so each occurs at most once on either side.
     differing = count_on_both_sides(old, new).where("left_rows <> right_rows")
     change = F.when(F.col("right_rows") == 0, "delete").otherwise("insert").alias("change")
@@ -79,11 +81,15 @@ def find_changes(erp: Extract, published: DataFrame, rules: Rules = STANDARD_RUL
 
 def apply_changes(table: KeyedTable, changes: DataFrame) -> None:
     """Apply the result of `find_changes` as one batch. Applying it again alters nothing."""
-    touched = with_match(table.read(), changes, ENTRY_KEY).select(*TRANSACTION_COLUMNS)
-    kept = touched.subtract(changes.drop("change"))
+    kept = _of_postings(table.read(), changes).subtract(changes.drop("change"))
     table.merge(kept.unionByName(changes.where("change = 'insert'").drop("change")), clear=changes)
 
 
+def _of_postings(transactions: DataFrame, keys: DataFrame) -> DataFrame:
+    """The transactions of some memo postings. Inventory, most of the table, is skipped in the scan."""
+    return with_match(transactions.where(F.col("type") != INVENTORY), keys, ENTRY_KEY)
+
+
 def _open_at(erp: Extract, close: datetime) -> DataFrame:
     completed = F.col("comp_date_key")
     return erp[MEMO_HEADERS].where(completed.isNull() | (completed >= instant(close)))

@@ -11,7 +11,7 @@ from lotledger.functions.codes import is_filled
 from lotledger.models.training import commonest_reasons
 from lotledger.plans.return_lines import with_return_header
 from lotledger.sources.extract import Source, open_extract
-from lotledger.sources.schemas import RETURN_LINES
+from lotledger.sources.schemas import RETURN, RETURN_LINES
 from lotledger.sources.scratch import materialize
 
 
@@ -20,12 +20,13 @@ def customer_return_segments(spark: SparkSession, source: Source, segments: int
     erp = open_extract(spark, source)
     stated = erp[RETURN_LINES].where(is_filled("so_resn_code"))
     reasons = commonest_reasons(stated, "so_resn_code")
-    shares = (F.count_if(F.col("so_resn_code") == reason) / F.count("*") for reason in reasons)
+    lines = F.col("count")
+    shares = (F.sum(F.when(F.col("so_resn_code") == reason, lines).otherwise(0)) / F.sum(lines) for reason in reasons)
     customers = (
-        with_return_header(erp, stated, "en_cust_key")
+        with_return_header(erp, stated.groupBy(*RETURN, "so_resn_code").count(), "en_cust_key")
         .where("en_cust_key IS NOT NULL")
         .groupBy(F.col("en_cust_key").alias("customer_key"))
-        .agg(F.count("*").alias("line_count"), F.array(*shares).cast("array<double>").alias("profile"))
+        .agg(F.sum(lines).alias("line_count"), F.array(*shares).cast("array<double>").alias("profile"))
     )
     customers = materialize(customers, "profiles").withColumn("features", array_to_vector(F.col("profile")))
     if customers.isEmpty():

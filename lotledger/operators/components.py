@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction, after Bögeholz, Brand and Todor (ICDE 2020)."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     ``links`` has two columns of nodes, which can be of any orderable type. The component is named
     after an arbitrary one of its nodes.
 
-    Each pass merges every node into one of its neighbours and keeps the links between different
+    Each pass merges every node into a nearby one and keeps the links between different
     merged nodes. That removes a constant share of the nodes on average, so chains of any length
     take a logarithmic number of passes over ever smaller tables. A node's neighbours are only
     aggregated, never gathered, so a hub costs no more than its links.
@@ -23,7 +23,7 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     edges = _stored_edges(links.toDF("low", "high"))
     merges = []
     while not edges.isEmpty():
-        merge = _pick_neighbours(edges, seed=len(merges))
+        merge = _stored_merge(edges, seed=len(merges))
         merges.append(merge)
         edges = _stored_edges(_rename(_rename(edges, "low", merge), "high", merge))
 
@@ -43,14 +43,17 @@ def _stored_edges(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct(), "edges")
 
 
-def _pick_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Map each node to the first of itself and its neighbours, in an order shuffled by the seed."""
-    low, high = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
-        for end in ("low", "high")
-    )
-    offers = edges.select(F.explode(F.array("low", "high")).alias("node"), F.least(low, high).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("merged"))
+def _stored_merge(edges: DataFrame, seed: int) -> DataFrame:
+    """Map each node to the nearby node that it is ``merged`` into.
+
+    Every node picks its first neighbour in an order shuffled by the seed, and follows that
+    neighbour's own pick if it comes earlier still. A pair or a whole star thus merges at once.
+    """
+    neighbours = edges.selectExpr("stack(2, low, high, high, low) AS (node, neighbour)")
+    drawn = F.struct(F.xxhash64(F.lit(seed), "neighbour").alias("draw"), "neighbour")
+    picks = neighbours.groupBy("node").agg(F.min(drawn).alias("pick"))
+    two_steps = lookup(picks.withColumn("via", F.col("pick.neighbour")), picks.toDF("via", "onward"), ["via"])
+    return materialize(two_steps.select("node", F.least("pick", "onward")["neighbour"].alias("merged")), "merge")
 
 
 def _rename(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

@@ -13,14 +13,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Equi-join on same-named keys, in a form whose hot keys adaptive execution can split.
 
     Spark splits an oversized join partition only if both inputs come straight from a shuffle. An
-    input that was just grouped by the join keys would skip its shuffle and so pin a hot key to one
-    task. Joining on the keys' hash as well prevents that, and gives a sort-merge join a far more
-    selective first sort column than the company. Spark still broadcasts a table that it finds small.
+    input that was just grouped or joined by the same keys would skip its shuffle and so pin a hot
+    key to one task. Also comparing a hash of the keys that is peculiar to this join prevents that,
+    and gives a sort-merge join a far more selective first sort column than the company. Spark
+    still broadcasts a side that it finds small.
     """
     twins, types = _twins(keys), dict(rows.select(*keys).dtypes)
     # Equal values hash alike only if they have the same type.
-    twin_hash = F.xxhash64(*(F.expr(f"try_cast(`{twin}` AS {types[key]})") for key, twin in twins.items()))
-    equal = [F.xxhash64(*keys) == twin_hash, _pairwise(twins, "=")]
+    left = ", ".join(f"`{key}`" for key in keys)
+    right = ", ".join(f"try_cast(`{twins[key]}` AS {types[key]})" for key in keys)
+    seed = table.semanticHash()
+    equal = [F.expr(f"xxhash64('{seed}', {left}) = xxhash64('{seed}', {right})"), _pairwise(twins, "=")]
     return rows.join(table.withColumnsRenamed(twins), equal, how).drop(*twins.values())
 
 

@@ -101,7 +101,7 @@ def credit_lines(erp: Extract, carry: Sequence[str] = (), details: DataFrame | N
     `bookable_details` as ``details``.
     """
     if details is None:
-        details = materialize(bookable_details(erp), "details")
+        details = bookable_details(erp)
     lines = stack([_tied(erp, details, carry), _untied(erp, details, carry)])
     return materialize(_priced(erp, lines), "credit-lines")
 

@@ -21,6 +21,8 @@ from lotledger.sources.schemas import (
     SITES,
 )
 
+LINE_TABLES = (RETURN_LINES, RETURN_HEADERS, ORDER_LINES, ORDER_HEADERS, SITES)
+
 # Reporting names of a return line's own columns.
 LINE_NAMES = {
     "so_dtl_sltyp": "sales_type_code",
@@ -52,13 +54,10 @@ def return_line_attributes(spark: SparkSession, source: Source) -> DataFrame:
 
 def describe_lines(erp: Extract, *extra: str) -> DataFrame:
     """The rows of `return_line_attributes`, with any further columns of the return line."""
-    erp.open(RETURN_LINES, RETURN_HEADERS, ORDER_LINES, ORDER_HEADERS, SITES)
-    # Customers are resolved on the narrow order and header tables, so the lines are joined only twice.
-    billing = _with_site_customer(erp, erp.once(RETURN_HEADERS, "ar_bill_key"), "BILL", "ar_bill_key")
-    billing = billing.select(*RETURN, F.col("site_customer").alias("billing_customer_code"))
-    lines = lookup(lookup(erp[RETURN_LINES], _describe_orders(erp), ORDER_LINE), billing, RETURN)
+    erp.open(*LINE_TABLES)
     return (
-        lines.withColumn("so_rtdtl_skuuom", stock_unit("so_rtdtl_skuuom", "in_prod_uom"))
+        with_order_and_customers(erp, erp[RETURN_LINES])
+        .withColumn("so_rtdtl_skuuom", stock_unit("so_rtdtl_skuuom", "in_prod_uom"))
         .withColumnsRenamed(LINE_NAMES)
         .select(
             *RETURN_LINE,
@@ -72,6 +71,14 @@ def describe_lines(erp: Extract, *extra: str) -> DataFrame:
     )
 
 
+def with_order_and_customers(erp: Extract, rows: DataFrame) -> DataFrame:
+    """Add the `ORDER_ATTRIBUTES` and `CUSTOMER_ROLES` to rows that name a return and an order line."""
+    # Customers are resolved on the narrow order and header tables, so the rows are joined only twice.
+    billing = _with_site_customer(erp, erp.once(RETURN_HEADERS, "ar_bill_key"), "BILL", "ar_bill_key")
+    billing = billing.select(*RETURN, F.col("site_customer").alias("billing_customer_code"))
+    return lookup(lookup(rows, billing, RETURN), _describe_orders(erp), ORDER_LINE)
+
+
 def with_return_header(erp: Extract, rows: DataFrame, *columns: str) -> DataFrame:
     """Add columns of each row's return header; they are null if the header is missing."""
     return lookup(rows, erp.once(RETURN_HEADERS, *columns), RETURN)

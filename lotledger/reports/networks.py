@@ -9,9 +9,9 @@ from lotledger.functions.money import total
 from lotledger.operators.components import with_component
 from lotledger.operators.joins import lookup
 from lotledger.plans.adjustments import may_be_credit
-from lotledger.plans.return_lines import CUSTOMER_ROLES, describe_lines
+from lotledger.plans.return_lines import CUSTOMER_ROLES, LINE_TABLES, with_order_and_customers
 from lotledger.sources.extract import Source, open_extract
-from lotledger.sources.schemas import BRANCH, RETURN, RETURN_LINES, SETTLING_MEMO
+from lotledger.sources.schemas import BRANCH, ORDER_LINE, RETURN, RETURN_LINES, SETTLING_MEMO
 from lotledger.sources.scratch import materialize
 
 
@@ -39,9 +39,11 @@ def settlement_groups(spark: SparkSession, source: Source) -> DataFrame:
 
 def customer_trading_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer with their group: all who pay, order or receive for one another, however indirectly."""
+    erp = open_extract(spark, source)
+    erp.open(*LINE_TABLES)
     parties = F.array_distinct(F.sort_array(F.array_compact(F.array(*CUSTOMER_ROLES.values()))))
-    lines = describe_lines(open_extract(spark, source))
-    deals = lines.groupBy(*CUSTOMER_ROLES.values()).agg(F.count("*").alias("lines")).withColumn("parties", parties)
+    sales = with_order_and_customers(erp, erp[RETURN_LINES].groupBy(*ORDER_LINE, "so_rthdr_key").count())
+    deals = sales.groupBy(*CUSTOMER_ROLES.values()).agg(F.sum("count").alias("lines")).withColumn("parties", parties)
     # The up to three customers of a line are linked to the lowest of them, who also counts the line.
     ties = deals.select(F.explode("parties").alias("customer_key"), F.get("parties", 0).alias("lowest"), "lines")
     ties = materialize(ties, "ties")

@@ -36,7 +36,9 @@ def assert_matches_definition(result, name, folder):
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     assert actual.drop_columns(inexact).to_pylist() == expected.drop_columns(inexact).to_pylist()
     for column in inexact:
-        assert actual[column].to_pylist() == pytest.approx(expected[column].to_pylist(), rel=1e-9, abs=1e-9)
+        assert actual[column].is_null() == expected[column].is_null()
+        found, stated = (table[column].drop_null().to_pylist() for table in (actual, expected))
+        assert found == pytest.approx(stated, rel=1e-9, abs=1e-9)
     return expected.num_rows
 
 

@@ -61,6 +61,11 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(half_on_one_key):
     assert largest_task_share(lookup(half_on_one_key, totals, ["key"]), "noise", "count") < 0.15
 
 
+def test_consecutive_lookups_on_one_key_are_each_split(half_on_one_key):
+    matched = with_match(half_on_one_key, half_on_one_key, ["key"])
+    assert largest_task_share(lookup(matched, half_on_one_key.groupBy("key").count(), ["key"]), "noise", "count") < 0.15
+
+
 def test_repeating_spreads_the_copies_of_one_row(spark):
     with settings(spark, CLUSTER_LIKE):
         copies = repeat_rows(spark.sql(f"SELECT {ROWS}L AS times"), "times", "copy", block_rows=1_000)

@@ -39,12 +39,13 @@ def test_catalog_tables_with_further_columns_serve_as_an_extract(spark, small_ex
 def test_separate_site_and_code_lists_give_the_same_transactions(spark, small_extract):
     combined = Extract.from_folder(spark, small_extract)
     sites, codes = combined[SITES], combined[CODES]
+    document_types = codes.where("code_list NOT IN ('SLTYP', 'APPCD')")
     tables = {
         "en_bill_tbl": sites.where("site_role = 'BILL'").toDF("en_bill_key", "role", "en_cust_key"),
         "en_ship_tbl": sites.where("site_role = 'SHIP'").toDF("en_ship_key", "role", "en_cust_key"),
         "en_sltyp_tbl": codes.where("code_list = 'SLTYP'").toDF("of", "en_sltyp_key", "en_sltyp_desc", "en_sltyp_glid"),
         "gl_appcd_tbl": codes.where("code_list = 'APPCD'").toDF("of", "gl_appcd_key", "gl_appcd_desc", "id"),
-        "gl_appdoc_tbl": codes.toDF("gl_appcd_key", "gl_appdoc_key", "gl_appdoc_desc", "id"),
+        "gl_appdoc_tbl": document_types.toDF("gl_appcd_key", "gl_appdoc_key", "gl_appdoc_desc", "id"),
     }
     tables |= {table.name: combined[table] for table in set(TABLES) - {SITES, CODES}}
     transactions = jobs.return_accounting_transactions(spark, extract_from_erp(spark, tables.__getitem__))
