@@ -32,7 +32,7 @@ def total(value: Column | str, data_type: str = AMOUNT_TOTAL) -> Column:
 def prorate(amount: Column, weight: Column, base: Column) -> Column:
     """``amount * weight / base`` rounded to cents; ``base`` must not be 0.
 
-    Decimal division rounds its own result, and rounding that again can move a quotient just under
+    A decimal quotient is already rounded, and rounding it again can move one that lies just under
     half a cent to the wrong side. Integer division has no such intermediate step.
     """
     dividend = amount.cast(AMOUNT) * weight.cast(CENTS)

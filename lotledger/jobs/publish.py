@@ -23,9 +23,6 @@ PUBLISHED_TABLE = "transactions_by_period"
 FOLDERS = ("company_number", "period")
 UNKNOWN_PERIOD = "unknown"
 
-# The name that Spark gives the folder of a null value.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-
 
 def transactions_period_publish(
     spark: SparkSession, source: Source, target: str | None = None, reload: str = "2016-03"
@@ -70,7 +67,7 @@ def _publish_all(reconciler: Reconciler, ledger: DataFrame, path: str) -> DataFr
 
 def _publish_period(reconciler: Reconciler, ledger: DataFrame, path: str, period: str) -> DataFrame:
     transactions = scratch.materialize(reconciler.transactions(_in_period(ledger, period)), "period")
-    _empty_vacated_folders(transactions, path, period)
+    _refuse_vacated_folders(transactions, path, period)
     return _write(transactions, path, "dynamic")
 
 
@@ -95,12 +92,19 @@ def _write(transactions: DataFrame, path: str, overwrite_mode: str) -> DataFrame
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _empty_vacated_folders(transactions: DataFrame, path: str, period: str) -> None:
-    """Publish no rows for a company that had some in the period; a dynamic overwrite would skip it."""
+def _refuse_vacated_folders(transactions: DataFrame, path: str, period: str) -> None:
+    """Stop if a company has lost all its rows in the period, which points to an incomplete extract.
+
+    A reload replaces only the folders that it has rows for, so that company's would go stale unnoticed.
+    """
     spark = transactions.sparkSession
-    name = F.coalesce(F.col("company_number").cast("string"), F.lit(_NULL_FOLDER))
-    filled = {f"company_number={row[0]}" for row in transactions.select(name).distinct().collect()}
-    for company in files.children(spark, path):
-        folder = f"{path}/{company}/period={period}"
-        if company.startswith("company_number=") and company not in filled and files.exists(spark, folder):
-            transactions.drop("company_number").where(F.lit(False)).write.mode("overwrite").parquet(folder)
+    if not files.exists(spark, path):
+        return
+    published = spark.read.schema("company_number long, period string").parquet(path)
+    companies = published.where(F.col("period") == period).select("company_number")
+    vacated = companies.distinct().subtract(transactions.select("company_number").distinct()).first()
+    if vacated is not None:
+        raise ValueError(
+            f"Company {vacated.company_number} has no transactions left in {period}. "
+            "If that is right, retire its folder for the period or publish all periods."
+        )

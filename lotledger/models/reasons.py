@@ -1,19 +1,17 @@
 """Suggesting a return reason with a naive Bayes classifier.
 
-The clues are ids whose number grows with the business, so the model is one table of counts per
-clue, which is learned by aggregation and applied by joins.
+The clues are ids whose number grows with the business, so the model is one table per clue,
+which is learned by aggregation and applied by joins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
-from math import prod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.functions.money import or_zero
 from lotledger.models.training import TRAINING_END, commonest_reasons, dated_before
 from lotledger.operators.joins import lookup
 from lotledger.plans.return_lines import with_return_header
@@ -39,29 +37,22 @@ def return_reason_model(spark: SparkSession, source: Source, training_end: datet
     reasons = commonest_reasons(lines.where("is_training"), "known_reason")
     reason, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
     if reasons:
-        lines = _with_reason_counts(lines, list(reasons)).withColumn("odds", _odds(reasons))
+        lines = _with_odds(lines, reasons)
         best = F.array_max("odds")
         reason = F.element_at(F.lit(list(reasons)), F.array_position("odds", best).cast("int"))
-        confidence = best / sum(F.col("odds")[index] for index in range(len(reasons)))
+        confidence = best / F.aggregate("odds", F.lit(0.0), lambda so_far, odds: so_far + odds)
     return lines.select(
         *RETURN_LINE, "known_reason", "is_training", reason.alias("predicted_reason"), confidence.alias("confidence")
     )
 
 
-def _with_reason_counts(lines: DataFrame, reasons: list[str]) -> DataFrame:
-    """Add, per clue, how many training lines with the same value gave each reason."""
-    training = lines.where("is_training")
-    counts = F.array(*(F.count_if(F.col("known_reason") == reason) for reason in reasons))
+def _with_odds(lines: DataFrame, reasons: Mapping[str, int]) -> DataFrame:
+    """Add ``odds``: per reason, its overall share times the factor by which each clue makes it likelier."""
+    shares = {reason: count / sum(reasons.values()) for reason, count in reasons.items()}
+    known = F.col("known_reason")
+    lifts = F.array(*(1 + F.count_if(known == reason) / (SMOOTHING_LINES * share) for reason, share in shares.items()))
+    training, odds, no_lift = lines.where("is_training"), F.lit(list(shares.values())), F.lit([1.0] * len(shares))
     for clue in CLUES:
-        lines = lookup(lines, training.groupBy(clue).agg(counts.alias(f"{clue}_counts")), [clue])
-    return lines
-
-
-def _odds(reasons: Mapping[str, int]) -> Column:
-    """Per reason, its overall share times the factor by which each clue makes it likelier."""
-    shares = [lines / sum(reasons.values()) for lines in reasons.values()]
-
-    def lift(clue: str, index: int) -> Column:
-        return 1 + or_zero(F.col(f"{clue}_counts")[index]) / (SMOOTHING_LINES * shares[index])
-
-    return F.array(*(share * prod(lift(clue, index) for clue in CLUES) for index, share in enumerate(shares)))
+        lines = lookup(lines, training.groupBy(clue).agg(lifts.alias(f"{clue}_lifts")), [clue])
+        odds = F.zip_with(odds, F.coalesce(f"{clue}_lifts", no_lift), lambda so_far, lift: so_far * lift)
+    return lines.withColumn("odds", odds)

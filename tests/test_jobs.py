@@ -94,15 +94,20 @@ def test_republishing_replaces_all_of_its_period_and_no_other(spark, tmp_path):
         return books.write(tmp_path / name)
 
     march, april = utc(2016, 3, 31, 23, 59, 59), utc(2016, 4, 1)
-    first = extract("first", (1, march, 5), (2, march, 6), (None, march, 7), (1, april, 8), (None, None, 9))
-    second = extract("second", (1, march, 50), (3, march, 60), (1, april, 80))
+    first = extract("first", (1, march, 5), (None, march, 7), (1, april, 8), (None, None, 9))
+    second = extract("second", (1, march, 50), (None, march, 70), (3, march, 60), (1, april, 80))
     publish(spark, first, str(tmp_path))
     other_periods = {path for path in data_files(tmp_path / PUBLISHED_TABLE) if "period=2016-03" not in path.parts}
 
     manifest = publish(spark, second, str(tmp_path), "2016-03")
-    expected = [(1, "2016-03", 50), (3, "2016-03", 60), (1, "2016-04", 8), (None, "unknown", 9)]
+    expected = [(1, "2016-03", 50), (None, "2016-03", 70), (3, "2016-03", 60), (1, "2016-04", 8), (None, "unknown", 9)]
     assert bag(manifest, "company_number", "period", "debit_amount") == Counter(expected)
-    assert len(other_periods) == 2 and other_periods < data_files(tmp_path / PUBLISHED_TABLE)
+    published = data_files(tmp_path / PUBLISHED_TABLE)
+    assert len(other_periods) == 2 and other_periods < published
+
+    with pytest.raises(ValueError, match="Company 3 has no transactions left"):
+        publish(spark, first, str(tmp_path), "2016-03")
+    assert data_files(tmp_path / PUBLISHED_TABLE) == published
 
 
 @pytest.mark.parametrize("period", ["2016-3", "../2016-03", "March"])
