@@ -45,7 +45,7 @@ class Load:
 
 WHOLE_LEDGER = Load()
 
-# The standard schedule: the history, then a catch-up that reaches a month back into it, sent twice.
+# The initial load, and a catch-up that reaches a month back into it so that no entry falls between them.
 HISTORY = Load(end=datetime(2016, 4, 1, tzinfo=timezone.utc))
 CATCH_UP = Load(start=datetime(2016, 3, 1, tzinfo=timezone.utc))
 
@@ -57,7 +57,10 @@ def transactions_incremental_merge(
     loads: Sequence[Load] = (HISTORY, CATCH_UP, CATCH_UP),
     rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
-    """`merge_load` for a series of loads, which share one allocation of all the returns."""
+    """`merge_load` for a series of loads, which share one allocation of all the returns.
+
+    The default series covers the whole ledger and retries its catch-up, which must change nothing.
+    """
     erp, table = open_extract(spark, source), maintained_table(Target(spark, target))
     with scratch.scope(spark):
         reconciler = Reconciler.of(erp, rules).stored()

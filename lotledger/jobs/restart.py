@@ -83,7 +83,7 @@ STAGES = (
 def transactions_staged_restart(
     spark: SparkSession, source: Source, target: str | None = None, pause_after: str = MATCHES
 ) -> DataFrame:
-    """Run the stages in two sittings that share only the stored tables, and report `control_totals`."""
+    """A restart drill: `run_stages` in two sittings that share nothing but the stored tables."""
     run = Target(spark, target)
     run_stages(spark, source, run.folder, stop_after=pause_after)
     return run_stages(spark, source, run.folder)

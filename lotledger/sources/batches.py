@@ -26,28 +26,43 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Store the rows as that batch, or as the one after the last complete batch."""
-        if batch is None:
-            batch = max(self.batches(), default=-1) + 1
-        write_completely(rows.withColumn("_batch", F.lit(batch)), self._folder(batch))
-
-    def batches(self) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        names = files.children(self.spark, self.path)
-        numbers = sorted(int(name.removeprefix("batch-")) for name in names if name.startswith("batch-"))
-        return [number for number in numbers if is_complete(self.spark, self._folder(number))]
+        self._write(rows.withColumn("_live", F.lit(True)), batch)
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch. Later batches don't change the returned rows."""
-        return self._stored().drop("_batch")
+        return self._stored().drop("_batch", "_live")
+
+    def last_batch(self) -> int:
+        """The number of the last complete batch, or -1 if there is none."""
+        return max(self._complete("snapshot") + self._complete("batch"), default=-1)
+
+    def compact(self) -> None:
+        """Store the table as one snapshot. Reads then skip all earlier folders, which can be retired."""
+        last = self.last_batch()
+        if last not in self._complete("snapshot"):
+            rows = self.read().withColumns({"_live": F.lit(True), "_batch": F.lit(0)})
+            write_completely(rows, self._folder("snapshot", last))
+
+    def _write(self, rows: DataFrame, batch: int | None) -> None:
+        number = self.last_batch() + 1 if batch is None else batch
+        write_completely(rows.withColumn("_batch", F.lit(number)), self._folder("batch", number))
 
     def _stored(self) -> DataFrame:
-        batches = self.batches()
-        if not batches:
+        snapshots = self._complete("snapshot")[-1:]
+        batches = [number for number in self._complete("batch") if number > max(snapshots, default=-1)]
+        folders = [self._folder("snapshot", number) for number in snapshots]
+        folders += [self._folder("batch", number) for number in batches]
+        if not folders:
             raise FileNotFoundError(f"{self.path} has no complete batch yet.")
-        return self.spark.read.parquet(*map(self._folder, batches))
+        return self.spark.read.parquet(*folders)
+
+    def _complete(self, kind: str) -> list[int]:
+        names = (name.partition("-") for name in files.children(self.spark, self.path))
+        numbers = sorted(int(number) for prefix, _, number in names if prefix == kind)
+        return [number for number in numbers if is_complete(self.spark, self._folder(kind, number))]
 
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/batch-{batch:08d}"
+    def _folder(self, kind: str, number: int) -> str:
+        return f"{self.path}/{kind}-{number:08d}"
 
 
 class KeyedTable(AppendTable):
@@ -63,15 +78,15 @@ class KeyedTable(AppendTable):
     def merge(self, rows: DataFrame, batch: int | None = None, clear: DataFrame | None = None) -> None:
         """Replace the rows of these rows' keys. The keys in ``clear`` lose their old rows as well."""
         changes = rows.withColumn("_live", F.lit(True))
-        if clear is not None and self.batches():
+        if clear is not None and self.last_batch() >= 0:
             cleared = clear.select(*self.key, F.lit(False).alias("_live"))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        self.append(changes, batch)
+        self._write(changes, batch)
 
     def read(self) -> DataFrame:
         """For each key, the rows of the last complete batch that holds it."""
         stored = self._stored()
-        # The initial load replaces nothing, so only the later and smaller batches are aggregated.
+        # An initial load or a snapshot replaces nothing, so only the later, smaller batches are aggregated.
         newest = stored.where("_batch > 0").groupBy(*self.key).agg(F.max("_batch").alias("_newest"))
         replaced = F.col("_batch") < F.col("_newest")
         current = join_null_safe(stored.where("_live"), newest, self.key, "left_anti", replaced)

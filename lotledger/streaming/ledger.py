@@ -19,11 +19,11 @@ from lotledger.sources.batches import AppendTable, KeyedTable
 from lotledger.sources.extract import Extract
 from lotledger.sources.schemas import LEDGER, LEDGER_LINE
 from lotledger.streaming.repeats import first_arrivals
-from lotledger.streaming.runner import CATCH_UP, Pace, Stream
+from lotledger.streaming.runner import UNTIL_CAUGHT_UP, Pace, Stream
 
 
 def stream_ledger_ingest(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Load the ledger feed into a table of readable entries, each ledger line exactly once."""
     stream = Stream(spark, "ledger_entries", source, target, pace)
@@ -38,7 +38,7 @@ def stream_return_accounting_transactions(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    pace: Pace = CATCH_UP,
+    pace: Pace = UNTIL_CAUGHT_UP,
     rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Reconcile each ledger line once, as it arrives, against the returns as they stood at the start."""
@@ -55,7 +55,7 @@ def stream_return_accounting_transactions(
 
 
 def stream_daily_account_totals(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep the totals of credit memo postings per account and accounting day, late entries included."""
     stream = Stream(spark, "daily_account_totals", source, target, pace)

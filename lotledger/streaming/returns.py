@@ -24,11 +24,11 @@ from lotledger.sources.schemas import (
 )
 from lotledger.sources.scratch import materialize
 from lotledger.streaming.repeats import first_arrivals
-from lotledger.streaming.runner import CATCH_UP, Pace, Stream
+from lotledger.streaming.runner import UNTIL_CAUGHT_UP, Pace, Stream
 
 
 def stream_allocation_upkeep(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep the spread of memo adjustments current as returned lots arrive.
 
@@ -56,7 +56,7 @@ def stream_allocation_upkeep(
 
 
 def stream_return_stock_match(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep each return line's inventory posting status, whichever of the two feeds delivers first.
 

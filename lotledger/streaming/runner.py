@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from lotledger.session import settings, shuffle_partitions
 from lotledger.sources import files, scratch
 from lotledger.sources.extract import conform
 from lotledger.sources.schemas import SourceTable
@@ -19,6 +19,8 @@ from lotledger.sources.target import Target, write_completely
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 1_000
 
+ROWS_PER_STATE_PARTITION = 1_000_000
+
 # A row can be sent again at any later time, so state is never dropped and must live on disk, not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,7 +43,7 @@ class Pace:
     interval: str | None = None
 
 
-CATCH_UP = Pace()
+UNTIL_CAUGHT_UP = Pace()
 
 
 class Stream:
@@ -53,6 +55,7 @@ class Stream:
         self.source = source
         self.target = Target(spark, target)
         self.pace = pace
+        self._most_rows = 0.0
 
     def feed(self, table: SourceTable) -> DataFrame:
         """A source table as a stream, with normalised codes.
@@ -63,6 +66,8 @@ class Stream:
         path = f"{self.source}/{table.file_name}"
         if files.is_file(self.spark, path):
             path = self._cut_into_parts(table, path)
+        else:
+            self._most_rows = inf
         backlog = self.spark.read.schema(table.schema).parquet(path).inputFiles()
         if backlog:
             table.check(self.spark.read.parquet(path).schema)
@@ -75,7 +80,7 @@ class Stream:
         """Run a writer from this job's checkpoint, for as long as the pace says."""
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.target.claim(f"{self.name}.checkpoint"))
-        with _unless_set(self.spark, _STATE_SETTINGS):
+        with settings(self.spark, self._state_settings()):
             query = writer.trigger(**trigger).start()
         try:
             query.awaitTermination()
@@ -96,22 +101,18 @@ class Stream:
         self.run(rows.writeStream.foreachBatch(on_batch))
 
     def _cut_into_parts(self, table: SourceTable, path: str) -> str:
-        name = f"{self.name}.{table.name}"
-        parts = self.target.claim(name)
+        name, export = f"{self.name}.{table.name}", self.spark.read.parquet(path)
+        parts, rows = self.target.claim(name), export.count()
         if not self.target.has(name):
-            rows = self.spark.read.parquet(path)
-            write_completely(rows, parts, maxRecordsPerFile=ceil(rows.count() / BACKLOG_BATCHES))
+            write_completely(export, parts, maxRecordsPerFile=ceil(rows / BACKLOG_BATCHES))
+        self._most_rows += rows
         return parts
 
+    def _state_settings(self) -> dict[str, str | int]:
+        """The state store, unless the session names one, and the number of its partitions.
 
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session doesn't make itself."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
+        Every partition is committed in every batch, so feeds of a known size get no more than they need.
+        """
+        store = {key: value for key, value in _STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
+        needed = max(self.spark.sparkContext.defaultParallelism, self._most_rows / ROWS_PER_STATE_PARTITION)
+        return store | {"spark.sql.shuffle.partitions": ceil(min(shuffle_partitions(self.spark), needed))}

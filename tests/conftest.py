@@ -5,9 +5,8 @@ import os
 import pytest
 
 from lotledger.operators.groups import HOT_GROUP_SETTING
-from lotledger.session import build_session
+from lotledger.session import build_session, settings
 from tests.extracts import hostile_tables, write_extract
-from tests.support import settings
 
 
 def pytest_addoption(parser):

@@ -1,7 +1,7 @@
 """Helpers for comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -57,19 +57,3 @@ def plan_of(rows):
     with redirect_stdout(StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
-
-
-@contextmanager
-def settings(spark, values):
-    """Apply session settings for the length of a block."""
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -9,7 +9,8 @@ import pytest
 from lotledger import audits, jobs, models, plans, reports, streaming
 from lotledger.definitions import has_sql_definition
 from lotledger.operators.groups import HOT_GROUP_SETTING
-from tests.support import assert_matches_definition, settings
+from lotledger.session import settings
+from tests.support import assert_matches_definition
 
 QUERIES = {
     name: getattr(package, name)

@@ -8,9 +8,10 @@ from lotledger import audits, plans, reports
 from lotledger.jobs.incremental import CATCH_UP
 from lotledger.operators.groups import HOT_GROUP_SETTING
 from lotledger.plans.allocation import allocated_lines
+from lotledger.session import settings
 from lotledger.sources.extract import Extract
 from lotledger.sources.schemas import LEDGER
-from tests.support import plan_of, settings
+from tests.support import plan_of
 
 
 def test_the_variance_test_reads_no_descriptions_and_expands_no_matches(spark, small_extract):

@@ -13,7 +13,8 @@ from lotledger.operators.compare import count_on_both_sides
 from lotledger.operators.groups import HOT_GROUP_SETTING, number_rows, per_group
 from lotledger.operators.joins import flag_match, lookup, with_match, without_match
 from lotledger.operators.repeat import repeat_rows
-from tests.support import bag, settings
+from lotledger.session import settings
+from tests.support import bag
 
 ROWS = 60_000
 

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotledger import jobs, plans
+from lotledger.session import settings
 from lotledger.sources import scratch
 from lotledger.sources.batches import AppendTable, KeyedTable
 from lotledger.sources.extract import Extract
 from lotledger.sources.lists import extract_from_erp
 from lotledger.sources.schemas import ADJUSTMENTS, CODES, LEDGER, SITES, TABLES, SchemaError
 from lotledger.sources.target import Target
-from tests.support import assert_matches_definition, bag, data_files, plan_of, settings
+from tests.support import assert_matches_definition, bag, data_files, plan_of
 
 
 def test_a_missing_or_mistyped_column_stops_the_job_before_it_writes(spark, small_extract, tmp_path):
@@ -107,6 +108,17 @@ def test_a_keyed_table_replaces_clears_and_keeps_by_key(spark, tmp_path):
     assert first.where("value = 'c'").count() == 1
 
 
+def test_a_compacted_table_keeps_its_rows_and_no_longer_reads_its_history(spark, tmp_path):
+    table = KeyedTable(Target(spark, str(tmp_path)), "table", ["id"])
+    for size in (3, 2):
+        table.merge(spark.range(size).withColumn("size", F.lit(size)))
+        table.compact()
+    table.compact()
+    table.merge(spark.range(1).withColumn("size", F.lit(1)))
+    assert bag(table.read()) == Counter([(0, 1), (1, 2), (2, 3)])
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot-00000001", "batch-00000002"}
+
+
 def test_an_unfinished_batch_is_invisible_and_is_written_again(spark, tmp_path):
     table = AppendTable(Target(spark, str(tmp_path)), "table")
     table.append(spark.range(2))
@@ -114,4 +126,4 @@ def test_an_unfinished_batch_is_invisible_and_is_written_again(spark, tmp_path):
     Path(table.path, "batch-00000001", "_SUCCESS").unlink()
     assert table.read().count() == 2
     table.append(spark.range(3))
-    assert (table.batches(), table.read().count()) == ([0, 1], 5)
+    assert (table.last_batch(), table.read().count()) == (1, 5)
