@@ -36,3 +36,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file."""
     system, location = locate(spark, path)
     return system.isFile(location)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, with its folders; a file that exists is an error."""
+    system, location = locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
