@@ -158,7 +158,8 @@ def align(template: Sequence[int], words: Sequence[int], low: int, high: int) ->
         cells = {}
         for column in range(max(row + low, 0), min(row + high + 1, len(words))):
             score, matched, start = above.get(column - 1, (0, 0, column))
-            cell = (score + _MATCH, matched + 1, start) if words[column] == wanted else (score + _MISMATCH, matched, start)
+            is_equal = words[column] == wanted
+            cell = (score + (_MATCH if is_equal else _MISMATCH), matched + is_equal, start)
             score, matched, start = max(above.get(column, nothing), cells.get(column - 1, nothing))
             cell = max(cell, (score + _GAP, matched, start))
             if cell[0] > 0:

@@ -62,7 +62,8 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's host and path, the rule that fits them, and whether the page is allowed."""
-    return filter_urls(read_table(spark, folder, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+    judged = filter_urls(read_table(spark, folder, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,7 +67,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     found = contamination(docs, read_table(spark, folder, "benchmark"))
     contaminated = materialize(found.where("n_hit > 0").select("doc_id"), "contaminated")
     touched, untouched = split_by_key(docs, F.col("doc_id"), contaminated)
-    return untouched.union(touched.join(contaminated, touched["doc_id"].eqNullSafe(contaminated["doc_id"]), "left_anti"))
+    is_listed = touched["doc_id"].eqNullSafe(contaminated["doc_id"])
+    return untouched.union(touched.join(contaminated, is_listed, "left_anti"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ the others stay zero, and each vector learns at a rate that follows its associat
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from lotledger.llm.examples import labelled_examples
 from lotledger.llm.frames import text_or_empty
 from lotledger.llm.tasks import annotate
+from lotledger.sources.scratch import materialize
 
 NGRAM_LENGTHS = (3, 4, 5, 6)
 BUCKET_BITS = 22
@@ -32,13 +34,15 @@ BUCKET_BITS = 22
 # A text's subwords that have a vector: their places in the vocabulary, and their shares of all its subwords.
 Bag = tuple[np.ndarray, np.ndarray]
 
-# By code point, what belongs to a word; the last entry stands for everything beyond ASCII.
-_IN_WORD = np.array([chr(code).isalnum() for code in range(128)] + [True])
+# A word is a run of ASCII letters, digits and any characters beyond ASCII, for which code 128 stands.
+_WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
+_IN_WORD = np.array([bool(_WORD.match(chr(code))) for code in range(129)])
 _ROLL, _MIX = np.uint32(0x01000193), np.uint32(0x9E3779B1)
 _CHARS_PER_STEP = 1 << 20
 
-# The chi-squared value that chance exceeds for one bucket in a thousand.
-_SIGNIFICANT = 10.83
+# A bucket counts as if it also had this many uses with the overall share of toxic ones.
+_SMOOTHING_USES = 10
+_MIN_ASSOCIATION = 0.2
 
 _STEPS, _BATCH, _LEARNING_RATE = 400, 128, 0.02
 
@@ -149,27 +153,29 @@ def subword_buckets(text: str) -> Iterator[np.ndarray]:
 
 
 def _telling_buckets(examples: DataFrame, limit: int) -> DataFrame:
-    """The buckets found significantly more often in toxic examples, by falling chi-squared ``association``."""
-    counts = examples.mapInArrow(_count_holders, "bucket long, clean long, toxic long")
-    counts = counts.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    totals = dict(examples.groupBy("label").count().collect())
-    all_clean, all_toxic = float(totals.get(0, 0)), float(totals.get(1, 0))
-    holders, everyone = F.col("clean") + F.col("toxic"), all_clean + all_toxic
-    excess = F.col("toxic") * all_clean - F.col("clean") * all_toxic
-    chi_squared = F.try_divide(everyone * excess * excess, all_clean * all_toxic * holders * (everyone - holders))
-    ranked = counts.where(excess > 0).select("bucket", chi_squared.alias("association"))
-    return ranked.where(F.col("association") >= _SIGNIFICANT).orderBy(F.desc("association"), "bucket").limit(limit)
-
-
-def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each bucket, how many of a task's clean and toxic examples hold it."""
-    holders = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+    """The buckets most peculiar to toxic examples, by falling ``association``.
+
+    That is the smoothed share of a bucket's uses that are in toxic examples, on a scale from 0 (the
+    share of all uses) to 1. An example uses a bucket once for each different word with it, so a
+    stem that it inflects counts more than once, and a word that it merely repeats does not.
+    """
+    counts = examples.mapInArrow(_count_uses, "bucket long, uses long, toxic long").groupBy("bucket")
+    counts = materialize(counts.agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic")), "subwords")
+    usual = counts.agg(F.try_divide(F.sum("toxic"), F.sum("uses"))).scalar()
+    association = F.try_divide(F.col("toxic") - usual * F.col("uses"), (1 - usual) * (F.col("uses") + _SMOOTHING_USES))
+    ranked = counts.select("bucket", association.alias("association")).where(F.col("association") >= _MIN_ASSOCIATION)
+    return ranked.orderBy(F.desc("association"), "bucket").limit(limit)
+
+
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each bucket's uses in all of a task's examples, and in the toxic ones."""
+    uses = np.zeros((2, 1 << BUCKET_BITS), np.int64)
     for batch in batches:
         for text, label in zip(batch["text"], batch["label"].to_pylist()):
-            # An index that is given several times is still raised by one.
-            holders[label, np.concatenate([np.empty(0, np.uint32), *subword_buckets(text.as_py())])] += 1
-    held = np.flatnonzero(holders[0] | holders[1])
-    yield pa.record_batch([held, *holders[:, held].astype(np.int64)], ["bucket", "clean", "toxic"])
+            for buckets in subword_buckets(" ".join(dict.fromkeys(_WORD.findall(text.as_py().lower())))):
+                np.add.at(uses[label], buckets, 1)
+    used = np.flatnonzero(uses.any(axis=0))
+    yield pa.record_batch({"bucket": used, "uses": uses[:, used].sum(axis=0), "toxic": uses[1, used]})
 
 
 def _fit(

@@ -24,7 +24,7 @@ def edited(text, *places):
 
 def table(spark, rows, **types):
     columns = zip(*rows) if rows else [[]] * len(types)
-    return spark.createDataFrame(pa.table({name: pa.array(values, types[name]) for name, values in zip(types, columns)}))
+    return spark.createDataFrame(pa.table(list(map(pa.array, columns, types.values())), list(types)))
 
 
 def documents(spark, rows):

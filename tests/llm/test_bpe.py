@@ -19,7 +19,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
 TOKENIZER = Tokenizer.from_file(PATH)
 CODEC = bpe.Codec(TOKENIZER.to_str())
 
-FRAGMENTS = ["a", "ab", " ", "\n", "'", "'s", "'re", "!", "=", "0", "é", "語", "😀", "<|endoftext|>", "<|", " the", "\u00a0"]
+FRAGMENTS = [*"a \n'!=0é語😀\u00a0", "ab", "'s", "'re", "<|endoftext|>", "<|", " the"]
 runs = st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 70, 301])).map(lambda run: run[0] * run[1])
 
 
@@ -35,7 +35,8 @@ def test_halves_join_to_the_whole_wherever_they_were_cut(text, share):
 
 
 def test_trees_give_the_tokens_of_the_whole_text_and_decode_to_it(spark):
-    texts = [None, "", " ", "short", prose(700, 1), "a" * 3001, "語😀a" * 400, "x <|endoftext|>y" * 90, " " * 999 + "x", "é" * 150]
+    texts = [None, "", " ", "short", prose(700, 1), "a" * 3001, "語😀a" * 400]
+    texts += ["x <|endoftext|>y" * 90, " " * 999 + "x", "é" * 150]
     rows = [*enumerate(texts), (4, texts[4]), (4, texts[5]), (None, texts[6])]
     codec = bpe.load_codec(spark, PATH)
     docs = with_clashing(documents(spark, rows), "tokens", "digest", "row", "node", "decoded")

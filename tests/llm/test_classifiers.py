@@ -94,7 +94,9 @@ def test_votes_equal_those_of_the_sorted_neighbours(quality):
     assert any(0 < score < 1 for score in expected)
 
 
-@pytest.mark.parametrize("kind, score, marked", [("toxicity", score_toxicity, insulting), ("quality", score_quality, shouting)])
+@pytest.mark.parametrize(
+    "kind, score, marked", [("toxicity", score_toxicity, insulting), ("quality", score_quality, shouting)]
+)
 def test_odd_rows(spark, request, kind, score, marked):
     long_text = prose(3000, 1) + " " + " ".join(marked(seed) for seed in range(2500))
     rows = [(1, None), (2, ""), (None, marked(900)), (3, marked(900)), (3, marked(900)), (4, long_text), (5, "a")]

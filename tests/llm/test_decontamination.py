@@ -50,7 +50,8 @@ def test_hits_equal_brute_force(spark, broadcast_keys):
 
 
 def test_proximity_allows_added_and_swapped_words(spark):
-    texts = ["the quick rare fox ran", "so the very quick rare ran fox", "the quick rare a b c fox ran", "the quick fox ran"]
+    texts = ["the quick rare fox ran", "so the very quick rare ran fox", "the quick rare a b c fox ran"]
+    texts += ["the quick fox ran"]
     matches = find_matches(build_index(documents(spark, enumerate(texts))), benchmark(spark, [(7, texts[0])]), slop=1)
     assert sorted(map(tuple, matches.collect())) == [(0, 7, 0, 0, 4, True), (1, 7, 0, 1, 6, False)]
 

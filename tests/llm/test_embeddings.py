@@ -54,7 +54,8 @@ def test_recall_at_the_threshold_holds_at_any_size(vectors):
 
 
 def test_a_clique_meets_only_the_other_members_of_its_bucket(spark):
-    members = spark.range(2000).selectExpr("id % 2 AS bucket", "id AS node", "1 AS weight", "IF(id = 0, NULL, 7) AS clique")
+    members = spark.range(2000).selectExpr("id % 2 AS bucket", "id AS node", "1 AS weight")
+    members = members.selectExpr("*", "IF(node = 0, NULL, 7) AS clique")
     entries = assign_tiles(members, ["bucket"], 50).selectExpr("inline(tiles)")
     sizes = entries.groupBy("bucket", "low", "high").count().collect()
     assert {tuple(row[:3]) for row in sizes} == {(0, 0, block) for block in range(21)}
@@ -64,4 +65,5 @@ def test_a_clique_meets_only_the_other_members_of_its_bucket(spark):
 def test_spanning_roots_equal_brute_force():
     left, right = np.random.default_rng(6).integers(200, size=(2, 170))
     links = {frozenset(link) for link in zip(left, right)}
-    assert spanning_roots(200, left, right).tolist() == smallest_linked(range(200), lambda *pair: frozenset(pair) in links)
+    expected = smallest_linked(range(200), lambda *pair: frozenset(pair) in links)
+    assert spanning_roots(200, left, right).tolist() == expected

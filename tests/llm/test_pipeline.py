@@ -52,7 +52,7 @@ def test_quality_stage(spark, folder):
 
 def test_simhash_stage(spark, folder):
     firsts = [(1, None), (2, LONG), (3, prose(50, 1)), (3, prose(50, 2)), (None, prose(50, 3))]
-    copies = [(4, ""), (5, edited(LONG, 7)), (None, LONG), (3, prose(50, 1)), (None, prose(50, 3)), (3, LONG), (3, LONG)]
+    copies = [(4, ""), (5, edited(LONG, 7)), (None, LONG), (3, prose(50, 1)), (None, prose(50, 3))] + [(3, LONG)] * 2
     assert kept(spark, stages.keep_one_per_simhash_group, folder, copies + firsts) == Counter(firsts)
 
 

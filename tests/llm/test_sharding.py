@@ -33,7 +33,8 @@ def test_order_is_by_fractional_rank_and_each_shard_has_the_mixture(spark):
         own = sorted((row for row in rows if row.source == source), key=lambda row: row.draw)
         fractions |= {row: (rank + 0.5) / size for rank, row in enumerate(own)}
         assert all(abs(sum(row.shard == shard for row in own) - size / 7) < 2 for shard in range(7))
-    assert sorted(rows, key=lambda row: (row.shard, row.slot)) == sorted(rows, key=lambda row: (fractions[row], row.draw))
+    expected = sorted(rows, key=lambda row: (fractions[row], row.draw))
+    assert sorted(rows, key=lambda row: (row.shard, row.slot)) == expected
 
 
 def test_only_the_seed_changes_the_result(spark):

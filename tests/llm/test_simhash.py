@@ -33,7 +33,8 @@ def test_anchors_bring_every_close_pair_together_once(spark, max_distance, parit
         for _ in range(12):
             prints.add(value - 2**63)
             value ^= 1 << draw.choice([0, 31, 62, 63, draw.randrange(64), draw.randrange(64)])
-    found = close_fingerprints(table(spark, [(own,) for own in prints], fingerprint=pa.int64()), max_distance, parity_bits)
+    rows = table(spark, [(own,) for own in prints], fingerprint=pa.int64())
+    found = close_fingerprints(rows, max_distance, parity_bits)
     expected = [pair for pair in combinations(sorted(prints), 2) if distance(*pair) <= max_distance]
     assert sorted(map(tuple, found.collect())) == expected
 

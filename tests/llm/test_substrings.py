@@ -26,7 +26,8 @@ def remaining_words(rows):
     for number, (doc_id, text) in enumerate(rows):
         if doc_id is not None:
             for at in range(len(lowered[number]) - 49):
-                holders.setdefault(tuple(lowered[number][at : at + 50]), []).append((doc_id, number, range(at, at + 50)))
+                window = tuple(lowered[number][at : at + 50])
+                holders.setdefault(window, []).append((doc_id, number, range(at, at + 50)))
             at = 0
             for line in map(str.split, (text or "").lower().split("\n")):
                 if len(line) >= 50:
@@ -52,7 +53,8 @@ def corpus():
     draw = random.Random(0)
     texts += [edited(paragraph, *draw.sample(range(120), draw.randint(1, 6))) for _ in range(60)]
     texts += [f"{prose(60, 'twice')}\n{prose(60, 'twice')}", f"{prose(30_000, 6)} {passage}"]
-    return [*enumerate(texts), (6, texts[6]), (6, prose(80, 7)), (0, texts[0]), (None, paragraph), (2**40, prose(80, 7))]
+    odd_ids = [(6, texts[6]), (6, prose(80, 7)), (0, texts[0]), (None, paragraph), (2**40, prose(80, 7))]
+    return [*enumerate(texts), *odd_ids]
 
 
 @pytest.mark.parametrize("broadcast_keys, block", [(1000, 256), (0, 4)], ids=["small table", "large table"])
