@@ -41,12 +41,11 @@ def interleave_shards(
         F.xxhash64(F.lit(seed), id_column).alias("draw"),
         F.struct("*").alias("row"),
     )
-    shuffled = _ranked(drawn, ["stratum"], F.col("draw") / 2.0**64 + 0.5, ["draw", F.xxhash64(F.to_json("row"))])
     fraction = ((F.col("rank") + 0.5) / F.col("total")).alias("fraction")
-    spaced = materialize(shuffled.select("stratum", "draw", fraction, "row"), "fractions")
+    spaced = materialize(_ranked_in_stratum(drawn).select("stratum", "draw", fraction, "row"), "fractions")
 
     # Sources of equal size have equal fractions, so the draw both breaks those ties and splits them up.
-    ordered = _ranked_by_range(spaced, ["fraction", "draw", "stratum"])
+    ordered = _ranked_overall(spaced, ["fraction", "draw", "stratum"])
     shard = F.expr(f"rank * {shards} div total")
     first_rank = F.expr(f"((rank * {shards} div total) * total + {shards - 1}) div {shards}")
     return ordered.select("row.*", shard.cast("int").alias("shard"), (F.col("rank") - first_rank).alias("slot"))
@@ -58,14 +57,17 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _ranked(rows: DataFrame, keys: Sequence[str], share: Column, order: Sequence[str | Column]) -> DataFrame:
-    """Rank by slices of ``share``, which rises with the order and is spread evenly from 0 to 1."""
-    count = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    return _ranked_in_slices(rows.withColumn("slice", F.floor(share * count)), keys, order)
+def _ranked_in_stratum(drawn: DataFrame) -> DataFrame:
+    """Add each row's ``rank`` by draw among the ``total`` of its stratum. Draws are even, so fixed slices are too."""
+    count = _SLICES_PER_PARTITION * shuffle_partitions(drawn.sparkSession)
+    rows = drawn.withColumn("slice", F.floor(F.col("draw") / 2.0**64 * count))
+    within = Window.partitionBy("stratum", "slice").orderBy("draw", F.xxhash64(F.to_json("row")))
+    rank = F.col("before") + F.row_number().over(within) - 1
+    return rows.join(_offsets(rows, ["stratum"]), ["stratum", "slice"]).withColumn("rank", rank)
 
 
-def _ranked_by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Rank all rows as one group, by slices that Spark finds from a sample."""
+def _ranked_overall(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``rank`` among the ``total`` of all rows, by slices that Spark finds from a sample."""
     ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
     # The id is the partition's number above 33 bits of the row's place in it. Spark draws new range
     # bounds at each evaluation; storing the rows fixes them.
@@ -76,11 +78,6 @@ def _ranked_by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return joined.withColumn("rank", F.col("before") + F.col("place") % 2**33)
 
 
-def _ranked_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    within = F.row_number().over(Window.partitionBy(*keys, "slice").orderBy(*order))
-    return rows.join(_offsets(rows, keys), [*keys, "slice"]).withColumn("rank", F.col("before") + within - 1)
-
-
 def _offsets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each slice, the rows of its group ``before`` it and in ``total``."""
     group = Window.partitionBy(*keys)
