@@ -14,16 +14,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotledger.functions.money import or_zero
-from lotledger.operators.joins import join_null_safe
+from lotledger.operators.joins import join_null_safe, lookup, lookup_null_safe
 from lotledger.session import shuffle_partitions
 from lotledger.sources.scratch import materialize
 
 HOT_GROUP_SETTING = "spark.lotledger.hotGroupRows"
 HOT_GROUP_ROWS = 100_000
 
-# Only this many of the largest groups count as hot, which bounds all that is collected or broadcast
-# about them. Any other group holds about a ten-thousandth of the rows at most, and takes a plain window.
-MAX_HOT_GROUPS = 10_000
+# Up to this many hot groups are fetched as a list, and their summaries are broadcast. More stay a
+# table, and are joined through shuffles.
+LISTED_HOT_GROUPS = 10_000
 
 # Group sizes are estimated from a draw that expects this many rows of a group just at the threshold.
 _ROWS_DRAWN_AT_THRESHOLD = 100
@@ -65,15 +65,17 @@ class Groups:
 
 
 class HotGroups(Groups):
-    """The same calculations over at most `MAX_HOT_GROUPS` groups, however large they are.
+    """The same calculations over groups of any size.
 
-    Totals are aggregated and broadcast back. For ordered calculations each group is cut into
+    Totals are aggregated and joined back. For ordered calculations each group is cut into
     consecutive slices; a slice is worked on by itself and then told what came before it. There is
-    at most one such summary per hot group and range partition boundary, so they are broadcast too.
+    at most one such summary per hot group and range partition boundary, so all summaries are
+    broadcast if the groups are known to be ``few``.
     """
 
-    def __init__(self, keys: Sequence[str]):
+    def __init__(self, keys: Sequence[str], few: bool):
         super().__init__(keys)
+        self._few = few
         self._slices = Groups([*keys, "_slice"])
 
     def distinct(self, rows: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ class HotGroups(Groups):
 
     def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         totals = rows.groupBy(*self.keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-        return join_null_safe(rows, F.broadcast(totals), self.keys, "inner")
+        return self._with_summaries(rows, totals, self.keys)
 
     def number(self, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         return self.running_sum(rows, order, F.lit(1), name)
@@ -108,7 +110,12 @@ class HotGroups(Groups):
             .agg(combine(value).alias("_own"))
             .select(*self._slices.keys, combine(F.col("_own")).over(earlier).alias("_before"))
         )
-        return join_null_safe(sliced, F.broadcast(summaries), self._slices.keys, "inner")
+        return self._with_summaries(sliced, summaries, self._slices.keys)
+
+    def _with_summaries(self, rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+        if self._few:
+            return join_null_safe(rows, F.broadcast(summaries), keys, "inner")
+        return lookup_null_safe(rows, summaries, keys, "inner")
 
 
 def per_group(
@@ -119,11 +126,19 @@ def per_group(
     Null is a key value like any other. ``rows`` is read more than once, so it should be a plain
     scan of a source or of a materialized table.
     """
-    is_hot = _hot_group_test(rows, keys)
-    if is_hot is None:
+    hot_groups = _hot_groups(rows, keys)
+    listed = [row["_group"] for row in hot_groups.take(LISTED_HOT_GROUPS + 1)]
+    if not listed:
         return calculate(rows, Groups(keys))
-    ordinary = calculate(rows.where(~is_hot), Groups(keys))
-    return ordinary.unionByName(calculate(rows.where(is_hot), HotGroups(keys)))
+    few = len(listed) <= LISTED_HOT_GROUPS
+    if few:
+        is_hot = F.xxhash64(*keys).isin(listed)
+        ordinary, hot = rows.where(~is_hot), rows.where(is_hot)
+    else:
+        grouped, stored = rows.withColumn("_group", F.xxhash64(*keys)), materialize(hot_groups, "hot-groups")
+        ordinary = lookup(grouped, stored, ["_group"], "left_anti").drop("_group")
+        hot = materialize(lookup(grouped, stored, ["_group"], "left_semi").drop("_group"), "hot-rows")
+    return calculate(ordinary, Groups(keys)).unionByName(calculate(hot, HotGroups(keys, few)))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -131,11 +146,9 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     return per_group(rows, keys, lambda part, groups: groups.number(part, order, name))
 
 
-def _hot_group_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds on the rows of hot groups, or None if there is no such group."""
+def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """In ``_group``, the hashed keys of all groups that a draw finds above the threshold."""
     threshold = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
     fraction = min(1.0, _ROWS_DRAWN_AT_THRESHOLD / threshold)
-    group = F.xxhash64(*keys)
-    sizes = rows.sample(fraction, seed=0).groupBy(group.alias("group")).count()
-    hot = sizes.where(F.col("count") > threshold * fraction).orderBy(F.desc("count")).take(MAX_HOT_GROUPS)
-    return group.isin([row["group"] for row in hot]) if hot else None
+    sizes = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("_group")).count()
+    return sizes.where(F.col("count") > threshold * fraction).select("_group")

@@ -27,6 +27,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(twins), equal, how).drop(*twins.values())
 
 
+def lookup_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """`lookup` where null equals null, as it does inside a struct."""
+    packed = {"_keys": F.struct(*keys)}
+    return lookup(rows.withColumns(packed), table.withColumns(packed).drop(*keys), ["_keys"], how).drop("_keys")
+
+
 def with_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``others``. Either side may be skewed."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")

@@ -1,8 +1,6 @@
 """Helpers for comparing results."""
 
 from collections import Counter
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -10,16 +8,14 @@ import pyarrow as pa
 import pytest
 
 from lotledger.definitions import sql_definition
-from lotledger.sources.schemas import TABLES
 
 
 def run_sql(sql, folder):
     """The result of DuckDB SQL over the tables of an extract folder, as an Arrow table."""
     with duckdb.connect() as database:
         database.execute("SET timezone = 'UTC'")
-        for table in TABLES:
-            path = Path(folder, table.file_name)
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
@@ -54,6 +50,28 @@ def data_files(folder):
 
 def plan_of(rows):
     """The physical plan of a DataFrame, as text."""
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def rows_scanned(rows):
+    """How many rows Spark reads from files, after skipping what it can, to compute a filtered scan."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def record_plans(spark, monkeypatch):
+    """A list that from now on gets the physical plan of every Parquet write and every ``take``."""
+    plans, frame, writer = [], type(spark.range(0)), type(spark.range(0).write)
+    take, parquet = frame.take, writer.parquet
+
+    def recorded_take(rows, count):
+        plans.append(plan_of(rows))
+        return take(rows, count)
+
+    def recorded_parquet(write, *arguments, **options):
+        plans.append(plan_of(write._df))
+        return parquet(write, *arguments, **options)
+
+    monkeypatch.setattr(frame, "take", recorded_take)
+    monkeypatch.setattr(writer, "parquet", recorded_parquet)
+    return plans

@@ -14,7 +14,7 @@ from lotledger.operators.groups import HOT_GROUP_SETTING, number_rows, per_group
 from lotledger.operators.joins import flag_match, lookup, with_match, without_match
 from lotledger.operators.repeat import repeat_rows
 from lotledger.session import settings
-from tests.support import bag
+from tests.support import bag, plan_of
 
 ROWS = 60_000
 
@@ -99,11 +99,12 @@ def test_ordered_calculations_match_a_loop(spark, any_hot_threshold):
     assert bag(per_group(frame, ["key"], calculate)) == expected
 
 
-def test_groups_beyond_the_hot_list_are_still_whole(spark, monkeypatch):
-    monkeypatch.setattr(groups_module, "MAX_HOT_GROUPS", 2)
-    with settings(spark, {HOT_GROUP_SETTING: 5}):
-        numbered = number_rows(spark.range(100).withColumn("key", F.col("id") % 5), ["key"], ["id"], "place")
-    assert bag(numbered, "id", "place") == Counter((number, number // 5 + 1) for number in range(100))
+def test_hot_groups_too_many_to_list_are_all_split(half_on_one_key, monkeypatch):
+    monkeypatch.setattr(groups_module, "LISTED_HOT_GROUPS", 1)
+    thirds = half_on_one_key.withColumn("key", F.nullif(F.col("id") % 3, F.lit(0)))
+    numbered = number_rows(thirds, ["key"], ["id"], "place")
+    assert largest_task_share(numbered, "place") < 0.2
+    assert numbered.where("place <> id div 3 + 1").isEmpty() and "Broadcast" not in plan_of(numbered)
 
 
 def test_null_keys_match_nothing_and_repeated_matches_add_no_rows(spark):
