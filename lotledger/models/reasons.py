@@ -1,18 +1,17 @@
 """Suggesting a return reason with a naive Bayes classifier.
 
-The clues are ids whose number grows with the business, so the model is one table per clue,
-which is learned by aggregation and applied by joins.
+The clues are ids whose number grows with the business, so the model is one sparse table per
+clue, which is learned by aggregation and applied by joins. It covers any number of reasons.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.models.training import TRAINING_END, commonest_reasons, dated_before
+from lotledger.models.training import TRAINING_END, dated_before
 from lotledger.operators.joins import lookup
 from lotledger.plans.return_lines import with_return_header
 from lotledger.sources.extract import Source, open_extract
@@ -34,25 +33,36 @@ def return_reason_model(spark: SparkSession, source: Source, training_end: datet
     lines = lines.select(*RETURN_LINE, *CLUES, known.alias("known_reason"), is_training.alias("is_training"))
     lines = materialize(lines, "lines")
 
-    reasons = commonest_reasons(lines.where("is_training"), "known_reason")
+    training = lines.where("is_training")
+    shares = training.groupBy("known_reason").agg((F.count("*") / max(training.count(), 1)).alias("share"))
+    shares = materialize(shares, "reason-shares")
+    commonest = shares.orderBy(F.desc("share"), "known_reason").first()
     reason, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if reasons:
-        lines = _with_odds(lines, reasons)
-        best = F.array_max("odds")
-        reason = F.element_at(F.lit(list(reasons)), F.array_position("odds", best).cast("int"))
-        confidence = best / F.aggregate("odds", F.lit(0.0), lambda so_far, odds: so_far + odds)
+    if commonest is not None:
+        lines = _with_lifts(lines, shares, commonest)
+        best = F.array_max(F.expr("transform(lifts, lift -> (lift.key.share * lift.value AS odds, lift.key AS key))"))
+        # The shares add up to 1, and a reason that no clue speaks for keeps its share as its odds.
+        all_odds = F.aggregate("lifts", F.lit(1.0), lambda so_far, lift: so_far + lift.key.share * (lift.value - 1))
+        reason, confidence = best["key"]["known_reason"], F.least(best["odds"] / all_odds, F.lit(1.0))
     return lines.select(
         *RETURN_LINE, "known_reason", "is_training", reason.alias("predicted_reason"), confidence.alias("confidence")
     )
 
 
-def _with_odds(lines: DataFrame, reasons: Mapping[str, int]) -> DataFrame:
-    """Add ``odds``: per reason, its overall share times the factor by which each clue makes it likelier."""
-    shares = {reason: count / sum(reasons.values()) for reason, count in reasons.items()}
-    known = F.col("known_reason")
-    lifts = F.array(*(1 + F.count_if(known == reason) / (SMOOTHING_LINES * share) for reason, share in shares.items()))
-    training, odds, no_lift = lines.where("is_training"), F.lit(list(shares.values())), F.lit([1.0] * len(shares))
+def _with_lifts(lines: DataFrame, shares: DataFrame, commonest: Row) -> DataFrame:
+    """Add ``lifts``: by reason and its overall share, the factor by which the line's clues make it likelier.
+
+    Only the reasons seen with one of the clues are listed, and the commonest, which beats all the rest.
+    """
+    reason = F.struct("share", "known_reason")
+    lift = F.struct(reason, 1 + F.col("count") / (SMOOTHING_LINES * F.col("share")))
+    usual = F.struct(*(F.lit(commonest[name]).alias(name) for name in ("share", "known_reason")))
+    training, no_lifts = lines.where("is_training"), F.create_map(usual, F.lit(1.0))
+    lifts = no_lifts
     for clue in CLUES:
-        lines = lookup(lines, training.groupBy(clue).agg(lifts.alias(f"{clue}_lifts")), [clue])
-        odds = F.zip_with(odds, F.coalesce(f"{clue}_lifts", no_lift), lambda so_far, lift: so_far * lift)
-    return lines.withColumn("odds", odds)
+        counts = lookup(training.groupBy(clue, "known_reason").count(), shares, ["known_reason"])
+        table = counts.groupBy(clue).agg(F.map_from_entries(F.sort_array(F.collect_list(lift))).alias(f"{clue}_lifts"))
+        lines = lookup(lines, table, [clue])
+        own = F.coalesce(f"{clue}_lifts", no_lifts)
+        lifts = F.map_zip_with(lifts, own, lambda _, so_far, factor: F.coalesce(so_far * factor, so_far, factor))
+    return lines.withColumn("lifts", F.map_entries(lifts))

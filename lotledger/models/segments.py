@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotledger.functions.codes import is_filled
-from lotledger.models.training import commonest_reasons
+from lotledger.operators.groups import number_rows
+from lotledger.operators.joins import lookup
 from lotledger.plans.return_lines import with_return_header
 from lotledger.sources.extract import Source, open_extract
 from lotledger.sources.schemas import RETURN, RETURN_LINES
@@ -18,19 +20,34 @@ from lotledger.sources.scratch import materialize
 def customer_return_segments(spark: SparkSession, source: Source, segments: int = 6) -> DataFrame:
     """Each customer's segment, by k-means on the share of their return lines under each reason."""
     erp = open_extract(spark, source)
-    stated = erp[RETURN_LINES].where(is_filled("so_resn_code"))
-    reasons = commonest_reasons(stated, "so_resn_code")
-    lines = F.col("count")
-    shares = (F.sum(F.when(F.col("so_resn_code") == reason, lines).otherwise(0)) / F.sum(lines) for reason in reasons)
-    customers = (
-        with_return_header(erp, stated.groupBy(*RETURN, "so_resn_code").count(), "en_cust_key")
+    stated = erp[RETURN_LINES].where(is_filled("so_resn_code")).groupBy(*RETURN, "so_resn_code").count()
+    counts = (
+        with_return_header(erp, stated, "en_cust_key")
         .where("en_cust_key IS NOT NULL")
-        .groupBy(F.col("en_cust_key").alias("customer_key"))
-        .agg(F.sum(lines).alias("line_count"), F.array(*shares).cast("array<double>").alias("profile"))
+        .groupBy(F.col("en_cust_key").alias("customer_key"), "so_resn_code")
+        .agg(F.sum("count").alias("lines"))
     )
-    customers = materialize(customers, "profiles").withColumn("features", array_to_vector(F.col("profile")))
+    customers = materialize(_profiles(materialize(counts, "customer-reasons")), "profiles")
     if customers.isEmpty():
         segmented = customers.withColumn("segment", F.lit(0))
     else:
-        segmented = KMeans(k=segments, predictionCol="segment", seed=0, tol=0.005).fit(customers).transform(customers)
+        # The block solver fails when there are fewer different profiles than segments.
+        means = KMeans(k=segments, predictionCol="segment", seed=0, tol=0.005, solver="row")
+        segmented = means.fit(customers).transform(customers)
     return segmented.select("customer_key", "line_count", "segment")
+
+
+def _profiles(counts: DataFrame) -> DataFrame:
+    """Each customer's ``line_count``, and as ``features`` a sparse vector with a place for every reason."""
+    reasons = counts.select("so_resn_code", F.lit(0).alias("list")).distinct()
+    reasons = number_rows(materialize(reasons, "reasons"), ["list"], ["so_resn_code"], "place")
+    entries = F.sort_array(F.collect_list(F.struct((F.col("place") - 1).alias("index"), "lines")))
+    customers = lookup(counts, reasons, ["so_resn_code"]).groupBy("customer_key")
+    customers = customers.agg(F.sum("lines").alias("line_count"), entries.alias("entries"))
+
+    # SQL has no constructor for sparse vectors, but reads one from the JSON of its stored form.
+    shares = F.transform("entries.lines", lambda lines: lines / F.col("line_count"))
+    fields = {"type": F.lit(0), "size": F.lit(reasons.count()), "indices": F.col("entries.index"), "values": shares}
+    stored = F.struct(F.struct(*(value.alias(name) for name, value in fields.items())).alias("features"))
+    vector = F.from_json(F.to_json(stored), StructType().add("features", VectorUDT()))["features"]
+    return customers.select("customer_key", "line_count", vector.alias("features"))

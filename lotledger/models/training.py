@@ -1,10 +1,10 @@
-"""What the models share: the split into past and present, and the list of return reasons."""
+"""What the models share: the split into past and present."""
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lotledger.functions.dates import instant
@@ -12,16 +12,7 @@ from lotledger.functions.dates import instant
 # Models learn from documents dated before this moment, unless they are given another.
 TRAINING_END = datetime(2016, 1, 1, tzinfo=timezone.utc)
 
-# Reasons come from a short code list. This bounds the width of a model should free text get in.
-MAX_REASONS = 100
-
 
 def dated_before(timestamp: str, end: datetime) -> Column:
     """Whether a document is known to be older than the end of training; never null."""
     return (F.col(timestamp) < instant(end)).eqNullSafe(True)
-
-
-def commonest_reasons(lines: DataFrame, reason: str) -> dict[str, int]:
-    """The number of lines under each reason, the commonest first, for up to `MAX_REASONS` reasons."""
-    counts = lines.groupBy(reason).count().orderBy(F.desc("count"), reason)
-    return {row[reason]: row["count"] for row in counts.take(MAX_REASONS)}

@@ -101,6 +101,22 @@ def test_segments_explain_the_mix_of_reasons(spark, medium_extract):
     assert (within**2).to_numpy().sum() <= 0.6 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_the_rarest_of_150_reasons_shape_segments_and_are_predicted(spark, tmp_path):
+    books = Business()
+    common = [(0, f"R{number % 146}") for number in range(146 * 12)]
+    rare = [(customer, f"RARE{customer % 4}") for customer in range(1, 41)]
+    for number, (customer, reason) in enumerate(common + rare):
+        books.add(erp.RETURN_HEADERS, so_rthdr_key=number, en_cust_key=customer, so_rthdr_rtdt=utc(2015, 1, 1))
+        books.line(number, 1, 1, so_resn_code=reason, in_lot_key=reason, so_prod_key=customer)
+    source = books.write(tmp_path)
+
+    segments = bag(models.customer_return_segments(spark, source).where("customer_key > 0"), "customer_key", "segment")
+    by_profile = {(customer % 4, segment) for customer, segment in segments}
+    assert len(by_profile) == len({segment for _, segment in by_profile}) == 4
+    predicted = bag(models.return_reason_model(spark, source), "known_reason", "predicted_reason")
+    assert len(predicted) == 150 and all(known == guessed for known, guessed in predicted)
+
+
 def test_a_lone_customer_gets_a_segment(spark, tmp_path):
     books = Business()
     books.add(erp.RETURN_HEADERS, so_rthdr_key=1, en_cust_key=8)
