@@ -2,12 +2,12 @@
 WITH spans AS (
     SELECT
         gl_cmp_key, so_brnch_key, credit,
-        date_trunc('month', returned_on)::DATE AS owed_from,
+        coalesce(date_trunc('month', returned_on)::DATE, '-infinity') AS owed_from,
         date_trunc('month', if(credited_on < returned_on, returned_on, credited_on))::DATE AS owed_until
     FROM claims
 )
 SELECT
-    gl_cmp_key, so_brnch_key, month,
+    gl_cmp_key, so_brnch_key, nullif(month, '-infinity') AS month,
     sum(if(owed_from < month AND coalesce(owed_until >= month, true), credit, 0))::DECIMAL(28, 4) AS opening_owed,
     sum(if(owed_from = month, credit, 0))::DECIMAL(28, 4) AS accrued,
     sum(if(owed_until = month, credit, 0))::DECIMAL(28, 4) AS released,

@@ -24,8 +24,9 @@ def return_cycle_times(spark: SparkSession, source: Source) -> DataFrame:
     erp = open_extract(spark, source)
     entries = memo_postings(erp[LEDGER], "gl_interface_crtdt").groupBy(*MEMO).agg(F.min(utc_day("gl_interface_crtdt")))
     to_memo, to_ledger = F.datediff("credited_on", "returned_on"), F.datediff("booked_on", "returned_on")
+    claims = _claims(erp).where("returned_on IS NOT NULL")
     return (
-        lookup(_claims(erp), entries.toDF(*SETTLING_MEMO, "booked_on"), SETTLING_MEMO)
+        lookup(claims, entries.toDF(*SETTLING_MEMO, "booked_on"), SETTLING_MEMO)
         .groupBy(*BRANCH, F.trunc("returned_on", "month").alias("month"))
         .agg(
             F.count("*").alias("claims"),
@@ -43,7 +44,8 @@ def return_accrual_rollforward(spark: SparkSession, source: Source) -> DataFrame
     """Per branch and month with a movement: the credit owed for returned goods, from opening to closing.
 
     A credit accrues in the month of its return and is released in that of its memo, but never
-    before it accrued. Without a dated credit memo it stays owed.
+    before it accrued. Without a dated credit memo it stays owed. Returns without a date or a header
+    accrue in a null month that comes before all others, so the first real month opens with them.
     """
     accrues = F.trunc("returned_on", "month")
     released = F.when(F.col("credited_on").isNotNull(), F.greatest(accrues, F.trunc("credited_on", "month")))
@@ -51,7 +53,7 @@ def return_accrual_rollforward(spark: SparkSession, source: Source) -> DataFrame
     is_accrual = F.col("movement") == "accrual"
     months = (
         claims.unpivot([*BRANCH, "credit"], ["accrual", "release"], "movement", "month")
-        .where("month IS NOT NULL")
+        .where(is_accrual | F.col("month").isNotNull())
         .groupBy(*BRANCH, "month")
         .agg(
             total(F.when(is_accrual, F.col("credit"))).alias("accrued"),
@@ -69,7 +71,6 @@ def return_accrual_rollforward(spark: SparkSession, source: Source) -> DataFrame
 def _claims(erp: Extract) -> DataFrame:
     lines = erp[RETURN_LINES].where(may_be_credit())
     claims = lines.groupBy(*RETURN, "ar_dbcrm_key").agg(F.sum("so_rtdtl_crmoamt").alias("credit"))
-    dated = with_return_header(erp, claims, "so_rthdr_rtdt").where("so_rthdr_rtdt IS NOT NULL")
     memos = credit_headers(erp, "tran_date_key").withColumnRenamed("in_brnch_key", "so_brnch_key")
     days = {"returned_on": utc_day("so_rthdr_rtdt"), "credited_on": utc_day("tran_date_key")}
-    return lookup(dated, memos, SETTLING_MEMO).withColumns(days)
+    return lookup(with_return_header(erp, claims, "so_rthdr_rtdt"), memos, SETTLING_MEMO).withColumns(days)
