@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotledger.functions.codes import RECEIVABLES_PREFIX
 from lotledger.functions.money import AMOUNT, AMOUNT_TOTAL, CENTS, total
 from lotledger.functions.postings import is_credit_memo, is_stock_movement, net_amount
-from lotledger.operators.joins import flag_match, lookup, stack, with_match, without_match
+from lotledger.operators.joins import flag_match, lookup, stack, with_match
 from lotledger.plans.allocation import allocated_lines, net_credit
 from lotledger.plans.credit_lines import credit_headers
 from lotledger.plans.ledger import ENTRY_AMOUNT, ENTRY_KEY, amount_fields, memo_postings, stock_postings
@@ -95,7 +95,7 @@ def returns_without_stock_posting(spark: SparkSession, source: Source) -> DataFr
     """Return lines of shippable goods that were received but never booked back into inventory."""
     erp = open_extract(spark, source)
     received = erp[RETURN_LINES].where("so_rtdtl_rtfllqty > 0")
-    unbooked = without_match(received, stock_postings(erp[LEDGER]), RETURN_LINE)
+    unbooked = received.join(stock_postings(erp[LEDGER]).distinct(), list(RETURN_LINE), "left_anti")
     return with_match(unbooked, erp[PRODUCTS].where("so_prod_shipf = 1"), PRODUCT).select(
         *RETURN_LINE, "so_prod_key", "so_rtdtl_whstoretu", "so_rtdtl_rtfllqty", F.col("so_rtdtl_crmoamt").cast(AMOUNT)
     )

@@ -16,7 +16,7 @@ from functools import cache
 from graphlib import TopologicalSorter
 from pathlib import Path
 
-from lotledger.sources.schemas import TABLES, SourceTable
+from lotledger.sources.schemas import FURTHER_TABLES, TABLES, SourceTable
 
 
 def sql_definition(name: str, given: Collection[str] = ()) -> str:
@@ -46,7 +46,7 @@ def _with_variants(sql: str) -> str:
 def _statements() -> dict[str, str]:
     """Every file's statement, and as ``clean_<table>`` each source table with its codes normalised."""
     stated = {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
-    return stated | {f"clean_{table.name}": _with_normal_codes(table) for table in TABLES}
+    return stated | {f"clean_{table.name}": _with_normal_codes(table) for table in (*TABLES, *FURTHER_TABLES)}
 
 
 def _with_normal_codes(table: SourceTable) -> str:

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.dates import instant
+from lotledger.functions.postings import is_credit_memo
 from lotledger.plans.ledger import ENTRY_KEY
 from lotledger.plans.matching import STANDARD_RULES, Rules
 from lotledger.plans.scope import behind_postings
-from lotledger.plans.transactions import Reconciler
+from lotledger.plans.transactions import Reconciler, is_reconciled
 from lotledger.sources import scratch
-from lotledger.sources.batches import KeyedTable
+from lotledger.sources.batches import AppendTable, KeyedTable
 from lotledger.sources.extract import Source, open_extract
 from lotledger.sources.schemas import LEDGER, LEDGER_LINE
 from lotledger.sources.target import Target
@@ -61,13 +62,12 @@ def transactions_incremental_merge(
 
     The default series covers the whole ledger and retries its catch-up, which must change nothing.
     """
-    erp, table = open_extract(spark, source), maintained_table(Target(spark, target))
+    erp, tables = open_extract(spark, source), Target(spark, target)
     with scratch.scope(spark):
         reconciler = Reconciler.of(erp, rules).stored()
         for load in loads:
-            ledger = load.of(erp[LEDGER])
-            table.merge(reconciler.transactions(ledger), clear=entry_keys(ledger))
-    return table.read()
+            _merge(tables, reconciler, load.of(erp[LEDGER]))
+    return maintained_table(tables).read()
 
 
 def merge_load(
@@ -78,12 +78,12 @@ def merge_load(
     Only the documents behind the load are allocated. It replaces whatever the table holds for its
     ledger lines and touches no other line, so loads may overlap, be repeated or be rerun after a stop.
     """
-    erp, table = open_extract(spark, source), maintained_table(Target(spark, target))
+    erp, tables = open_extract(spark, source), Target(spark, target)
     with scratch.scope(spark):
         if load != WHOLE_LEDGER:
             erp = behind_postings(erp, load.of(erp[LEDGER]))
-        table.merge(Reconciler.of(erp, rules).transactions(erp[LEDGER]), clear=entry_keys(erp[LEDGER]))
-    return table.read()
+        _merge(tables, Reconciler.of(erp, rules), erp[LEDGER])
+    return maintained_table(tables).read()
 
 
 def maintained_table(target: Target) -> KeyedTable:
@@ -91,6 +91,16 @@ def maintained_table(target: Target) -> KeyedTable:
     return KeyedTable(target, MAINTAINED_TABLE, ENTRY_KEY)
 
 
+def loaded_memo_lines(target: Target) -> AppendTable:
+    """The keys of the credit memo lines that the loads have covered, whether or not they gave a transaction."""
+    return AppendTable(target, f"{MAINTAINED_TABLE}.memo_lines")
+
+
 def entry_keys(ledger: DataFrame) -> DataFrame:
     """The keys of ledger rows, under the names that transactions give them."""
     return ledger.select(*LEDGER_LINE).toDF(*ENTRY_KEY)
+
+
+def _merge(target: Target, reconciler: Reconciler, ledger: DataFrame) -> None:
+    maintained_table(target).merge(reconciler.transactions(ledger), clear=entry_keys(ledger.where(is_reconciled())))
+    loaded_memo_lines(target).append(ledger.where(is_credit_memo()).select(*LEDGER_LINE))

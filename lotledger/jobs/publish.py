@@ -17,22 +17,27 @@ from lotledger.plans.transactions import Reconciler
 from lotledger.sources import files, scratch
 from lotledger.sources.extract import Source, open_extract
 from lotledger.sources.schemas import LEDGER
-from lotledger.sources.target import Target
+from lotledger.sources.target import Target, write_completely
 
 PUBLISHED_TABLE = "transactions_by_period"
+MANIFEST_TABLE = "published_manifest"
 FOLDERS = ("company_number", "period")
 UNKNOWN_PERIOD = "unknown"
 
+# What Spark calls the folder of a null value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def transactions_period_publish(
     spark: SparkSession, source: Source, target: str | None = None, reload: str = "2016-03"
 ) -> DataFrame:
-    """Publish every period, then publish the period ``reload`` again, and return the `manifest`."""
-    erp, path = open_extract(spark, source), Target(spark, target).claim(PUBLISHED_TABLE)
+    """Publish every period, then publish the period ``reload`` again, and return the stored `manifest`."""
+    erp, tables = open_extract(spark, source), Target(spark, target)
+    path = tables.claim(PUBLISHED_TABLE)
     with scratch.scope(spark):
         reconciler = Reconciler.of(erp).stored()
         _publish_all(reconciler, erp[LEDGER], path)
-        return manifest(_publish_period(reconciler, erp[LEDGER], path, reload))
+        return tables.write(MANIFEST_TABLE, manifest(_publish_period(reconciler, erp[LEDGER], path, reload)))
 
 
 def publish(
@@ -40,14 +45,18 @@ def publish(
 ) -> DataFrame:
     """Publish one period ('YYYY-MM' or 'unknown') in place of its folders, or all of them.
 
-    Only that period's ledger rows are reconciled. Returns the `manifest` of all that is published.
+    Only that period's ledger rows are reconciled, and a company that has none left in it gets an
+    empty folder. Stores and returns the `manifest` of all that is published.
     """
-    erp, path = open_extract(spark, source), Target(spark, target).claim(PUBLISHED_TABLE)
+    erp, tables = open_extract(spark, source), Target(spark, target)
+    path = tables.claim(PUBLISHED_TABLE)
     with scratch.scope(spark):
         if period is None:
-            return manifest(_publish_all(Reconciler.of(erp, rules), erp[LEDGER], path))
-        reconciler = Reconciler.of(behind_postings(erp, _in_period(erp[LEDGER], period)), rules)
-        return manifest(_publish_period(reconciler, erp[LEDGER], path, period))
+            published = _publish_all(Reconciler.of(erp, rules), erp[LEDGER], path)
+        else:
+            reconciler = Reconciler.of(behind_postings(erp, _in_period(erp[LEDGER], period)), rules)
+            published = _publish_period(reconciler, erp[LEDGER], path, period)
+    return tables.write(MANIFEST_TABLE, manifest(published))
 
 
 def manifest(published: DataFrame) -> DataFrame:
@@ -67,7 +76,7 @@ def _publish_all(reconciler: Reconciler, ledger: DataFrame, path: str) -> DataFr
 
 def _publish_period(reconciler: Reconciler, ledger: DataFrame, path: str, period: str) -> DataFrame:
     transactions = scratch.materialize(reconciler.transactions(_in_period(ledger, period)), "period")
-    _refuse_vacated_folders(transactions, path, period)
+    _empty_vacated_folders(transactions, path, period)
     return _write(transactions, path, "dynamic")
 
 
@@ -92,19 +101,16 @@ def _write(transactions: DataFrame, path: str, overwrite_mode: str) -> DataFrame
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _refuse_vacated_folders(transactions: DataFrame, path: str, period: str) -> None:
-    """Stop if a company has lost all its rows in the period, which points to an incomplete extract.
+def _empty_vacated_folders(transactions: DataFrame, path: str, period: str) -> None:
+    """Publish an empty table for each company that has lost all its rows in the period.
 
-    A reload replaces only the folders that it has rows for, so that company's would go stale unnoticed.
+    A partitioned write replaces only the folders that it has rows for, so these would go stale.
     """
     spark = transactions.sparkSession
-    if not files.exists(spark, path):
-        return
-    published = spark.read.schema("company_number long, period string").parquet(path)
-    companies = published.where(F.col("period") == period).select("company_number")
-    vacated = companies.distinct().subtract(transactions.select("company_number").distinct()).first()
-    if vacated is not None:
-        raise ValueError(
-            f"Company {vacated.company_number} has no transactions left in {period}. "
-            "If that is right, retire its folder for the period or publish all periods."
-        )
+    folders = [name for name in files.children(spark, path) if files.exists(spark, f"{path}/{name}/period={period}")]
+    company = F.coalesce(F.col("company_number").cast("string"), F.lit(NULL_FOLDER))
+    own_folders = transactions.select(F.concat(F.lit("company_number="), company).alias("folder"))
+    refilled = {row.folder for row in own_folders.where(F.col("folder").isin(folders)).distinct().collect()}
+    for folder in folders:
+        if folder not in refilled and re.fullmatch(f"company_number=(-?[0-9]+|{NULL_FOLDER})", folder):
+            write_completely(transactions.drop("company_number").limit(0), f"{path}/{folder}/period={period}")

@@ -5,16 +5,20 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lotledger.functions.codes import material_id
+from lotledger.operators.joins import lookup
 from lotledger.plans.matching import STANDARD_RULES, Rules
 from lotledger.plans.scope import returns_after
 from lotledger.plans.transactions import Reconciler
 from lotledger.sources import scratch
-from lotledger.sources.extract import Source, open_extract
-from lotledger.sources.schemas import LEDGER
+from lotledger.sources.extract import Extract, Source, open_extract
+from lotledger.sources.schemas import ENTERPRISE_PRODUCTS, LEDGER
 from lotledger.sources.target import Target
 
 TRANSACTIONS_TABLE = "return_accounting_transactions"
+MATERIALS_TABLE = "transactions_with_materials"
 
 # Runs that leave out closed history do so up to this moment, unless they are given another.
 HISTORY_CUTOFF = datetime(2014, 12, 31, 23, 59, 59, tzinfo=timezone.utc)
@@ -34,10 +38,28 @@ def return_accounting_transactions(
     ``since``, only returns dated after that moment take part.
     """
     erp, tables = open_extract(spark, source), Target(spark, target)
-    if since is not None:
-        erp = returns_after(erp, since)
     with scratch.scope(spark):
-        return tables.write(TRANSACTIONS_TABLE, Reconciler.of(erp, rules).transactions(erp[LEDGER]))
+        return tables.write(TRANSACTIONS_TABLE, _reconciler(erp, rules, since).transactions(erp[LEDGER]))
+
+
+def transactions_with_materials(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    rules: Rules = STANDARD_RULES,
+    since: datetime | None = None,
+) -> DataFrame:
+    """The main job for a source with the ERP's enterprise product list, such as the ERP's own catalog.
+
+    Each transaction also gets its product's ``material_id``, null for an unlisted product, and
+    ``gl_row_count`` has 64 bits. A rerun replaces the stored table.
+    """
+    erp, tables = open_extract(spark, source), Target(spark, target)
+    material = F.max(material_id("en_item_key", "im_pack_key")).alias("material_id")
+    materials = erp[ENTERPRISE_PRODUCTS].groupBy(F.col("en_prod_key").alias("product_key")).agg(material)
+    with scratch.scope(spark):
+        rows = _reconciler(erp, rules, since).transactions(erp[LEDGER], row_number_type="bigint")
+        return tables.write(MATERIALS_TABLE, lookup(rows, materials, ["product_key"]))
 
 
 def return_accounting_transactions_full(
@@ -52,3 +74,7 @@ def return_accounting_transactions_since(
 ) -> DataFrame:
     """The main job without the returns of closed history."""
     return return_accounting_transactions(spark, source, target, since=since)
+
+
+def _reconciler(erp: Extract, rules: Rules, since: datetime | None) -> Reconciler:
+    return Reconciler.of(erp if since is None else returns_after(erp, since), rules)

@@ -3,33 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.money import CENTS, total
 from lotledger.jobs.reconcile import TRANSACTIONS_TABLE
 from lotledger.operators.joins import lookup, stack
 from lotledger.plans.allocation import allocation_workings, net_credit
-from lotledger.plans.branches import UNMATCHED, VARIANCE, as_whole_posting
+from lotledger.plans.branches import UNMATCHED, VARIANCE, as_parts, as_whole_posting
 from lotledger.plans.credit_lines import credit_lines
-from lotledger.plans.ledger import ENTRY_AMOUNT, ENTRY_ID, entry_fields, entry_id, memo_postings
-from lotledger.plans.matching import (
-    LINE_FIELDS,
-    STANDARD_RULES,
-    VARIANCE_FIGURES,
-    MemoCredits,
-    match_listing,
-    with_variance,
-)
-from lotledger.plans.transactions import assemble, has_amount, inventory_rows, reported_lines
+from lotledger.plans.ledger import ENTRY_AMOUNT, ENTRY_ID, entry_id
+from lotledger.plans.matching import STANDARD_RULES, MemoCredits, Rules, failure_figures, match_listing, with_variance
+from lotledger.plans.return_lines import return_counts
+from lotledger.plans.transactions import assemble, has_amount, inventory_rows, memo_entries, reported_lines
 from lotledger.sources import scratch
 from lotledger.sources.extract import Extract, Source, open_extract
-from lotledger.sources.schemas import LEDGER
+from lotledger.sources.schemas import LEDGER, MEMO, TABLES, SourceTable
 from lotledger.sources.target import Target
 
 ALLOCATION, MATCHES, FAILURES = "round_allocation", "match_gl_to_returns", "variance_failures"
+ORIGIN = "run_origin"
 
 
 @dataclass(frozen=True)
@@ -37,39 +32,46 @@ class Stage:
     """A stored step: its table, how to build it from earlier ones, and the amount that controls it."""
 
     name: str
-    build: Callable[[Extract, Target], DataFrame]
+    build: Callable[[Extract, Target, Rules], DataFrame]
     control_column: str
 
 
-def _allocation(erp: Extract, run: Target) -> DataFrame:
+def _allocation(erp: Extract, run: Target, rules: Rules) -> DataFrame:
     return allocation_workings(credit_lines(erp))
 
 
-def _matches(erp: Extract, run: Target) -> DataFrame:
-    return match_listing(erp[LEDGER], MemoCredits.from_lines(erp, run.read(ALLOCATION)))
+def _matches(erp: Extract, run: Target, rules: Rules) -> DataFrame:
+    lines = lookup(run.read(ALLOCATION), return_counts(erp), MEMO)
+    return match_listing(erp[LEDGER], MemoCredits.from_lines(lines, itemized=True), rules)
 
 
-def _failures(erp: Extract, run: Target) -> DataFrame:
-    matched = run.read(MATCHES).where("type IS NOT NULL")
-    lines = matched.groupBy(ENTRY_ID, ENTRY_AMOUNT).agg(
-        F.sum(net_credit()).cast(CENTS).alias("calculated_amount"),
-        F.max("gl_row_count").alias("max_gl_row_count"),
-    )
-    return with_variance(lines, STANDARD_RULES.tolerance).where("fails").select(ENTRY_ID, *VARIANCE_FIGURES)
+def _failures(erp: Extract, run: Target, rules: Rules) -> DataFrame:
+    return failure_figures(_tested_lines(run, rules), F.col(ENTRY_ID))
 
 
-def _transactions(erp: Extract, run: Target) -> DataFrame:
-    matches = run.read(MATCHES).select(ENTRY_ID, "gl_row_count", "type", *LINE_FIELDS)
+def _transactions(erp: Extract, run: Target, rules: Rules) -> DataFrame:
+    matches = run.read(MATCHES)
     last_of_failing = run.read(FAILURES).select(ENTRY_ID, F.col("max_gl_row_count").alias("gl_row_count"))
     failing = lookup(matches, last_of_failing, [ENTRY_ID, "gl_row_count"], "left_semi")
+    branches = [as_whole_posting(matches.where("type IS NULL"), UNMATCHED), as_whole_posting(failing, VARIANCE)]
+    if rules.include_passing:
+        passing = _tested_lines(run, rules).where("NOT fails").drop(ENTRY_AMOUNT)
+        branches.append(as_parts(lookup(matches, passing, [ENTRY_ID], "inner")))
 
     ledger = erp[LEDGER].where(has_amount())
-    entries = memo_postings(ledger, *entry_fields()).distinct().withColumn(ENTRY_ID, entry_id())
-    reported = lookup(stack([matches.where("type IS NULL"), failing]), entries, [ENTRY_ID], "inner")
-    reported = scratch.materialize(reported, "postings")
-    unmatched = as_whole_posting(reported.where("type IS NULL"), UNMATCHED)
-    variances = as_whole_posting(reported.where("type IS NOT NULL"), VARIANCE)
-    return assemble([inventory_rows(ledger), variances], [unmatched], reported_lines(erp), erp.codes)
+    entries = memo_entries(ledger, matches.columns).withColumn(ENTRY_ID, entry_id())
+    reported = scratch.materialize(lookup(stack(branches), entries, [ENTRY_ID], "inner"), "postings")
+    without_line = reported.where("so_rtdtl_key IS NULL")
+    return assemble([inventory_rows(ledger, rules), reported], [without_line], reported_lines(erp), erp.codes)
+
+
+def _tested_lines(run: Target, rules: Rules) -> DataFrame:
+    matched = run.read(MATCHES).where("type IS NOT NULL")
+    lines = matched.groupBy(ENTRY_ID, ENTRY_AMOUNT).agg(
+        F.sum(net_credit()).cast(CENTS).alias("calculated_amount"),
+        F.max("gl_row_count").alias("max_gl_row_count"),
+    )
+    return with_variance(lines, rules.tolerance)
 
 
 STAGES = (
@@ -89,23 +91,26 @@ def transactions_staged_restart(
     return run_stages(spark, source, run.folder)
 
 
-def run_stages(spark: SparkSession, source: Source, target: str, stop_after: str | None = None) -> DataFrame:
+def run_stages(
+    spark: SparkSession, source: Source, target: str, stop_after: str | None = None, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Start or resume the run that ``target`` holds, and report its `control_totals`.
 
     Finished stages are reused up to the first that is missing or half written; that one and all
-    after it are built. A target stands for one run, so a new extract needs a new target.
+    after it are built. A target stands for one run: other source rows or other rules are refused.
     """
     names = [stage.name for stage in STAGES]
     if stop_after not in (None, *names):
         raise ValueError(f"There is no stage {stop_after!r}; the stages are {', '.join(names)}.")
     stages = STAGES[: names.index(stop_after) + 1] if stop_after else STAGES
     erp, run = open_extract(spark, source), Target(spark, target)
+    _hold_to_origin(erp, run, rules)
     reusable = True
     for stage in stages:
         reusable = reusable and run.has(stage.name)
         if not reusable:
             with scratch.scope(spark):
-                run.write(stage.name, stage.build(erp, run))
+                run.write(stage.name, stage.build(erp, run, rules))
     return stack(control_totals(run, stage) for stage in stages)
 
 
@@ -116,3 +121,25 @@ def control_totals(run: Target, stage: Stage) -> DataFrame:
         F.count("*").alias("stage_rows"),
         total(stage.control_column).alias("control_amount"),
     )
+
+
+def _hold_to_origin(erp: Extract, run: Target, rules: Rules) -> None:
+    """Record the rules and a checksum of each source table for a new run, or compare them with the record."""
+    erp.open(*TABLES)
+    parts = [erp[table].agg(F.lit(table.name).alias("part"), _checksum(table).alias("value")) for table in TABLES]
+    chosen = repr(replace(rules, tolerance=rules.tolerance.normalize()))
+    origin = stack([*parts, run.spark.sql("SELECT 'rules' AS part, ? AS value", [chosen])])
+    if run.has(ORIGIN):
+        changed = sorted(row.part for row in set(origin.collect()) - set(run.read(ORIGIN).collect()))
+        if changed:
+            raise ValueError(f"The run in {run.folder} began with other {', '.join(changed)}; choose a new target.")
+    elif any(run.has(stage.name) for stage in STAGES):
+        raise ValueError(f"{run.folder} holds stages of unknown origin; choose a new target.")
+    else:
+        run.write(ORIGIN, origin)
+
+
+def _checksum(table: SourceTable) -> Column:
+    """Aggregate: the same for the same rows in any order. A hash passes over nulls, so they are marked."""
+    row = F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in table.columns)})")
+    return F.sum(row.cast("decimal(20,0)")).cast("string")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.dates import instant
 from lotledger.functions.postings import is_credit_memo
-from lotledger.jobs.incremental import WHOLE_LEDGER, entry_keys, maintained_table, merge_load
+from lotledger.jobs.incremental import WHOLE_LEDGER, entry_keys, loaded_memo_lines, maintained_table, merge_load
 from lotledger.operators.compare import count_on_both_sides
 from lotledger.operators.joins import lookup, with_match
 from lotledger.plans.adjustments import is_credit
@@ -20,7 +20,7 @@ from lotledger.plans.scope import behind_postings
 from lotledger.plans.transactions import TRANSACTION_COLUMNS, Reconciler
 from lotledger.sources.batches import KeyedTable
 from lotledger.sources.extract import Extract, Source, open_extract
-from lotledger.sources.schemas import ADJUSTMENTS, LEDGER, MEMO, MEMO_HEADERS, SETTLING_MEMO, TABLES
+from lotledger.sources.schemas import ADJUSTMENTS, LEDGER, LEDGER_LINE, MEMO, MEMO_HEADERS, SETTLING_MEMO, TABLES
 from lotledger.sources.scratch import materialize
 from lotledger.sources.target import Target
 
@@ -57,12 +57,13 @@ def restate(
 ) -> DataFrame:
     """Bring the target's `maintained_table` up to date for the memos that were open at the close.
 
-    Only these memos are reconciled again. Returns the rows deleted and the rows inserted; a row
-    that changed gives one of each.
+    Only these memos are reconciled again, and of their ledger lines only those that a load has
+    covered. Returns the rows deleted and the rows inserted; a row that changed gives one of each.
     """
     erp, table = open_extract(spark, source), maintained_table(Target(spark, target))
     memos = _open_at(erp, close).where(is_credit()).select(*MEMO).toDF(*POSTED_MEMO)
     postings = lookup(erp[LEDGER].where(is_credit_memo()), memos, POSTED_MEMO, "left_semi")
+    postings = with_match(postings, loaded_memo_lines(Target(spark, target)).read(), LEDGER_LINE)
     changes = find_changes(behind_postings(erp, materialize(postings, "late-postings")), table.read(), rules)
     apply_changes(table, changes)
     return changes.select(*CHANGE_COLUMNS)

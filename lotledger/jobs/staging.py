@@ -30,6 +30,7 @@ from lotledger.sources.schemas import (
     TABLES,
     SourceTable,
 )
+from lotledger.sources.staged import write_table
 from lotledger.sources.target import Target
 
 
@@ -80,7 +81,7 @@ def memo_scope(erp: Extract, since: datetime) -> Extract:
 
 def _store(read: Extract, kept: Extract, target: Target) -> DataFrame:
     def store(table: SourceTable) -> DataFrame:
-        stored = target.write(table.file_name, staged(kept, table).select(*table.columns))
+        stored = write_table(target, table, staged(kept, table))
         rows = read[table].select(F.lit(False).alias("staged")).union(stored.select(F.lit(True)))
         return rows.agg(
             F.lit(table.name).alias("source_table"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.dates import utc_day
 from lotledger.functions.money import total
-from lotledger.plans.return_lines import with_return_header
+from lotledger.plans.return_lines import with_return_date
 from lotledger.sources.extract import Source, open_extract
 from lotledger.sources.schemas import BRANCH, RETURN, RETURN_LINES
 from lotledger.sources.scratch import materialize
@@ -21,7 +21,7 @@ def return_credit_forecast(spark: SparkSession, source: Source, months_ahead: in
     """
     erp = open_extract(spark, source)
     returns = erp[RETURN_LINES].groupBy(*RETURN).agg(F.sum("so_rtdtl_crmoamt").alias("credit"))
-    dated = with_return_header(erp, returns, "so_rthdr_rtdt").where("so_rthdr_rtdt IS NOT NULL")
+    dated = with_return_date(erp, returns).where("so_rthdr_rtdt IS NOT NULL")
     day = utc_day("so_rthdr_rtdt")
     monthly = dated.groupBy(*BRANCH, (F.year(day) * 12 + F.month(day) - 1).alias("month_number"))
     monthly = materialize(monthly.agg(total("credit").alias("credit")), "monthly-credits")

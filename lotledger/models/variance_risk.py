@@ -59,9 +59,8 @@ def _line_traits() -> dict[str, Column]:
 def _described_memos(erp: Extract, training_end: datetime) -> DataFrame:
     credits = MemoCredits.of(erp, itemized=True)
     memos = (
-        credits.lines.groupBy(*MEMO)
+        credits.lines.groupBy(*MEMO, "return_count")
         .agg(*(trait.cast("double").alias(name) for name, trait in _line_traits().items()))
-        .join(credits.memos, list(MEMO))
         .join(credit_headers(erp, "tran_date_key"), list(MEMO))
     )
     failures = assess(memo_postings(erp[LEDGER], *amount_fields()), credits).where("fails")

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.functions.money import AMOUNT, QUANTITY_TOTAL, or_zero, total
-from lotledger.operators.joins import lookup
+from lotledger.functions.money import AMOUNT, QUANTITY_TOTAL, total
+from lotledger.operators.joins import lookup, stack
 from lotledger.sources.extract import Extract, Source, open_extract
 from lotledger.sources.schemas import (
     ADJUSTMENTS,
@@ -32,7 +32,8 @@ def adjustment_by_detail(spark: SparkSession, source: Source) -> DataFrame:
 
 def adjustment_by_product(spark: SparkSession, source: Source) -> DataFrame:
     """The amount to spread for each product of a credit memo; 0 without adjustments."""
-    return total_by_product(adjusted_details(open_extract(spark, source)))
+    details = adjusted_details(open_extract(spark, source))
+    return details.groupBy(*MEMO_PRODUCT).agg(total("adjustment", AMOUNT).alias("adjustment"))
 
 
 def memo_adjustment_rollup(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,14 +85,11 @@ def detail_adjustments(erp: Extract) -> DataFrame:
 def adjusted_details(erp: Extract) -> DataFrame:
     """Every credit memo detail, with its product as ``product_key`` and its ``adjustment``."""
     details = erp[MEMO_DETAILS].where(is_credit()).withColumnRenamed("so_prod_key", "product_key")
-    adjustments = detail_adjustments(erp).withColumnRenamed("so_brnch_key", "in_brnch_key")
-    # Both sides have one row per detail, so a plain join can reuse the aggregation's partitioning.
-    return details.join(adjustments, list(MEMO_DETAIL), "left").withColumn("adjustment", or_zero("adjustment"))
-
-
-def total_by_product(details: DataFrame, *carried: str) -> DataFrame:
-    """Total `adjusted_details` per memo product, keeping columns that depend only on the product."""
-    return details.groupBy(*MEMO_PRODUCT, *carried).agg(total("adjustment", AMOUNT).alias("adjustment"))
+    amounts = _spread_adjustments(erp).where(is_credit()).select(*SETTLING_DETAIL, "ar_dcmadj_examtc")
+    # A detail has one row, so it can ride along in the shuffle that totals its adjustments.
+    own = (F.first(name, ignorenulls=True).alias(name) for name in details.columns if name not in MEMO_DETAIL)
+    both = stack([details, amounts.withColumnRenamed("so_brnch_key", "in_brnch_key")])
+    return both.groupBy(*MEMO_DETAIL).agg(*own, adjustment_total()).where(is_credit())
 
 
 def _spread_adjustments(erp: Extract) -> DataFrame:

@@ -16,7 +16,7 @@ from lotledger.sources.extract import Extract, Source, open_extract
 
 def allocate_adjustment(spark: SparkSession, source: Source) -> DataFrame:
     """Every credit line with its share of its group's adjustment, in proportion to its credit."""
-    return round_allocation(spark, source).drop("rounded_allocated_adjustment")
+    return with_short_row_numbers(round_allocation(spark, source)).drop("rounded_allocated_adjustment")
 
 
 def round_allocation(spark: SparkSession, source: Source) -> DataFrame:
@@ -33,22 +33,32 @@ def allocation_workings(lines: DataFrame) -> DataFrame:
 
     return per_group(lines, CREDIT_GROUP, number_and_spread).select(
         *CREDIT_LINE_COLUMNS,
-        F.col("row_count").cast("int"),
+        "row_count",
         F.col("group_weight").cast(CENTS).alias("total_credit"),
-        F.col("group_rows").cast("int").alias("max_row_count"),
+        F.col("group_rows").alias("max_row_count"),
         F.col("share").alias("allocated_adjustment"),
         F.col("balanced_share").alias("rounded_allocated_adjustment"),
     )
 
 
+def with_short_row_numbers(workings: DataFrame) -> DataFrame:
+    """`allocation_workings` for the tables that publish row numbers in 32 bits."""
+    return workings.withColumns({name: F.col(name).cast("int") for name in ("row_count", "max_row_count")})
+
+
 def allocated_lines(erp: Extract, carry: Sequence[str] = ()) -> DataFrame:
-    """Credit lines with their ``rounded_allocated_adjustment``.
+    """All credit lines `with_shares`. This is what the later steps build on."""
+    return with_shares(credit_lines(erp, carry), carry)
+
+
+def with_shares(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Stored credit lines with their ``rounded_allocated_adjustment`` and their memo's ``return_count``.
 
-    This is what the later steps build on. It leaves out the numbering, so a hot group is never sorted.
+    This leaves out the numbering, so a hot group is never sorted.
     """
-    lines = allocate(credit_lines(erp, carry), CREDIT_GROUP, "adjustment", "so_rtdtl_crmoamt", CREDIT_ORDER)
+    shared = allocate(lines, CREDIT_GROUP, "adjustment", "so_rtdtl_crmoamt", CREDIT_ORDER)
     share = F.col("balanced_share").alias("rounded_allocated_adjustment")
-    return lines.select(*CREDIT_LINE_COLUMNS, *carry, share)
+    return shared.select(*CREDIT_LINE_COLUMNS, *carry, share, "return_count")
 
 
 def net_credit() -> Column:

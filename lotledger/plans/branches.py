@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.money import AMOUNT, CENTS, or_zero
 from lotledger.operators.joins import lookup
-from lotledger.plans.ledger import ENTRY_AMOUNT, amount_fields, entry_id, memo_postings, stock_postings
+from lotledger.plans.allocation import net_credit
+from lotledger.plans.ledger import ENTRY_AMOUNT, ENTRY_ID, amount_fields, entry_id, memo_postings, stock_postings
 from lotledger.plans.matching import (
     LINE_FIELDS,
     STANDARD_RULES,
@@ -47,7 +48,7 @@ def branch_unmatched_gl(spark: SparkSession, source: Source) -> DataFrame:
     assessed = assessed_lines(open_extract(spark, source)).where("NOT matched")
     lines = assessed.select(entry_id(), *MEMO_ACCOUNT, ENTRY_AMOUNT, "matched", "copies")
     rows = as_whole_posting(unmatched_rows(materialize(lines, "postings")), UNMATCHED)
-    return rows.select("system_of_record_natural_id", "gl_row_count", "type", *MEMO_ACCOUNT, "rounded_gl_amount")
+    return rows.select(ENTRY_ID, F.col("gl_row_count").cast("int"), "type", *MEMO_ACCOUNT, "rounded_gl_amount")
 
 
 def branch_variance_gl(spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -72,15 +73,19 @@ def variance_rows(assessed: DataFrame) -> DataFrame:
 
 
 def passing_rows(assessed: DataFrame, credits: MemoCredits) -> DataFrame:
-    """The matches of the stored assessed lines that pass, each with its part of the ledger amount.
+    """The matches of the stored assessed lines that pass, `as_parts`."""
+    return as_parts(matched_rows(assessed.where("NOT fails"), credits))
+
+
+def as_parts(matches: DataFrame) -> DataFrame:
+    """Give each match of a tested ledger line its part of the ledger amount.
 
     The last match takes the line's difference, so that the parts add up to the amount booked.
     A match without a credit has no part to calculate and shows the whole amount.
     """
     is_last = F.col("gl_row_count") == F.col("max_gl_row_count")
-    part = F.col("net_credit") + or_zero(F.when(is_last, F.col("difference")))
-    rows = matched_rows(assessed.where("NOT fails"), credits)
-    return rows.withColumn("rounded_gl_amount", F.coalesce(part.cast(AMOUNT), ENTRY_AMOUNT))
+    part = net_credit() + or_zero(F.when(is_last, F.col("difference")))
+    return matches.withColumn("rounded_gl_amount", F.coalesce(part.cast(AMOUNT), ENTRY_AMOUNT))
 
 
 def as_whole_posting(rows: DataFrame, row_type: int) -> DataFrame:
@@ -98,7 +103,7 @@ def as_whole_posting(rows: DataFrame, row_type: int) -> DataFrame:
 def _with_return_line(rows: DataFrame, *amounts: str) -> DataFrame:
     return rows.select(
         entry_id(),
-        "gl_row_count",
+        F.col("gl_row_count").cast("int"),
         "type",
         F.col("gl_cmp_key").alias("return_company"),
         F.col("in_brnch_key").alias("return_branch"),

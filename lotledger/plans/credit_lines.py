@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.functions.money import to_cents
+from lotledger.functions.money import AMOUNT, to_cents, total
 from lotledger.operators.groups import number_rows
-from lotledger.operators.joins import lookup, stack, with_match, without_match
-from lotledger.plans.adjustments import adjusted_details, is_credit, total_by_product
+from lotledger.operators.joins import lookup, stack
+from lotledger.plans.adjustments import adjusted_details, is_credit
 from lotledger.plans.products import product_masks, with_account
-from lotledger.plans.return_lines import settled_lines
+from lotledger.plans.return_lines import settled, with_header_flag
 from lotledger.sources.extract import Extract, Source, open_extract
 from lotledger.sources.schemas import (
     ACCOUNT_MASKS,
@@ -29,6 +29,7 @@ from lotledger.sources.schemas import (
     MEMO_PRODUCT,
     PRODUCTS,
     RETURN_HEADERS,
+    RETURN_LINE,
     RETURN_LINES,
 )
 from lotledger.sources.scratch import materialize
@@ -60,11 +61,13 @@ CREDIT_LINE_COLUMNS = (
     *MEMO_QUANTITIES.values(),
 )
 
+# What pairing reads of a return line.
+PAIRING_COLUMNS = (*RETURN_LINE, "ar_dbcrm_key", "ar_dbcrdtl_key", "so_prod_key", "so_dtl_sltyp", "so_rtdtl_crmoamt")
+
 
 def memo_with_rma_tie(spark: SparkSession, source: Source) -> DataFrame:
     """Credit memo details with the return lines tied to them, numbered by credit within a detail."""
-    erp = open_extract(spark, source)
-    return _numbered(_priced(erp, _tied(erp, bookable_details(erp))))
+    return _numbered(open_extract(spark, source), TIED)
 
 
 def memo_without_rma_tie(spark: SparkSession, source: Source) -> DataFrame:
@@ -73,73 +76,83 @@ def memo_without_rma_tie(spark: SparkSession, source: Source) -> DataFrame:
     A memo with any untied line contributes all its products; one that no such line returns
     appears once, without a return line.
     """
-    erp = open_extract(spark, source)
-    return _numbered(_priced(erp, _untied(erp, bookable_details(erp))))
+    return _numbered(open_extract(spark, source), UNTIED).drop("ar_dbcrdtl_key", *MEMO_QUANTITIES.values())
+
+
+def credit_lines(erp: Extract, carry: Sequence[str] = ()) -> DataFrame:
+    """All credit lines as a stored table, with the return line's columns named in ``carry``."""
+    return materialize(_all_paired(erp, carry), "credit-lines")
+
+
+def credit_headers(erp: Extract, *columns: str) -> DataFrame:
+    """The key and the given columns of every credit memo header."""
+    return erp[MEMO_HEADERS].where(is_credit()).select(*MEMO, *columns)
 
 
-def bookable_details(erp: Extract) -> DataFrame:
-    """Credit memo details that have a header and a listed product, with adjustment and account mask."""
+def listed_details(erp: Extract) -> DataFrame:
+    """Credit memo details whose product is listed, with adjustment and account mask."""
     erp.open(*CREDIT_TABLES)
     masks = product_masks(erp).withColumnsRenamed({"so_brnch_key": "in_brnch_key", "so_prod_key": "product_key"})
-    details = lookup(adjusted_details(erp), credit_headers(erp), MEMO, "left_semi")
     return (
-        lookup(details, masks, ["gl_cmp_key", "in_brnch_key", "product_key"], "inner")
+        lookup(adjusted_details(erp), masks, ["gl_cmp_key", "in_brnch_key", "product_key"], "inner")
         .select(*CREDIT_GROUP, "account_mask", "adjustment", *MEMO_QUANTITIES)
         .withColumnsRenamed(MEMO_QUANTITIES)
     )
 
 
-def credit_headers(erp: Extract, *columns: str) -> DataFrame:
-    """The key and the given columns of every credit memo header."""
-    return erp[MEMO_HEADERS].where(is_credit()).select(*MEMO, *columns)
+def settling_details(details: DataFrame, headers: DataFrame, return_lines: DataFrame) -> DataFrame:
+    """Store the `listed_details` of the memos that have one of the headers and that some of the lines name.
 
-
-def credit_lines(erp: Extract, carry: Sequence[str] = (), details: DataFrame | None = None) -> DataFrame:
-    """All credit lines as a stored table, with the return line's columns named in ``carry``.
-
-    A caller that pairs several sets of return lines with the same memos passes the stored
-    `bookable_details` as ``details``.
+    Each tells whether its memo ``has_untied`` lines, and the ``return_count`` of the returns that name it.
     """
-    if details is None:
-        details = bookable_details(erp)
-    lines = stack([_tied(erp, details, carry), _untied(erp, details, carry)])
-    return materialize(_priced(erp, lines), "credit-lines")
-
-
-def _tied(erp: Extract, details: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    headers = erp[RETURN_HEADERS].withColumnRenamed("so_brnch_key", "in_brnch_key")
-    lines = with_match(_lines(erp, carry), headers, ["gl_cmp_key", "in_brnch_key", "so_rthdr_key"])
-    return lookup(lines.drop("product_key"), details, MEMO_DETAIL, "inner").withColumn("type", F.lit(TIED))
-
-
-def _untied(erp: Extract, details: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    lines = _lines(erp, carry).where("ar_dbcrdtl_key IS NULL").drop("ar_dbcrdtl_key")
-    # Stating the filter that only the inner join implies lets both joins share one computation of this.
-    products = total_by_product(with_match(details.where("product_key IS NOT NULL"), lines, MEMO), "account_mask")
-    # An outer join would say this in one step, but Spark cannot split a hot key on its optional side.
-    returned = lookup(lines, products, MEMO_PRODUCT, "inner")
-    not_returned = without_match(products, lines, MEMO_PRODUCT)
-    return stack([returned, not_returned]).withColumn("type", F.lit(UNTIED))
-
-
-def _lines(erp: Extract, carry: Sequence[str]) -> DataFrame:
-    return settled_lines(erp).selectExpr(
-        *MEMO_DETAIL,
-        "so_rthdr_key",
-        "so_rtdtl_key",
-        "so_dtl_sltyp",
-        "so_prod_key AS product_key",
-        "so_rtdtl_crmoamt AS unrounded_credit",
-        *carry,
+    lines = settled(return_lines).select(*MEMO, "so_rthdr_key", F.isnull("ar_dbcrdtl_key").alias("is_untied"))
+    memos = stack([lines, headers.select(*MEMO, F.lit(True).alias("is_header"))]).groupBy(*MEMO)
+    memos = memos.agg(
+        F.max("is_header").alias("is_credit"),
+        F.max("is_untied").alias("has_untied"),
+        F.count_distinct("so_rthdr_key").alias("return_count"),
+    )
+    named = memos.where("is_credit AND return_count > 0").drop("is_credit")
+    return materialize(lookup(details, named, MEMO, "inner"), "details")
+
+
+def paired(erp: Extract, return_lines: DataFrame, details: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The credit lines of return lines, which tell whether they ``has_header``, and their `settling_details`."""
+    own = ("so_dtl_sltyp", "so_prod_key AS product_key", "so_rtdtl_crmoamt AS unrounded_credit", "has_header")
+    lines = settled(return_lines).selectExpr(*MEMO_DETAIL, "so_rthdr_key", "so_rtdtl_key", *own, *carry)
+    products = _untied_products(details, lines).withColumn("type", F.lit(UNTIED))
+
+    # A line reaches a detail by its number or a product by its key, so one join serves both kinds.
+    is_tied = F.col("ar_dbcrdtl_key").isNotNull()
+    tie = {"type": F.when(is_tied, TIED).otherwise(UNTIED), "tie": F.coalesce("ar_dbcrdtl_key", "product_key")}
+    seekers = lines.where(~is_tied | F.col("has_header")).withColumns(tie).drop("ar_dbcrdtl_key", "product_key")
+    found = lookup(seekers, stack([details, products.where("is_returned")]).withColumns(tie), [*MEMO, *tie], "inner")
+    # An outer join would keep the other products too, but Spark cannot split a hot key on its optional side.
+    rows = stack([found, products.where("NOT is_returned")]).drop("tie", "has_header", "has_untied", "is_returned")
+    return with_account(erp, rows).withColumn("so_rtdtl_crmoamt", to_cents("unrounded_credit"))
+
+
+def _untied_products(details: DataFrame, lines: DataFrame) -> DataFrame:
+    """The products of the memos with untied lines, and for each whether such a line ``is_returned``."""
+    returned = lines.where("ar_dbcrdtl_key IS NULL").select(*MEMO_PRODUCT)
+    # Stating the filter that only the join implies lets both uses of the result share its shuffle.
+    has_key = " AND ".join(f"{key} IS NOT NULL" for key in MEMO_PRODUCT)
+    rows = stack([details.where("has_untied"), returned]).where(has_key)
+    products = rows.groupBy(*MEMO_PRODUCT).agg(
+        total("adjustment", AMOUNT).alias("adjustment"),
+        F.max("account_mask").alias("account_mask"),
+        F.max("return_count").alias("return_count"),
+        F.max(F.isnull("return_count")).alias("is_returned"),
     )
+    return products.where("return_count IS NOT NULL")
 
 
-def _priced(erp: Extract, lines: DataFrame) -> DataFrame:
-    return with_account(erp, lines).withColumn("so_rtdtl_crmoamt", to_cents("unrounded_credit"))
+def _all_paired(erp: Extract, carry: Sequence[str] = ()) -> DataFrame:
+    details = settling_details(listed_details(erp), credit_headers(erp), erp[RETURN_LINES])
+    return paired(erp, with_header_flag(erp[RETURN_LINES], erp.once(RETURN_HEADERS)), details, carry)
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    group = [key for key in CREDIT_GROUP if key in lines.columns]
-    columns = [name for name in CREDIT_LINE_COLUMNS if name in lines.columns]
-    numbered = number_rows(materialize(lines, "credit-lines"), group, CREDIT_ORDER, "row_count")
-    return numbered.select(*columns, F.col("row_count").cast("int"))
+def _numbered(erp: Extract, line_type: int) -> DataFrame:
+    lines = materialize(_all_paired(erp).where(F.col("type") == line_type), "credit-lines")
+    numbered = number_rows(lines, CREDIT_GROUP, CREDIT_ORDER, "row_count")
+    return numbered.select(*CREDIT_LINE_COLUMNS, F.col("row_count").cast("int"))

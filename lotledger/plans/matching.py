@@ -8,21 +8,21 @@ produced only for the results that list them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.money import CENTS, exceeds_tolerance, to_cents
 from lotledger.operators.groups import number_rows
-from lotledger.operators.joins import lookup, stack, with_match
+from lotledger.operators.joins import lookup, lookup_null_safe, stack
 from lotledger.operators.repeat import repeat_rows
 from lotledger.plans.allocation import allocated_lines, net_credit
 from lotledger.plans.credit_lines import MEMO_QUANTITIES
 from lotledger.plans.ledger import ENTRY_AMOUNT, amount_fields, entry_id, memo_postings
-from lotledger.plans.return_lines import return_counts
 from lotledger.sources.extract import Extract, Source, open_extract
+from lotledger.sources.ranges import near_keys, store_by_key
 from lotledger.sources.schemas import LEDGER, MEMO, MEMO_ACCOUNT
 from lotledger.sources.scratch import materialize
 
@@ -57,40 +57,39 @@ class MemoCredits:
     """What the returns say that each credit memo should have booked.
 
     lines: the allocated credit lines, with their ``net_credit``.
-    accounts: per memo and account, ``line_count``, ``account_credit`` and the ``largest`` line.
-    memos: per memo with a credit line, the ``return_count`` of the returns that name it.
+    summaries: those lines in parts that `_summed` adds up to one row per memo and account.
     """
 
     lines: DataFrame
-    accounts: DataFrame
-    memos: DataFrame
+    summaries: DataFrame
 
     @classmethod
     def of(cls, erp: Extract, itemized: bool = False) -> MemoCredits:
-        """Allocate and summarise an extract. ``itemized`` stores the lines, as `matched_rows` needs."""
-        lines = allocated_lines(erp)
-        return cls.from_lines(erp, materialize(lines, "allocation") if itemized else lines)
+        """Allocate and summarise an extract."""
+        return cls.from_lines(allocated_lines(erp), itemized)
 
     @classmethod
-    def from_lines(cls, erp: Extract, lines: DataFrame) -> MemoCredits:
-        """Summarise lines that are already allocated."""
-        lines = lines.withColumn("net_credit", net_credit())
-        accounts = lines.groupBy(*MEMO_ACCOUNT).agg(
-            F.count("*").alias("line_count"),
-            F.sum("net_credit").cast(CENTS).alias("account_credit"),
-            F.max(F.struct(*LINE_ORDER, *MEMO_QUANTITIES.values())).alias("largest"),
+    def from_lines(cls, lines: DataFrame, itemized: bool = False) -> MemoCredits:
+        """Summarise allocated lines. ``itemized`` stores them first, as `matched_rows` needs."""
+        lines = (materialize(lines, "allocation") if itemized else lines).withColumn("net_credit", net_credit())
+        summaries = lines.select(
+            *MEMO_ACCOUNT,
+            "return_count",
+            F.lit(1).alias("line_count"),
+            F.col("net_credit").alias("account_credit"),
+            F.struct(*LINE_ORDER, *MEMO_QUANTITIES.values()).alias("largest"),
         )
-        return cls(lines, accounts, return_counts(erp).join(lines.select(*MEMO).distinct(), list(MEMO)))
+        return cls(lines, summaries)
 
-    def stored(self) -> MemoCredits:
-        """The same credits with their summaries computed once, for use with several ledger loads."""
-        return replace(
-            self, accounts=materialize(self.accounts, "memo-accounts"), memos=materialize(self.memos, "memos")
-        )
+    def stored(self, itemized: bool) -> MemoCredits:
+        """The same credits summed once and laid out by memo number, for use with several ledger loads."""
+        lines = store_by_key(self.lines, "ar_dbcrm_key", "allocation") if itemized else self.lines
+        return MemoCredits(lines, store_by_key(_summed(self.summaries), "ar_dbcrm_key", "memo-accounts"))
 
-    def narrowed_to(self, postings: DataFrame) -> MemoCredits:
-        """The credits of only the memos that these postings book."""
-        return MemoCredits(*(with_match(table, postings, MEMO) for table in (self.lines, self.accounts, self.memos)))
+    def near(self, postings: DataFrame) -> MemoCredits:
+        """The part of `stored` credits that can hold the memos of these postings."""
+        is_near = near_keys(postings, "ar_dbcrm_key")
+        return MemoCredits(self.lines.where(is_near), self.summaries.where(is_near))
 
 
 def match_gl_to_returns(spark: SparkSession, source: Source) -> DataFrame:
@@ -101,8 +100,7 @@ def match_gl_to_returns(spark: SparkSession, source: Source) -> DataFrame:
 
 def variance_failures(spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The matched ledger lines that differ from their calculated credit by the tolerance or more."""
-    failures = assessed_lines(open_extract(spark, source), rules).where("fails")
-    return failures.select(entry_id(), *VARIANCE_FIGURES)
+    return failure_figures(assessed_lines(open_extract(spark, source), rules), entry_id())
 
 
 def assessed_lines(erp: Extract, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -115,21 +113,33 @@ def assess(postings: DataFrame, credits: MemoCredits, rules: Rules = STANDARD_RU
 
     Adds ``copies``, ``matched``, the ``largest`` credit line, ``fails`` and the `VARIANCE_FIGURES`.
     """
+    # An account that is only posted to gets a row too, and learns of its memo from the memo's other
+    # accounts. That window holds one row per account, however many lines and postings the memo has.
+    accounts = _summed(stack([credits.summaries, postings.select(*MEMO_ACCOUNT)]))
+    accounts = accounts.withColumn("return_count", F.max("return_count").over(Window.partitionBy(*MEMO)))
     lines = postings.groupBy(*postings.columns).agg(F.count("*").alias("repeats"))
-    lines = lookup(lookup(lines, credits.memos, MEMO, "inner"), credits.accounts, MEMO_ACCOUNT)
+    lines = lookup_null_safe(lines, accounts.where("return_count IS NOT NULL"), MEMO_ACCOUNT, "inner")
+
     repeats = F.col("repeats") if rules.count_repeats else F.lit(1)
     returns = F.col("return_count") if rules.copy_per_return else F.lit(1)
     copies = (repeats * returns).cast("long")
+    matched = F.col("line_count").isNotNull() & F.col("gl_acct_key").isNotNull()
     figures = {
         "copies": copies,
-        "matched": F.col("line_count").isNotNull(),
-        "calculated_amount": (F.col("account_credit") * copies).cast(CENTS),
-        "max_gl_row_count": (F.col("line_count") * copies).cast("int"),
+        "matched": matched,
+        "calculated_amount": F.when(matched, F.col("account_credit") * copies).cast(CENTS),
+        "max_gl_row_count": F.when(matched, F.col("line_count") * copies),
     }
     lines = lines.withColumns(figures).drop("repeats", "return_count", "line_count", "account_credit")
     return with_variance(lines, rules.tolerance)
 
 
+def failure_figures(tested: DataFrame, line_id: Column) -> DataFrame:
+    """The rows of `variance_failures` among tested ledger lines."""
+    figures = tested.where("fails").select(line_id, *VARIANCE_FIGURES)
+    return figures.withColumn("max_gl_row_count", F.col("max_gl_row_count").cast("int"))
+
+
 def with_variance(lines: DataFrame, tolerance: Decimal) -> DataFrame:
     """Test ledger lines against their ``calculated_amount``: add ledger_amount, difference and fails."""
     booked = to_cents(ENTRY_AMOUNT)
@@ -142,7 +152,7 @@ def with_variance(lines: DataFrame, tolerance: Decimal) -> DataFrame:
 def unmatched_rows(assessed: DataFrame) -> DataFrame:
     """Each copy of the stored assessed lines that match no credit line, with its ``gl_row_count``."""
     copies = repeat_rows(assessed.where("NOT matched"), "copies", "copy")
-    return copies.withColumn("gl_row_count", F.col("copy").cast("int"))
+    return copies.withColumn("gl_row_count", F.col("copy"))
 
 
 def matched_rows(assessed: DataFrame, credits: MemoCredits) -> DataFrame:
@@ -153,15 +163,15 @@ def matched_rows(assessed: DataFrame, credits: MemoCredits) -> DataFrame:
     """
     ranked = number_rows(credits.lines, MEMO_ACCOUNT, LINE_ORDER, "place")
     rows = lookup(repeat_rows(assessed.where("matched"), "copies", "copy"), ranked, MEMO_ACCOUNT, "inner")
-    return rows.withColumn("gl_row_count", ((F.col("place") - 1) * F.col("copies") + F.col("copy")).cast("int"))
+    return rows.withColumn("gl_row_count", (F.col("place") - 1) * F.col("copies") + F.col("copy"))
 
 
-def match_listing(ledger: DataFrame, credits: MemoCredits) -> DataFrame:
+def match_listing(ledger: DataFrame, credits: MemoCredits, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The rows of `match_gl_to_returns` for itemized credits."""
-    assessed = materialize(assess(memo_postings(ledger, *amount_fields()), credits).drop("largest"), "postings")
+    assessed = materialize(assess(memo_postings(ledger, *amount_fields()), credits, rules).drop("largest"), "postings")
     return stack([matched_rows(assessed, credits), unmatched_rows(assessed)]).select(
         entry_id(),
-        "gl_row_count",
+        F.col("gl_row_count").cast("int"),
         *MEMO_ACCOUNT,
         ENTRY_AMOUNT,
         "type",
@@ -173,3 +183,12 @@ def match_listing(ledger: DataFrame, credits: MemoCredits) -> DataFrame:
         "rounded_allocated_adjustment",
         *MEMO_QUANTITIES.values(),
     )
+
+
+def _summed(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy(*MEMO_ACCOUNT).agg(
+        F.max("return_count").alias("return_count"),
+        F.sum("line_count").alias("line_count"),
+        F.sum("account_credit").cast(CENTS).alias("account_credit"),
+        F.max("largest").alias("largest"),
+    )

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.codes import account_mask, material_id, revenue_account
-from lotledger.operators.joins import lookup, with_match
+from lotledger.operators.joins import lookup, stack, with_match
 from lotledger.sources.extract import Extract, Source, open_extract
 from lotledger.sources.schemas import (
     ACCOUNT_MASKS,
@@ -42,8 +42,11 @@ def products_on_memos(erp: Extract) -> DataFrame:
 
 def product_masks(erp: Extract) -> DataFrame:
     """The ``account_mask`` of each product that both its company and its branch list."""
-    masks = erp.once(ACCOUNT_MASKS, "so_brprd_sales", "so_brprd_serv")
-    listed = lookup(masks, erp.once(PRODUCTS, "so_prod_shipf"), PRODUCT, "inner")
+    products = erp[PRODUCTS].select(*PRODUCT, "so_prod_shipf", F.lit(True).alias("is_listed"))
+    # Without repeats a product has one row of its own and one per branch, so a plain window will do.
+    own = {name: F.max(name).over(Window.partitionBy(*PRODUCT)) for name in ("so_prod_shipf", "is_listed")}
+    listed = stack([erp[ACCOUNT_MASKS], products]).distinct().withColumns(own)
+    listed = listed.where("is_listed AND so_brnch_key IS NOT NULL")
     mask = account_mask("so_prod_shipf", "so_brprd_sales", "so_brprd_serv")
     return listed.select(*BRANCH_PRODUCT, mask.alias("account_mask"))
 

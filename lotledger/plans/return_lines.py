@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.codes import stock_unit
-from lotledger.operators.joins import lookup
+from lotledger.operators.joins import flag_match, lookup
 from lotledger.sources.extract import Extract, Source, open_extract
 from lotledger.sources.schemas import (
+    BRANCH,
     MEMO,
-    ORDER,
     ORDER_HEADERS,
     ORDER_LINE,
     ORDER_LINES,
@@ -72,11 +72,20 @@ def describe_lines(erp: Extract, *extra: str) -> DataFrame:
 
 
 def with_order_and_customers(erp: Extract, rows: DataFrame) -> DataFrame:
-    """Add the `ORDER_ATTRIBUTES` and `CUSTOMER_ROLES` to rows that name a return and an order line."""
-    # Customers are resolved on the narrow order and header tables, so the rows are joined only twice.
-    billing = _with_site_customer(erp, erp.once(RETURN_HEADERS, "ar_bill_key"), "BILL", "ar_bill_key")
-    billing = billing.select(*RETURN, F.col("site_customer").alias("billing_customer_code"))
-    return lookup(lookup(rows, billing, RETURN), _describe_orders(erp), ORDER_LINE)
+    """Add the `ORDER_ATTRIBUTES`, `CUSTOMER_ROLES` and ``has_header`` to rows that name a return and an order line.
+
+    Far more is ordered than comes back, so the rows go to each order table, which is shuffled once.
+    """
+    headers = erp.once(RETURN_HEADERS, "ar_bill_key").withColumn("has_header", F.lit(True))
+    rows = lookup(rows, _with_site_customer(erp, headers, "BILL", "ar_bill_key", "billing_customer_code"), RETURN)
+    rows = lookup(rows, erp[ORDER_LINES].withColumn("sales_order_detail_sequence", F.col("so_dtl_key")), ORDER_LINE)
+    # An order counts only through one of its lines.
+    rows = rows.withColumn("found_order", F.when(F.col("sales_order_detail_sequence").isNotNull(), F.col("so_hdr_key")))
+    orders = erp[ORDER_HEADERS].selectExpr(
+        *BRANCH, "so_hdr_key AS found_order", "so_hdr_key AS sales_order_number", "en_cust_key AS ordering_customer_id"
+    )
+    rows = lookup(rows, orders, [*BRANCH, "found_order"]).drop("found_order")
+    return _with_site_customer(erp, rows, "SHIP", "ar_ship_key", "receiving_customer_id")
 
 
 def with_return_header(erp: Extract, rows: DataFrame, *columns: str) -> DataFrame:
@@ -84,9 +93,25 @@ def with_return_header(erp: Extract, rows: DataFrame, *columns: str) -> DataFram
     return lookup(rows, erp.once(RETURN_HEADERS, *columns), RETURN)
 
 
-def settled_lines(erp: Extract) -> DataFrame:
+def with_return_date(erp: Extract, returns: DataFrame) -> DataFrame:
+    """Add ``so_rthdr_rtdt`` to rows grouped by return. No key is hot, so the join reuses both shuffles."""
+    dates = erp[RETURN_HEADERS].groupBy(*RETURN).agg(F.max("so_rthdr_rtdt").alias("so_rthdr_rtdt"))
+    return returns.join(dates, list(RETURN), "left")
+
+
+def with_header_flag(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Add ``has_header`` to return lines; ``headers`` has each return once."""
+    return flag_match(lines, headers, RETURN, "has_header")
+
+
+def settled(lines: DataFrame) -> DataFrame:
     """The return lines that name a memo, with the branch under its receivables name."""
-    return erp[RETURN_LINES].where("ar_dbcrm_key IS NOT NULL").withColumnRenamed("so_brnch_key", "in_brnch_key")
+    return lines.where("ar_dbcrm_key IS NOT NULL").withColumnRenamed("so_brnch_key", "in_brnch_key")
+
+
+def settled_lines(erp: Extract) -> DataFrame:
+    """All `settled` return lines."""
+    return settled(erp[RETURN_LINES])
 
 
 def return_counts(erp: Extract) -> DataFrame:
@@ -94,17 +119,9 @@ def return_counts(erp: Extract) -> DataFrame:
     return settled_lines(erp).groupBy(*MEMO).agg(F.count_distinct("so_rthdr_key").alias("return_count"))
 
 
-def _describe_orders(erp: Extract) -> DataFrame:
-    headers = erp[ORDER_HEADERS].select(
-        *ORDER,
-        F.col("so_hdr_key").alias("sales_order_number"),
-        F.col("en_cust_key").alias("ordering_customer_id"),
-    )
-    orders = _with_site_customer(erp, lookup(erp[ORDER_LINES], headers, ORDER), "SHIP", "ar_ship_key")
-    orders = orders.withColumnRenamed("site_customer", "receiving_customer_id")
-    return orders.withColumn("sales_order_detail_sequence", F.col("so_dtl_key"))
-
-
-def _with_site_customer(erp: Extract, rows: DataFrame, role: str, site: str) -> DataFrame:
-    sites = erp[SITES].where(F.col("site_role") == role).select("en_site_key", "en_cust_key")
-    return lookup(rows, sites.toDF(site, "site_customer"), [site])
+def _with_site_customer(erp: Extract, rows: DataFrame, role: str, site: str, name: str) -> DataFrame:
+    # With the role inside the key, both roles share one shuffle of the sites.
+    key = F.struct("en_site_key", "site_role").alias("site")
+    placed = rows.withColumn("site", F.struct(F.col(site).alias("en_site_key"), F.lit(role).alias("site_role")))
+    found = lookup(placed, erp[SITES].select(key, F.col("en_cust_key").alias("site_customer")), ["site"])
+    return found.withColumnRenamed("site_customer", name).drop("site")

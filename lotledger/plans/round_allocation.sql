@@ -1,6 +1,6 @@
 -- The allocation with each group's leftover cents put on its highest credit.
 SELECT
-    *,
+    * REPLACE (row_count::BIGINT AS row_count, max_row_count::BIGINT AS max_row_count),
     (
         allocated_adjustment
         + if(row_count = max_row_count, round(adjustment, 2) - sum(allocated_adjustment) OVER sharing, 0)

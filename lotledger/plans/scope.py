@@ -44,7 +44,7 @@ def behind_postings(erp: Extract, ledger: DataFrame) -> Extract:
     """
     erp.open(*TABLES)
     credited = with_match(erp[RETURN_LINES], memo_postings(ledger).toDF(*SETTLING_MEMO), SETTLING_MEMO)
-    restocked = with_match(erp[RETURN_LINES], stock_postings(ledger), RETURN_LINE)
+    restocked = erp[RETURN_LINES].join(stock_postings(ledger).distinct(), list(RETURN_LINE), "left_semi")
     lines = materialize(stack([credited, restocked]).distinct(), "posted-lines")
     pointers = lines.withColumn("in_brnch_key", F.col("so_brnch_key"))
     links = {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.codes import NO_UNIT, UNSPECIFIC
 from lotledger.functions.money import AMOUNT
-from lotledger.functions.postings import booked_amount
+from lotledger.functions.postings import booked_amount, is_credit_memo, is_stock_movement
 from lotledger.operators.joins import lookup, stack
+from lotledger.plans.allocation import with_shares
 from lotledger.plans.branches import (
     INVENTORY,
     UNMATCHED,
@@ -20,8 +21,11 @@ from lotledger.plans.branches import (
     passing_rows,
     variance_rows,
 )
+from lotledger.plans.credit_lines import credit_headers, listed_details, paired, settling_details
 from lotledger.plans.ledger import (
     ENTRY_ID,
+    ENTRY_KEY,
+    amount_fields,
     entry_fields,
     entry_id,
     memo_postings,
@@ -29,9 +33,11 @@ from lotledger.plans.ledger import (
     with_code_names,
 )
 from lotledger.plans.matching import STANDARD_RULES, MemoCredits, Rules, assess, unmatched_rows
-from lotledger.plans.return_lines import describe_lines
+from lotledger.plans.return_lines import LINE_NAMES, describe_lines
+from lotledger.session import concurrently
 from lotledger.sources.extract import Extract
-from lotledger.sources.schemas import TABLES
+from lotledger.sources.ranges import near_keys, store_by_key
+from lotledger.sources.schemas import RETURN_LINES, TABLES
 from lotledger.sources.scratch import materialize
 
 # The published columns in their order, each with the value that stands for null, if there is one.
@@ -84,6 +90,14 @@ TRANSACTION_COLUMNS = {
     "receiving_customer_id": None,
 }
 
+# Names for a return line's own columns that tell them from those of the posting that it describes.
+_OWN_NAMES = {
+    "so_prod_key": "line_product",
+    "so_rtdtl_crmoamt": "line_credit",
+    "ar_dbcrm_key": "line_memo",
+    "ar_dbcrdtl_key": "line_detail",
+}
+
 
 @dataclass(frozen=True)
 class Reconciler:
@@ -97,30 +111,39 @@ class Reconciler:
     return_lines: DataFrame
     codes: DataFrame
     rules: Rules
+    by_key: bool = False
 
     @classmethod
     def of(cls, erp: Extract, rules: Rules = STANDARD_RULES) -> Reconciler:
         """Prepare the returns side of an extract, after checking all its tables."""
         erp.open(*TABLES)
-        credits = MemoCredits.of(erp, itemized=rules.include_passing)
-        return cls(credits, reported_lines(erp), erp.codes, rules)
+        steps = [
+            lambda: materialize(reported_lines(erp), "return-lines"),
+            lambda: settling_details(listed_details(erp), credit_headers(erp), erp[RETURN_LINES]),
+        ]
+        lines, details = concurrently(erp[RETURN_LINES].sparkSession, steps)
+        as_stored = lines.withColumnsRenamed({shown: name for name, shown in (LINE_NAMES | _OWN_NAMES).items()})
+        allocated = with_shares(materialize(paired(erp, as_stored, details), "credit-lines"))
+        return cls(MemoCredits.from_lines(allocated, rules.include_passing), lines, erp.codes, rules)
 
     def stored(self) -> Reconciler:
-        """The same reconciler with its side computed once, for use with several sets of ledger rows."""
-        lines = materialize(self.return_lines, "return-lines")
-        return replace(self, credits=self.credits.stored(), return_lines=lines)
-
-    def narrowed_to(self, ledger: DataFrame) -> Reconciler:
-        """A stored reconciler cut down for a small batch, so that its tables are scanned but not shuffled."""
-        return replace(self, credits=self.credits.narrowed_to(memo_postings(ledger)))
-
-    def transactions(self, ledger: DataFrame) -> DataFrame:
+        """The same reconciler laid out by key, so that a set of ledger rows reads only its part of it."""
+        steps = [
+            lambda: self.credits.stored(self.rules.include_passing),
+            lambda: store_by_key(self.return_lines, "so_rthdr_key", "return-lines"),
+        ]
+        credits, lines = concurrently(self.return_lines.sparkSession, steps)
+        return replace(self, credits=credits, return_lines=lines, by_key=True)
+
+    def transactions(self, ledger: DataFrame, row_number_type: str = "int") -> DataFrame:
         """The transactions of these ledger rows, which must include all copies of their lines."""
         ledger = ledger.where(has_amount())
-        assessed = assess(memo_postings(ledger, *entry_fields()), self.credits, self.rules)
+        postings = memo_postings(ledger, *amount_fields())
+        assessed = assess(postings, self.credits.near(postings) if self.by_key else self.credits, self.rules)
         if not self.rules.include_passing:
             assessed = assessed.where("fails OR NOT matched")
-        assessed = materialize(assessed, "postings")
+        # The test ran on keys and amounts alone; the wide columns join once, one row to one row.
+        assessed = materialize(assessed.join(memo_entries(ledger, assessed.columns), list(ENTRY_KEY)), "postings")
 
         with_line = [inventory_rows(ledger, self.rules), variance_rows(assessed)]
         without_line = [as_whole_posting(unmatched_rows(assessed), UNMATCHED)]
@@ -128,7 +151,21 @@ class Reconciler:
             passing = materialize(passing_rows(assessed.drop("largest"), self.credits), "passing")
             with_line.append(passing)
             without_line.append(passing.where("so_rtdtl_key IS NULL"))
-        return assemble(with_line, without_line, self.return_lines, self.codes)
+        lines = self.return_lines
+        if self.by_key:
+            lines = lines.where(near_keys(stack(with_line), "so_rthdr_key"))
+        return assemble(with_line, without_line, lines, self.codes, row_number_type)
+
+
+def memo_entries(ledger: DataFrame, known: Collection[str]) -> DataFrame:
+    """Each ledger line of a credit memo once, with its key and the entry fields that are not ``known`` already."""
+    entries = memo_postings(ledger, *entry_fields())
+    return entries.drop(*(name for name in known if name not in ENTRY_KEY)).dropDuplicates(list(ENTRY_KEY))
+
+
+def is_reconciled() -> Column:
+    """Whether a ledger row is of a kind that can become a transaction."""
+    return is_credit_memo() | is_stock_movement()
 
 
 def has_amount() -> Column:
@@ -137,9 +174,9 @@ def has_amount() -> Column:
 
 
 def reported_lines(erp: Extract) -> DataFrame:
-    """What transactions show of each return line."""
-    names = {"so_brnch_key": "in_brnch_key", "so_prod_key": "line_product", "so_rtdtl_crmoamt": "line_credit"}
-    return describe_lines(erp, "so_prod_key", "so_rtdtl_crmoamt").withColumnsRenamed(names)
+    """What transactions show of each return line, and what pairs it with its memo."""
+    pairing = ("so_prod_key", "so_rtdtl_crmoamt", "ar_dbcrm_key", "ar_dbcrdtl_key", "has_header")
+    return describe_lines(erp, *pairing).withColumnsRenamed({"so_brnch_key": "in_brnch_key", **_OWN_NAMES})
 
 
 def inventory_rows(ledger: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -150,7 +187,11 @@ def inventory_rows(ledger: DataFrame, rules: Rules = STANDARD_RULES) -> DataFram
 
 
 def assemble(
-    with_line: Sequence[DataFrame], without_line: Sequence[DataFrame], return_lines: DataFrame, codes: DataFrame
+    with_line: Sequence[DataFrame],
+    without_line: Sequence[DataFrame],
+    return_lines: DataFrame,
+    codes: DataFrame,
+    row_number_type: str = "int",
 ) -> DataFrame:
     """Put the rows of all types together as the published columns.
 
@@ -162,6 +203,7 @@ def assemble(
         ENTRY_ID: F.concat(entry_id(), F.lit("_"), F.col("so_rtdtl_key").cast("string")),
         "gl_cmp_key": F.col("company_number"),
         "so_rtdtl_crmoamt": F.col("so_rtdtl_crmoamt").cast(AMOUNT),
+        "gl_row_count": F.col("gl_row_count").cast(row_number_type),
     }
     return rows.fillna(defaults).withColumns(derived).select(*TRANSACTION_COLUMNS)
 

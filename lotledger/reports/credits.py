@@ -15,7 +15,7 @@ from lotledger.operators.joins import lookup, stack
 from lotledger.plans.allocation import allocated_lines, net_credit
 from lotledger.plans.credit_lines import credit_headers
 from lotledger.plans.ledger import stock_postings
-from lotledger.plans.return_lines import with_return_header
+from lotledger.plans.return_lines import with_return_date
 from lotledger.sources.extract import Source, open_extract
 from lotledger.sources.schemas import (
     BRANCH,
@@ -134,7 +134,7 @@ def open_return_aging(spark: SparkSession, source: Source, as_of: date = PERIOD_
         .otherwise("over 90")
     )
     return (
-        with_return_header(erp, returns, "so_rthdr_rtdt")
+        with_return_date(erp, returns)
         .groupBy(*BRANCH, bucket.alias("age_bucket"))
         .agg(
             F.count("*").alias("return_count"),

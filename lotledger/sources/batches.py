@@ -2,67 +2,96 @@
 
 Each batch is one write to a folder of its own and counts only once that write has committed. A
 batch therefore costs as much as its own rows, a stop half way changes nothing that a reader sees,
-and writing a batch number again is harmless.
+and writing the last batch again is harmless.
+
+Before a write, every `FAN_IN` folders of equally many batches are compacted into one. A table of n
+batches is thus read from about log n folders, and each row is rewritten about log n times. Folders
+that a larger one covers are no longer read, and can be retired.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
+from math import inf
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.operators.joins import join_null_safe
 from lotledger.sources import files
+from lotledger.sources.ranges import laid_out_by
 from lotledger.sources.target import Target, is_complete, write_completely
 
+FAN_IN = 8
+
 
 class AppendTable:
-    """A table to which every batch adds rows."""
+    """A table to which every batch adds rows. With ``sorted_by``, filters on that column skip most of it."""
 
-    def __init__(self, target: Target, name: str):
+    def __init__(self, target: Target, name: str, sorted_by: str | None = None):
         self.spark = target.spark
         self.path = target.claim(name)
+        self.sorted_by = sorted_by
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Store the rows as that batch, or as the one after the last complete batch."""
         self._write(rows.withColumn("_live", F.lit(True)), batch)
 
-    def read(self) -> DataFrame:
-        """The table as of its last complete batch. Later batches don't change the returned rows."""
-        return self._stored().drop("_batch", "_live")
+    def read(self, before: float = inf) -> DataFrame:
+        """The table as of its last complete batch below ``before``. Later batches don't change these rows."""
+        return self._condensed(self._stored(self._spans(before))).where("_live").drop("_batch", "_live")
 
-    def last_batch(self) -> int:
-        """The number of the last complete batch, or -1 if there is none."""
-        return max(self._complete("snapshot") + self._complete("batch"), default=-1)
+    def last_batch(self, before: float = inf) -> int:
+        """The number of the last complete batch below ``before``, or -1 if there is none."""
+        spans = self._spans(before)
+        return spans[-1][-1] if spans else -1
 
     def compact(self) -> None:
-        """Store the table as one snapshot. Reads then skip all earlier folders, which can be retired."""
-        last = self.last_batch()
-        if last not in self._complete("snapshot"):
-            rows = self.read().withColumns({"_live": F.lit(True), "_batch": F.lit(0)})
-            write_completely(rows, self._folder("snapshot", last))
+        """Store the table as one snapshot. Don't call it while a stream has a batch of the table unfinished."""
+        self._compact(self._spans())
+
+    def _condensed(self, stored: DataFrame) -> DataFrame:
+        """Stored rows without those that later ones have made redundant."""
+        return stored
 
     def _write(self, rows: DataFrame, batch: int | None) -> None:
         number = self.last_batch() + 1 if batch is None else batch
-        write_completely(rows.withColumn("_batch", F.lit(number)), self._folder("batch", number))
-
-    def _stored(self) -> DataFrame:
-        snapshots = self._complete("snapshot")[-1:]
-        batches = [number for number in self._complete("batch") if number > max(snapshots, default=-1)]
-        folders = [self._folder("snapshot", number) for number in snapshots]
-        folders += [self._folder("batch", number) for number in batches]
-        if not folders:
+        while len(tail := self._spans(number)[-FAN_IN:]) == FAN_IN and len(tail[0]) <= len(tail[-1]):
+            self._compact(tail)
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(self.sorted_by)
+        write_completely(rows.withColumn("_batch", F.lit(number)), self._folder(range(number, number + 1)))
+
+    def _compact(self, spans: Sequence[range]) -> None:
+        if len(spans) > 1:
+            whole, rows = range(spans[0].start, spans[-1].stop), self._condensed(self._stored(spans))
+            if whole.start == 0:
+                rows = rows.where("_live").withColumn("_batch", F.lit(0))
+            write_completely(laid_out_by(rows, self.sorted_by) if self.sorted_by else rows, self._folder(whole))
+
+    def _stored(self, spans: Sequence[range]) -> DataFrame:
+        if not spans:
             raise FileNotFoundError(f"{self.path} has no complete batch yet.")
-        return self.spark.read.parquet(*folders)
-
-    def _complete(self, kind: str) -> list[int]:
-        names = (name.partition("-") for name in files.children(self.spark, self.path))
-        numbers = sorted(int(number) for prefix, _, number in names if prefix == kind)
-        return [number for number in numbers if is_complete(self.spark, self._folder(kind, number))]
-
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}-{number:08d}"
+        return self.spark.read.parquet(*map(self._folder, spans))
+
+    def _spans(self, before: float = inf) -> list[range]:
+        """The batches of each folder that makes up the table, in order."""
+        listed = []
+        for name in files.children(self.spark, self.path):
+            if re.fullmatch(r"(batch|batches-\d+|snapshot)-\d+", name):
+                kind, *numbers = name.split("-")
+                listed.append(range(0 if kind == "snapshot" else int(numbers[0]), int(numbers[-1]) + 1))
+        spans = []
+        for span in sorted(listed, key=lambda span: (span.start, -span.stop)):
+            is_next = span.start >= (spans[-1].stop if spans else 0) and span[-1] < before
+            if is_next and is_complete(self.spark, self._folder(span)):
+                spans.append(span)
+        return spans
+
+    def _folder(self, span: range) -> str:
+        kind = "batch" if len(span) == 1 else "snapshot" if span.start == 0 else f"batches-{span.start:08d}"
+        return f"{self.path}/{kind}-{span[-1]:08d}"
 
 
 class KeyedTable(AppendTable):
@@ -83,11 +112,27 @@ class KeyedTable(AppendTable):
             changes = changes.unionByName(cleared, allowMissingColumns=True)
         self._write(changes, batch)
 
-    def read(self) -> DataFrame:
-        """For each key, the rows of the last complete batch that holds it."""
-        stored = self._stored()
+    def _condensed(self, stored: DataFrame) -> DataFrame:
         # An initial load or a snapshot replaces nothing, so only the later, smaller batches are aggregated.
         newest = stored.where("_batch > 0").groupBy(*self.key).agg(F.max("_batch").alias("_newest"))
-        replaced = F.col("_batch") < F.col("_newest")
-        current = join_null_safe(stored.where("_live"), newest, self.key, "left_anti", replaced)
-        return current.drop("_batch", "_live")
+        return join_null_safe(stored, newest, self.key, "left_anti", F.col("_batch") < F.col("_newest"))
+
+
+class TotalsTable(AppendTable):
+    """A table with one row of figures per key, to which every batch appends its own part of them.
+
+    ``figures`` gives each one's aggregate, such as ``F.sum``, which must hold for parts of parts too.
+    """
+
+    def __init__(self, target: Target, name: str, key: Sequence[str], figures: Mapping[str, Callable[[str], Column]]):
+        super().__init__(target, name)
+        self.key = key
+        self.figures = figures
+
+    def _write(self, rows: DataFrame, batch: int | None) -> None:
+        super()._write(self._condensed(rows), batch)
+
+    def _condensed(self, stored: DataFrame) -> DataFrame:
+        types = dict(stored.dtypes)
+        totals = (aggregate(name).cast(types[name]).alias(name) for name, aggregate in self.figures.items())
+        return stored.groupBy(*self.key).agg(*totals).withColumns({"_live": F.lit(True), "_batch": F.lit(0)})

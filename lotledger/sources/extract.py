@@ -1,8 +1,9 @@
-"""The ERP extract: twelve tables, checked against their schemas and with their codes normalised."""
+"""The ERP extract: its tables, checked against their schemas and with their codes normalised."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from copy import copy
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.codes import normal_code
 from lotledger.session import concurrently
+from lotledger.sources import catalog, staged
 from lotledger.sources.schemas import CODES, SourceTable
 
 # The code lists are broadcast up to this many rows, and joined through a shuffle beyond it.
@@ -27,20 +29,29 @@ class Extract:
         self._spark = spark
         self._read = read
         self._tables: dict[SourceTable, DataFrame] = {}
+        self.folder: str | None = None
+        self.database: str | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Extract:
         """Tables stored as ``<folder>/<table name>.parquet``, each a file or a folder of files."""
-        return cls(spark, lambda table: spark.read.parquet(f"{folder}/{table.file_name}"))
+        extract = cls(spark, lambda table: spark.read.parquet(f"{folder}/{table.file_name}"))
+        extract.folder = folder
+        return extract
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Extract:
-        """Tables registered under their names in a database of the session's catalog."""
-        return cls(spark, lambda table: spark.table(f"{database}.{table.name}"))
+        """The tables of ``database`` or ``catalog.database``, in a layout that `catalog.read_table` knows."""
+        extract = cls(spark, partial(catalog.read_table, spark, database))
+        extract.database = database
+        return extract
 
     def __getitem__(self, table: SourceTable) -> DataFrame:
         if table not in self._tables:
-            self._tables[table] = conform(self._read(table), table)
+            if self.folder is not None and staged.holds(self._spark, self.folder, table):
+                self._tables[table] = staged.read_table(self._spark, self.folder, table)
+            else:
+                self._tables[table] = conform(self._read(table), table)
         return self._tables[table]
 
     def open(self, *tables: SourceTable) -> None:
@@ -49,7 +60,7 @@ class Extract:
 
     def replacing(self, tables: Mapping[SourceTable, DataFrame]) -> Extract:
         """This extract with some tables swapped for rows that have been through `conform`."""
-        other = Extract(self._spark, self._read)
+        other = copy(self)
         other._tables = {**self._tables, **tables}
         return other
 

@@ -46,3 +46,10 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
+
+
+def version(spark: SparkSession, path: str) -> str:
+    """A name for a file's present content, from the time of its last change and its size."""
+    system, location = locate(spark, path)
+    status = system.getFileStatus(location)
+    return f"{status.getModificationTime()}-{status.getLen()}"

@@ -1,4 +1,4 @@
-"""The declared layout of the twelve ERP tables, and the keys that link them."""
+"""The declared layout of the ERP tables, and the keys that link them."""
 
 from __future__ import annotations
 
@@ -32,12 +32,13 @@ _TYPES = {
     "text": T.StringType(),
     "money": T.DecimalType(14, 4),
     "quantity": T.DecimalType(12, 3),
+    "rate": T.DecimalType(14, 6),
     "time": T.TimestampType(),
 }
 
 
 class SchemaError(ValueError):
-    """A source table lacks a declared column or stores it with another type."""
+    """A source table lacks a declared column, or has a type or value that the column cannot take."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -256,6 +257,7 @@ CODES = SourceTable(
     columns={"code_list": "code", "code_key": "code", "code_desc": "text", "en_sltyp_glid": "code"},
 )
 
+# The tables that the reconciliation reads.
 TABLES = (
     MEMO_HEADERS,
     MEMO_DETAILS,
@@ -270,3 +272,23 @@ TABLES = (
     SITES,
     CODES,
 )
+
+# A second ledger extract, from other posting runs.
+LEDGER_SUPPLEMENT = SourceTable("gl_supplement_tbl", key=LEDGER_LINE, columns=LEDGER.columns)
+
+# Units of a currency for one US dollar, by day. A quote with a greater key was entered later.
+EXCHANGE_RATES = SourceTable(
+    "gl_exrate_tbl",
+    key=("gl_exrate_key",),
+    columns={"gl_exrate_key": "id", "gl_crncy_key": "code", "gl_exrate_date": "time", "gl_exrate_rate": "rate"},
+)
+
+# The tables that only single audits and reports read.
+FURTHER_TABLES = (LEDGER_SUPPLEMENT, EXCHANGE_RATES)
+
+# In the ERP's own layout, item and pack are kept once for all companies.
+ENTERPRISE_PRODUCTS = SourceTable(
+    "en_prod_tbl",
+    key=("en_prod_key",),
+    columns={"en_prod_key": "id", "en_item_key": "code", "im_pack_key": "code"},
+)

@@ -63,5 +63,5 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lotledger-"))
-    return context.getCheckpointDir()
+    # A local session is one process, so all its tasks see this machine's folders.
+    return f"file:{tempfile.gettempdir()}"

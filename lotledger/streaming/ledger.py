@@ -6,37 +6,36 @@ line is settled. The streams instead remember the key of every line that they ha
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.dates import utc_day
-from lotledger.functions.money import total
-from lotledger.functions.postings import is_credit_memo, is_posted, is_stock_movement
+from lotledger.functions.money import AMOUNT_TOTAL, or_zero
+from lotledger.functions.postings import is_credit_memo, is_posted
 from lotledger.plans.ledger import ENTRY_KEY, complete_entries, entry_fields
 from lotledger.plans.matching import STANDARD_RULES, Rules
-from lotledger.plans.transactions import Reconciler, has_amount
-from lotledger.sources.batches import AppendTable, KeyedTable
-from lotledger.sources.extract import Extract
+from lotledger.plans.transactions import Reconciler, has_amount, is_reconciled
+from lotledger.sources import scratch
+from lotledger.sources.batches import AppendTable, TotalsTable
+from lotledger.sources.extract import Source
 from lotledger.sources.schemas import LEDGER, LEDGER_LINE
-from lotledger.streaming.repeats import first_arrivals
 from lotledger.streaming.runner import UNTIL_CAUGHT_UP, Pace, Stream
 
 
 def stream_ledger_ingest(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession, source: Source, target: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Load the ledger feed into a table of readable entries, each ledger line exactly once."""
-    stream = Stream(spark, "ledger_entries", source, target, pace)
-    new_lines = first_arrivals(stream.feed(LEDGER).select(*entry_fields()), ENTRY_KEY)
-    entries = complete_entries(new_lines, Extract.from_folder(spark, source).codes)
-    path = stream.target.claim(stream.name)
-    stream.run(entries.writeStream.format("parquet").option("path", path))
-    return spark.read.schema(entries.schema).parquet(path)
+    stream = Stream(spark, "streamed_entries", source, target, pace)
+    table = AppendTable(stream.target, stream.name)
+    entries, codes = stream.feed(LEDGER, lambda ledger: ledger.select(*entry_fields())), stream.erp.codes
+    stream.run_once_per_key(entries, ENTRY_KEY, lambda rows, batch: table.append(complete_entries(rows, codes), batch))
+    return table.read()
 
 
 def stream_return_accounting_transactions(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     pace: Pace = UNTIL_CAUGHT_UP,
     rules: Rules = STANDARD_RULES,
@@ -44,33 +43,36 @@ def stream_return_accounting_transactions(
     """Reconcile each ledger line once, as it arrives, against the returns as they stood at the start."""
     stream = Stream(spark, "streamed_transactions", source, target, pace)
     table = AppendTable(stream.target, stream.name)
-    reconciler = Reconciler.of(Extract.from_folder(spark, source), rules).stored()
+    relevant = stream.feed(LEDGER, lambda ledger: ledger.where(is_reconciled() & has_amount()))
 
-    def reconcile(lines: DataFrame, batch: int) -> None:
-        table.append(reconciler.narrowed_to(lines).transactions(lines), batch)
+    with scratch.scope(spark):
+        reconciler = Reconciler.of(stream.erp, rules).stored()
 
-    relevant = stream.feed(LEDGER).where((is_credit_memo() | is_stock_movement()) & has_amount())
-    stream.run_batches(first_arrivals(relevant, LEDGER_LINE), reconcile)
+        def reconcile(lines: DataFrame, batch: int) -> None:
+            table.append(reconciler.transactions(scratch.materialize(lines, "new-lines")), batch)
+
+        stream.run_once_per_key(relevant, LEDGER_LINE, reconcile)
     return table.read()
 
 
 def stream_daily_account_totals(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession, source: Source, target: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep the totals of credit memo postings per account and accounting day, late entries included."""
     stream = Stream(spark, "daily_account_totals", source, target, pace)
-    table = KeyedTable(stream.target, stream.name, ["gl_cmp_key", "gl_acct_key", "day"])
-    postings = stream.feed(LEDGER).where(is_credit_memo()).withColumn("day", utc_day("gl_interface_date"))
-    figures = ["gl_interface_postf", "gl_interface_dbamt", "gl_interface_cramt"]
-    totals = (
-        first_arrivals(postings.select(*LEDGER_LINE, *table.key, *figures), LEDGER_LINE)
-        .groupBy(*table.key)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(~is_posted()).alias("unposted_lines"),
-            total("gl_interface_dbamt").alias("debit_amount"),
-            total("gl_interface_cramt").alias("credit_amount"),
-        )
-    )
-    stream.run(totals.writeStream.outputMode("update").foreachBatch(table.merge))
+    figures = {"line_count": F.lit(1).cast("long"), "unposted_lines": (~is_posted()).cast("long"), **both_sides()}
+    key = ["gl_cmp_key", "gl_acct_key", "day"]
+    table = TotalsTable(stream.target, stream.name, key, dict.fromkeys(figures, F.sum))
+
+    def postings(ledger: DataFrame) -> DataFrame:
+        dated = ledger.where(is_credit_memo()).withColumns({"day": utc_day("gl_interface_date"), **figures})
+        return dated.select(*LEDGER_LINE, *key, *figures)
+
+    stream.run_once_per_key(stream.feed(LEDGER, postings), LEDGER_LINE, table.append)
     return table.read()
+
+
+def both_sides() -> dict[str, Column]:
+    """A ledger row's ``debit_amount`` and ``credit_amount``, ready to be added up."""
+    sides = {"debit_amount": "gl_interface_dbamt", "credit_amount": "gl_interface_cramt"}
+    return {name: or_zero(side).cast(AMOUNT_TOTAL) for name, side in sides.items()}

@@ -5,81 +5,77 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.functions.money import total
-from lotledger.operators.joins import stack, with_match
-from lotledger.plans.allocation import allocation_workings
-from lotledger.plans.credit_lines import bookable_details, credit_lines
+from lotledger.functions.money import or_zero
+from lotledger.operators.joins import lookup, stack, with_match
+from lotledger.plans.allocation import allocation_workings, with_short_row_numbers
+from lotledger.plans.credit_lines import PAIRING_COLUMNS, credit_headers, listed_details, paired, settling_details
 from lotledger.plans.ledger import stock_postings
-from lotledger.sources.batches import AppendTable, KeyedTable
-from lotledger.sources.extract import Extract
+from lotledger.plans.return_lines import with_header_flag
+from lotledger.sources import scratch
+from lotledger.sources.batches import AppendTable, KeyedTable, TotalsTable
+from lotledger.sources.extract import Source
+from lotledger.sources.ranges import near_keys, store_by_key
 from lotledger.sources.schemas import (
     LEDGER,
     LEDGER_LINE,
     MEMO,
-    RETURN,
     RETURN_HEADERS,
     RETURN_LINE,
     RETURN_LINES,
     SETTLING_MEMO,
 )
-from lotledger.sources.scratch import materialize
-from lotledger.streaming.repeats import first_arrivals
+from lotledger.streaming.ledger import both_sides
 from lotledger.streaming.runner import UNTIL_CAUGHT_UP, Pace, Stream
 
 
 def stream_allocation_upkeep(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession, source: Source, target: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep the spread of memo adjustments current as returned lots arrive.
 
     A new line changes the shares of its memo's earlier lines, so each batch allocates the memos
     that it touches again from all their lines so far. Those lines are kept in a table and not in
-    stream state, where all of a recall's lines would sit under one key.
+    stream state, where all of a recall's lines would sit under one key. Lines, details and return
+    headers lie sorted by document number, and a batch reads only the ranges that it touches.
     """
     stream = Stream(spark, "allocation", source, target, pace)
-    arrived = AppendTable(stream.target, f"{stream.name}.lines")
-    allocation = KeyedTable(stream.target, stream.name, MEMO)
-    erp = Extract.from_folder(spark, source)
-    details = materialize(bookable_details(erp), "details")
+    arrived = AppendTable(stream.target, f"{stream.name}.lines", sorted_by="ar_dbcrm_key")
+    allocation, erp = KeyedTable(stream.target, stream.name, MEMO), stream.erp
+    settled = stream.feed(RETURN_LINES, lambda lines: lines.where("ar_dbcrm_key IS NOT NULL").select(*PAIRING_COLUMNS))
 
-    def restate_memos(new_lines: DataFrame, batch: int) -> None:
-        arrived.append(new_lines, batch)
-        lines = materialize(with_match(arrived.read(), new_lines, SETTLING_MEMO).distinct(), "memo-lines")
-        touched = erp.replacing({RETURN_LINES: lines, RETURN_HEADERS: with_match(erp[RETURN_HEADERS], lines, RETURN)})
-        paired = credit_lines(touched, details=details)
-        allocation.merge(allocation_workings(paired), batch)
+    with scratch.scope(spark):
+        with_header = lookup(listed_details(erp), credit_headers(erp), MEMO, "left_semi")
+        details = store_by_key(with_header, "ar_dbcrm_key", "details")
+        returns = store_by_key(erp.once(RETURN_HEADERS), "so_rthdr_key", "returns")
 
-    settled = stream.feed(RETURN_LINES).where("ar_dbcrm_key IS NOT NULL")
-    credit_columns = ["ar_dbcrm_key", "ar_dbcrdtl_key", "so_prod_key", "so_dtl_sltyp", "so_rtdtl_crmoamt"]
-    stream.run_batches(settled.select(*RETURN_LINE, *credit_columns), restate_memos)
-    return allocation.read()
+        def restate_memos(new_lines: DataFrame, batch: int) -> None:
+            arrived.append(with_header_flag(new_lines, returns.where(near_keys(new_lines, "so_rthdr_key"))), batch)
+            is_near = near_keys(new_lines, "ar_dbcrm_key")
+            touched = with_match(arrived.read().where(is_near), new_lines, SETTLING_MEMO)
+            lines, near_details = scratch.materialize(touched.distinct(), "memo-lines"), details.where(is_near)
+            credit_lines = paired(erp, lines, settling_details(near_details, near_details, lines))
+            allocation.merge(allocation_workings(scratch.materialize(credit_lines, "credit-lines")), batch)
+
+        stream.run(settled, restate_memos)
+    return with_short_row_numbers(allocation.read())
 
 
 def stream_return_stock_match(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession, source: Source, target: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep each return line's inventory posting status, whichever of the two feeds delivers first.
 
-    Both feeds go into one running aggregate per return line. Unlike a join of two streams, that
-    holds a few numbers for a line however many postings name it.
+    Both feeds go into one running total per return line. Unlike a join of two streams, that holds
+    a few numbers for a line however many postings name it.
     """
     stream = Stream(spark, "return_stock_status", source, target, pace)
-    table = KeyedTable(stream.target, stream.name, RETURN_LINE)
-    lines = stream.feed(RETURN_LINES).select(*RETURN_LINE, F.lit(True).alias("is_line"))
-    amounts = ["gl_interface_dbamt", "gl_interface_cramt", "gl_interface_crtdt"]
-    postings = first_arrivals(stock_postings(stream.feed(LEDGER), *LEDGER_LINE, *amounts), LEDGER_LINE)
-    status = (
-        stack([lines, postings])
-        .groupBy(*RETURN_LINE)
-        .agg(
-            F.max("is_line").alias("line_arrived"),
-            F.count("gl_subpost_key").alias("posting_count"),
-            total("gl_interface_dbamt").alias("debit_amount"),
-            total("gl_interface_cramt").alias("credit_amount"),
-            F.max("gl_interface_crtdt").alias("last_entry"),
-        )
-        .where("line_arrived")
-        .drop("line_arrived")
-    )
-    stream.run(status.writeStream.outputMode("update").foreachBatch(table.merge))
-    return table.read()
+    sums = {"posting_count": F.lit(1).cast("long"), **both_sides()}
+    figures = {**dict.fromkeys(sums, F.sum), "last_entry": F.max, "line_arrived": F.max}
+    table = TotalsTable(stream.target, stream.name, RETURN_LINE, figures)
+
+    posted = [*LEDGER_LINE, *(value.alias(name) for name, value in sums.items())]
+    entered = F.col("gl_interface_crtdt").alias("last_entry")
+    postings = stream.feed(LEDGER, lambda ledger: stock_postings(ledger, *posted, entered))
+    lines = stream.feed(RETURN_LINES, lambda rows: rows.select(*RETURN_LINE, F.lit(True).alias("line_arrived")))
+    stream.run_once_per_key(stack([postings, lines]), LEDGER_LINE, table.append)
+    return table.read().where("line_arrived").drop("line_arrived").withColumns({name: or_zero(name) for name in sums})

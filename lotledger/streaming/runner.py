@@ -2,33 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from math import ceil, inf
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from lotledger.session import settings, shuffle_partitions
-from lotledger.sources import files, scratch
-from lotledger.sources.extract import conform
+from lotledger.session import concurrently
+from lotledger.sources import catalog, files, scratch
+from lotledger.sources.batches import AppendTable
+from lotledger.sources.extract import Source, conform, open_extract
+from lotledger.sources.ranges import near_keys
 from lotledger.sources.schemas import SourceTable
-from lotledger.sources.target import Target, write_completely
+from lotledger.sources.target import Target, is_complete, write_completely
 
 # Unless told otherwise, a stream works off the files that it finds in this many batches of bounded size.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 1_000
 
-ROWS_PER_STATE_PARTITION = 1_000_000
-
-# A row can be sent again at any later time, so state is never dropped and must live on disk, not on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -49,70 +40,81 @@ UNTIL_CAUGHT_UP = Pace()
 class Stream:
     """One streaming job, named after the table that it keeps in its target."""
 
-    def __init__(self, spark: SparkSession, name: str, source: str, target: str | None, pace: Pace):
+    def __init__(self, spark: SparkSession, name: str, source: Source, target: str | None, pace: Pace):
         self.spark = spark
         self.name = name
-        self.source = source
+        self.erp = open_extract(spark, source)
         self.target = Target(spark, target)
         self.pace = pace
-        self._most_rows = 0.0
+        if self.erp.folder is None and self.erp.database is None:
+            raise ValueError("A stream follows the tables of a folder or of a catalog's database.")
 
-    def feed(self, table: SourceTable) -> DataFrame:
-        """A source table as a stream, with normalised codes.
+    def feed(self, table: SourceTable, needed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """As a stream, the rows and columns that ``needed`` picks from a table with normalised codes.
 
-        A table stored as a folder is followed in place as files land in it. A table stored as a
-        single file is a finished export, and is replayed in a few parts.
+        A catalog table or a folder is followed in place as files land in it. A single file is an
+        export: each start replays what is needed of it in a few parts, unless it has not changed.
         """
-        path = f"{self.source}/{table.file_name}"
+        if self.erp.database is not None:
+            name = f"{self.erp.database}.{table.name}"
+            rows = self.spark.readStream.options(**self._options(self.spark.table(name))).table(name)
+            return needed(conform(catalog.fitted(rows, table), table))
+        path = f"{self.erp.folder}/{table.file_name}"
         if files.is_file(self.spark, path):
-            path = self._cut_into_parts(table, path)
-        else:
-            self._most_rows = inf
-        backlog = self.spark.read.schema(table.schema).parquet(path).inputFiles()
-        if backlog:
+            return self._replayed(needed(self.erp[table]), table, path)
+        backlog = self.spark.read.schema(table.schema).parquet(path)
+        if backlog.inputFiles():
             table.check(self.spark.read.parquet(path).schema)
-        batch_files = self.pace.files_per_batch or min(ceil(len(backlog) / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
-        # Spark would otherwise skip a file that is dated a week before the newest one it has seen.
-        options = {"maxFilesPerTrigger": batch_files or MAX_FILES_PER_BATCH, "maxFileAge": "36500d"}
-        return conform(self.spark.readStream.schema(table.schema).options(**options).parquet(path), table)
-
-    def run(self, writer: DataStreamWriter) -> None:
-        """Run a writer from this job's checkpoint, for as long as the pace says."""
-        trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", self.target.claim(f"{self.name}.checkpoint"))
-        with settings(self.spark, self._state_settings()):
-            query = writer.trigger(**trigger).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        rows = self.spark.readStream.schema(backlog.schema).options(**self._options(backlog)).parquet(path)
+        return needed(conform(rows, table))
 
-    def run_batches(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-        """`run` a batch job on each batch of rows. After a stop, it is called again with the same number.
+    def run(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+        """Call a batch job on each batch of rows, from this job's checkpoint and for as long as the pace says.
 
-        The batch is stored first, so the job can read it repeatedly and with adaptive execution,
-        which Spark turns off inside a stateful stream.
+        After a stop, the job is called again with the same rows and number. The batch is stored
+        first, without its repeated rows, so the job can read it several times. They are dropped by
+        partial aggregation, so even a flood of copies never meets in one task.
         """
 
         def on_batch(batch: DataFrame, number: int) -> None:
             with scratch.scope(self.spark):
-                handle(scratch.materialize(batch, "batch", self.spark), number)
-
-        self.run(rows.writeStream.foreachBatch(on_batch))
+                handle(scratch.materialize(batch.distinct(), "batch", self.spark), number)
 
-    def _cut_into_parts(self, table: SourceTable, path: str) -> str:
-        name, export = f"{self.name}.{table.name}", self.spark.read.parquet(path)
-        parts, rows = self.target.claim(name), export.count()
-        if not self.target.has(name):
-            write_completely(export, parts, maxRecordsPerFile=ceil(rows / BACKLOG_BATCHES))
-        self._most_rows += rows
-        return parts
+        trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
+        writer = rows.writeStream.option("checkpointLocation", self.target.claim(f"{self.name}.checkpoint"))
+        query = writer.foreachBatch(on_batch).trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
-    def _state_settings(self) -> dict[str, str | int]:
-        """The state store, unless the session names one, and the number of its partitions.
+    def run_once_per_key(self, rows: DataFrame, key: Sequence[str], handle: Callable[[DataFrame, int], None]) -> None:
+        """`run` without the rows whose key an earlier batch had, however long ago. Rows without a key all pass.
 
-        Every partition is committed in every batch, so feeds of a known size get no more than they need.
+        The keys taken are kept in a table sorted by their first part, of which a batch reads only
+        the ranges that it touches.
         """
-        store = {key: value for key, value in _STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
-        needed = max(self.spark.sparkContext.defaultParallelism, self._most_rows / ROWS_PER_STATE_PARTITION)
-        return store | {"spark.sql.shuffle.partitions": ceil(min(shuffle_partitions(self.spark), needed))}
+        taken = AppendTable(self.target, f"{self.name}.keys", sorted_by=key[0])
+
+        def on_new_rows(batch: DataFrame, number: int) -> None:
+            if taken.last_batch(before=number) >= 0:
+                batch = batch.join(taken.read(before=number).where(near_keys(batch, key[0])), list(key), "left_anti")
+            steps = [lambda: handle(batch, number), lambda: taken.append(batch.select(*key).dropna(), number)]
+            concurrently(self.spark, steps)
+
+        self.run(rows, on_new_rows)
+
+    def _replayed(self, rows: DataFrame, table: SourceTable, path: str) -> DataFrame:
+        if self.pace.interval:
+            raise ValueError(f"{path} is a single file, which a running stream cannot follow; deliver to a folder.")
+        exports = self.target.claim(f"{self.name}.{table.name}")
+        parts = f"{exports}/{files.version(self.spark, path)}"
+        if not is_complete(self.spark, parts):
+            write_completely(rows, parts, maxRecordsPerFile=ceil(rows.count() / BACKLOG_BATCHES))
+        options = self._options(self.spark.read.schema(rows.schema).parquet(parts))
+        return self.spark.readStream.schema(rows.schema).options(**options).parquet(f"{exports}/*")
+
+    def _options(self, backlog: DataFrame) -> dict[str, str | int]:
+        share = min(ceil(len(backlog.inputFiles()) / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
+        # Spark would otherwise skip a file that is dated a week before the newest one it has seen.
+        return {"maxFilesPerTrigger": self.pace.files_per_batch or share or MAX_FILES_PER_BATCH, "maxFileAge": "36500d"}

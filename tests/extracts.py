@@ -26,8 +26,8 @@ def write_table(path, table, rows):
 
 
 def write_extract(folder, tables):
-    """Write all twelve tables, empty unless given, and return the folder."""
-    for table in erp.TABLES:
+    """Write all tables, empty unless given, and return the folder."""
+    for table in (*erp.TABLES, *erp.FURTHER_TABLES):
         write_table(Path(folder, table.file_name), table, tables.get(table, []))
     return str(folder)
 
@@ -47,7 +47,7 @@ class Business:
         values = {"gl_cmp_key": 1, "in_brnch_key": 10, "so_brnch_key": 10, "ar_dbcrm_type": "C", **values}
         row = {name: values.get(name) for name in table.columns}
         for name, kind in table.columns.items():
-            if kind in ("money", "quantity") and row[name] is not None:
+            if kind in ("money", "quantity", "rate") and row[name] is not None:
                 row[name] = Decimal(row[name])
         self.tables[table].append(row)
         return row
@@ -130,6 +130,8 @@ _VALUES = {
     "text": ["", " padded ", 'a "quoted"\nline', "払い戻し" * 1000],
     "money": [*map(Decimal, "0 0 5 5 -5 10 15 0.004 0.005 -0.005 1.005 33.3333 99.5 100 25000".split())],
     "quantity": [*map(Decimal, "0 1 1 2.5 -1".split())],
+    "gl_exrate_key": range(200),
+    "rate": [*map(Decimal, "0 -1 0.5 1.005 1.333333 150".split())],
     "time": [
         moment + timedelta(microseconds=shift)
         for moment in (utc(2014, 12, 31, 23, 59, 59), *(utc(2016, month, 1) for month in (1, 3, 4, 5, 6, 7)))
@@ -151,8 +153,13 @@ _DRAWS = {
     erp.ORDER_LINES: (40, False),
     erp.LEDGER: (1500, True),
     erp.SITES: (40, False),
+    erp.LEDGER_SUPPLEMENT: (600, True),
+    erp.EXCHANGE_RATES: (60, False),
 }
 
+# Half of the second ledger books or reverses one amount on a memo's receivables.
+_REBOOKING = {"gl_interface_srce": "AR", "gl_interface_docty": "C", "gl_acct_key": "1200", "gl_interface_dbamt": None}
+
 
 def hostile_tables(seed):
     """Random tables that hold to nothing but their keys: nulls, zeros, repeats and odd codes abound."""
@@ -176,6 +183,9 @@ def hostile_tables(seed):
     tables = {}
     for table, (count, repeats) in _DRAWS.items():
         rows = [draw_row(table) for _ in range(count)]
+        if table is erp.LEDGER_SUPPLEMENT:
+            for row in rows[::2]:
+                row.update(_REBOOKING, gl_interface_cramt=Decimal(draw.choice([5, 5, -5])))
         if table is not erp.ADJUSTMENTS:
             rows = list({key_of(table, row): row for row in rows}.values())
         if repeats:

@@ -7,11 +7,12 @@ import pytest
 from lotledger import audits, jobs
 from lotledger.audits.validation import CLEAN_TABLE, QUARANTINE_TABLE
 from lotledger.jobs.incremental import CATCH_UP, HISTORY, WHOLE_LEDGER, maintained_table, merge_load
-from lotledger.jobs.publish import PUBLISHED_TABLE, publish
+from lotledger.jobs.publish import MANIFEST_TABLE, PUBLISHED_TABLE, publish
 from lotledger.jobs.restart import ALLOCATION, FAILURES, MATCHES, STAGES, run_stages
-from lotledger.jobs.restatement import apply_changes, find_changes
+from lotledger.jobs.restatement import apply_changes, find_changes, restate
+from lotledger.plans.matching import Rules
 from lotledger.sources.extract import Extract
-from lotledger.sources.schemas import LEDGER, LEDGER_LINE
+from lotledger.sources.schemas import LEDGER, LEDGER_LINE, RETURN_LINES
 from lotledger.sources.target import Target
 from tests.extracts import Business, utc
 from tests.support import assert_matches_definition, bag, data_files
@@ -24,6 +25,15 @@ def test_the_staged_extract_reconciles_like_its_source(spark, hostile_extract, t
     assert_matches_definition(jobs.return_accounting_transactions(spark, str(tmp_path)), MAIN_JOB, hostile_extract)
 
 
+def test_odd_codes_survive_as_folders_of_the_staged_ledger(spark, tmp_path):
+    books = Business()
+    for place, code in enumerate([None, "", " ", "empty", "007", "a/b=%+ é", "ar "]):
+        books.post(1, 5, place=place, gl_interface_srce=code, gl_interface_docty=code)
+    source, target = books.write(tmp_path / "source"), str(tmp_path / "staged")
+    jobs.stage_sources(spark, source, target)
+    assert bag(Extract.from_folder(spark, target)[LEDGER]) == bag(Extract.from_folder(spark, source)[LEDGER])
+
+
 def test_staging_onto_the_source_is_refused(spark, tmp_path):
     source = Business().write(tmp_path)
     with pytest.raises(FileExistsError):
@@ -44,6 +54,15 @@ def test_a_restart_reuses_finished_stages_and_rebuilds_a_half_written_one(spark,
         assert_matches_definition(Target(spark, str(tmp_path)).read(stage.name), stage.name, hostile_extract)
 
 
+def test_a_resumed_run_can_report_passing_lines_but_not_change_source_or_rules(spark, hostile_extract, tmp_path):
+    rules, erp = Rules(include_passing=True), Extract.from_folder(spark, hostile_extract)
+    run_stages(spark, erp, str(tmp_path), rules=rules)
+    assert_matches_definition(Target(spark, str(tmp_path)).read(MAIN_JOB), f"{MAIN_JOB}_full", hostile_extract)
+    fewer_lines = erp.replacing({RETURN_LINES: erp[RETURN_LINES].where("so_rtdtl_key > 0")})
+    with pytest.raises(ValueError, match="other rules, so_rtdtl_tbl;"):
+        run_stages(spark, fewer_lines, str(tmp_path))
+
+
 def test_overlapping_loads_add_up_to_one_run_without_rewriting_stored_rows(spark, hostile_extract, tmp_path):
     merge_load(spark, hostile_extract, str(tmp_path), CATCH_UP)
     first_load = data_files(tmp_path)
@@ -85,6 +104,11 @@ def test_a_restated_table_equals_a_run_with_all_adjustments(spark, hostile_extra
     assert_matches_definition(maintained_table(Target(spark, str(tmp_path))).read(), MAIN_JOB, hostile_extract)
 
 
+def test_a_restatement_leaves_lines_that_were_never_loaded_alone(spark, hostile_extract, tmp_path):
+    merge_load(spark, hostile_extract, str(tmp_path), HISTORY)
+    assert restate(spark, hostile_extract, str(tmp_path), utc(2016, 1, 1)).collect() == []
+
+
 def test_republishing_replaces_all_of_its_period_and_no_other(spark, tmp_path):
     def extract(name, *postings):
         books = Business()
@@ -105,9 +129,11 @@ def test_republishing_replaces_all_of_its_period_and_no_other(spark, tmp_path):
     published = data_files(tmp_path / PUBLISHED_TABLE)
     assert len(other_periods) == 2 and other_periods < published
 
-    with pytest.raises(ValueError, match="Company 3 has no transactions left"):
-        publish(spark, first, str(tmp_path), "2016-03")
-    assert data_files(tmp_path / PUBLISHED_TABLE) == published
+    publish(spark, extract("third", (1, march, 6)), str(tmp_path), "2016-03")
+    manifest = Target(spark, str(tmp_path)).read(MANIFEST_TABLE)
+    assert bag(manifest, "company_number", "period", "debit_amount") == Counter([(1, "2016-03", 6), *expected[3:]])
+    assert other_periods < data_files(tmp_path / PUBLISHED_TABLE)
+    assert len(spark.read.parquet(str(tmp_path / PUBLISHED_TABLE)).columns) == 47
 
 
 @pytest.mark.parametrize("period", ["2016-3", "../2016-03", "March"])

@@ -4,14 +4,38 @@ import re
 
 import pytest
 
-from lotledger import audits, plans, reports
+from lotledger import audits, jobs, plans, reports
 from lotledger.jobs.incremental import CATCH_UP
 from lotledger.operators.groups import HOT_GROUP_SETTING
 from lotledger.plans.allocation import allocated_lines
 from lotledger.session import settings
 from lotledger.sources.extract import Extract
-from lotledger.sources.schemas import LEDGER
-from tests.support import plan_of
+from lotledger.sources.schemas import LEDGER, RETURN_LINES
+from tests.support import plan_of, record_plans
+
+
+def steps(recorded, kind):
+    """The descriptions of all steps of one kind in some plans."""
+    return [step for plan in recorded for step in plan.split("\n\n") if re.match(rf"\s*\(\d+\) {kind}\b", step)]
+
+
+def test_the_main_job_shuffles_and_scans_sparingly(spark, small_extract, monkeypatch):
+    recorded = record_plans(spark, monkeypatch)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}):
+        jobs.return_accounting_transactions(spark, small_extract)
+    shuffles = steps(recorded, "Exchange")
+    assert 20 < len(shuffles) <= 35
+    assert sum("accounting_transaction_detail_description" in step for step in shuffles) <= 2
+    assert sum(RETURN_LINES.file_name in step for step in steps(recorded, "Scan")) == 2
+
+
+def test_the_main_job_reads_only_its_folders_of_a_staged_ledger(spark, small_extract, tmp_path, monkeypatch):
+    jobs.stage_sources(spark, small_extract, str(tmp_path))
+    recorded = record_plans(spark, monkeypatch)
+    jobs.return_accounting_transactions(spark, str(tmp_path))
+    scans = [step for step in steps(recorded, "Scan") if LEDGER.file_name in step]
+    assert scans and all(re.search("PartitionFilters: .*source#.*document_type#", step) for step in scans)
+    assert not any("upper(" in plan for plan in recorded)
 
 
 def test_the_variance_test_reads_no_descriptions_and_expands_no_matches(spark, small_extract):

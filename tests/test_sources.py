@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from lotledger import jobs, plans
 from lotledger.session import settings
-from lotledger.sources import scratch
-from lotledger.sources.batches import AppendTable, KeyedTable
+from lotledger.sources import batches, scratch
+from lotledger.sources.batches import AppendTable, KeyedTable, TotalsTable
+from lotledger.sources.catalog import fitted
 from lotledger.sources.extract import Extract
-from lotledger.sources.lists import extract_from_erp
-from lotledger.sources.schemas import ADJUSTMENTS, CODES, LEDGER, SITES, TABLES, SchemaError
+from lotledger.sources.ranges import near_keys, store_by_key
+from lotledger.sources.schemas import ADJUSTMENTS, CODES, LEDGER, SchemaError
 from lotledger.sources.target import Target
-from tests.support import assert_matches_definition, bag, data_files, plan_of
+from tests.support import bag, data_files, plan_of, rows_scanned
 
 
 def test_a_missing_or_mistyped_column_stops_the_job_before_it_writes(spark, small_extract, tmp_path):
@@ -37,20 +38,17 @@ def test_catalog_tables_with_further_columns_serve_as_an_extract(spark, small_ex
     assert bag(from_catalog) == bag(plans.adjustment_by_detail(spark, small_extract))
 
 
-def test_separate_site_and_code_lists_give_the_same_transactions(spark, small_extract):
-    combined = Extract.from_folder(spark, small_extract)
-    sites, codes = combined[SITES], combined[CODES]
-    document_types = codes.where("code_list NOT IN ('SLTYP', 'APPCD')")
-    tables = {
-        "en_bill_tbl": sites.where("site_role = 'BILL'").toDF("en_bill_key", "role", "en_cust_key"),
-        "en_ship_tbl": sites.where("site_role = 'SHIP'").toDF("en_ship_key", "role", "en_cust_key"),
-        "en_sltyp_tbl": codes.where("code_list = 'SLTYP'").toDF("of", "en_sltyp_key", "en_sltyp_desc", "en_sltyp_glid"),
-        "gl_appcd_tbl": codes.where("code_list = 'APPCD'").toDF("of", "gl_appcd_key", "gl_appcd_desc", "id"),
-        "gl_appdoc_tbl": document_types.toDF("gl_appcd_key", "gl_appdoc_key", "gl_appdoc_desc", "id"),
-    }
-    tables |= {table.name: combined[table] for table in set(TABLES) - {SITES, CODES}}
-    transactions = jobs.return_accounting_transactions(spark, extract_from_erp(spark, tables.__getitem__))
-    assert_matches_definition(transactions, "return_accounting_transactions", small_extract)
+@pytest.mark.parametrize(
+    ("column", "value"),
+    [("ar_dcmadj_examtc", "10000000000.0000"), ("ar_dcmadj_examtc", "0.00001"), ("ar_dcmadj_keytyp", "3000000000")],
+)
+def test_other_number_widths_are_taken_unless_a_value_does_not_fit(spark, small_extract, column, value):
+    declared = spark.read.parquet(f"{small_extract}/{ADJUSTMENTS.file_name}")
+    widths = {"gl_cmp_key": "smallint", "ar_dbcrm_key": "decimal(9,0)", "ar_dcmadj_examtc": "decimal(19,4)"}
+    stored = declared.withColumns({name: F.col(name).cast(kind) for name, kind in widths.items()})
+    assert fitted(stored, ADJUSTMENTS).dtypes == declared.dtypes and bag(fitted(stored, ADJUSTMENTS)) == bag(declared)
+    with pytest.raises(SchemaError, match=f"{column} {value} does not fit"):
+        fitted(stored.withColumn(column, F.expr(value)), ADJUSTMENTS)
 
 
 @pytest.mark.parametrize(("rows", "broadcast"), [(10_000, True), (10_001, False)])
@@ -127,3 +125,24 @@ def test_an_unfinished_batch_is_invisible_and_is_written_again(spark, tmp_path):
     assert table.read().count() == 2
     table.append(spark.range(3))
     assert (table.last_batch(), table.read().count()) == (1, 5)
+
+
+def test_tables_compact_themselves_and_remember_what_was_cleared(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "FAN_IN", 2)
+    target = Target(spark, str(tmp_path))
+    keyed, totals = KeyedTable(target, "keyed", ["id"]), TotalsTable(target, "totals", ["odd"], {"id": F.sum})
+    for batch in [*range(7), 6]:
+        keyed.merge(spark.range(batch, batch + 1), batch, clear=spark.range(1 if batch == 4 else 0))
+        totals.append(spark.range(batch, batch + 1).withColumn("odd", F.col("id") % 2), batch)
+    assert bag(keyed.read()) == Counter((number,) for number in range(1, 7))
+    assert bag(totals.read()) == Counter([(0, 12), (1, 9)]) and bag(totals.read(before=6)) == Counter([(0, 6), (1, 9)])
+    folders = {Path(file).parent.name for file in keyed.read().inputFiles()}
+    assert folders == {"snapshot-00000003", "batches-00000004-00000005", "batch-00000006"}
+
+
+def test_key_ranges_cover_every_key_and_skip_the_rest(spark):
+    for keys in ([], [None], [-(2**63), -1, 0, 2**63 - 1], [number**3 for number in range(-3000, 3000)]):
+        batch = spark.createDataFrame([(key,) for key in keys], "id long")
+        assert batch.where(near_keys(batch, "id")).count() == len(set(keys) - {None})
+    stored = store_by_key(spark.range(400_000).selectExpr("pmod(id * 7919, 400000) AS id"), "id", "numbers")
+    assert rows_scanned(stored.where(near_keys(spark.range(5, 400_000, 390_000), "id"))) <= 50_000

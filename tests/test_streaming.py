@@ -1,5 +1,7 @@
 """Streams that are fed in several sittings, in any order, and that lose their last commit in between."""
 
+import os
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -7,10 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from lotledger import streaming
+from lotledger.session import settings
+from lotledger.sources.batches import AppendTable
+from lotledger.sources.ranges import near_keys
 from lotledger.sources.schemas import LEDGER, RETURN_LINES, TABLES, SchemaError
+from lotledger.sources.target import Target
+from lotledger.streaming import returns, runner
 from lotledger.streaming.runner import Pace
-from tests.extracts import hostile_tables, write_table
-from tests.support import assert_matches_definition, bag
+from tests.extracts import Business, hostile_tables, write_table
+from tests.support import assert_matches_definition, bag, record_plans, rows_scanned
 
 # The tables that each stream follows; it takes all others as they stand.
 FEEDS = {
@@ -62,6 +69,49 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, small
     assert spark.conf.getAll == before
 
 
+def test_a_changed_export_is_taken_in_without_python_or_a_shuffle_of_copies(spark, tmp_path, monkeypatch):
+    rows, source = hostile_tables(seed=3)[LEDGER], tmp_path / "source"
+    recorded = record_plans(spark, monkeypatch)
+    for export in (rows[::2], rows):
+        write_table(source / LEDGER.file_name, LEDGER, export)
+        totals = streaming.stream_daily_account_totals(spark, str(source), str(tmp_path), Pace(files_per_batch=3))
+        assert_matches_definition(totals, "stream_daily_account_totals", source)
+    assert not any(re.search("Python|Pandas|Arrow", plan) for plan in recorded)
+    batches = [plan for plan in recorded if "Scan ExistingRDD" in plan]
+    assert batches and all(re.search(r"Exchange.*\n.*HashAggregate.*\n.*Scan ExistingRDD", plan) for plan in batches)
+
+
+@pytest.mark.parametrize(
+    ("name", "module", "history", "key"),
+    [
+        ("stream_daily_account_totals", runner, "daily_account_totals.keys", "gl_subpost_key"),
+        ("stream_allocation_upkeep", returns, "allocation.lines", "ar_dbcrm_key"),
+    ],
+)
+def test_a_late_small_batch_reads_a_small_part_of_the_history(spark, tmp_path, monkeypatch, name, module, history, key):
+    books, (feed,), source, conditions = Business(), FEEDS[name], tmp_path / "source", {}
+    for memo in range(3000):
+        books.memo(memo, [1])
+        books.post(memo, 1)
+    for table in set(TABLES) - {feed}:
+        write_table(source / table.file_name, table, books.tables[table])
+    late = books.post(1500, 2, place=2) if feed is LEDGER else books.line(1500, 2, 2)
+    for number, rows in enumerate([books.tables[feed][:-1], [late]]):
+        write_table(source / feed.file_name / f"{number}.parquet", feed, rows)
+        os.utime(source / feed.file_name / f"{number}.parquet", (1e9 + number, 1e9 + number))
+
+    def recorded_condition(batch, column):
+        conditions[column] = near_keys(batch, column)
+        return conditions[column]
+
+    monkeypatch.setattr(module, "near_keys", recorded_condition)
+    # Small pages stand in for a long history.
+    with settings(spark, {"parquet.page.row.count.limit": 100}):
+        result = getattr(streaming, name)(spark, str(source), str(tmp_path), Pace(files_per_batch=1))
+    assert_matches_definition(result, name, source)
+    assert 0 < rows_scanned(AppendTable(Target(spark, str(tmp_path)), history).read().where(conditions[key])) < 500
+
+
 def test_a_feed_with_the_wrong_columns_is_refused(spark, tmp_path):
     pq.write_table(pa.table({"gl_subpost_key": [1]}), tmp_path / LEDGER.file_name)
     with pytest.raises(SchemaError):
