@@ -1,63 +1,119 @@
-"""Finding the likely cause of each failure of the variance test."""
+"""Finding the cause of each failure of the variance test, and proving it by the amount."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.audits.adjustments import collapsed_adjustments
-from lotledger.functions.money import CENTS, exceeds_tolerance
-from lotledger.operators.joins import lookup, stack
+from lotledger.functions.money import CENTS, exceeds_tolerance, or_zero, prorate, to_cents, total
+from lotledger.operators.joins import lookup, lookup_null_safe, stack, without_match
+from lotledger.plans.adjustments import is_credit
+from lotledger.plans.credit_lines import CREDIT_GROUP
 from lotledger.plans.ledger import amount_fields, entry_id, memo_postings
 from lotledger.plans.matching import STANDARD_RULES, MemoCredits, Rules, assess
-from lotledger.plans.return_lines import settled_lines
+from lotledger.plans.products import product_masks, with_account
+from lotledger.plans.return_lines import settled
 from lotledger.sources.extract import Extract, Source, open_extract
-from lotledger.sources.schemas import LEDGER, MEMO, MEMO_ACCOUNT
+from lotledger.sources.schemas import (
+    BRANCH_PRODUCT,
+    LEDGER,
+    MEMO,
+    MEMO_ACCOUNT,
+    MEMO_DETAIL,
+    MEMO_DETAILS,
+    MEMO_PRODUCT,
+    RETURN_LINE,
+    RETURN_LINES,
+)
+from lotledger.sources.scratch import materialize
+
+# The flaws whose effect on an account's calculated credit can be worked out, in the order in which they are tried.
+FLAWS = ("lost_lines", "mixed_ties", "equal_adjustments")
 
 
 def variance_failure_causes(spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Each ledger line that fails the variance test, with the first cause that can explain it.
+    """Each ledger line that fails the variance test, with the first cause whose amount closes the gap.
+
+    ``single_difference`` is the gap with the line counted once. A cause is ``confirmed`` if the line
+    would pass with the cause's ``explained_amount`` added to its calculated credit:
+
+    - multiplied: nothing; the line fails only because repeats or returns count it several times.
+    - opposite_sign: the credit was booked with the other sign.
+    - lost_lines: the credit of the memo's return lines that never reach the allocation, and that
+      belong on this account or on an unknown one.
+    - mixed_ties: the account's part of the adjustments that were spread a second time.
+    - equal_adjustments: its part of the adjustments that were ignored as copies.
+    - several_flaws: the last three together.
 
-    'multiplied' lines pass once their repeats and their memo's returns count once, as
-    ``single_difference`` shows. The other causes are flaws of the memo that bend its calculated
-    credit. That leaves the 'unexplained' lines as those that may really be booked wrong.
+    The rest needs review: 'unpriced_lines', whose account has a line of unknown credit, and 'unexplained'.
     """
     erp = open_extract(spark, source)
-    credits = MemoCredits.of(erp)
+    credits = MemoCredits.of(erp, itemized=True)
     failures = assess(memo_postings(erp[LEDGER], *amount_fields()), credits, rules).where("fails")
-    booked = F.col("ledger_amount")
-    single_difference = (booked - F.col("calculated_amount") / F.col("copies")).cast(CENTS)
-    cause = (
-        F.when(~exceeds_tolerance(booked, single_difference, rules.tolerance), "multiplied")
-        .when(F.col("has_lost_lines"), "lost_lines")
-        .when(F.col("has_unpriced_lines"), "unpriced_lines")
-        .when(F.col("has_mixed_ties"), "mixed_ties")
-        .when(F.col("has_equal_adjustments"), "equal_adjustments")
-        .otherwise("unexplained")
-    )
-    return lookup(failures, _memo_flaws(spark, erp, credits.lines), MEMO, "inner").select(
+    lost = materialize(_lost_credits(erp, credits.lines), "lost-credits")
+    unplaced = lost.where("gl_acct_key IS NULL").select(*MEMO, F.col("lost_lines").alias("unplaced"))
+    failures = lookup(lookup(failures, lost, MEMO_ACCOUNT), unplaced, MEMO)
+    failures = failures.withColumn("lost_lines", or_zero("lost_lines") + or_zero("unplaced"))
+    failures = lookup(failures, _adjustment_flaws(spark, erp, credits.lines), MEMO_ACCOUNT)
+
+    booked, calculated = F.col("ledger_amount"), (F.col("calculated_amount") / F.col("copies")).cast(CENTS)
+    amounts = {
+        "multiplied": F.lit(0),
+        "opposite_sign": -2 * calculated,
+        **{flaw: F.col(flaw) for flaw in FLAWS},
+        "several_flaws": sum(map(F.col, FLAWS)),
+    }
+
+    def if_proven(cause: str, amount: Column) -> Column:
+        closes = ~exceeds_tolerance(booked, booked - calculated - amount, rules.tolerance)
+        return F.when(closes, F.struct(F.lit(cause).alias("cause"), amount.cast(CENTS).alias("amount")))
+
+    suspicion = F.when(F.col("has_unpriced_lines"), "unpriced_lines").otherwise("unexplained")
+    return failures.withColumn("proven", F.coalesce(*map(if_proven, amounts, amounts.values()))).select(
         entry_id(),
         *MEMO_ACCOUNT,
         booked,
         "difference",
-        single_difference.alias("single_difference"),
-        cause.alias("cause"),
+        (booked - calculated).cast(CENTS).alias("single_difference"),
+        F.coalesce("proven.cause", suspicion).alias("cause"),
+        F.col("proven").isNotNull().alias("confirmed"),
+        F.col("proven.amount").alias("explained_amount"),
+    )
+
+
+def _lost_credits(erp: Extract, credit_lines: DataFrame) -> DataFrame:
+    """Per memo and account, which may be unknown, the credit of the lines that are not allocated."""
+    allocated = credit_lines.withColumnRenamed("in_brnch_key", "so_brnch_key")
+    lost = without_match(erp[RETURN_LINES].where("ar_dbcrm_key IS NOT NULL"), allocated, RETURN_LINE)
+    placed = settled(with_account(erp, lookup(lost, product_masks(erp), BRANCH_PRODUCT)))
+    return placed.groupBy(*MEMO_ACCOUNT).agg(total(to_cents("so_rtdtl_crmoamt"), CENTS).alias("lost_lines"))
+
+
+def _adjustment_flaws(spark: SparkSession, erp: Extract, credit_lines: DataFrame) -> DataFrame:
+    """Per memo and account: what mending each flaw in the adjustments would add, and ``has_unpriced_lines``."""
+    parts = credit_lines.groupBy(*CREDIT_GROUP, "adjustment", "gl_acct_key").agg(
+        F.sum("so_rtdtl_crmoamt").alias("credit"),
+        F.count("so_rtdtl_crmoamt").alias("priced"),
+        F.count("so_rtdtl_key").alias("returned"),
     )
+    parts = materialize(parts, "account-parts")
 
+    # A row without a detail stands for the product's untied lines, which share all its details' adjustments.
+    tied = parts.where("ar_dbcrdtl_key IS NOT NULL AND priced > 0").select(*CREDIT_GROUP, "adjustment").distinct()
+    doubled = tied.select(*MEMO_PRODUCT, (-F.col("adjustment")).alias("mixed_ties"))
+    copies = collapsed_adjustments(spark, erp).withColumnRenamed("so_brnch_key", "in_brnch_key")
+    ignored = lookup(copies, erp[MEMO_DETAILS].where(is_credit()), MEMO_DETAIL, "inner")
+    ignored = ignored.select(*MEMO_DETAIL, "so_prod_key", "ignored_adjustment").toDF(*CREDIT_GROUP, "equal_adjustments")
+    flaws = ("mixed_ties", "equal_adjustments")
+    groups = stack([doubled, ignored, ignored.drop("ar_dbcrdtl_key")]).groupBy(*CREDIT_GROUP)
+    parts = lookup_null_safe(parts, groups.agg(*(total(flaw).alias(flaw) for flaw in flaws)), CREDIT_GROUP)
 
-def _memo_flaws(spark: SparkSession, erp: Extract, credit_lines: DataFrame) -> DataFrame:
-    evidence = [
-        credit_lines.select(*MEMO, "type", "so_rtdtl_key", "so_rtdtl_crmoamt"),
-        settled_lines(erp).select(*MEMO, F.col("so_rtdtl_key").alias("naming_line")),
-        collapsed_adjustments(spark, erp).withColumnRenamed("so_brnch_key", "in_brnch_key").select(*MEMO, "copies"),
-    ]
-    return (
-        stack(evidence)
-        .groupBy(*MEMO)
-        .agg(
-            (F.count("naming_line") > F.count("so_rtdtl_key")).alias("has_lost_lines"),
-            (F.count("so_rtdtl_key") > F.count("so_rtdtl_crmoamt")).alias("has_unpriced_lines"),
-            (F.min("type") != F.max("type")).alias("has_mixed_ties"),
-            (F.count("copies") > 0).alias("has_equal_adjustments"),
-        )
+    # A group has one part per account. They share by credit, or by number of lines if the credits cancel.
+    credit, priced = (F.sum(name).over(Window.partitionBy(*CREDIT_GROUP)) for name in ("credit", "priced"))
+    weight = F.when(credit != 0, F.col("credit")).otherwise(F.col("priced"))
+    parts = parts.withColumns({"weight": weight, "base": F.when(credit != 0, credit).when(priced > 0, priced)})
+    return parts.groupBy(*MEMO_ACCOUNT).agg(
+        *(total(prorate(F.col(flaw), F.col("weight"), F.col("base")), CENTS).alias(flaw) for flaw in flaws),
+        F.max(F.col("returned") > F.col("priced")).alias("has_unpriced_lines"),
     )
