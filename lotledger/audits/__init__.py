@@ -1,6 +1,7 @@
 """Checks on the ERP data, and explanations of what the reconciliation leaves out."""
 
 from lotledger.audits.adjustments import adjustment_conservation, collapsed_adjustments
+from lotledger.audits.duplicates import duplicate_memo_postings
 from lotledger.audits.integrity import source_key_audit, source_reference_audit
 from lotledger.audits.ledger import (
     ledger_audit_sample,
@@ -27,6 +28,7 @@ __all__ = [
     "adjustment_conservation",
     "collapsed_adjustments",
     "credits_missing_from_ledger",
+    "duplicate_memo_postings",
     "ledger_audit_sample",
     "ledger_line_disposition",
     "ledger_reversal_pairs",

@@ -14,6 +14,7 @@ from lotledger.reports.credits import (
     product_return_margin,
     top_returned_products,
 )
+from lotledger.reports.currency import credits_in_customer_currency
 from lotledger.reports.customers import customer_return_rate, customer_role_credits
 from lotledger.reports.goods import frequent_returned_lots, lot_return_trace, warehouse_return_flows
 from lotledger.reports.networks import customer_trading_groups, settlement_groups
@@ -29,6 +30,7 @@ __all__ = [
     "approx_variance_quantiles",
     "credit_account_rollup",
     "credits_by_reason_month",
+    "credits_in_customer_currency",
     "customer_return_rate",
     "customer_role_credits",
     "customer_trading_groups",
