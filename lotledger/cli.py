@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger import audits, jobs, models, plans, reports, streaming
 from lotledger.jobs.incremental import Load, merge_load
 from lotledger.jobs.publish import publish
+from lotledger.jobs.reconcile import transactions_with_materials
 from lotledger.jobs.restart import STAGES, run_stages
 from lotledger.jobs.restatement import restate
 from lotledger.plans.matching import STANDARD_RULES, Rules
 from lotledger.session import build_session
+from lotledger.sources.extract import Extract
 from lotledger.sources.target import Target
 from lotledger.streaming.runner import Pace
 
@@ -23,20 +26,35 @@ REPORTS = {
     name: getattr(package, name) for package in (plans, audits, reports, models) for name in package.__all__
 } | {"transactions_version_compare": jobs.transactions_version_compare}
 
-SUMMARY_ROWS = 200
+# How the text after --set NAME= becomes a report's parameter, by that parameter's type.
+PARSERS = {
+    int: int,
+    Decimal: Decimal,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    Sequence[Decimal]: lambda text: [Decimal(part) for part in text.split(",")],
+}
+
+# A summary that can be longer than this is stored in the target as well.
+PRINTED_ROWS = 200
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the command that the arguments name, and print a summary of what it stored."""
-    options = _parser().parse_args(arguments)
-    options.run(spark or build_session(), options).show(SUMMARY_ROWS, truncate=False)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.catalog and not options.database:
+        parser.error("--catalog needs --database")
+    spark = spark or build_session()
+    if options.database:
+        options.source = Extract.from_catalog(spark, ".".join(filter(None, [options.catalog, options.database])))
+    options.run(spark, options).show(PRINTED_ROWS, truncate=False)
 
 
 def _reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store the accounting transactions that returns cause."""
-    rules = _rules(options)
-    rows = jobs.return_accounting_transactions(spark, options.source, options.target, rules, options.since)
-    return _counts(rows, "type")
+    job = transactions_with_materials if options.with_materials else jobs.return_accounting_transactions
+    return _counts(job(spark, options.source, options.target, _rules(options), options.since), "type")
 
 
 def _stage(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -48,13 +66,18 @@ def _stage(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _resume(spark: SparkSession, options: Namespace) -> DataFrame:
     """Start or resume a reconciliation that stores each of its stages."""
-    return run_stages(spark, options.source, options.target, options.stop_after)
+    return run_stages(spark, options.source, options.target, options.stop_after, _rules(options))
 
 
 def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
     """Merge newly entered ledger rows into the maintained transaction table."""
-    load = Load(options.entered_from, options.entered_before)
-    return _counts(merge_load(spark, options.source, options.target, load, _rules(options)), "type")
+    return _counts(merge_load(spark, options.source, options.target, _load(options), _rules(options)), "type")
+
+
+def _star(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load newly entered ledger rows into the warehouse star."""
+    facts = jobs.transactions_star_load(spark, options.source, options.target, [_load(options)], _rules(options))
+    return _counts(facts, "type")
 
 
 def _restate(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -64,25 +87,32 @@ def _restate(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Publish the transactions in folders by company and month."""
+    """Publish the transactions in folders by company and month, with a manifest."""
     manifest = publish(spark, options.source, options.target, options.period, _rules(options))
     return manifest.orderBy("company_number", "period")
 
 
+def _bridge(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Explain each month's gap between the credits granted and those booked."""
+    bridge = jobs.month_end_credit_bridge(spark, options.source, options.target, options.tolerance)
+    return bridge.orderBy("gl_cmp_key", "in_brnch_key", "month")
+
+
 def _validate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Split the ledger into clean and quarantined lines."""
     return _counts(audits.ledger_validation(spark, options.source, options.target), "rule")
 
 
 def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Keep a table current as files land in the extract."""
-    pace = Pace(options.files_per_batch, options.interval)
-    return _counts(getattr(streaming, options.name)(spark, options.source, options.target, pace))
+    """Keep a table current as files land in the source."""
+    stream, pace = getattr(streaming, options.name), Pace(options.files_per_batch, options.interval)
+    return _counts(stream(spark, options.source, options.target, pace, **_parameters(stream, _rules(options))))
 
 
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store one step, audit, report or model under its name."""
-    rows = REPORTS[options.name](spark, options.source)
+    report = REPORTS[options.name]
+    rows = report(spark, options.source, **_parameters(report, _rules(options), options.set))
     return _counts(Target(spark, options.target).write(options.name, rows))
 
 
@@ -90,6 +120,10 @@ def _counts(rows: DataFrame, *by: str) -> DataFrame:
     return rows.groupBy(*by).count().orderBy(*by, "count")
 
 
+def _load(options: Namespace) -> Load:
+    return Load(options.entered_from, options.entered_before)
+
+
 def _rules(options: Namespace) -> Rules:
     return Rules(
         tolerance=options.tolerance,
@@ -99,15 +133,37 @@ def _rules(options: Namespace) -> Rules:
     )
 
 
+def _parameters(query: Callable, rules: Rules, assignments: Sequence[str] = ()) -> dict[str, object]:
+    """The keyword arguments for a query. A choice that it would ignore is an error."""
+    types, parameters = get_type_hints(query), {}
+    settable = [name for name, kind in types.items() if kind in PARSERS]
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in settable:
+            raise SystemExit(f"{query.__name__} has no parameter {name!r}; it has: {', '.join(settable) or 'none'}.")
+        parameters[name] = PARSERS[types[name]](text)
+    if "rules" in types:
+        parameters["rules"] = rules
+    elif rules != STANDARD_RULES:
+        raise SystemExit(f"{query.__name__} does not take the rules of the reconciliation.")
+    return parameters
+
+
 def _parser() -> ArgumentParser:
     locations = ArgumentParser(add_help=False)
-    locations.add_argument("--source", required=True, help="folder of the ERP extract")
+    source = locations.add_mutually_exclusive_group(required=True)
+    source.add_argument("--source", help="folder of the ERP extract")
+    source.add_argument("--database", help="database that holds the ERP's tables")
+    locations.add_argument("--catalog", help="catalog of that database, if not the session's")
     locations.add_argument("--target", required=True, help="folder in which the result tables are kept")
-    rules = ArgumentParser(add_help=False)
-    rules.add_argument("--tolerance", type=Decimal, default=STANDARD_RULES.tolerance, help="of the variance test")
+    tolerance = ArgumentParser(add_help=False)
+    tolerance.add_argument("--tolerance", type=Decimal, default=STANDARD_RULES.tolerance, help="of the variance test")
+    rules = ArgumentParser(add_help=False, parents=[tolerance])
     rules.add_argument("--include-passing", action="store_true", help="also report lines that pass, lot by lot")
     rules.add_argument("--each-line-once", action="store_true", help="don't multiply by repeats and returns")
     moment = {"type": datetime.fromisoformat, "metavar": "UTC_TIME"}
+    load = ArgumentParser(add_help=False)
+    load.add_argument("--entered-from", **moment)
+    load.add_argument("--entered-before", **moment)
 
     parser = ArgumentParser(prog="lotledger", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -117,18 +173,22 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    command("reconcile", _reconcile, rules).add_argument("--since", help="only later returns", **moment)
+    reconcile = command("reconcile", _reconcile, rules)
+    reconcile.add_argument("--since", help="only later returns", **moment)
+    reconcile.add_argument("--with-materials", action="store_true", help="add ids from the enterprise product list")
     command("stage", _stage).add_argument("--memos-since", help="only what work on memos needs", **moment)
-    command("resume", _resume).add_argument("--stop-after", choices=[stage.name for stage in STAGES])
-    merge = command("merge", _merge, rules)
-    merge.add_argument("--entered-from", **moment)
-    merge.add_argument("--entered-before", **moment)
+    command("resume", _resume, rules).add_argument("--stop-after", choices=[stage.name for stage in STAGES])
+    command("merge", _merge, rules, load)
+    command("star", _star, rules, load)
     command("restate", _restate, rules).add_argument("--close", required=True, **moment)
     command("publish", _publish, rules).add_argument("--period", help="only this month, as YYYY-MM")
+    command("bridge", _bridge, tolerance)
     command("validate", _validate)
-    stream = command("stream", _stream)
+    stream = command("stream", _stream, rules)
     stream.add_argument("name", choices=streaming.__all__)
     stream.add_argument("--interval", help="keep running and look for files this often, as in '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
-    command("report", _report).add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="%(choices)s")
+    report = command("report", _report, rules)
+    report.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="%(choices)s")
+    report.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE", help="as in as_of=2016-03-31")
     return parser

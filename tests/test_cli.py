@@ -3,30 +3,94 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotledger.cli import main
+from lotledger.sources.extract import Extract
+from lotledger.sources.schemas import CODES, RETURN_HEADERS, SITES, TABLES
 from lotledger.sources.target import Target
 from tests.extracts import Business, utc
 from tests.support import bag
 
 
-@pytest.fixture
-def run(spark, tmp_path, capsys):
+def business():
     books = Business()
     for memo, booked in [(1, 90), (2, 100)]:
         books.memo(memo, [100])
         books.post(memo, booked, gl_interface_date=utc(2016, 3, 1), gl_interface_crtdt=utc(2016, 3, memo))
-    source = books.write(tmp_path / "source")
+    return books
+
+
+@pytest.fixture
+def run(spark, tmp_path, capsys):
+    source = business().write(tmp_path / "source")
 
     def command(line):
         """The rows of the summary that the command prints."""
-        main([*line.split(), "--source", source, "--target", str(tmp_path)], spark)
+        main([*line.split(), *([] if "--database" in line else ["--source", source]), "--target", str(tmp_path)], spark)
         table = [row for row in capsys.readouterr().out.splitlines() if row.startswith("|")]
         return [row.replace("|", " ").split() for row in table[1:]]
 
     return command
 
 
+@pytest.fixture(scope="module")
+def catalog(spark, tmp_path_factory):
+    """The options that name the business as the ERP keeps it: sixteen tables, narrow keys and wide money."""
+    folder = tmp_path_factory.mktemp("catalog")
+    erp = Extract.from_folder(spark, business().write(folder / "extract"))
+    widths = {"id": "int", "money": "decimal(19,4)"}
+    tables = {
+        table.name: erp[table]
+        .withColumns({name: F.col(name).cast(widths[kind]) for name, kind in table.columns.items() if kind in widths})
+        .drop("en_item_key", "im_pack_key")
+        for table in set(TABLES) - {SITES, CODES}
+    }
+    tables[RETURN_HEADERS.name] = tables[RETURN_HEADERS.name].withColumn("ar_bill_key", F.lit(5))
+    lists = {
+        "en_bill_tbl": "5 AS en_bill_key, 77 AS en_cust_key",
+        "en_ship_tbl": "5L AS en_ship_key, 88 AS en_cust_key",
+        "en_sltyp_tbl": "'std ' AS en_sltyp_key, 'Standard' AS en_sltyp_desc, '01' AS en_sltyp_glid",
+        "gl_appcd_tbl": "'ar' AS gl_appcd_key, 'Receivables' AS gl_appcd_desc",
+        "gl_appdoc_tbl": "'AR' AS gl_appcd_key, 'c' AS gl_appdoc_key, 'Credit memo' AS gl_appdoc_desc",
+        "en_prod_tbl": "1 AS en_prod_key, 'bolt ' AS en_item_key, 'box' AS im_pack_key",
+    }
+    spark.sql(f"CREATE DATABASE erp LOCATION '{folder}/tables'")
+    for name, rows in (tables | {name: spark.sql(f"SELECT {row}") for name, row in lists.items()}).items():
+        rows.write.saveAsTable(f"erp.{name}")
+    return "--catalog spark_catalog --database erp"
+
+
+def test_the_catalog_gives_transactions_with_material_ids(spark, run, catalog, tmp_path):
+    assert run(f"reconcile --with-materials {catalog}") == [["5", "1"]]
+    stored = Target(spark, str(tmp_path)).read("transactions_with_materials")
+    shown = bag(stored, "material_id", "billing_customer_code", "source_name", "document_type_name")
+    assert shown == Counter([("BOLT-BOX", 77, "Receivables", "Credit memo")])
+    run(f"report memo_product_materials {catalog}")
+    assert bag(Target(spark, str(tmp_path)).read("memo_product_materials"), "material_id") == Counter([("BOLT-BOX",)])
+
+
+@pytest.mark.parametrize(
+    ("line", "table"),
+    [
+        ("resume", "return_accounting_transactions"),
+        ("stream stream_return_accounting_transactions", "streamed_transactions/batch-*"),
+    ],
+)
+def test_resumed_and_streamed_runs_take_the_catalog_and_the_rules(spark, run, catalog, tmp_path, line, table):
+    run(f"{line} {catalog} --tolerance 0.5 --include-passing")
+    assert bag(Target(spark, str(tmp_path)).read(table), "type", "rounded_gl_amount") == Counter([(2, 90), (2, 100)])
+
+
+def test_a_report_takes_its_own_parameters_and_no_others(spark, run, tmp_path):
+    run("report variance_threshold_sweep --set thresholds=0.1,0.2")
+    assert bag(Target(spark, str(tmp_path)).read("variance_threshold_sweep"), "failing_lines") == Counter([(1,), (0,)])
+    assert run("report open_return_aging --set as_of=2016-03-31") == [["0"]]
+    for line in ("report late_postings --set as_of=2016-03-31", "stream stream_ledger_ingest --tolerance 0.5"):
+        with pytest.raises(SystemExit):
+            run(line)
+
+
 def test_reconcile_takes_its_switches_and_replaces_its_table(spark, run, tmp_path):
     assert run("reconcile --include-passing") == [["2", "1"], ["5", "1"]]
     assert run("reconcile --since 2015-01-01") == []
@@ -47,6 +111,8 @@ def test_merge_and_restate_share_a_table(run):
         ("resume --stop-after round_allocation", ["round_allocation", "2", "0.0000"]),
         ("publish --period 2016-03", ["1", "2016-03", "1", "1", "90.0000", "0.0000"]),
         ("stream stream_ledger_ingest", ["2"]),
+        ("star --entered-before 2016-03-02", ["5", "1"]),
+        ("bridge --tolerance 0.5", "1 10 NULL 200.00 0.0000 -10.0000 0.0000 190.0000 0.0000 0.0000".split()),
     ],
 )
 def test_commands_summarise_what_they_stored(run, line, row):
