@@ -1,3 +1,3 @@
 """Return-credit allocation and general-ledger reconciliation on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
