@@ -21,6 +21,20 @@ def shingle_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return np.correlate(hashes, multipliers(length, "shingle"), "valid")
 
 
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The different hashes in ascending order. On short arrays this is several times as fast as ``np.unique``."""
+    ordered = np.sort(hashes)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
+def among(hashes: np.ndarray, wanted: Sequence[int]) -> np.ndarray:
+    """For each hash, whether it is one of the wanted ones."""
+    ordered = np.sort(np.asarray(wanted, hashes.dtype))
+    if not len(ordered):
+        return np.zeros(len(hashes), bool)
+    return ordered.take(ordered.searchsorted(hashes), mode="clip") == hashes
+
+
 @cache
 def multipliers(count: int, purpose: str) -> np.ndarray:
     """Fixed odd numbers that look random and differ from one purpose to the next."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,9 +12,10 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
-from lotledger.llm.hashing import multipliers, shingle_hashes, word_hashes
+from lotledger.llm.hashing import among, distinct, multipliers, shingle_hashes, word_hashes
 
-_WORD = re.compile(r"\S+", re.ASCII)
+# By code point, whether a character belongs to a word; the last entry stands for all higher ones.
+_IN_WORD = np.array([not bytes([code]).isspace() for code in range(128)])
 _SHINGLES_PER_STEP = 4096
 
 
@@ -49,18 +49,21 @@ class Matching:
         rows = max((rows for rows in lengths if rows * bands(rows) <= self.max_hashes), default=1)
         return bands(rows), rows
 
-    def band_keys(self, hashes: np.ndarray) -> np.ndarray:
-        """One key for each band of a paragraph's MinHash signature."""
+    def band_keys(self, hashes: np.ndarray, paragraphs: Sequence[slice]) -> np.ndarray:
+        """For each paragraph among a text's word hashes, one key per band of its MinHash signature."""
         bands, rows = self.banding
-        orders = multipliers(bands * rows, "minhash").astype(np.uint32)[:, None]
-        shingles = (shingle_hashes(hashes, self.shingle_words) >> np.uint64(32)).astype(np.uint32)
-        steps = range(0, len(shingles), _SHINGLES_PER_STEP)
-        signature = np.min([(orders * shingles[at : at + _SHINGLES_PER_STEP]).min(axis=1) for at in steps], axis=0)
-        return (signature * multipliers(bands * rows, "band")).reshape(bands, rows).sum(axis=1).view(np.int64)
+        orders = multipliers(bands * rows, "minhash").astype(np.uint32)
+        shingles = (shingle_hashes(hashes, self.shingle_words) >> np.uint64(32)).astype(np.uint32)[:, None]
+        signatures = np.full((len(paragraphs), len(orders)), 2**32 - 1, np.uint32)
+        for signature, place in zip(signatures, paragraphs):
+            own = shingles[place.start : place.stop - self.shingle_words + 1]
+            for at in range(0, len(own), _SHINGLES_PER_STEP):
+                np.minimum(signature, np.minimum.reduce(own[at : at + _SHINGLES_PER_STEP] * orders), out=signature)
+        return (signatures * multipliers(bands * rows, "band")).reshape(-1, bands, rows).sum(axis=2).view(np.int64)
 
     def similar(self, paragraphs: Sequence[bytes]) -> np.ndarray:
         """The matrix that tells for any two paragraphs whether their exact Jaccard similarity is enough."""
-        sets = [np.unique(shingle_hashes(word_hashes(text.split()), self.shingle_words)) for text in paragraphs]
+        sets = [distinct(shingle_hashes(word_hashes(text.split()), self.shingle_words)) for text in paragraphs]
         sizes = np.array([len(shingles) for shingles in sets])
         _, which, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         # Only a shingle with several holders can add to an intersection.
@@ -96,8 +99,8 @@ class Passages:
 
     def banded_paragraphs(self) -> Iterator[tuple[int, slice, np.ndarray]]:
         """The same for each different paragraph, with its band keys."""
-        for mark, place in dict(self.paragraphs()).items():
-            yield mark, place, self.matching.band_keys(self.hashes[place])
+        places = dict(self.paragraphs())
+        return zip(places, places.values(), self.matching.band_keys(self.hashes, list(places.values())))
 
     def windows(self) -> np.ndarray:
         """Each window's mark."""
@@ -113,7 +116,7 @@ class Passages:
 
     def marked_words(self, marks: Sequence[int]) -> np.ndarray:
         """For each word, whether it is in a paragraph or window with one of the marks."""
-        starts = np.flatnonzero(np.isin(self.windows(), marks))
+        starts = np.flatnonzero(among(self.windows(), marks))
         change = np.zeros(len(self.words) + 1, np.int64)
         change[starts] += 1
         change[starts + self.matching.min_words] -= 1
@@ -128,10 +131,11 @@ def cut_words(text: str, marked: np.ndarray) -> tuple[str, list[tuple[int, int]]
 
     Of the two gaps around a cut one stays, a line break rather than a blank, and none at the text's ends.
     """
+    in_word = _IN_WORD.take(np.frombuffer(text.encode("utf-32-le"), "<u4"), mode="clip")
     # The gap before word n runs from edges[2n] to edges[2n + 1].
-    edges = [0, *chain.from_iterable(word.span() for word in _WORD.finditer(text)), len(text)]
+    edges = [0, *_run_edges(in_word).tolist(), len(text)]
     spans = []
-    for first, stop in np.flatnonzero(np.diff(marked, prepend=False, append=False)).reshape(-1, 2).tolist():
+    for first, stop in _run_edges(marked).reshape(-1, 2).tolist():
         before, after = edges[2 * first : 2 * first + 2], edges[2 * stop : 2 * stop + 2]
         if first == 0 or stop == len(marked):
             spans.append((before[0], after[1]))
@@ -141,3 +145,9 @@ def cut_words(text: str, marked: np.ndarray) -> tuple[str, list[tuple[int, int]]
             spans.append((before[1], after[1]))
     borders = [0, *chain.from_iterable(spans), len(text)]
     return "".join(text[start:stop] for start, stop in zip(borders[::2], borders[1::2])), spans
+
+
+def _run_edges(flags: np.ndarray) -> np.ndarray:
+    """Start and stop of each run of true flags, one after the other."""
+    padded = np.concatenate([[False], flags, [False]])
+    return np.flatnonzero(padded[1:] != padded[:-1])

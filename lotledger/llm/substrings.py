@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm.frames import narrow, split_by_key, text_or_empty, with_smallest_linked
+from lotledger.llm.hashing import among, distinct
 from lotledger.llm.passages import Matching, Passages, cut_words
 from lotledger.llm.tasks import annotate
 from lotledger.llm.tiles import assign_tiles, gather_tiles, spanning_roots
@@ -65,7 +66,7 @@ def _signed(texts: DataFrame, matching: Matching) -> DataFrame:
     def keys(values):
         for passages in (Passages(text, matching) for text in values):
             bands = (bands for _, _, bands in passages.banded_paragraphs())
-            yield (np.concatenate([np.unique(passages.anchors()), *bands]),)
+            yield (np.concatenate([distinct(passages.anchors()), *bands]),)
 
     signed = annotate(texts, F.col("text"), keys, "keys array<long>").where(F.size("keys") > 0)
     return signed.groupBy("digest").agg(
@@ -91,7 +92,7 @@ def _candidates(texts: DataFrame, collisions: DataFrame, matching: Matching) ->
                 for mark, place, bands in passages.banded_paragraphs()
                 if (shared := [band for band in bands.tolist() if band in keys])
             ]
-            yield paragraphs, np.unique(passages.windows()[np.isin(passages.anchors(), row["keys"])])
+            yield paragraphs, distinct(passages.windows()[among(passages.anchors(), row["keys"])])
 
     suspects = narrow(texts, "id", collisions).join(collisions, "id")
     fields = "paragraphs array<struct<node: long, text: binary, bands: array<long>>>, windows array<long>"
@@ -101,45 +102,45 @@ def _candidates(texts: DataFrame, collisions: DataFrame, matching: Matching) ->
 def _later_paragraphs(candidates: DataFrame, matching: Matching) -> DataFrame:
     """``id`` and ``mark`` of the paragraphs whose component reaches into an earlier document."""
     occurrences = candidates.select("id", F.inline("paragraphs"))
-    distinct = occurrences.groupBy("node").agg(
+    paragraphs = occurrences.groupBy("node").agg(
         F.min("id").alias("first_id"),
         F.count("*").alias("copies"),
         F.first("text").alias("text"),
         F.first("bands").alias("bands"),
     )
-    paragraphs = materialize(distinct, "paragraphs")
-    cliques = materialize(_leader_links(paragraphs, matching), "cliques")
-
-    weight = F.greatest(F.octet_length("text"), F.lit(_PARAGRAPH_BYTES)).alias("weight")
-    members = paragraphs.select("node", "bands", weight).join(cliques, "node", "left")
-    members = members.withColumns({"band": F.explode("bands"), "clique": F.coalesce("clique", "node")})
-    assigned = assign_tiles(members, ["band"], _BLOCK_PARAGRAPHS * _PARAGRAPH_BYTES)
-    tiles = gather_tiles(assigned, paragraphs.select("node", "text"), ["band"])
-    links = cliques.union(tiles.mapInArrow(partial(_link_tiles, matching=matching), "node long, root long"))
-
+    paragraphs = materialize(paragraphs, "paragraphs")
+    links = _similar_paragraphs(paragraphs, matching)
     keepers = with_smallest_linked(paragraphs.select("node", "first_id"), "node", links, "first_id", "keeper")
     later = lookup(occurrences.select("id", "node"), keepers, ["node"]).where(F.col("id") > F.col("keeper"))
     return later.select("id", F.col("node").alias("mark"))
 
 
-def _leader_links(paragraphs: DataFrame, matching: Matching) -> DataFrame:
-    """Link each ``node`` to its ``clique``: the most copied of its bands' leaders that it is similar to.
+def _similar_paragraphs(paragraphs: DataFrame, matching: Matching) -> DataFrame:
+    """Links that connect any two similar paragraphs that share a band.
 
-    A band's leader is its most copied paragraph. One comparison per member thus settles a crowd of
-    near copies, and leaves only the others to be compared with all.
+    Each is first compared with its bands' leaders, their most copied paragraphs, and joins the
+    clique of the best one that it resembles. That settles a crowd of near copies with one
+    comparison per member. The followers of a band that are in different cliques then meet in tiles.
     """
-    standing = F.struct("copies", "node")
-    members = paragraphs.select("node", "copies", F.explode("bands").alias("band"))
-    leaders = members.groupBy("band").agg(F.max(standing).alias("leader"))
-    pairs = lookup(members, leaders, ["band"]).where("node != leader.node").select("node", "leader").distinct()
-    own = pairs.join(paragraphs.select("node", "text"), "node").withColumn("clique", F.col("leader.node"))
-    both = lookup(own, paragraphs.select("node", "text").toDF("clique", "leader_text"), ["clique"])
-
-    def similar(values):
-        return [(bool(matching.similar(pair)[0, 1]),) for pair in values]
-
-    verified = annotate(both, F.array("text", "leader_text"), similar, "similar boolean").where("similar")
-    return verified.groupBy("node").agg(F.max("leader")["node"].alias("clique"))
+    texts = paragraphs.select("node", "text")
+    weight = F.greatest(F.octet_length("text"), F.lit(_PARAGRAPH_BYTES)).alias("weight")
+    members = paragraphs.select("node", "copies", weight, F.explode("bands").alias("band"))
+    leaders = members.groupBy("band").agg(F.max(F.struct("copies", "node")).alias("leader"))
+    followers = materialize(lookup(members, leaders, ["band"]).where("node != leader.node"), "followers")
+
+    def similar(pairs):
+        return [(bool(matching.similar(pair)[0, 1]),) for pair in pairs]
+
+    pairs = followers.select("node", "leader", F.col("leader.node").alias("root")).distinct().join(texts, "node")
+    pairs = lookup(pairs, texts.toDF("root", "leader_text"), ["root"])
+    verified = annotate(pairs, F.array("text", "leader_text"), similar, "similar boolean").where("similar")
+    verified = materialize(verified.select("node", "root", "leader"), "leader-links")
+
+    cliques = verified.groupBy("node").agg(F.max("leader")["node"].alias("clique"))
+    assigned = assign_tiles(followers.join(cliques, "node", "left"), ["band"], _BLOCK_PARAGRAPHS * _PARAGRAPH_BYTES)
+    tiles = gather_tiles(assigned, texts, ["band"])
+    forests = tiles.mapInArrow(partial(_link_tiles, matching=matching), "node long, root long")
+    return verified.select("node", "root").union(forests)
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:

@@ -86,7 +86,7 @@ def test_bands_reach_their_recall_at_the_threshold():
     for seed in range(2000):
         # One other word in 49 leaves 40 of 50 shingles in common.
         pair = prose(49, seed), edited(prose(49, seed), 24)
-        keys = [matching.band_keys(word_hashes(text.encode().split())) for text in pair]
+        keys = [matching.band_keys(word_hashes(text.encode().split()), [slice(0, 49)]) for text in pair]
         missed += not (keys[0] == keys[1]).any()
     assert matching.similar([text.encode() for text in pair]).all()
     assert missed <= 6
