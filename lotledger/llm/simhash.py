@@ -25,6 +25,7 @@ from xxhash import xxh64_intdigest
 from lotledger.llm.frames import text_or_empty, with_smallest_linked
 from lotledger.llm.tasks import annotate
 from lotledger.operators.joins import lookup
+from lotledger.session import shuffle_partitions
 from lotledger.sources.scratch import materialize
 
 COVERING_RADIUS = 1
@@ -91,13 +92,14 @@ def close_fingerprints(prints: DataFrame, max_distance: int, parity_bits: int =
     words = prints.withColumn("word", _folded(F.col("fingerprint"), length))
     words = words.withColumn("syndrome", _syndrome(F.col("word"), parity_bits))
 
-    def at_anchors(radius: int, name: str) -> DataFrame:
-        # Few bytes grow into many rows here, so they are spread over the cluster first.
-        spread = words.repartition("fingerprint") if radius > COVERING_RADIUS else words
-        reached = spread.join(F.broadcast(flips.where(F.col("bits") <= radius)), "syndrome")
+    def at_anchors(rows: DataFrame, radius: int, name: str) -> DataFrame:
+        reached = rows.join(F.broadcast(flips.where(F.col("bits") <= radius)), "syndrome")
         return reached.select(F.col("word").bitwiseXOR(F.col("flip")).alias("anchor"), F.col("fingerprint").alias(name))
 
-    homes, visitors = at_anchors(COVERING_RADIUS, "low"), at_anchors(COVERING_RADIUS + max_distance, "high")
+    # Few bytes grow into many visits. A stated number of partitions keeps Spark from merging them by size.
+    spread = words.repartition(shuffle_partitions(prints.sparkSession), "fingerprint")
+    homes = at_anchors(words, COVERING_RADIUS, "low")
+    visitors = at_anchors(spread, COVERING_RADIUS + max_distance, "high")
     close = F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_distance
     met = visitors.join(homes.hint("shuffle_hash"), "anchor")
     return met.where(close & (F.col("low") < F.col("high"))).select("low", "high")
