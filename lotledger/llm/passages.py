@@ -65,15 +65,17 @@ class Matching:
         """The matrix that tells for any two paragraphs whether their exact Jaccard similarity is enough."""
         sets = [distinct(shingle_hashes(word_hashes(text.split()), self.shingle_words)) for text in paragraphs]
         sizes = np.array([len(shingles) for shingles in sets])
-        _, which, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        # Only a shingle with several holders can add to an intersection.
-        is_shared = holders[which] > 1
-        rows, columns = np.repeat(np.arange(len(sets)), sizes)[is_shared], np.cumsum(holders > 1)[which[is_shared]] - 1
+        shingles = np.concatenate(sets)
+        order = shingles.argsort()
+        again = np.concatenate([[False], np.diff(shingles[order]) == 0, [False]])
+        # Only a shingle with several holders can add to an intersection, and gets a column.
+        is_shared = again[:-1] | again[1:]
+        rows, columns = np.repeat(np.arange(len(sets)), sizes)[order[is_shared]], np.cumsum(~again[:-1][is_shared]) - 1
         common = np.zeros((len(sets), len(sets)))
         for first in range(0, columns.max(initial=-1) + 1, _SHINGLES_PER_STEP):
-            inside = (first <= columns) & (columns < first + _SHINGLES_PER_STEP)
-            holds = np.zeros((len(sets), columns[inside].max() - first + 1), np.float32)
-            holds[rows[inside], columns[inside] - first] = 1
+            step = slice(*columns.searchsorted([first, first + _SHINGLES_PER_STEP]))
+            holds = np.zeros((len(sets), columns[step][-1] - first + 1), np.float32)
+            holds[rows[step], columns[step] - first] = 1
             common += holds @ holds.T
         return common / (sizes[:, None] + sizes - common) >= self.similarity
 

@@ -81,6 +81,14 @@ def test_no_documents(spark):
     assert substrings.remove_repeats(documents(spark, [])).collect() == []
 
 
+def test_similarity_is_exact_for_paragraphs_of_any_length():
+    texts = [prose(20_000, 1)]
+    texts += [edited(texts[0], *range(10, 10 + 40 * count, 40)) for count in (444, 445)] + [prose(50, 2), "a " * 50]
+    sets = [shingles(text.split()) for text in texts]
+    expected = [[5 * len(one & other) >= 4 * len(one | other) for other in sets] for one in sets]
+    assert Matching().similar([text.encode() for text in texts]).tolist() == expected and expected[0][1:3] == [1, 0]
+
+
 def test_bands_reach_their_recall_at_the_threshold():
     matching, missed = Matching(), 0
     for seed in range(2000):
