@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from copy import copy
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +59,8 @@ class Extract:
 
     def replacing(self, tables: Mapping[SourceTable, DataFrame]) -> Extract:
         """This extract with some tables swapped for rows that have been through `conform`."""
-        other = copy(self)
+        other = Extract(self._spark, self._read)
+        other.folder, other.database = self.folder, self.database
         other._tables = {**self._tables, **tables}
         return other
 
