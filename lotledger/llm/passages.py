@@ -77,6 +77,7 @@ class Matching:
             holds = np.zeros((len(sets), columns[step][-1] - first + 1), np.float32)
             holds[rows[step], columns[step] - first] = 1
             common += holds @ holds.T
+        np.fill_diagonal(common, sizes)
         return common / (sizes[:, None] + sizes - common) >= self.similarity
 
 
