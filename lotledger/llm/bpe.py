@@ -105,25 +105,34 @@ def load_codec(spark: SparkSession, path: str) -> Broadcast[Codec]:
     return spark.sparkContext.broadcast(Codec(Path(path).read_text(encoding="utf-8")))
 
 
-def encode(docs: DataFrame, codec: Broadcast[Codec], leaf_chars: int = 32_768, text_column: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame,
+    codec: Broadcast[Codec],
+    leaf_chars: int = 32_768,
+    round_trip: bool = False,
+    text_column: str = "text",
+) -> DataFrame:
     """Add ``tokens`` and their number ``n_tokens``, replacing columns so named and keeping all others.
 
     Texts of up to ``leaf_chars`` bytes are encoded where they lie; only longer ones are shuffled,
     and copies of those are encoded once. A null or empty text has no tokens. No id is needed, so
     null ids and repeated rows come back as they are, and no rows give no rows.
+
+    With ``round_trip`` the result is that of `decode` on top, but needs half as many Python workers.
     """
     if leaf_chars < 1:
         raise ValueError("leaf_chars must be positive.")
     kept, text = docs.drop("tokens", "n_tokens"), text_or_empty(text_column)
     is_long = F.octet_length(text) > leaf_chars
-    encoded = _encoded(kept.where(~is_long), text, codec)
+    encoded = _encoded(kept.where(~is_long), text, codec, round_trip)
 
     digest = F.unhex(F.sha2(text, 256)).alias("digest")
     long_rows = materialize(kept.where(is_long).select(digest, F.struct("*").alias("row")), "long-texts")
     if not long_rows.isEmpty():
         texts = long_rows.groupBy("digest").agg(F.first(F.col("row")[text_column]).alias("text"))
-        trees = lookup(long_rows, _encode_as_trees(texts, codec, leaf_chars), ["digest"], "inner")
-        encoded = encoded.union(trees.select("row.*", "tokens"))
+        roots = materialize(_encode_as_trees(texts, codec, leaf_chars), "roots")
+        joined = lookup(long_rows, roots, ["digest"], "inner").select("row.*", "tokens")
+        encoded = encoded.union(decode(joined, codec) if round_trip else joined)
     return encoded.withColumn("n_tokens", (F.octet_length("tokens") / TOKEN.itemsize).cast("long"))
 
 
@@ -172,8 +181,12 @@ def _encode_as_trees(texts: DataFrame, codec: Broadcast[Codec], leaf_chars: int)
     return nodes.drop("node")
 
 
-def _encoded(rows: DataFrame, text: Column, codec: Broadcast[Codec]) -> DataFrame:
-    return annotate(rows, text, lambda texts: [(codec.value.encode(one).tobytes(),) for one in texts], "tokens binary")
+def _encoded(rows: DataFrame, text: Column, codec: Broadcast[Codec], round_trip: bool = False) -> DataFrame:
+    def tokens(texts):
+        for ids in map(codec.value.encode, texts):
+            yield (ids.tobytes(), codec.value.decode(ids)) if round_trip else (ids.tobytes(),)
+
+    return annotate(rows, text, tokens, "tokens binary, decoded string" if round_trip else "tokens binary")
 
 
 def _check_supported(settings: dict) -> None:

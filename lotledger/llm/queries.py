@@ -132,7 +132,7 @@ def quality_model(docs: DataFrame, folder: str) -> QualityModel:
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's tokens and the digests that prove the round trip. The folder defaults to ``$TOKENIZER_DIR``."""
     codec = bpe.load_codec(docs.sparkSession, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), codec), codec)
+    decoded = bpe.encode(docs.select("doc_id", "text"), codec, round_trip=True)
     digests = F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return decoded.select("doc_id", "n_tokens", *digests, "tokens")
 

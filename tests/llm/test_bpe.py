@@ -40,7 +40,7 @@ def test_trees_give_the_tokens_of_the_whole_text_and_decode_to_it(spark):
     rows = [*enumerate(texts), (4, texts[4]), (4, texts[5]), (None, texts[6])]
     codec = bpe.load_codec(spark, PATH)
     docs = with_clashing(documents(spark, rows), "tokens", "digest", "row", "node", "decoded")
-    found = bpe.with_token_ids(bpe.decode(bpe.encode(docs, codec, leaf_chars=200), codec)).collect()
+    found = bpe.with_token_ids(bpe.encode(docs, codec, leaf_chars=200, round_trip=True)).collect()
     assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
     for row in found:
         assert row.token_ids == expected(row.text) and row.n_tokens == len(row.token_ids)
