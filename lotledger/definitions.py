@@ -2,7 +2,7 @@
 
 The ``.sql`` files beside the code state each result in DuckDB's dialect, in the most direct way
 and with no thought for scale. They are documentation that can be run: the tests hold every Spark
-query to its statement.
+query to its statement. No job needs them, so they stay in the source tree and are not installed.
 
 A file selects from another by that file's name. To state a variant of a query, it defines the
 tables or steps that differ in its own ``WITH`` and selects from ``($query)``.
