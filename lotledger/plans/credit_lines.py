@@ -101,7 +101,7 @@ def listed_details(erp: Extract) -> DataFrame:
 
 
 def settling_details(details: DataFrame, headers: DataFrame, return_lines: DataFrame) -> DataFrame:
-    """Store the `listed_details` of the memos that have one of the headers and that some of the lines name.
+    """The `listed_details` of the memos that have one of the headers and that some of the lines name.
 
     Each tells whether its memo ``has_untied`` lines, and the ``return_count`` of the returns that name it.
     """
@@ -113,11 +113,14 @@ def settling_details(details: DataFrame, headers: DataFrame, return_lines: DataF
         F.count_distinct("so_rthdr_key").alias("return_count"),
     )
     named = memos.where("is_credit AND return_count > 0").drop("is_credit")
-    return materialize(lookup(details, named, MEMO, "inner"), "details")
+    return lookup(details, named, MEMO, "inner")
 
 
 def paired(erp: Extract, return_lines: DataFrame, details: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The credit lines of return lines, which tell whether they ``has_header``, and their `settling_details`."""
+    """The credit lines of return lines, which tell whether they ``has_header``, and their `settling_details`.
+
+    Tied and untied lines each read the details, so those should be stored.
+    """
     own = ("so_dtl_sltyp", "so_prod_key AS product_key", "so_rtdtl_crmoamt AS unrounded_credit", "has_header")
     lines = settled(return_lines).selectExpr(*MEMO_DETAIL, "so_rthdr_key", "so_rtdtl_key", *own, *carry)
     products = _untied_products(details, lines).withColumn("type", F.lit(UNTIED))
@@ -147,12 +150,15 @@ def _untied_products(details: DataFrame, lines: DataFrame) -> DataFrame:
     return products.where("return_count IS NOT NULL")
 
 
-def _all_paired(erp: Extract, carry: Sequence[str] = ()) -> DataFrame:
+def _all_paired(erp: Extract, carry: Sequence[str] = (), only_type: int | None = None) -> DataFrame:
     details = settling_details(listed_details(erp), credit_headers(erp), erp[RETURN_LINES])
-    return paired(erp, with_header_flag(erp[RETURN_LINES], erp.once(RETURN_HEADERS)), details, carry)
+    lines = with_header_flag(erp[RETURN_LINES], erp.once(RETURN_HEADERS))
+    if only_type is None:
+        return paired(erp, lines, materialize(details, "details"), carry)
+    return paired(erp, lines, details, carry).where(F.col("type") == only_type)
 
 
 def _numbered(erp: Extract, line_type: int) -> DataFrame:
-    lines = materialize(_all_paired(erp).where(F.col("type") == line_type), "credit-lines")
+    lines = materialize(_all_paired(erp, only_type=line_type), "credit-lines")
     numbered = number_rows(lines, CREDIT_GROUP, CREDIT_ORDER, "row_count")
     return numbered.select(*CREDIT_LINE_COLUMNS, F.col("row_count").cast("int"))

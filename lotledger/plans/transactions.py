@@ -117,11 +117,9 @@ class Reconciler:
     def of(cls, erp: Extract, rules: Rules = STANDARD_RULES) -> Reconciler:
         """Prepare the returns side of an extract, after checking all its tables."""
         erp.open(*TABLES)
-        steps = [
-            lambda: materialize(reported_lines(erp), "return-lines"),
-            lambda: settling_details(listed_details(erp), credit_headers(erp), erp[RETURN_LINES]),
-        ]
-        lines, details = concurrently(erp[RETURN_LINES].sparkSession, steps)
+        settling = settling_details(listed_details(erp), credit_headers(erp), erp[RETURN_LINES])
+        steps = [lambda: materialize(reported_lines(erp), "return-lines"), lambda: materialize(settling, "details")]
+        lines, details = concurrently(settling.sparkSession, steps)
         as_stored = lines.withColumnsRenamed({shown: name for name, shown in (LINE_NAMES | _OWN_NAMES).items()})
         allocated = with_shares(materialize(paired(erp, as_stored, details), "credit-lines"))
         return cls(MemoCredits.from_lines(allocated, rules.include_passing), lines, erp.codes, rules)

@@ -53,8 +53,10 @@ def stream_allocation_upkeep(
             is_near = near_keys(new_lines, "ar_dbcrm_key")
             touched = with_match(arrived.read().where(is_near), new_lines, SETTLING_MEMO)
             lines, near_details = scratch.materialize(touched.distinct(), "memo-lines"), details.where(is_near)
-            credit_lines = paired(erp, lines, settling_details(near_details, near_details, lines))
-            allocation.merge(allocation_workings(scratch.materialize(credit_lines, "credit-lines")), batch)
+            # Every stored detail has a header, so the details stand in for the headers too.
+            settling = scratch.materialize(settling_details(near_details, near_details, lines), "details")
+            credit_lines = scratch.materialize(paired(erp, lines, settling), "credit-lines")
+            allocation.merge(allocation_workings(credit_lines), batch)
 
         stream.run(settled, restate_memos)
     return with_short_row_numbers(allocation.read())
