@@ -16,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,10 @@ from lotledger.operators.joins import lookup
 from lotledger.sources.scratch import materialize
 
 _BUCKET = ("label", "dimensions", "table", "signature")
-_MIN_BITS = 16
+
+# Bits beyond those that number the vectors, so that two rarely share a bucket by chance.
+_SPARE_BITS = 4
+
 _MIN_CROWD = 4
 
 # Keeps clique members inside the threshold whatever the rounding.
@@ -46,15 +50,15 @@ class SignHashing:
 
     @classmethod
     def tuned(cls, vectors: int, threshold: float, miss_rate: float, seed: int) -> SignHashing:
-        """About one bucket per vector, and enough tables to miss a pair at the threshold no more often."""
-        bits = max(_MIN_BITS, vectors.bit_length())
+        """Far more buckets than vectors, and enough tables to miss a pair at the threshold no more often."""
+        bits = vectors.bit_length() + _SPARE_BITS
         collides = (1 - math.acos(threshold) / math.pi) ** bits
         return cls(bits, math.ceil(math.log(miss_rate) / math.log1p(-collides)) if collides < 1 else 1, seed)
 
-    def signatures(self, vector: np.ndarray) -> np.ndarray:
-        """The vector's signature in each table."""
-        sides = _hyperplanes(self.tables * self.bits, len(vector), self.seed) @ vector > 0
-        return sides.reshape(self.tables, self.bits) @ (1 << np.arange(self.bits))
+    def signatures(self, vectors: np.ndarray) -> np.ndarray:
+        """The signature in each table of one vector, or of each row of a matrix."""
+        sides = vectors @ _hyperplanes(self.tables * self.bits, vectors.shape[-1], self.seed).T > 0
+        return sides.reshape(*vectors.shape[:-1], self.tables, self.bits) @ (1 << np.arange(self.bits))
 
 
 def embedding_groups(
@@ -126,29 +130,30 @@ def _with_nodes(rows: DataFrame) -> DataFrame:
 
 def _hashed(distinct: DataFrame, hashing: SignHashing, threshold: float, crowd_sample: int) -> DataFrame:
     """Add ``signatures``, and as ``clique`` the number of the first centre that the vector is close to."""
-    sample = [_unit(row.vector) for row in distinct.orderBy("node").select("vector").take(crowd_sample)]
+    sample = distinct.orderBy("node").limit(crowd_sample).select("vector").toArrow()["vector"].to_pylist()
     centres = distinct.sparkSession.sparkContext.broadcast(_crowd_centres(sample, hashing))
     close = math.cos(math.acos(threshold) / 2) + _CLIQUE_MARGIN
 
     def place(vectors):
-        for vector in map(_unit, vectors):
-            numbers, directions = centres.value.get(len(vector), ([], np.empty((0, len(vector)))))
-            near = np.flatnonzero(directions @ vector >= close)
-            yield hashing.signatures(vector), numbers[near[0]] if len(near) else None
+        for units in _unit_matrices(vectors):
+            numbers, directions = centres.value.get(units.shape[1], ([], units[:0]))
+            for signatures, is_close in zip(hashing.signatures(units), units @ directions.T >= close):
+                yield signatures, numbers[is_close.argmax()] if is_close.any() else None
 
     return annotate(distinct, F.col("vector"), place, "signatures array<long>, clique int")
 
 
-def _crowd_centres(sample: list[np.ndarray], hashing: SignHashing) -> dict[int, tuple[list[int], np.ndarray]]:
+def _crowd_centres(sample: list[list[float]], hashing: SignHashing) -> dict[int, tuple[list[int], np.ndarray]]:
     """By vector length, the numbers and directions of the centres of the first table's full buckets, largest first."""
     buckets = defaultdict(list)
-    for vector in sample:
-        buckets[len(vector), hashing.signatures(vector)[0]].append(vector)
+    for units in _unit_matrices(sample):
+        for unit, signatures in zip(units, hashing.signatures(units)):
+            buckets[len(unit), signatures[0]].append(unit)
     crowds = sorted((crowd for crowd in buckets.values() if len(crowd) >= _MIN_CROWD), key=len, reverse=True)
     centres = defaultdict(dict)
     for number, crowd in enumerate(crowds):
-        centres[len(crowd[0])][number] = _unit(np.sum(crowd, axis=0))
-    return {length: (list(own), np.array(list(own.values()))) for length, own in centres.items()}
+        centres[len(crowd[0])][number] = np.sum(crowd, axis=0)
+    return {length: (list(own), _units(list(own.values()))) for length, own in centres.items()}
 
 
 def _clique_links(nodes: DataFrame) -> DataFrame:
@@ -181,6 +186,8 @@ def _tile_links(members: pa.StructArray, table: int, between_blocks: bool, thres
     vectors = _scaled(matrix("vector"))
     norms = np.linalg.norm(vectors, axis=1)
     linked = np.triu(vectors @ vectors.T / np.outer(norms, norms) >= threshold, 1)
+    if not linked.any():
+        return linked
     cliques, blocks = members.field("clique").fill_null(-1).to_numpy(), members.field("block").to_numpy()
     linked &= (cliques[:, None] != cliques) | (cliques < 0)
     if between_blocks:
@@ -198,9 +205,14 @@ def _scaled(vectors) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=-1, keepdims=True))[1])
 
 
-def _unit(vector) -> np.ndarray:
-    scaled = _scaled(vector)
-    return scaled / np.linalg.norm(scaled)
+def _units(vectors) -> np.ndarray:
+    scaled = _scaled(vectors)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def _unit_matrices(vectors: list[list[float]]) -> Iterator[np.ndarray]:
+    """The vectors at unit length and in their order, as one matrix for each run of equally many components."""
+    return (_units(list(run)) for _, run in groupby(vectors, len))
 
 
 @lru_cache(maxsize=8)
