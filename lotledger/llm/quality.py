@@ -84,16 +84,10 @@ def train_quality(
     neighbour's vote weighs its cosine to the power ``sharpness``. Without examples every text scores 0.5.
     """
     examples = labelled_examples(docs, labels, label_column, max_examples, id_column, text_column)
-
-    def weigh(texts):
-        return [(term_weights(text).astype(np.float32),) for text in texts]
-
-    counted = annotate(examples, F.col("text").cast("binary"), weigh, "terms array<float>")
-    table = counted.drop("text").toArrow().sort_by([("family", "ascending"), ("label", "ascending")])
-    terms = table["terms"].combine_chunks().flatten().to_numpy().reshape(-1, TERMS)
+    terms, known = _fetch_terms(examples)
     projection = latent_projection(terms, dimensions, seed)
     vectors = _unit_rows((terms @ projection).astype(np.float64))
-    return QualityModel(projection.astype(np.float64), vectors, table["label"].to_numpy(), neighbours, sharpness)
+    return QualityModel(projection.astype(np.float64), vectors, known, neighbours, sharpness)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text", name: str = "score") -> DataFrame:
@@ -125,11 +119,29 @@ def term_weights(text: bytes) -> np.ndarray:
 def latent_projection(terms: np.ndarray, dimensions: int, seed: int) -> np.ndarray:
     """The matrix that weights terms by rarity and projects them on the leading right singular vectors."""
     rarity = (1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))).astype(np.float32)
-    weighted = _unit_rows(terms * rarity)
+    lengths = np.sqrt(np.einsum("dt,dt,t->d", terms, terms, rarity**2)).clip(min=1e-6)[:, None]
+
+    def times_weighted(basis: np.ndarray) -> np.ndarray:
+        """The product with the weighted terms at unit length, which are too large to keep as a copy."""
+        return terms @ (rarity[:, None] * basis) / lengths
+
     basis = np.random.default_rng(seed).standard_normal((TERMS, min(2 * dimensions, len(terms))), np.float32)
     for _ in range(_POWER_ITERATIONS):
-        basis = np.linalg.qr(weighted.T @ (weighted @ basis)).Q
-    return rarity[:, None] * (basis @ np.linalg.svd(weighted @ basis, full_matrices=False).Vh[:dimensions].T)
+        basis = np.linalg.qr(rarity[:, None] * (terms.T @ (times_weighted(basis) / lengths))).Q
+    return rarity[:, None] * (basis @ np.linalg.svd(times_weighted(basis), full_matrices=False).Vh[:dimensions].T)
+
+
+def _fetch_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The examples' term weights and labels, in an order that does not depend on their partitioning."""
+
+    def weigh(texts):
+        return [(term_weights(text).astype(np.float32),) for text in texts]
+
+    table = annotate(examples, F.col("text").cast("binary"), weigh, "terms array<float>").drop("text").toArrow()
+    labels = table["label"].to_numpy()
+    order = np.lexsort([labels, table["family"].to_numpy()])
+    rows = [row.values.to_numpy() for row in table["terms"]]
+    return np.array([rows[number] for number in order], np.float32).reshape(-1, TERMS), labels[order]
 
 
 def _hashed_counts(hashes: np.ndarray) -> np.ndarray:
