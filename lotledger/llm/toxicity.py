@@ -7,8 +7,8 @@ classification", 2016). A misspelling never seen in training still shares most o
 so their vectors, with the word it stands for.
 
 A few insults in a long text barely move a mean, and a model with a million free vectors would
-rather learn its examples by heart. So only the buckets most associated with the label get a vector;
-the others stay zero, and each vector learns at a rate that follows its association.
+rather learn its examples by heart. So a bucket gets a vector if it is associated with the label,
+however many are; the others stay zero, and each vector learns at a rate that follows its association.
 """
 
 from __future__ import annotations
@@ -93,7 +93,6 @@ def train_toxicity(
     labels: DataFrame,
     label_column: str = "toxic",
     max_examples: int = 20_000,
-    max_subwords: int = 4096,
     dimensions: int = 16,
     seed: int = 0,
     id_column: str = "doc_id",
@@ -101,12 +100,12 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit the model on at most ``max_examples`` whole texts; `labelled_examples` says which.
 
-    Spark counts the subwords and builds the bags. Only the bags, of at most ``max_subwords``
-    entries each, are fetched for the fit. Without examples every text scores 0.5; with only one
-    label, every text scores close to that label.
+    Spark counts the subwords and builds the bags. Only the examples' telling subwords are fetched
+    for the fit, and the 2^22 buckets bound the model. Without examples every text scores 0.5; with
+    only one label, every text scores close to that label.
     """
     examples = labelled_examples(docs, labels, label_column, max_examples, id_column, text_column)
-    telling = _telling_buckets(examples, max_subwords).toArrow()
+    telling = _telling_buckets(examples).toArrow().sort_by("bucket")
     vocabulary = Vocabulary(telling["bucket"].to_numpy())
 
     fields = "places array<int>, shares array<float>"
@@ -137,8 +136,8 @@ def subword_buckets(text: str) -> Iterator[np.ndarray]:
 
     Case is ignored, and a word's two edges count as characters of its n-grams.
     """
-    for start in range(0, len(text), _CHARS_PER_STEP):
-        codes = np.frombuffer(f" {text[start : start + _CHARS_PER_STEP].lower()} ".encode("utf-32-le"), "<u4")
+    for stretch in _stretches(text):
+        codes = np.frombuffer(f" {stretch.lower()} ".encode("utf-32-le"), "<u4")
         in_word = _IN_WORD.take(codes, mode="clip")
         symbols = codes * in_word + np.uint32(1)
         hashes, inside, subwords = symbols[:-1] * _ROLL + symbols[1:], in_word[1:], []
@@ -152,8 +151,19 @@ def subword_buckets(text: str) -> Iterator[np.ndarray]:
         yield np.concatenate(subwords) >> np.uint32(32 - BUCKET_BITS)
 
 
-def _telling_buckets(examples: DataFrame, limit: int) -> DataFrame:
-    """The buckets most peculiar to toxic examples, by falling ``association``.
+def _stretches(text: str) -> Iterator[str]:
+    """The text in parts of bounded length that end between words, unless one word fills a whole step."""
+    start = 0
+    while start < len(text):
+        stop = start + _CHARS_PER_STEP
+        if word := _WORD.match(text, stop, stop + _CHARS_PER_STEP):
+            stop = word.end()
+        yield text[start:stop]
+        start = stop
+
+
+def _telling_buckets(examples: DataFrame) -> DataFrame:
+    """All buckets that are peculiar to toxic examples, with their ``association``.
 
     That is the smoothed share of a bucket's uses that are in toxic examples, on a scale from 0 (the
     share of all uses) to 1. An example uses a bucket once for each different word with it, so a
@@ -163,8 +173,7 @@ def _telling_buckets(examples: DataFrame, limit: int) -> DataFrame:
     counts = materialize(counts.agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic")), "subwords")
     usual = counts.agg(F.try_divide(F.sum("toxic"), F.sum("uses"))).scalar()
     association = F.try_divide(F.col("toxic") - usual * F.col("uses"), (1 - usual) * (F.col("uses") + _SMOOTHING_USES))
-    ranked = counts.select("bucket", association.alias("association")).where(F.col("association") >= _MIN_ASSOCIATION)
-    return ranked.orderBy(F.desc("association"), "bucket").limit(limit)
+    return counts.select("bucket", association.alias("association")).where(F.col("association") >= _MIN_ASSOCIATION)
 
 
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,31 +190,40 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _fit(
     bags: Sequence[Bag], labels: np.ndarray, association: np.ndarray, dimensions: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Vectors, weights and bias that minimise cross-entropy, by Adam on random batches."""
+    """Vectors, weights and bias that minimise cross-entropy, by RMSProp on random batches.
+
+    A step touches only the vectors of its batch, so its cost does not grow with the vocabulary.
+    """
     random = np.random.default_rng(seed)
     gain = (_INPUT_SCALE * association / association.max(initial=1)).astype(np.float32)
     vectors = np.zeros((len(gain), dimensions), np.float32)
     weights = random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
     bias = np.log(np.bincount(labels, minlength=2) + 0.5).astype(np.float32)
     parameters = (vectors, weights, bias)
-    moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
+    squares = [np.zeros_like(values) for values in parameters]
 
     for step in range(_STEPS if len(gain) else 0):
         batch = random.integers(len(bags), size=_BATCH)
-        inputs = np.zeros((_BATCH, len(gain)), np.float32)
-        for row, (places, shares) in enumerate(bags[example] for example in batch):
-            inputs[row, places] = shares * gain[places]
-        means = inputs @ vectors
+        places, shares = map(np.concatenate, zip(*(bags[example] for example in batch)))
+        rows = np.repeat(np.arange(_BATCH), [len(bags[example][0]) for example in batch])
+        used, columns = np.unique(places, return_inverse=True)
+        inputs = (shares * gain[places])[:, None]
+        means = _sums(inputs * vectors[places], rows, _BATCH)
         errors = (_softmax(means @ weights + bias) - np.eye(2, dtype=np.float32)[labels[batch]]) / _BATCH
-        gradients = (inputs.T @ (errors @ weights.T), means.T @ errors, errors.sum(axis=0))
-        rate = _LEARNING_RATE * (1 - step / _STEPS) * (1 - 0.999 ** (step + 1)) ** 0.5 / (1 - 0.9 ** (step + 1))
-        for values, gradient, (mean, square) in zip(parameters, gradients, moments):
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient**2 - square)
-            values -= rate * mean / (np.sqrt(square) + 1e-8)
+        pulls = _sums(inputs * (errors @ weights.T)[rows], columns, len(used))
+        gradients = (pulls, means.T @ errors, errors.sum(axis=0))
+        rate = _LEARNING_RATE * (1 - step / _STEPS) * (1 - 0.999 ** (step + 1)) ** 0.5
+        for values, square, touched, gradient in zip(parameters, squares, (used, ..., ...), gradients):
+            square[touched] += 0.001 * (gradient**2 - square[touched])
+            values[touched] -= rate * gradient / (np.sqrt(square[touched]) + 1e-8)
     return (vectors * gain[:, None]).astype(np.float64), weights.astype(np.float64), bias.astype(np.float64)
 
 
+def _sums(rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+    """The sum of the rows in each of ``count`` numbered groups."""
+    return np.stack([np.bincount(groups, column, count) for column in rows.T], axis=1)
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     powers = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return powers / powers.sum(axis=-1, keepdims=True)

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +83,23 @@ def test_subwords_stay_inside_their_word():
     assert len(set(apart)) == 13 and sorted(apart) == sorted(other_order)
 
 
+def test_a_very_long_text_has_the_subwords_of_its_words():
+    [single], stretches = subword_buckets("grumblewort"), list(subword_buckets("grumblewort " * 100_000))
+    assert len(stretches) > 1 and sum(map(len, stretches)) == 100_000 * len(single)
+    assert np.array_equal(np.unique(np.concatenate(stretches)), np.unique(single))
+
+
+def test_a_large_vocabulary_of_insults_is_learnt_whole(spark):
+    draw = random.Random(1)
+    # Random letters stand in for insults.
+    insults = ["".join(draw.choices(ascii_lowercase, k=10)) for _ in range(400)]
+    texts = [insulting(seed, insults) if seed % 2 else prose(100, seed) for seed in range(4000)]
+    known = labels(spark, ((seed, seed % 2) for seed in range(len(texts))))
+    model = train_toxicity(documents(spark, enumerate(texts)), known, "label")
+    assert np.mean([model.score(insulting(5000 + at, [insult])) >= 0.3 for at, insult in enumerate(insults)]) >= 0.99
+    assert max(model.score(prose(100, seed)) for seed in range(5000, 5100)) < 0.3
+
+
 def test_votes_equal_those_of_the_sorted_neighbours(quality):
     texts = [(prose(100, seed) + " " + shouting(seed)[: 3 * seed]).encode() for seed in range(300)]
     expected = []
