@@ -18,6 +18,11 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Whether a count shows at most ``spark.lotledger.broadcastKeys`` rows, which must be of fixed width."""
+    return keys.count() <= int(keys.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_KEYS)))
+
+
 def split_by_key(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be in the one-column table ``wanted``, and those whose key is not.
 
@@ -25,8 +30,7 @@ def split_by_key(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataF
     are broadcast if a count shows at most ``spark.lotledger.broadcastKeys`` of them. With more,
     every row may match, and the join that follows does all the work.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_KEYS)))
-    if wanted.count() > limit:
+    if not fits_broadcast(wanted):
         return rows, rows.limit(0)
     hashes = F.broadcast(wanted.select(F.xxhash64(*wanted.columns).alias("_wanted_hash")))
     listed = F.xxhash64(key) == hashes["_wanted_hash"]

@@ -5,15 +5,19 @@ That one is a fingerprint's *home*. Two fingerprints within distance d are both
 either one's home, so each fingerprint visits all anchors within 1 + d and is compared with those
 at home there (Afrati and others, "Fuzzy joins using MapReduce", ICDE 2012).
 
-A code over all 64 bits would mean 652 visits at distance 2. The fingerprints are therefore folded
-to the code's 31 bits by exclusive or, which never increases a distance: 156 visits, 2^26 anchors.
+Fingerprints are folded to the code's length by exclusive or, which never increases a distance. At
+distance 2 the 31-bit code needs 156 visits and has 2^26 anchors. Billions of fingerprints would meet
+there by chance, so they get the 63-bit code with its 652 visits. Both find the same links.
+
+A crowd of near copies fills a few anchors under any code. Such an anchor is cut into tiles, which
+different tasks compare.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 from itertools import combinations, repeat
-from math import comb
+from math import comb, inf
 from operator import xor
 
 import numpy as np
@@ -22,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from lotledger.llm.frames import text_or_empty, with_smallest_linked
+from lotledger.llm.frames import fits_broadcast, text_or_empty, with_smallest_linked
 from lotledger.llm.tasks import annotate
 from lotledger.operators.joins import lookup
 from lotledger.session import shuffle_partitions
@@ -33,6 +37,9 @@ COVERING_RADIUS = 1
 # Bounds the table of bit flips that is broadcast; it depends on the parameters alone.
 MAX_FLIPS = 1_000_000
 
+# Shuffling one visit is taken to cost as much as this many comparisons.
+_COMPARISONS_PER_VISIT = 20
+
 _SHINGLES_PER_VOTE = 1 << 15
 
 
@@ -41,15 +48,15 @@ def simhash_groups(
     max_distance: int = 2,
     shingle_words: int = 3,
     seed: int = 42,
-    parity_bits: int = 5,
+    parity_bits: int | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Give each row's id, its ``fingerprint`` and ``component_id``, the smallest id that links reach.
 
     Fingerprints link at ``max_distance`` or fewer differing bits. The code has 2^parity_bits - 1
-    bits; a shorter one means fewer visits and fuller anchors, and finds the same links. Equal
-    fingerprints are merged first, so copies cost one comparison however many there are.
+    bits, by default those of `cheapest_code`; a shorter one means fewer visits and fuller anchors.
+    Equal fingerprints are merged first, so copies cost one comparison however many there are.
 
     Null, empty and blank texts have fingerprint 0 and link like any other. Texts of any length
     count whole. Repeated rows and ids each get a row. A row with a null id links others but never
@@ -83,8 +90,15 @@ def fingerprint(text: bytes, shingle_words: int, seed: int) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])
 
 
-def close_fingerprints(prints: DataFrame, max_distance: int, parity_bits: int = 5) -> DataFrame:
-    """Each pair ``low`` < ``high`` of the distinct values of ``fingerprint`` within the distance, once."""
+def close_fingerprints(
+    prints: DataFrame, max_distance: int, parity_bits: int | None = None, tile_homes: int = 256
+) -> DataFrame:
+    """Each pair ``low`` < ``high`` of the distinct values of ``fingerprint`` within the distance, once.
+
+    An anchor that is home to more than ``tile_homes`` fingerprints is cut into tiles with about that many.
+    """
+    if parity_bits is None:
+        parity_bits = cheapest_code(prints.count(), max_distance)
     if not 2 <= parity_bits <= 6:
         raise ValueError("parity_bits must be from 2 to 6.")
     length = 2**parity_bits - 1
@@ -100,11 +114,38 @@ def close_fingerprints(prints: DataFrame, max_distance: int, parity_bits: int =
     spread = words.repartition(shuffle_partitions(prints.sparkSession), "fingerprint")
     homes = at_anchors(words, COVERING_RADIUS, "low")
     visitors = at_anchors(spread, COVERING_RADIUS + max_distance, "high")
+
+    blocks = homes.groupBy("anchor").agg(F.ceil(F.count("*") / tile_homes).cast("int").alias("blocks"))
+    crowded, place = materialize(blocks.where("blocks > 1"), "crowded-anchors"), ["anchor"]
+    if not crowded.isEmpty():
+        crowded = F.broadcast(crowded) if fits_broadcast(crowded) else crowded
+        homes, visitors = _in_tiles(homes, crowded, "low", "high"), _in_tiles(visitors, crowded, "high", "low")
+        place += ["low_block", "high_block"]
     close = F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_distance
-    met = visitors.join(homes.hint("shuffle_hash"), "anchor")
+    met = visitors.join(homes.hint("shuffle_hash"), place)
     return met.where(close & (F.col("low") < F.col("high"))).select("low", "high")
 
 
+def cheapest_code(fingerprints: int, max_distance: int) -> int:
+    """The parity bits, 5 or 6, with the lower cost of visits and chance meetings for this many fingerprints."""
+
+    def cost(parity_bits: int) -> float:
+        length = 2**parity_bits - 1
+        flips = _count_flips(length, COVERING_RADIUS + max_distance)
+        visits, anchors = flips / 2**parity_bits, 2 ** (length - parity_bits)
+        return visits * (_COMPARISONS_PER_VISIT + fingerprints / anchors) if flips <= MAX_FLIPS else inf
+
+    return min((5, 6), key=cost)
+
+
+def _in_tiles(rows: DataFrame, crowded: DataFrame, own: str, other: str) -> DataFrame:
+    """Put each row into one of its anchor's ``blocks``, and copy it for each block of the other side."""
+    blocks = F.coalesce("blocks", F.lit(1))
+    block = F.pmod(F.hash(own), blocks).alias(f"{own}_block")
+    partner = F.explode(F.sequence(F.lit(0), blocks - 1)).alias(f"{other}_block")
+    return lookup(rows, crowded, ["anchor"]).select("anchor", own, block, partner)
+
+
 def _folded(bits: Column, length: int) -> Column:
     parts = (F.shiftrightunsigned(bits, start) for start in range(0, 64, length))
     return reduce(lambda left, right: left.bitwiseXOR(right), parts).bitwiseAND(2**length - 1)
@@ -117,9 +158,13 @@ def _syndrome(word: Column, parity_bits: int) -> Column:
     return sum(F.bit_count(word.bitwiseAND(check)) % 2 * 2**bit for bit, check in enumerate(checks))
 
 
+def _count_flips(length: int, radius: int) -> int:
+    return sum(comb(length, bits) for bits in range(radius + 1))
+
+
 def _flips(spark: SparkSession, length: int, radius: int) -> DataFrame:
     """Every way to flip up to ``radius`` bits. Those with a word's own syndrome lead from it to an anchor."""
-    if sum(comb(length, bits) for bits in range(radius + 1)) > MAX_FLIPS:
+    if _count_flips(length, radius) > MAX_FLIPS:
         raise ValueError("This distance needs too many visits; choose fewer parity_bits.")
     ways = [places for bits in range(radius + 1) for places in combinations(range(1, length + 1), bits)]
     columns = {

@@ -11,7 +11,9 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from lotledger.llm import queries
-from lotledger.llm.simhash import close_fingerprints, simhash_groups
+from lotledger.llm.frames import BROADCAST_KEYS, BROADCAST_SETTING
+from lotledger.llm.simhash import cheapest_code, close_fingerprints, simhash_groups
+from lotledger.session import settings
 from tests.llm.corpus import documents, edited, prose, smallest_linked, table, with_clashing
 
 
@@ -39,6 +41,23 @@ def test_anchors_bring_every_close_pair_together_once(spark, max_distance, parit
     assert sorted(map(tuple, found.collect())) == expected
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, BROADCAST_KEYS])
+def test_crowded_anchors_are_tiled_and_lose_no_pair(spark, broadcast_keys):
+    # Bits 31 apart fold onto one another, so these fingerprints share very few homes.
+    bits = [0, 1, 2, 3, 31, 32, 33, 34, 62]
+    prints = sorted(sum(1 << bit for bit in own) for count in range(5) for own in combinations(bits, count))
+    rows = table(spark, [(own,) for own in prints], fingerprint=pa.int64())
+    with settings(spark, {BROADCAST_SETTING: broadcast_keys}):
+        found = close_fingerprints(rows, 2, tile_homes=8)
+    assert "high_block" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [pair for pair in combinations(prints, 2) if distance(*pair) <= 2]
+
+
+def test_the_long_code_is_chosen_once_chance_meetings_outweigh_its_visits():
+    assert [cheapest_code(count, 2) for count in (0, 10**9, 10**10)] == [5, 5, 6]
+    assert cheapest_code(10**12, 4) == 5
+
+
 def test_groups_of_odd_rows(spark):
     base = prose(400, 1)
     texts = [None, "", " \t", "one", "ONE", "É a", "é a", "a\u00a0b c\x0bd\x1ce", "a b c d", base, prose(70_000, 2)]
