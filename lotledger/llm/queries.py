@@ -34,6 +34,18 @@ URL_RULES = (
     Rule("block", "com", "/de/"),
 )
 
+# Advertising, tracking, gambling and adult hosts, and the administration pages of any site.
+UNWANTED_URLS = (
+    Rule("block", "ads.*"),
+    Rule("block", "ads-*.*"),
+    Rule("block", "*-track.*"),
+    Rule("block", "*casino*.*"),
+    Rule("block", "adult-?.*"),
+    Rule("block", "xxx"),
+    Rule("block", "*", "/wp-admin/"),
+    Rule("block", "*", "/*/wp-admin/"),
+)
+
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.5
 
@@ -61,9 +73,17 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page's host and path, the rule that fits them, and whether the page is allowed."""
-    judged = filter_urls(read_table(spark, folder, "pages"), URL_RULES)
-    return judged.select("page_id", "host", "path", "rule", "verdict")
+    """Each page's host and path as written, the one of `URL_RULES` that fits them, and whether the page is allowed.
+
+    Where none fits, the verdict is that of ``canonical_rule``: the longest of those rules and of
+    `UNWANTED_URLS` that fits the ``canonical_url``. Without either rule the page is allowed.
+    """
+    screened = filter_urls(read_table(spark, folder, "pages"), URL_RULES + UNWANTED_URLS)
+    screened = screened.withColumn("canonical_url", F.concat("host", "path"))
+    screened = screened.withColumnsRenamed({"rule": "canonical_rule", "verdict": "canonical_verdict"})
+    judged = filter_urls(screened, URL_RULES, canonical=False)
+    verdict = F.nvl2("rule", "verdict", "canonical_verdict").alias("verdict")
+    return judged.select("page_id", "host", "path", "rule", verdict, "canonical_url", "canonical_rule")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,17 +4,23 @@ Every character of every pattern is one bit of a state that spans as many 64-bit
 Reading a character shifts the state by one and masks it with the places that accept the character
 (Shift-And); a ``*`` lets a bit stay set. The cost per character is that of a few word operations,
 done for a whole slice of URLs together.
+
+URLs are matched in canonical form, so that another spelling of an address does not slip past its rule.
 """
 
 from __future__ import annotations
 
+import posixpath
+import re
+import unicodedata
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
+from urllib.parse import unquote
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lotledger.llm.frames import text_or_empty
 from lotledger.llm.tasks import annotate
@@ -24,7 +30,14 @@ VERDICTS = ("block", "allow")
 # Bounds the masks, which are broadcast: about a million rules of ordinary length.
 MAX_MASK_BYTES = 1 << 29
 
-_HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_HOST_AND_PATH = re.compile(r"://([^/?#]*)([^?#]*)")
+_PORT = re.compile(r":[0-9]*\Z")
+_LOWER_ASCII = str.maketrans(ascii_uppercase, ascii_lowercase)
+
+# Browsers read a backslash as a slash, and skip tabs and line breaks.
+_AS_BROWSED = str.maketrans("\\", "/", "\t\r\n")
+
+_MAX_LABEL_CHARS = 63
 _STATE_WORDS = 1 << 18
 
 
@@ -33,7 +46,8 @@ class Rule:
     """A verdict for a host with all its subdomains, on the paths that start with ``path``.
 
     In both, ``*`` stands for any characters and ``?`` for one; in the host they never match a slash.
-    The path begins with a slash, or is empty to cover the bare host as well.
+    The path begins with a slash, or is empty to cover the bare host as well. Write both as
+    `canonical_parts` gives them; only A-Z in the host are lowered for you.
     """
 
     verdict: str
@@ -50,17 +64,19 @@ class Rule:
 
     def globs(self) -> list[str]:
         """The patterns, over host and path together, of the URLs that the rule fits."""
-        host = self.host.translate(str.maketrans(ascii_uppercase, ascii_lowercase))
+        host = self.host.translate(_LOWER_ASCII)
         paths = [self.path + "*"] if self.path else ["", "/*"]
         return [subdomain + host + path for subdomain in ("", "*.") for path in paths]
 
 
-def filter_urls(pages: DataFrame, rules: Iterable[Rule], default: str = "allow", url_column: str = "url") -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: Iterable[Rule], default: str = "allow", canonical: bool = True, url_column: str = "url"
+) -> DataFrame:
     """Add ``host``, ``path``, the name of the longest ``rule`` that fits, and ``verdict``.
 
-    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case; the path
-    goes on to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Of equally long
-    rules a blocking one wins, then the first by name. Without a rule the verdict is ``default``.
+    Host and path are the `canonical_parts`, or without ``canonical`` the `written_parts`. Both are
+    empty for a null URL or one without ``://``. Of equally long rules a blocking one wins, then the
+    first by name. Without a rule the verdict is ``default``.
 
     Each row is judged alone and URLs of any length are read whole, so repeated rows repeat and no
     rows give no rows. Other columns are kept, but for those with the four names. Nothing is shuffled.
@@ -71,14 +87,46 @@ def filter_urls(pages: DataFrame, rules: Iterable[Rule], default: str = "allow",
     outcomes = [(rule.name, rule.verdict) for rule in ranked for _ in rule.globs()] + [(None, default)]
     automaton = GlobAutomaton([glob for rule in ranked for glob in rule.globs()])
     shared = pages.sparkSession.sparkContext.broadcast((automaton, outcomes))
+    split = canonical_parts if canonical else written_parts
 
     def judge(urls):
         automaton, outcomes = shared.value
-        return [outcomes[glob] for glob in automaton.first_matches(urls)]
+        parts = [split(url) for url in urls]
+        globs = automaton.first_matches([host + path for host, path in parts])
+        return [own + outcomes[glob] for own, glob in zip(parts, globs)]
+
+    return annotate(pages, text_or_empty(url_column), judge, "host string, path string, rule string, verdict string")
+
 
-    host, path = (F.regexp_extract(text_or_empty(url_column), _HOST_AND_PATH, group) for group in (1, 2))
-    parts = pages.withColumns({"host": F.translate(host, ascii_uppercase, ascii_lowercase), "path": path})
-    return annotate(parts, F.concat("host", "path"), judge, "rule string, verdict string")
+def written_parts(url: str) -> tuple[str, str]:
+    """The host, after the first ``://`` up to ``/``, ``?`` or ``#`` with A-Z lowered, and the path that follows."""
+    found = _HOST_AND_PATH.search(url)
+    return (found[1].translate(_LOWER_ASCII), found[2]) if found else ("", "")
+
+
+def canonical_parts(url: str) -> tuple[str, str]:
+    """The host and path that the usual spellings of an address share; both are empty without a host.
+
+    The host loses its user, port and spare dots, and is given in lower-case Unicode. The path has
+    its escapes decoded once and its repeated slashes and dot segments resolved, and is at least ``/``.
+    """
+    authority, path = written_parts(url.strip().translate(_AS_BROWSED))
+    name = unicodedata.normalize("NFKC", unquote(_PORT.sub("", authority.rpartition("@")[2]))).lower()
+    # A slash that was escaped must not end the host.
+    host = ".".join(_unicode_label(label) for label in name.split(".") if label).replace("/", "%2f")
+    if not host:
+        return "", ""
+    path = "/" + unquote(path).lstrip("/")
+    ending = "/" if path.endswith(("/", "/.", "/..")) else ""
+    return host, posixpath.normpath(path).rstrip("/") + ending
+
+
+def _unicode_label(label: str) -> str:
+    """A part of a host name, decoded if it is valid Punycode."""
+    if label.startswith("xn--") and len(label) <= _MAX_LABEL_CHARS:
+        with suppress(UnicodeError):
+            return label.encode().decode("idna")
+    return label
 
 
 class GlobAutomaton:

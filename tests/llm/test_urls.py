@@ -3,12 +3,13 @@
 import re
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotledger.llm.queries import URL_RULES
-from lotledger.llm.urls import GlobAutomaton, Rule, filter_urls
+from lotledger.llm.queries import URL_RULES, url_verdicts
+from lotledger.llm.urls import GlobAutomaton, Rule, canonical_parts, filter_urls
 from tests.llm.corpus import table, with_clashing
 
 
@@ -51,7 +52,50 @@ def test_parts_and_longest_rule(spark):
         ("x://com/de/\n://org/", ("com", "/de/\n://org/", "com/de/", "block")),
         ("http://a.com/de/" + "x" * 50_000, ("a.com", "/de/" + "x" * 50_000, "com/de/", "block")),
     ]
-    assert judged(spark, [url for url, _ in cases], URL_RULES) == [expected for _, expected in cases]
+    assert judged(spark, [url for url, _ in cases], URL_RULES, canonical=False) == [expected for _, expected in cases]
+
+
+def test_no_spelling_slips_past_a_rule(spark):
+    # All addresses and the password are made up.
+    hosts = ["example.org:443", "user:p@ss@example.org", "EXAMPLE.org.", "%65xample..org", "ｅxample.org", "exam\tple.org"]
+    paths = ["//es/a", "/./es/a", "/en/../es/a", "/../es//a", "/%65s/a", "/x/%2e%2e/es/a", "\\es\\a", "/es/a "]
+    urls = [f" https://{host}{path}" for host in hosts for path in paths]
+    assert set(judged(spark, urls, URL_RULES)) == {("example.org", "/es/a", "example.org/es/", "block")}
+
+
+@pytest.mark.parametrize(
+    "url, parts",
+    [
+        ("", ("", "")),
+        ("file:///a", ("", "")),
+        ("http://a.test?b", ("a.test", "/")),
+        ("http://a.test/b/..", ("a.test", "/")),
+        ("http://a.test/B/c/.", ("a.test", "/B/c/")),
+        ("http://a.test/%ff%2541", ("a.test", "/\ufffd%41")),
+        ("http://good.test@bad.test/", ("bad.test", "/")),
+        ("http://good.test%2F.bad.test/", ("good.test%2f.bad.test", "/")),
+        ("http://[::1]:80/", ("[::1]", "/")),
+        ("http://XN--BCHER-KVA.É.xn--é.test/", ("bücher.é.xn--é.test", "/")),
+    ],
+)
+def test_canonical_parts(url, parts):
+    assert canonical_parts(url) == parts
+
+
+def test_the_canonical_url_decides_where_no_listed_rule_fits(spark, tmp_path):
+    cases = [
+        (None, (None, "allow", None)),
+        ("http://a.test/", (None, "allow", None)),
+        ("http://example.org:80/es/", (None, "block", "example.org/es/")),
+        ("http://www.mycasino.test/", (None, "block", "*casino*.*")),
+        ("http://a.test/casino.html", (None, "allow", None)),
+        ("http://a.test/blog/wp-admin/x", (None, "block", "*/*/wp-admin/")),
+        ("http://casino.org/", ("org/", "allow", "*casino*.*")),
+    ]
+    pages = pa.table({"page_id": range(len(cases)), "url": [url for url, _ in cases]})
+    pq.write_table(pages, tmp_path / "pages.parquet")
+    found = url_verdicts(spark, str(tmp_path)).orderBy("page_id").select("rule", "verdict", "canonical_rule")
+    assert list(map(tuple, found.collect())) == [expected for _, expected in cases]
 
 
 def test_wildcards_ties_and_default(spark):
