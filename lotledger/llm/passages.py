@@ -61,9 +61,13 @@ class Matching:
                 np.minimum(signature, np.minimum.reduce(own[at : at + _SHINGLES_PER_STEP] * orders), out=signature)
         return (signatures * multipliers(bands * rows, "band")).reshape(-1, bands, rows).sum(axis=2).view(np.int64)
 
+    def shingles(self, paragraph: bytes) -> np.ndarray:
+        """The hashes of a paragraph's different shingles."""
+        return distinct(shingle_hashes(word_hashes(paragraph.split()), self.shingle_words)).view(np.int64)
+
     def similar(self, paragraphs: Sequence[bytes]) -> np.ndarray:
         """The matrix that tells for any two paragraphs whether their exact Jaccard similarity is enough."""
-        sets = [distinct(shingle_hashes(word_hashes(text.split()), self.shingle_words)) for text in paragraphs]
+        sets = [self.shingles(text) for text in paragraphs]
         sizes = np.array([len(shingles) for shingles in sets])
         shingles = np.concatenate(sets)
         order = shingles.argsort()

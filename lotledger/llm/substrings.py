@@ -25,7 +25,7 @@ from lotledger.llm.hashing import among, distinct
 from lotledger.llm.passages import Matching, Passages, cut_words
 from lotledger.llm.tasks import annotate
 from lotledger.llm.tiles import assign_tiles, gather_tiles, spanning_roots
-from lotledger.operators.joins import lookup
+from lotledger.operators.joins import flag_match, lookup
 from lotledger.sources.scratch import materialize
 
 _SPANS = "array<struct<start: int, stop: int>>"
@@ -35,6 +35,13 @@ _REPORT = ("removed_words", "removed_spans")
 _BLOCK_PARAGRAPHS = 256
 _PARAGRAPH_BYTES = 2048
 
+# Beyond this many unsettled blocks in a band, counting their shingles is cheaper than their tiles.
+_CROWDED_BLOCKS = 4
+
+# The clique of a band's members that are known to be unlike one another.
+_UNLIKE = 0
+_ROUNDING = 1e-9
+
 
 def remove_repeats(
     docs: DataFrame, matching: Matching = Matching(), id_column: str = "doc_id", text_column: str = "text"
@@ -137,12 +144,52 @@ def _similar_paragraphs(paragraphs: DataFrame, matching: Matching) -> DataFrame:
     verified = materialize(verified.select("node", "root", "leader"), "leader-links")
 
     cliques = verified.groupBy("node").agg(F.max("leader")["node"].alias("clique"))
-    assigned = assign_tiles(followers.join(cliques, "node", "left"), ["band"], _BLOCK_PARAGRAPHS * _PARAGRAPH_BYTES)
+    contenders = _thin_crowds(followers.drop("copies", "leader").join(cliques, "node", "left"), texts, matching)
+    assigned = assign_tiles(contenders, ["band"], _BLOCK_PARAGRAPHS * _PARAGRAPH_BYTES)
     tiles = gather_tiles(assigned, texts, ["band"])
     forests = tiles.mapInArrow(partial(_link_tiles, matching=matching), "node long, root long")
     return verified.select("node", "root").union(forests)
 
 
+def _thin_crowds(members: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """Spare crowded bands the meetings that cannot give a link.
+
+    A stock passage puts many otherwise different paragraphs into one band. But a similarity of t
+    needs a share t of each paragraph's shingles in common, and a share 2t / (1 + t) of the shorter
+    one's. So a member whose `_common_shares` is under the first bound leaves the band, and those
+    under the second need not meet one another.
+    """
+    weights = members.groupBy("band", "clique").agg(F.sum("weight").alias("weight"))
+    settled = F.max(F.nvl2("clique", "weight", F.lit(0)))
+    bands = weights.groupBy("band").agg((F.sum("weight") - settled).alias("unsettled"))
+    is_crowded = F.col("unsettled") > _CROWDED_BLOCKS * _BLOCK_PARAGRAPHS * _PARAGRAPH_BYTES
+    crowded = materialize(bands.where(is_crowded).select("band"), "crowded-bands")
+    if crowded.isEmpty():
+        return members
+
+    members = flag_match(members, crowded, ["band"], "crowded")
+    holders = members.where("crowded").select("node", F.coalesce("clique", "node").alias("holder")).distinct()
+    holders = materialize(holders, "holders")
+    shares = _common_shares(narrow(texts, "node", holders).join(holders, "node"), matching)
+    share = F.when(F.col("crowded"), F.zeroifnull("share") + _ROUNDING).otherwise(1.0)
+    clique = F.when(share < 2 * matching.similarity / (1 + matching.similarity), _UNLIKE).otherwise(F.col("clique"))
+    contenders = members.join(shares, "node", "left").where(share >= matching.similarity)
+    return materialize(contenders.select("band", "node", "weight", clique.alias("clique")), "contenders")
+
+
+def _common_shares(paragraphs: DataFrame, matching: Matching) -> DataFrame:
+    """For each ``node`` that has any, the ``share`` of its shingles that a paragraph of another ``holder`` has too."""
+
+    def hashed(texts):
+        return [(matching.shingles(text),) for text in texts]
+
+    sets = materialize(annotate(paragraphs, F.col("text"), hashed, "shingles array<long>").drop("text"), "shingles")
+    shingles = sets.select("node", "holder", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("shingle").agg((F.min("holder") < F.max("holder")).alias("common")).where("common")
+    found = lookup(shingles, materialize(common.select("shingle"), "common-shingles"), ["shingle"], "left_semi")
+    return found.groupBy("node").agg((F.count("*") / F.max("size")).alias("share"))
+
+
 def _link_tiles(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
     """A spanning forest of the similar paragraphs of each tile."""
     for batch in batches:

@@ -20,7 +20,7 @@ def assign_tiles(members: DataFrame, bucket: Sequence[str], block_weight: int) -
     """List for each ``node`` its ``tiles``, so that two members of a bucket meet in one tile that owns the pair.
 
     ``members`` has the bucket columns, ``node``, ``weight`` and ``clique``. Members with the same
-    non-null clique are known to belong together and need not meet. A bucket's largest clique gets
+    non-null clique have nothing to learn from meeting one another. A bucket's largest clique gets
     blocks of its own that meet only the others, so a bucket with nothing else has no tile.
 
     An entry of ``tiles`` holds the bucket, the tile's blocks ``low`` and ``high``, and the node's

@@ -10,6 +10,7 @@ from lotledger.llm import substrings
 from lotledger.llm.frames import BROADCAST_SETTING
 from lotledger.llm.hashing import word_hashes
 from lotledger.llm.passages import Matching, cut_words
+from lotledger.llm.tiles import gather_tiles
 from lotledger.session import settings
 from tests.llm.corpus import documents, edited, prose, smallest_linked, with_clashing
 
@@ -77,6 +78,27 @@ def test_cuts_equal_brute_force(spark, monkeypatch, broadcast_keys, block):
     assert [removed[row] for row in rows[:17]] == [0, 0, 0, 0, 0, 0, 120, 149, 120, 0, 50, 50, 0, 0, 130, 130, 130]
 
 
+def test_a_stock_passage_does_not_make_its_paragraphs_meet_one_another(spark, monkeypatch):
+    def with_stock(seed, own_words):
+        return " ".join([prose(45, "stock"), *(f"w{seed}x{at}" for at in range(own_words))])
+
+    def counted(assigned, *others):
+        visits.append(assigned.selectExpr("explode(tiles)").count())
+        return gather_tiles(assigned, *others)
+
+    # Seven words of their own leave two paragraphs just unlike, and five just alike.
+    texts, visits = [with_stock(seed, 7 if seed % 2 else 30) for seed in range(600)], []
+    texts += [with_stock(600, 5), with_stock(601, 5), edited(texts[10], 47), edited(texts[11], 48)]
+    monkeypatch.setattr(substrings, "_BLOCK_PARAGRAPHS", 4)
+    monkeypatch.setattr(substrings, "gather_tiles", counted)
+    found = substrings.remove_repeats(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+
+    assert [row.text.split() for row in found] == remaining_words(list(enumerate(texts)))
+    assert [row.doc_id for row in found if row.removed_words] == [601, 602, 603]
+    bands, _ = Matching().banding
+    assert visits[0] < bands * len(texts)
+
+
 def test_no_documents(spark):
     assert substrings.remove_repeats(documents(spark, [])).collect() == []
 
