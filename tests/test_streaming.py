@@ -2,6 +2,8 @@
 
 import os
 import re
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -112,6 +114,30 @@ def test_a_late_small_batch_reads_a_small_part_of_the_history(spark, tmp_path, m
     assert 0 < rows_scanned(AppendTable(Target(spark, str(tmp_path)), history).read().where(conditions[key])) < 500
 
 
+def test_a_running_stream_takes_in_files_as_they_land(spark, tmp_path):
+    tables, source, target = hostile_tables(seed=3), tmp_path / "source", tmp_path / "target"
+    for table in set(TABLES) - {LEDGER}:
+        write_table(source / table.file_name, table, tables[table])
+    (source / LEDGER.file_name).mkdir()
+
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(interval="200 milliseconds")
+        running = pool.submit(streaming.stream_daily_account_totals, spark, str(source), str(target), pace)
+        try:
+            for part in range(2):
+                # The file is written elsewhere first, so that the stream never sees half of it.
+                write_table(tmp_path / "landing.parquet", LEDGER, tables[LEDGER][part::2])
+                (tmp_path / "landing.parquet").rename(source / LEDGER.file_name / f"{part}.parquet")
+                deadline = time.monotonic() + 180
+                while len(commits(target)) <= part and not running.done() and time.monotonic() < deadline:
+                    time.sleep(0.1)
+                assert not running.done(), running.exception()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_matches_definition(running.result(), "stream_daily_account_totals", source)
+
+
 def test_a_feed_with_the_wrong_columns_is_refused(spark, tmp_path):
     pq.write_table(pa.table({"gl_subpost_key": [1]}), tmp_path / LEDGER.file_name)
     with pytest.raises(SchemaError):
