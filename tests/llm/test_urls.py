@@ -57,7 +57,7 @@ def test_parts_and_longest_rule(spark):
 
 def test_no_spelling_slips_past_a_rule(spark):
     # All addresses and the password are made up.
-    hosts = ["example.org:443", "user:p@ss@example.org", "EXAMPLE.org.", "%65xample..org", "ｅxample.org", "exam\tple.org"]
+    hosts = ["example.org:443", "me:p@ss@example.org", "EXAMPLE.org.", "%65xample..org", "ｅxample.org", "exam\tple.org"]
     paths = ["//es/a", "/./es/a", "/en/../es/a", "/../es//a", "/%65s/a", "/x/%2e%2e/es/a", "\\es\\a", "/es/a "]
     urls = [f" https://{host}{path}" for host in hosts for path in paths]
     assert set(judged(spark, urls, URL_RULES)) == {("example.org", "/es/a", "example.org/es/", "block")}
