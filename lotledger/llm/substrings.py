@@ -35,8 +35,8 @@ _REPORT = ("removed_words", "removed_spans")
 _BLOCK_PARAGRAPHS = 256
 _PARAGRAPH_BYTES = 2048
 
-# Beyond this many unsettled blocks in a band, counting their shingles is cheaper than their tiles.
-_CROWDED_BLOCKS = 4
+# Up to this many unsettled blocks, a band's tiles are too few to be worth a count of its shingles.
+_CROWDED_BLOCKS = 16
 
 # The clique of a band's members that are known to be unlike one another.
 _UNLIKE = 0

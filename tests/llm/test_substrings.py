@@ -61,6 +61,7 @@ def corpus():
 @pytest.mark.parametrize("broadcast_keys, block", [(1000, 256), (0, 4)], ids=["small table", "large table"])
 def test_cuts_equal_brute_force(spark, monkeypatch, broadcast_keys, block):
     monkeypatch.setattr(substrings, "_BLOCK_PARAGRAPHS", block)
+    monkeypatch.setattr(substrings, "_CROWDED_BLOCKS", 4)
     rows = corpus()
     docs = with_clashing(documents(spark, rows), "id", "row", "marks", "rest", "removed_words", "_wanted_hash")
     with settings(spark, {BROADCAST_SETTING: broadcast_keys}):
@@ -90,6 +91,7 @@ def test_a_stock_passage_does_not_make_its_paragraphs_meet_one_another(spark, mo
     texts, visits = [with_stock(seed, 7 if seed % 2 else 30) for seed in range(600)], []
     texts += [with_stock(600, 5), with_stock(601, 5), edited(texts[10], 47), edited(texts[11], 48)]
     monkeypatch.setattr(substrings, "_BLOCK_PARAGRAPHS", 4)
+    monkeypatch.setattr(substrings, "_CROWDED_BLOCKS", 4)
     monkeypatch.setattr(substrings, "gather_tiles", counted)
     found = substrings.remove_repeats(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
 
