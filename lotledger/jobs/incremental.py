@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.dates import instant
@@ -36,12 +36,16 @@ class Load:
 
     def of(self, ledger: DataFrame) -> DataFrame:
         """The load's part of the ledger."""
-        entered = F.col("gl_interface_crtdt")
+        return ledger.where(self.covers(F.col("gl_interface_crtdt")))
+
+    def covers(self, entered: Column) -> Column:
+        """Whether a row with this entry time belongs to the load."""
+        covered = F.lit(True)
         if self.start is not None:
-            ledger = ledger.where(entered >= instant(self.start))
+            covered &= entered >= instant(self.start)
         if self.end is not None:
-            ledger = ledger.where(entered.isNull() | (entered < instant(self.end)))
-        return ledger
+            covered &= entered.isNull() | (entered < instant(self.end))
+        return covered
 
 
 WHOLE_LEDGER = Load()

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from lotledger.functions.codes import UNSPECIFIC
 from lotledger.functions.money import or_zero
 from lotledger.jobs.incremental import WHOLE_LEDGER, Load
 from lotledger.operators.groups import number_rows
-from lotledger.operators.joins import lookup, stack
+from lotledger.operators.joins import lookup_listed, stack
+from lotledger.operators.sieve import sift
 from lotledger.plans.ledger import ENTRY_AMOUNT, ENTRY_ID, ENTRY_KEY
 from lotledger.plans.matching import STANDARD_RULES, Rules
 from lotledger.plans.transactions import Reconciler
@@ -74,12 +76,17 @@ def transactions_star_load(
     loads: Sequence[Load] = (BEFORE_2016, WHOLE_LEDGER),
     rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
-    """`load_star` with the transactions of each load in turn, and return the `described_facts`."""
+    """`load_star` with the transactions of each load in turn, and return the `described_facts`.
+
+    A ledger line gives the same transactions in any load, so one that several loads cover is reconciled once.
+    """
     erp, star = open_extract(spark, source), Target(spark, target)
+    is_loaded = reduce(or_, (load.covers(F.col("gl_interface_crtdt")) for load in loads), F.lit(False))
     with scratch.scope(spark):
-        reconciler = Reconciler.of(erp, rules).stored()
+        reconciled = Reconciler.of(erp, rules).transactions(erp[LEDGER].where(is_loaded))
+        transactions = scratch.materialize(reconciled, "transactions", **scratch.DENSE)
         for load in loads:
-            load_star(star, reconciler.transactions(load.of(erp[LEDGER])))
+            load_star(star, transactions.where(load.covers(F.col("source_entry_datetime"))))
     return described_facts(star)
 
 
@@ -88,9 +95,9 @@ def load_star(star: Target, transactions: DataFrame) -> None:
 
     Of the rows with one natural id, that with the lowest ``gl_row_count`` becomes the fact. Members
     are stored before any fact names them, so a load can be repeated or rerun after a stop at any point.
+    The transactions are read more than once, so they should be stored.
     """
-    first = F.min_by(F.struct(*transactions.columns), or_zero("gl_row_count"))
-    facts = scratch.materialize(transactions.groupBy(ENTRY_ID).agg(first.alias("fact")).select("fact.*"), "facts")
+    facts = _one_per_id(transactions)
     new_members = scratch.materialize(_new_members(star, facts), "members")
 
     def extend(dimension: Dimension) -> DataFrame:
@@ -100,8 +107,10 @@ def load_star(star: Target, transactions: DataFrame) -> None:
 
     tables = concurrently(star.spark, (partial(extend, dimension) for dimension in DIMENSIONS))
     for dimension, members in zip(DIMENSIONS, tables, strict=True):
+        length = members.count()
         for key, column in dimension.roles.items():
-            facts = lookup(facts, members.toDF(key, column), [column]).fillna({key: UNKNOWN_KEY}).drop(column)
+            facts = lookup_listed(facts, members.toDF(key, column), column, length)
+            facts = facts.fillna({key: UNKNOWN_KEY}).drop(column)
     fact_table(star).merge(facts)
 
 
@@ -117,12 +126,23 @@ def described_facts(star: Target) -> DataFrame:
     columns = [ENTRY_ID, "type", "signed_amount"]
     for dimension in DIMENSIONS:
         members = dimension.table(star).read()
+        length = members.count()
         for key, column in dimension.roles.items():
-            facts = lookup(facts, members.toDF(key, column), [key])
+            facts = lookup_listed(facts, members.toDF(key, column), key, length)
             columns += [key, column]
     return facts.select(*columns)
 
 
+def _one_per_id(transactions: DataFrame) -> DataFrame:
+    """Each natural id's row with the lowest ``gl_row_count``. Most ids occur once, and their rows stay in place."""
+    rows = transactions.withColumn("_id_hash", F.xxhash64(ENTRY_ID))
+    repeated = scratch.materialize(rows.groupBy("_id_hash").count().where("count > 1"), "repeated-ids")
+    copies, single = sift(rows, repeated, ["_id_hash"])
+    first = F.min_by(F.struct(*transactions.columns), or_zero("gl_row_count"))
+    chosen = copies.groupBy(ENTRY_ID).agg(first.alias("fact")).select("fact.*")
+    return single.drop("_id_hash").unionByName(scratch.materialize(chosen, "facts", **scratch.DENSE))
+
+
 def _new_members(star: Target, facts: DataFrame) -> DataFrame:
     """``dimension``, ``member`` as text and ``key`` of all that the star lacks, the unknown members included."""
     named = (

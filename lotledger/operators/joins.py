@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# `lookup_listed` broadcasts a list of up to this many rows, and joins a longer one through a shuffle.
+BROADCAST_LIST_ROWS = 2_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join on same-named keys, in a form whose hot keys adaptive execution can split.
@@ -27,6 +30,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(twins), equal, how).drop(*twins.values())
 
 
+def lookup_listed(rows: DataFrame, listed: DataFrame, key: str, length: int) -> DataFrame:
+    """Left `lookup` of wide rows in a list of ``length`` keys with one short value each.
+
+    Spark stops broadcasting such a list long before it would cost as much as shuffling the rows.
+    """
+    if length > BROADCAST_LIST_ROWS:
+        return lookup(rows, listed, [key])
+    twins = _twins([key])
+    return rows.join(F.broadcast(listed.withColumnsRenamed(twins)), _pairwise(twins, "="), "left").drop(twins[key])
+
+
 def lookup_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """`lookup` where null equals null, as it does inside a struct."""
     packed = {"_keys": F.struct(*keys)}

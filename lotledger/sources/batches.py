@@ -18,7 +18,8 @@ from math import inf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.joins import join_null_safe
+from lotledger.operators.joins import join_null_safe, stack
+from lotledger.operators.sieve import candidates, sift
 from lotledger.sources import files
 from lotledger.sources.ranges import laid_out_by
 from lotledger.sources.target import Target, is_complete, write_completely
@@ -40,7 +41,7 @@ class AppendTable:
 
     def read(self, before: float = inf) -> DataFrame:
         """The table as of its last complete batch below ``before``. Later batches don't change these rows."""
-        return self._condensed(self._stored(self._spans(before))).where("_live").drop("_batch", "_live")
+        return self._current(self._spans(before)).where("_live").drop("_batch", "_live")
 
     def last_batch(self, before: float = inf) -> int:
         """The number of the last complete batch below ``before``, or -1 if there is none."""
@@ -51,9 +52,9 @@ class AppendTable:
         """Store the table as one snapshot. Don't call it while a stream has a batch of the table unfinished."""
         self._compact(self._spans())
 
-    def _condensed(self, stored: DataFrame) -> DataFrame:
-        """Stored rows without those that later ones have made redundant."""
-        return stored
+    def _current(self, spans: Sequence[range]) -> DataFrame:
+        """The rows of these folders without those that later ones have made redundant."""
+        return self._stored(spans)
 
     def _write(self, rows: DataFrame, batch: int | None) -> None:
         number = self.last_batch() + 1 if batch is None else batch
@@ -65,7 +66,7 @@ class AppendTable:
 
     def _compact(self, spans: Sequence[range]) -> None:
         if len(spans) > 1:
-            whole, rows = range(spans[0].start, spans[-1].stop), self._condensed(self._stored(spans))
+            whole, rows = range(spans[0].start, spans[-1].stop), self._current(spans)
             if whole.start == 0:
                 rows = rows.where("_live").withColumn("_batch", F.lit(0))
             write_completely(laid_out_by(rows, self.sorted_by) if self.sorted_by else rows, self._folder(whole))
@@ -112,10 +113,21 @@ class KeyedTable(AppendTable):
             changes = changes.unionByName(cleared, allowMissingColumns=True)
         self._write(changes, batch)
 
-    def _condensed(self, stored: DataFrame) -> DataFrame:
-        # An initial load or a snapshot replaces nothing, so only the later, smaller batches are aggregated.
-        newest = stored.where("_batch > 0").groupBy(*self.key).agg(F.max("_batch").alias("_newest"))
-        return join_null_safe(stored, newest, self.key, "left_anti", F.col("_batch") < F.col("_newest"))
+    def _current(self, spans: Sequence[range]) -> DataFrame:
+        # Nothing in the last folder is replaced, and the first folder replaces nothing.
+        last = self._stored(spans[-1:])
+        if len(spans) == 1:
+            return last
+        later = self._stored(spans[1:]).select(*self.key, "_batch")
+        newest = later.groupBy(*self.key).agg(F.max("_batch").alias("_newest"))
+
+        def kept(rows: DataFrame) -> DataFrame:
+            return join_null_safe(rows, newest, self.key, "left_anti", F.col("_batch") < F.col("_newest"))
+
+        # Keys alone settle most rows either way, so only the few that stay in doubt are shuffled whole.
+        at_stake, untouched = sift(self._stored(spans[:-1]), later, self.key)
+        in_doubt = candidates(at_stake, kept(at_stake.select(*self.key, "_batch")), self.key)
+        return stack([untouched, kept(in_doubt), last])
 
 
 class TotalsTable(AppendTable):
@@ -132,6 +144,9 @@ class TotalsTable(AppendTable):
     def _write(self, rows: DataFrame, batch: int | None) -> None:
         super()._write(self._condensed(rows), batch)
 
+    def _current(self, spans: Sequence[range]) -> DataFrame:
+        return self._condensed(self._stored(spans))
+
     def _condensed(self, stored: DataFrame) -> DataFrame:
         types = dict(stored.dtypes)
         totals = (aggregate(name).cast(types[name]).alias(name) for name, aggregate in self.figures.items())

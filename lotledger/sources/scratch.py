@@ -18,6 +18,9 @@ from lotledger.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Write options for tables of wide rows, which take far less room with them than with Spark's usual codec.
+DENSE = {"compression": "zstd"}
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -33,11 +36,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute the rows once, and return them as a scan in their own session or in the one given."""
     spark = spark or rows.sparkSession
     path = f"{new_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -44,7 +44,7 @@ class Target:
 
 def write_completely(rows: DataFrame, path: str, *folders: str, **options: str | int) -> None:
     """Write rows to a claimed path and then mark it, also on clusters that turn success markers off."""
-    rows.write.mode("overwrite").options(**options).parquet(path, partitionBy=list(folders) or None)
+    rows.write.mode("overwrite").options(**scratch.DENSE | options).parquet(path, partitionBy=list(folders) or None)
     files.touch(rows.sparkSession, f"{path}/_SUCCESS")
 
 

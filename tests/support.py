@@ -1,5 +1,6 @@
 """Helpers for comparing results."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -9,6 +10,9 @@ import pytest
 
 from lotledger.definitions import sql_definition
 
+# Plans as for large tables, fixed before they run: nothing is broadcast by size.
+STATIC_SHUFFLES = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}
+
 
 def run_sql(sql, folder):
     """The result of DuckDB SQL over the tables of an extract folder, as an Arrow table."""
@@ -75,3 +79,21 @@ def record_plans(spark, monkeypatch):
     monkeypatch.setattr(frame, "take", recorded_take)
     monkeypatch.setattr(writer, "parquet", recorded_parquet)
     return plans
+
+
+def shuffles_of(column, plans):
+    """How many shuffles in some plans carry a column whose name matches the pattern."""
+    steps = (step for plan in plans for step in plan.split("\n\n"))
+    return sum(bool(re.match(r"\s*\(\d+\) Exchange\b", step) and re.search(column, step)) for step in steps)
+
+
+def bytes_shuffled(rows):
+    """How many bytes, before compression, Spark shuffles to compute the rows. Needs `STATIC_SHUFFLES`."""
+    rows.collect()
+    total, steps = 0, [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange":
+            total += step.metrics().apply("dataSize").value()
+        steps += [step.children().apply(index) for index in range(step.children().size())]
+    return total

@@ -8,7 +8,7 @@ from lotledger.definitions import sql_definition
 from lotledger.jobs.star import DIMENSIONS, described_facts, fact_table, load_star
 from lotledger.plans.ledger import ENTRY_AMOUNT, ENTRY_ID
 from lotledger.sources.target import Target
-from tests.support import bag, run_sql
+from tests.support import bag, record_plans, run_sql
 
 VALUES = [column for dimension in DIMENSIONS for column in dimension.roles.values()]
 
@@ -47,3 +47,12 @@ def test_facts_show_their_members_and_keys_outlive_loads_and_stops(spark, hostil
     load_star(star, jobs.return_accounting_transactions(spark, hostile_extract))
     assert bag(described_facts(star)) == Counter(map(tuple, shown))
     assert {dimension.name: bag(dimension.table(star).read()) for dimension in DIMENSIONS} == members
+
+
+def test_overlapping_loads_reconcile_the_ledger_once(spark, hostile_extract, monkeypatch):
+    recorded, loaded = record_plans(spark, monkeypatch), []
+    monkeypatch.setattr("lotledger.jobs.star.load_star", lambda star, transactions: loaded.append(bag(transactions)))
+    monkeypatch.setattr("lotledger.jobs.star.described_facts", lambda star: None)
+    jobs.transactions_star_load(spark, hostile_extract)
+    assert loaded[0] and loaded[0] < loaded[1]
+    assert sum("gl_interface_ref3" in plan and "gl_interface_desc" in plan for plan in recorded) == 1
