@@ -12,6 +12,7 @@ from lotledger.functions.postings import is_credit_memo
 from lotledger.jobs.incremental import WHOLE_LEDGER, entry_keys, loaded_memo_lines, maintained_table, merge_load
 from lotledger.operators.compare import count_on_both_sides
 from lotledger.operators.joins import lookup, with_match
+from lotledger.operators.sieve import candidates
 from lotledger.plans.adjustments import is_credit
 from lotledger.plans.branches import INVENTORY
 from lotledger.plans.ledger import ENTRY_ID, ENTRY_KEY, POSTED_MEMO
@@ -62,7 +63,8 @@ def restate(
     """
     erp, table = open_extract(spark, source), maintained_table(Target(spark, target))
     memos = _open_at(erp, close).where(is_credit()).select(*MEMO).toDF(*POSTED_MEMO)
-    postings = lookup(erp[LEDGER].where(is_credit_memo()), memos, POSTED_MEMO, "left_semi")
+    postings = candidates(erp[LEDGER].where(is_credit_memo()), memos, POSTED_MEMO)
+    postings = lookup(postings, memos, POSTED_MEMO, "left_semi")
     postings = with_match(postings, loaded_memo_lines(Target(spark, target)).read(), LEDGER_LINE)
     changes = find_changes(behind_postings(erp, materialize(postings, "late-postings")), table.read(), rules)
     apply_changes(table, changes)
@@ -88,7 +90,7 @@ def apply_changes(table: KeyedTable, changes: DataFrame) -> None:
 
 def _of_postings(transactions: DataFrame, keys: DataFrame) -> DataFrame:
     """The transactions of some memo postings. Inventory, most of the table, is skipped in the scan."""
-    return with_match(transactions.where(F.col("type") != INVENTORY), keys, ENTRY_KEY)
+    return with_match(candidates(transactions.where(F.col("type") != INVENTORY), keys, ENTRY_KEY), keys, ENTRY_KEY)
 
 
 def _open_at(erp: Extract, close: datetime) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.dates import instant
 from lotledger.operators.joins import stack, with_match
+from lotledger.operators.sieve import candidates
 from lotledger.plans.ledger import memo_postings, stock_postings
 from lotledger.sources.extract import Extract
 from lotledger.sources.schemas import (
@@ -37,14 +38,14 @@ def returns_after(erp: Extract, cutoff: datetime) -> Extract:
 
 
 def behind_postings(erp: Extract, ledger: DataFrame) -> Extract:
-    """The extract with these ledger rows and only the documents needed to reconcile them.
+    """The extract with these ledger rows and little more than the documents needed to reconcile them.
 
-    The rows reconcile exactly as in the whole extract. For a small set of rows, Spark broadcasts
-    their keys, and the large tables are filtered as they are read instead of being shuffled.
+    The rows reconcile exactly as in the whole extract, to which a document that none of them names
+    makes no difference. The large tables are therefore only sifted as they are read, and not shuffled.
     """
     erp.open(*TABLES)
-    credited = with_match(erp[RETURN_LINES], memo_postings(ledger).toDF(*SETTLING_MEMO), SETTLING_MEMO)
-    restocked = erp[RETURN_LINES].join(stock_postings(ledger).distinct(), list(RETURN_LINE), "left_semi")
+    credited = candidates(erp[RETURN_LINES], memo_postings(ledger).toDF(*SETTLING_MEMO), SETTLING_MEMO)
+    restocked = candidates(erp[RETURN_LINES], stock_postings(ledger), RETURN_LINE)
     lines = materialize(stack([credited, restocked]).distinct(), "posted-lines")
     pointers = lines.withColumn("in_brnch_key", F.col("so_brnch_key"))
     links = {
@@ -55,5 +56,5 @@ def behind_postings(erp: Extract, ledger: DataFrame) -> Extract:
         ORDER_HEADERS: ORDER,
         ORDER_LINES: ORDER,
     }
-    documents = {table: with_match(erp[table], pointers, key) for table, key in links.items()}
+    documents = {table: candidates(erp[table], pointers, key) for table, key in links.items()}
     return erp.replacing({LEDGER: ledger, RETURN_LINES: lines, **documents})
