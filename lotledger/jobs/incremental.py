@@ -68,7 +68,7 @@ def transactions_incremental_merge(
     """
     erp, tables = open_extract(spark, source), Target(spark, target)
     with scratch.scope(spark):
-        reconciler = Reconciler.of(erp, rules).stored()
+        reconciler = Reconciler.of(erp, rules).stored(by_key=False)
         for load in loads:
             _merge(tables, reconciler, load.of(erp[LEDGER]))
     return maintained_table(tables).read()

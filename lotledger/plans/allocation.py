@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.money import CENTS
 from lotledger.operators.allocation import allocate, spread
-from lotledger.operators.groups import Groups, per_group
+from lotledger.operators.groups import Groups, HotGroups, per_group
 from lotledger.plans.credit_lines import CREDIT_GROUP, CREDIT_LINE_COLUMNS, CREDIT_ORDER, credit_lines
 from lotledger.sources.extract import Extract, Source, open_extract
+from lotledger.sources.schemas import MEMO, number_first
+
+# What is spread, the weight that it is spread by, and the order that decides who takes the leftover.
+_SHARING = ("adjustment", "so_rtdtl_crmoamt", CREDIT_ORDER)
 
 
 def allocate_adjustment(spark: SparkSession, source: Source) -> DataFrame:
@@ -56,11 +60,25 @@ def with_shares(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
     This leaves out the numbering, so a hot group is never sorted.
     """
-    shared = allocate(lines, CREDIT_GROUP, "adjustment", "so_rtdtl_crmoamt", CREDIT_ORDER)
-    share = F.col("balanced_share").alias("rounded_allocated_adjustment")
-    return shared.select(*CREDIT_LINE_COLUMNS, *carry, share, "return_count")
+    return _allocated(allocate(lines, number_first(CREDIT_GROUP), *_SHARING), carry)
+
+
+def per_allocated_memo(lines: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``summarise(with_shares(lines))`` for a summary memo by memo. An ordinary memo takes one shuffle for both."""
+
+    def calculate(rows: DataFrame, memos: Groups) -> DataFrame:
+        if isinstance(memos, HotGroups):
+            return summarise(with_shares(rows))
+        return summarise(_allocated(spread(rows.repartition(*MEMO), Groups(number_first(CREDIT_GROUP)), *_SHARING)))
+
+    return per_group(lines, MEMO, calculate)
 
 
 def net_credit() -> Column:
     """What an allocated line is worth after its adjustment; null if it has no credit."""
     return F.col("so_rtdtl_crmoamt") + F.col("rounded_allocated_adjustment")
+
+
+def _allocated(shared: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    share = F.col("balanced_share").alias("rounded_allocated_adjustment")
+    return shared.select(*CREDIT_LINE_COLUMNS, *carry, share, "return_count")

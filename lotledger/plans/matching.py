@@ -11,19 +11,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.money import CENTS, exceeds_tolerance, to_cents
 from lotledger.operators.groups import number_rows
-from lotledger.operators.joins import lookup, lookup_null_safe, stack
+from lotledger.operators.joins import lookup, stack
 from lotledger.operators.repeat import repeat_rows
-from lotledger.plans.allocation import allocated_lines, net_credit
-from lotledger.plans.credit_lines import MEMO_QUANTITIES
+from lotledger.operators.sieve import candidates
+from lotledger.plans.allocation import net_credit, per_allocated_memo, with_shares
+from lotledger.plans.credit_lines import MEMO_QUANTITIES, credit_lines
 from lotledger.plans.ledger import ENTRY_AMOUNT, amount_fields, entry_id, memo_postings
 from lotledger.sources.extract import Extract, Source, open_extract
 from lotledger.sources.ranges import near_keys, store_by_key
-from lotledger.sources.schemas import LEDGER, MEMO, MEMO_ACCOUNT
+from lotledger.sources.schemas import LEDGER, MEMO, MEMO_ACCOUNT, number_first
 from lotledger.sources.scratch import materialize
 
 # What a posting shows of a credit line, and the order of a posting's lines up to the largest.
@@ -57,7 +58,7 @@ class MemoCredits:
     """What the returns say that each credit memo should have booked.
 
     lines: the allocated credit lines, with their ``net_credit``.
-    summaries: those lines in parts that `_summed` adds up to one row per memo and account.
+    summaries: one row per memo, with its ``return_count`` and the totals of each of its ``accounts``.
     """
 
     lines: DataFrame
@@ -66,31 +67,36 @@ class MemoCredits:
     @classmethod
     def of(cls, erp: Extract, itemized: bool = False) -> MemoCredits:
         """Allocate and summarise an extract."""
-        return cls.from_lines(allocated_lines(erp), itemized)
+        return cls.allocate(credit_lines(erp), itemized)
+
+    @classmethod
+    def allocate(cls, lines: DataFrame, itemized: bool = False) -> MemoCredits:
+        """Allocate and summarise stored credit lines."""
+        credits = cls.from_lines(with_shares(lines), itemized)
+        return credits if itemized else cls(credits.lines, per_allocated_memo(lines, _summarised))
 
     @classmethod
     def from_lines(cls, lines: DataFrame, itemized: bool = False) -> MemoCredits:
         """Summarise allocated lines. ``itemized`` stores them first, as `matched_rows` needs."""
-        lines = (materialize(lines, "allocation") if itemized else lines).withColumn("net_credit", net_credit())
-        summaries = lines.select(
-            *MEMO_ACCOUNT,
-            "return_count",
-            F.lit(1).alias("line_count"),
-            F.col("net_credit").alias("account_credit"),
-            F.struct(*LINE_ORDER, *MEMO_QUANTITIES.values()).alias("largest"),
-        )
-        return cls(lines, summaries)
-
-    def stored(self, itemized: bool) -> MemoCredits:
-        """The same credits summed once and laid out by memo number, for use with several ledger loads."""
+        lines = materialize(lines, "allocation") if itemized else lines
+        return cls(lines.withColumn("net_credit", net_credit()), _summarised(lines))
+
+    def stored(self, itemized: bool, by_key: bool = True) -> MemoCredits:
+        """The same credits summed once, for use with several ledger loads. ``by_key`` lays them out by memo number."""
+        if not by_key:
+            return MemoCredits(self.lines, materialize(self.summaries, "memo-accounts"))
         lines = store_by_key(self.lines, "ar_dbcrm_key", "allocation") if itemized else self.lines
-        return MemoCredits(lines, store_by_key(_summed(self.summaries), "ar_dbcrm_key", "memo-accounts"))
+        return MemoCredits(lines, store_by_key(self.summaries, "ar_dbcrm_key", "memo-accounts"))
 
     def near(self, postings: DataFrame) -> MemoCredits:
-        """The part of `stored` credits that can hold the memos of these postings."""
+        """The part of credits `stored` by key that can hold the memos of these postings."""
         is_near = near_keys(postings, "ar_dbcrm_key")
         return MemoCredits(self.lines.where(is_near), self.summaries.where(is_near))
 
+    def sifted(self, postings: DataFrame) -> MemoCredits:
+        """The credits of these postings' memos, and of few others."""
+        return MemoCredits(candidates(self.lines, postings, MEMO), candidates(self.summaries, postings, MEMO))
+
 
 def match_gl_to_returns(spark: SparkSession, source: Source) -> DataFrame:
     """Every posting of a return's credit memo, once per credit line it matches or once unmatched."""
@@ -113,12 +119,10 @@ def assess(postings: DataFrame, credits: MemoCredits, rules: Rules = STANDARD_RU
 
     Adds ``copies``, ``matched``, the ``largest`` credit line, ``fails`` and the `VARIANCE_FIGURES`.
     """
-    # An account that is only posted to gets a row too, and learns of its memo from the memo's other
-    # accounts. That window holds one row per account, however many lines and postings the memo has.
-    accounts = _summed(stack([credits.summaries, postings.select(*MEMO_ACCOUNT)]))
-    accounts = accounts.withColumn("return_count", F.max("return_count").over(Window.partitionBy(*MEMO)))
     lines = postings.groupBy(*postings.columns).agg(F.count("*").alias("repeats"))
-    lines = lookup_null_safe(lines, accounts.where("return_count IS NOT NULL"), MEMO_ACCOUNT, "inner")
+    own = F.get(F.filter("accounts", lambda account: account["gl_acct_key"].eqNullSafe(F.col("gl_acct_key"))), 0)
+    lines = lookup(lines, credits.summaries, MEMO, "inner").withColumn("account", own)
+    lines = lines.select(*postings.columns, "repeats", "return_count", "account.totals.*")
 
     repeats = F.col("repeats") if rules.count_repeats else F.lit(1)
     returns = F.col("return_count") if rules.copy_per_return else F.lit(1)
@@ -161,7 +165,7 @@ def matched_rows(assessed: DataFrame, credits: MemoCredits) -> DataFrame:
     Credit lines are ranked once per memo and account. The copies of a line follow one another, so
     the number of every match can be calculated, and the matches themselves are never sorted.
     """
-    ranked = number_rows(credits.lines, MEMO_ACCOUNT, LINE_ORDER, "place")
+    ranked = number_rows(credits.lines, number_first(MEMO_ACCOUNT), LINE_ORDER, "place")
     rows = lookup(repeat_rows(assessed.where("matched"), "copies", "copy"), ranked, MEMO_ACCOUNT, "inner")
     return rows.withColumn("gl_row_count", (F.col("place") - 1) * F.col("copies") + F.col("copy"))
 
@@ -185,10 +189,15 @@ def match_listing(ledger: DataFrame, credits: MemoCredits, rules: Rules = STANDA
     )
 
 
-def _summed(summaries: DataFrame) -> DataFrame:
-    return summaries.groupBy(*MEMO_ACCOUNT).agg(
-        F.max("return_count").alias("return_count"),
-        F.sum("line_count").alias("line_count"),
-        F.sum("account_credit").cast(CENTS).alias("account_credit"),
-        F.max("largest").alias("largest"),
+def _summarised(lines: DataFrame) -> DataFrame:
+    """Allocated lines as one row per memo. It holds one entry per account, however many lines the memo has."""
+    totals = F.struct(
+        F.count("*").alias("line_count"),
+        F.sum("net_credit").cast(CENTS).alias("account_credit"),
+        F.max(F.struct(*LINE_ORDER, *MEMO_QUANTITIES.values())).alias("largest"),
     )
+    returns = F.max("return_count").alias("return_count")
+    accounts = lines.withColumn("net_credit", net_credit()).groupBy(*number_first(MEMO), "gl_acct_key")
+    memos = accounts.agg(returns, totals.alias("totals")).groupBy(*number_first(MEMO))
+    memos = memos.agg(returns, F.collect_list(F.struct("gl_acct_key", "totals")).alias("accounts"))
+    return memos.withColumn("accounts", F.sort_array("accounts")).where("return_count IS NOT NULL")

@@ -12,7 +12,7 @@ from lotledger.functions.codes import NO_UNIT, UNSPECIFIC
 from lotledger.functions.money import AMOUNT
 from lotledger.functions.postings import booked_amount, is_credit_memo, is_stock_movement
 from lotledger.operators.joins import lookup, stack
-from lotledger.plans.allocation import with_shares
+from lotledger.operators.sieve import candidates
 from lotledger.plans.branches import (
     INVENTORY,
     UNMATCHED,
@@ -38,7 +38,7 @@ from lotledger.session import concurrently
 from lotledger.sources.extract import Extract
 from lotledger.sources.ranges import near_keys, store_by_key
 from lotledger.sources.schemas import RETURN_LINES, TABLES
-from lotledger.sources.scratch import materialize
+from lotledger.sources.scratch import DENSE, materialize
 
 # The published columns in their order, each with the value that stands for null, if there is one.
 TRANSACTION_COLUMNS = {
@@ -111,6 +111,7 @@ class Reconciler:
     return_lines: DataFrame
     codes: DataFrame
     rules: Rules
+    for_loads: bool = False
     by_key: bool = False
 
     @classmethod
@@ -121,27 +122,33 @@ class Reconciler:
         steps = [lambda: materialize(reported_lines(erp), "return-lines"), lambda: materialize(settling, "details")]
         lines, details = concurrently(settling.sparkSession, steps)
         as_stored = lines.withColumnsRenamed({shown: name for name, shown in (LINE_NAMES | _OWN_NAMES).items()})
-        allocated = with_shares(materialize(paired(erp, as_stored, details), "credit-lines"))
-        return cls(MemoCredits.from_lines(allocated, rules.include_passing), lines, erp.codes, rules)
+        credit_lines = materialize(paired(erp, as_stored, details), "credit-lines", **DENSE)
+        return cls(MemoCredits.allocate(credit_lines, rules.include_passing), lines, erp.codes, rules)
 
-    def stored(self) -> Reconciler:
-        """The same reconciler laid out by key, so that a set of ledger rows reads only its part of it."""
+    def stored(self, by_key: bool = True) -> Reconciler:
+        """The same reconciler for several sets of ledger rows, each of which shuffles only its part of it.
+
+        Laid out ``by_key``, a set also reads only its part. That sort pays for many small sets, not for a few.
+        """
+        lines = self.return_lines
         steps = [
-            lambda: self.credits.stored(self.rules.include_passing),
-            lambda: store_by_key(self.return_lines, "so_rthdr_key", "return-lines"),
+            lambda: self.credits.stored(self.rules.include_passing, by_key),
+            lambda: store_by_key(lines, "so_rthdr_key", "return-lines") if by_key else lines,
         ]
-        credits, lines = concurrently(self.return_lines.sparkSession, steps)
-        return replace(self, credits=credits, return_lines=lines, by_key=True)
+        credits, stored_lines = concurrently(lines.sparkSession, steps)
+        return replace(self, credits=credits, return_lines=stored_lines, for_loads=True, by_key=by_key)
 
     def transactions(self, ledger: DataFrame, row_number_type: str = "int") -> DataFrame:
         """The transactions of these ledger rows, which must include all copies of their lines."""
         ledger = ledger.where(has_amount())
         postings = memo_postings(ledger, *amount_fields())
-        assessed = assess(postings, self.credits.near(postings) if self.by_key else self.credits, self.rules)
+        credits = self.credits.near(postings) if self.by_key else self.credits
+        assessed = assess(postings, credits.sifted(postings) if self.for_loads else credits, self.rules)
         if not self.rules.include_passing:
             assessed = assessed.where("fails OR NOT matched")
         # The test ran on keys and amounts alone; the wide columns join once, one row to one row.
-        assessed = materialize(assessed.join(memo_entries(ledger, assessed.columns), list(ENTRY_KEY)), "postings")
+        entries = memo_entries(ledger, assessed.columns)
+        assessed = materialize(assessed.join(entries, list(ENTRY_KEY)), "postings", **DENSE)
 
         with_line = [inventory_rows(ledger, self.rules), variance_rows(assessed)]
         without_line = [as_whole_posting(unmatched_rows(assessed), UNMATCHED)]
@@ -152,6 +159,8 @@ class Reconciler:
         lines = self.return_lines
         if self.by_key:
             lines = lines.where(near_keys(stack(with_line), "so_rthdr_key"))
+        if self.for_loads:
+            lines = candidates(lines, stack(with_line), ["gl_cmp_key", "in_brnch_key", "so_rthdr_key"])
         return assemble(with_line, without_line, lines, self.codes, row_number_type)
 
 

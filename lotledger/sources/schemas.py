@@ -37,6 +37,11 @@ _TYPES = {
 }
 
 
+def number_first(key: tuple[str, ...]) -> tuple[str, ...]:
+    """A key with company and branch last. Spark sorts fastest by a first column that tells most rows apart."""
+    return (*key[2:], *key[:2])
+
+
 class SchemaError(ValueError):
     """A source table lacks a declared column, or has a type or value that the column cannot take."""
 
