@@ -49,9 +49,9 @@ def stream_return_accounting_transactions(
         reconciler = Reconciler.of(stream.erp, rules).stored()
 
         def reconcile(lines: DataFrame, batch: int) -> None:
-            table.append(reconciler.transactions(scratch.materialize(lines, "new-lines")), batch)
+            table.append(reconciler.transactions(lines), batch)
 
-        stream.run_once_per_key(relevant, LEDGER_LINE, reconcile)
+        stream.run_once_per_key(relevant, LEDGER_LINE, reconcile, wide=True)
     return table.read()
 
 

@@ -7,7 +7,10 @@ from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lotledger.operators.joins import stack
+from lotledger.operators.sieve import sift
 from lotledger.session import concurrently
 from lotledger.sources import catalog, files, scratch
 from lotledger.sources.batches import AppendTable
@@ -68,17 +71,18 @@ class Stream:
         rows = self.spark.readStream.schema(backlog.schema).options(**self._options(backlog)).parquet(path)
         return needed(conform(rows, table))
 
-    def run(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+    def run(self, rows: DataFrame, handle: Callable[[DataFrame, int], None], keep_repeats: bool = False) -> None:
         """Call a batch job on each batch of rows, from this job's checkpoint and for as long as the pace says.
 
         After a stop, the job is called again with the same rows and number. The batch is stored
-        first, without its repeated rows, so the job can read it several times. They are dropped by
-        partial aggregation, so even a flood of copies never meets in one task.
+        first, so the job can read it several times. Unless they are to be kept, its repeated rows are
+        dropped by partial aggregation, so even a flood of copies never meets in one task.
         """
 
         def on_batch(batch: DataFrame, number: int) -> None:
             with scratch.scope(self.spark):
-                handle(scratch.materialize(batch.distinct(), "batch", self.spark), number)
+                batch = batch if keep_repeats else batch.distinct()
+                handle(scratch.materialize(batch, "batch", self.spark, **scratch.DENSE), number)
 
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
         writer = rows.writeStream.option("checkpointLocation", self.target.claim(f"{self.name}.checkpoint"))
@@ -88,21 +92,29 @@ class Stream:
         finally:
             query.stop()
 
-    def run_once_per_key(self, rows: DataFrame, key: Sequence[str], handle: Callable[[DataFrame, int], None]) -> None:
+    def run_once_per_key(
+        self, rows: DataFrame, key: Sequence[str], handle: Callable[[DataFrame, int], None], wide: bool = False
+    ) -> None:
         """`run` without the rows whose key an earlier batch had, however long ago. Rows without a key all pass.
 
         The keys taken are kept in a table sorted by their first part, of which a batch reads only
-        the ranges that it touches.
+        the ranges that it touches. Repeats among ``wide`` rows are looked for by key, so that only
+        the rows of repeated keys are shuffled.
         """
         taken = AppendTable(self.target, f"{self.name}.keys", sorted_by=key[0])
 
         def on_new_rows(batch: DataFrame, number: int) -> None:
+            earlier = None
             if taken.last_batch(before=number) >= 0:
-                batch = batch.join(taken.read(before=number).where(near_keys(batch, key[0])), list(key), "left_anti")
+                earlier = taken.read(before=number).where(near_keys(batch, key[0]))
+            if wide:
+                batch = _without_repeats(batch, key, earlier)
+            elif earlier is not None:
+                batch = batch.join(earlier, list(key), "left_anti")
             steps = [lambda: handle(batch, number), lambda: taken.append(batch.select(*key).dropna(), number)]
             concurrently(self.spark, steps)
 
-        self.run(rows, on_new_rows)
+        self.run(rows, on_new_rows, keep_repeats=wide)
 
     def _replayed(self, rows: DataFrame, table: SourceTable, path: str) -> DataFrame:
         if self.pace.interval:
@@ -118,3 +130,15 @@ class Stream:
         share = min(ceil(len(backlog.inputFiles()) / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
         # Spark would otherwise skip a file that is dated a week before the newest one it has seen.
         return {"maxFilesPerTrigger": self.pace.files_per_batch or share or MAX_FILES_PER_BATCH, "maxFileAge": "36500d"}
+
+
+def _without_repeats(batch: DataFrame, key: Sequence[str], earlier: DataFrame | None) -> DataFrame:
+    """The distinct rows of a stored batch whose key is not an ``earlier`` one, in a form that is cheap to reread."""
+    keys = batch.select(*key, F.lit(False).alias("_taken"))
+    if earlier is not None:
+        keys = stack([keys, earlier.withColumn("_taken", F.lit(True))])
+    counted = keys.groupBy(*key).agg(F.count("*").alias("_rows"), F.max("_taken").alias("_taken"))
+    repeated = scratch.materialize(counted.where("_rows > 1"), "repeated-keys")
+    copies, single = sift(batch, repeated, key)
+    new = copies.distinct().join(repeated.where("_taken"), list(key), "left_anti")
+    return single.unionByName(scratch.materialize(new, "new-rows"))

@@ -19,7 +19,7 @@ from lotledger.sources.target import Target
 from lotledger.streaming import returns, runner
 from lotledger.streaming.runner import Pace
 from tests.extracts import Business, hostile_tables, write_table
-from tests.support import assert_matches_definition, bag, record_plans, rows_scanned
+from tests.support import assert_matches_definition, bag, record_plans, rows_scanned, shuffles_of
 
 # The tables that each stream follows; it takes all others as they stand.
 FEEDS = {
@@ -142,3 +142,11 @@ def test_a_feed_with_the_wrong_columns_is_refused(spark, tmp_path):
     pq.write_table(pa.table({"gl_subpost_key": [1]}), tmp_path / LEDGER.file_name)
     with pytest.raises(SchemaError):
         streaming.stream_daily_account_totals(spark, str(tmp_path))
+
+
+def test_wide_rows_are_taken_once_without_shuffling_the_whole_batch(spark, hostile_extract, monkeypatch):
+    recorded, name = record_plans(spark, monkeypatch), "stream_return_accounting_transactions"
+    transactions = getattr(streaming, name)(spark, hostile_extract, pace=Pace(files_per_batch=3))
+    assert_matches_definition(transactions, name, hostile_extract)
+    batches = [plan for plan in recorded if "Scan ExistingRDD" in plan]
+    assert batches and shuffles_of("gl_interface_desc", batches) == 0
