@@ -61,7 +61,7 @@ def _transactions(erp: Extract, run: Target, rules: Rules) -> DataFrame:
     ledger = erp[LEDGER].where(has_amount())
     entries = memo_entries(ledger, matches.columns).withColumn(ENTRY_ID, entry_id())
     reported = scratch.materialize(lookup(stack(branches), entries, [ENTRY_ID], "inner"), "postings")
-    without_line = reported.where("so_rtdtl_key IS NULL")
+    without_line = reported.where(F.col("so_rtdtl_key").isNull() & F.col("type").isin(UNMATCHED, VARIANCE))
     return assemble([inventory_rows(ledger, rules), reported], [without_line], reported_lines(erp), erp.codes)
 
 

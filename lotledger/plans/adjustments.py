@@ -18,6 +18,7 @@ from lotledger.sources.schemas import (
     MEMO_DETAILS,
     MEMO_PRODUCT,
     SETTLING_DETAIL,
+    number_first,
 )
 
 # The memo type of a credit, and the kind of adjustment that the reconciliation spreads.
@@ -89,7 +90,7 @@ def adjusted_details(erp: Extract) -> DataFrame:
     # A detail has one row, so it can ride along in the shuffle that totals its adjustments.
     own = (F.first(name, ignorenulls=True).alias(name) for name in details.columns if name not in MEMO_DETAIL)
     both = stack([details, amounts.withColumnRenamed("so_brnch_key", "in_brnch_key")])
-    return both.groupBy(*MEMO_DETAIL).agg(*own, adjustment_total()).where(is_credit())
+    return both.groupBy(*number_first(MEMO_DETAIL)).agg(*own, adjustment_total()).where(is_credit())
 
 
 def _spread_adjustments(erp: Extract) -> DataFrame:

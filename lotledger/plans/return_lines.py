@@ -9,8 +9,8 @@ from lotledger.functions.codes import stock_unit
 from lotledger.operators.joins import flag_match, lookup
 from lotledger.sources.extract import Extract, Source, open_extract
 from lotledger.sources.schemas import (
-    BRANCH,
     MEMO,
+    ORDER,
     ORDER_HEADERS,
     ORDER_LINE,
     ORDER_LINES,
@@ -19,6 +19,7 @@ from lotledger.sources.schemas import (
     RETURN_LINE,
     RETURN_LINES,
     SITES,
+    number_first,
 )
 
 LINE_TABLES = (RETURN_LINES, RETURN_HEADERS, ORDER_LINES, ORDER_HEADERS, SITES)
@@ -74,18 +75,23 @@ def describe_lines(erp: Extract, *extra: str) -> DataFrame:
 def with_order_and_customers(erp: Extract, rows: DataFrame) -> DataFrame:
     """Add the `ORDER_ATTRIBUTES`, `CUSTOMER_ROLES` and ``has_header`` to rows that name a return and an order line.
 
-    Far more is ordered than comes back, so the rows go to each order table, which is shuffled once.
+    The rows are wide, so returns and orders get their customers first and then take one join each.
+    Far more is ordered than comes back, so only the orders that the rows name are completed.
     """
     headers = erp.once(RETURN_HEADERS, "ar_bill_key").withColumn("has_header", F.lit(True))
-    rows = lookup(rows, _with_site_customer(erp, headers, "BILL", "ar_bill_key", "billing_customer_code"), RETURN)
-    rows = lookup(rows, erp[ORDER_LINES].withColumn("sales_order_detail_sequence", F.col("so_dtl_key")), ORDER_LINE)
+    headers = _with_site_customer(erp, headers, "BILL", "ar_bill_key", "billing_customer_code")
+    # An order has few lines however much of it comes back, so both joins share one shuffle of the order lines.
+    order = list(number_first(ORDER))
+    ordered = erp[ORDER_LINES].join(rows.select(*order).distinct(), order, "left_semi")
     # An order counts only through one of its lines.
-    rows = rows.withColumn("found_order", F.when(F.col("sales_order_detail_sequence").isNotNull(), F.col("so_hdr_key")))
-    orders = erp[ORDER_HEADERS].selectExpr(
-        *BRANCH, "so_hdr_key AS found_order", "so_hdr_key AS sales_order_number", "en_cust_key AS ordering_customer_id"
-    )
-    rows = lookup(rows, orders, [*BRANCH, "found_order"]).drop("found_order")
-    return _with_site_customer(erp, rows, "SHIP", "ar_ship_key", "receiving_customer_id")
+    orders = erp[ORDER_HEADERS].selectExpr(*order, "true AS has_order", "en_cust_key AS ordering_customer_id")
+    ordered = ordered.join(orders, order, "left").fillna({"has_order": False})
+    ordered = _with_site_customer(erp, ordered, "SHIP", "ar_ship_key", "receiving_customer_id")
+    numbers = {
+        "sales_order_detail_sequence": F.when(F.col("has_order").isNotNull(), F.col("so_dtl_key")),
+        "sales_order_number": F.when(F.col("has_order"), F.col("so_hdr_key")),
+    }
+    return lookup(lookup(rows, headers, RETURN), ordered, ORDER_LINE).withColumns(numbers).drop("has_order")
 
 
 def with_return_header(erp: Extract, rows: DataFrame, *columns: str) -> DataFrame:

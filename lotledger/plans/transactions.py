@@ -37,7 +37,7 @@ from lotledger.plans.return_lines import LINE_NAMES, describe_lines
 from lotledger.session import concurrently
 from lotledger.sources.extract import Extract
 from lotledger.sources.ranges import near_keys, store_by_key
-from lotledger.sources.schemas import RETURN_LINES, TABLES
+from lotledger.sources.schemas import TABLES
 from lotledger.sources.scratch import DENSE, materialize
 
 # The published columns in their order, each with the value that stands for null, if there is one.
@@ -118,10 +118,9 @@ class Reconciler:
     def of(cls, erp: Extract, rules: Rules = STANDARD_RULES) -> Reconciler:
         """Prepare the returns side of an extract, after checking all its tables."""
         erp.open(*TABLES)
-        settling = settling_details(listed_details(erp), credit_headers(erp), erp[RETURN_LINES])
-        steps = [lambda: materialize(reported_lines(erp), "return-lines"), lambda: materialize(settling, "details")]
-        lines, details = concurrently(settling.sparkSession, steps)
+        lines = materialize(reported_lines(erp), "return-lines", **DENSE)
         as_stored = lines.withColumnsRenamed({shown: name for name, shown in (LINE_NAMES | _OWN_NAMES).items()})
+        details = materialize(settling_details(listed_details(erp), credit_headers(erp), as_stored), "details")
         credit_lines = materialize(paired(erp, as_stored, details), "credit-lines", **DENSE)
         return cls(MemoCredits.allocate(credit_lines, rules.include_passing), lines, erp.codes, rules)
 
@@ -153,9 +152,8 @@ class Reconciler:
         with_line = [inventory_rows(ledger, self.rules), variance_rows(assessed)]
         without_line = [as_whole_posting(unmatched_rows(assessed), UNMATCHED)]
         if self.rules.include_passing:
-            passing = materialize(passing_rows(assessed.drop("largest"), self.credits), "passing")
-            with_line.append(passing)
-            without_line.append(passing.where("so_rtdtl_key IS NULL"))
+            passing = passing_rows(assessed.drop("largest"), self.credits)
+            with_line.append(materialize(passing, "passing", **DENSE) if self.for_loads else passing)
         lines = self.return_lines
         if self.by_key:
             lines = lines.where(near_keys(stack(with_line), "so_rthdr_key"))
@@ -202,7 +200,8 @@ def assemble(
 ) -> DataFrame:
     """Put the rows of all types together as the published columns.
 
-    A row of ``with_line`` is kept only if it names one of the `reported_lines`, which then describes it.
+    A row of ``with_line`` is kept only if it names one of the `reported_lines`, which then describes it,
+    or if it is a passing posting's part for a product that no line returns.
     """
     rows = with_code_names(stack([_described(stack(with_line), return_lines), *without_line]), codes)
     defaults = {name: value for name, value in TRANSACTION_COLUMNS.items() if value is not None}
@@ -219,7 +218,9 @@ def _described(rows: DataFrame, return_lines: DataFrame) -> DataFrame:
     """Stock shows its line's own product and unrounded credit; a failed posting doesn't show a reason."""
     is_inventory = F.col("type") == INVENTORY
     line_key = ["gl_cmp_key", "in_brnch_key", "so_rthdr_key", "so_rtdtl_key"]
-    return lookup(rows, return_lines, line_key, "inner").withColumns(
+    needs_no_line = ~F.col("type").isin(INVENTORY, UNMATCHED, VARIANCE) & F.col("so_rtdtl_key").isNull()
+    rows = lookup(rows, return_lines.withColumn("has_line", F.lit(True)), line_key)
+    return rows.where(F.col("has_line") | needs_no_line).withColumns(
         {
             "product_key": F.when(is_inventory, F.col("line_product")).otherwise(F.col("product_key")),
             "so_rtdtl_crmoamt": F.when(is_inventory, F.col("line_credit")).otherwise(F.col("so_rtdtl_crmoamt")),

@@ -11,7 +11,7 @@ from lotledger.plans.allocation import allocated_lines
 from lotledger.session import settings
 from lotledger.sources.extract import Extract
 from lotledger.sources.schemas import LEDGER, RETURN_LINES
-from tests.support import plan_of, record_plans
+from tests.support import STATIC_SHUFFLES, plan_of, record_plans, shuffles_of
 
 
 def steps(recorded, kind):
@@ -61,3 +61,11 @@ def test_the_lines_of_a_hot_memo_are_allocated_where_they_lie(spark, small_extra
 
 def test_top_products_are_preselected_before_the_shuffle(spark, small_extract):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(reports.top_returned_products(spark, small_extract)))
+
+
+def test_passing_lines_are_reported_with_few_shuffles_of_the_return_lines(spark, hostile_extract, monkeypatch):
+    recorded = record_plans(spark, monkeypatch)
+    with settings(spark, STATIC_SHUFFLES):
+        jobs.return_accounting_transactions_full(spark, hostile_extract)
+    assert shuffles_of("so_rtdtl_whstoretu", recorded) == 3
+    assert not any("lotledger-passing" in plan for plan in recorded)
