@@ -35,7 +35,7 @@ def transactions_period_publish(
     erp, tables = open_extract(spark, source), Target(spark, target)
     path = tables.claim(PUBLISHED_TABLE)
     with scratch.scope(spark):
-        reconciler = Reconciler.of(erp).stored()
+        reconciler = Reconciler.of(erp).stored(by_key=False)
         _publish_all(reconciler, erp[LEDGER], path)
         return tables.write(MANIFEST_TABLE, manifest(_publish_period(reconciler, erp[LEDGER], path, reload)))
 
@@ -96,7 +96,7 @@ def _write(transactions: DataFrame, path: str, overwrite_mode: str) -> DataFrame
     month = F.date_format(utc_day("accounting_transaction_datetime"), "yyyy-MM")
     rows = transactions.withColumn("period", F.coalesce(month, F.lit(UNKNOWN_PERIOD)))
     # Rebalancing gives a small folder one file and splits a large one over many tasks.
-    writer = rows.hint("rebalance", *FOLDERS).write.partitionBy(*FOLDERS)
+    writer = rows.hint("rebalance", *FOLDERS).write.options(**scratch.DENSE).partitionBy(*FOLDERS)
     writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
