@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.codes import material_id
-from lotledger.operators.joins import lookup
+from lotledger.operators.joins import lookup_listed
 from lotledger.plans.matching import STANDARD_RULES, Rules
 from lotledger.plans.scope import returns_after
 from lotledger.plans.transactions import Reconciler
@@ -59,7 +59,8 @@ def transactions_with_materials(
     materials = erp[ENTERPRISE_PRODUCTS].groupBy(F.col("en_prod_key").alias("product_key")).agg(material)
     with scratch.scope(spark):
         rows = _reconciler(erp, rules, since).transactions(erp[LEDGER], row_number_type="bigint")
-        return tables.write(MATERIALS_TABLE, lookup(rows, materials, ["product_key"]))
+        length = erp[ENTERPRISE_PRODUCTS].count()
+        return tables.write(MATERIALS_TABLE, lookup_listed(rows, materials, "product_key", length))
 
 
 def return_accounting_transactions_full(
