@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lotledger.functions.money import CENTS, total
 from lotledger.jobs.reconcile import TRANSACTIONS_TABLE
 from lotledger.operators.joins import lookup, stack
+from lotledger.operators.sieve import candidates
 from lotledger.plans.allocation import allocation_workings, net_credit
 from lotledger.plans.branches import UNMATCHED, VARIANCE, as_parts, as_whole_posting
 from lotledger.plans.credit_lines import credit_lines
@@ -52,7 +53,8 @@ def _failures(erp: Extract, run: Target, rules: Rules) -> DataFrame:
 def _transactions(erp: Extract, run: Target, rules: Rules) -> DataFrame:
     matches = run.read(MATCHES)
     last_of_failing = run.read(FAILURES).select(ENTRY_ID, F.col("max_gl_row_count").alias("gl_row_count"))
-    failing = lookup(matches, last_of_failing, [ENTRY_ID, "gl_row_count"], "left_semi")
+    match_key = [ENTRY_ID, "gl_row_count"]
+    failing = lookup(candidates(matches, last_of_failing, match_key), last_of_failing, match_key, "left_semi")
     branches = [as_whole_posting(matches.where("type IS NULL"), UNMATCHED), as_whole_posting(failing, VARIANCE)]
     if rules.include_passing:
         passing = _tested_lines(run, rules).where("NOT fails").drop(ENTRY_AMOUNT)

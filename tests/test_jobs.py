@@ -11,11 +11,12 @@ from lotledger.jobs.publish import MANIFEST_TABLE, PUBLISHED_TABLE, publish
 from lotledger.jobs.restart import ALLOCATION, FAILURES, MATCHES, STAGES, run_stages
 from lotledger.jobs.restatement import apply_changes, find_changes, restate
 from lotledger.plans.matching import Rules
+from lotledger.session import settings
 from lotledger.sources.extract import Extract
 from lotledger.sources.schemas import LEDGER, LEDGER_LINE, RETURN_LINES
 from lotledger.sources.target import Target
 from tests.extracts import Business, utc
-from tests.support import assert_matches_definition, bag, data_files
+from tests.support import STATIC_SHUFFLES, assert_matches_definition, bag, data_files, record_plans, shuffles_of
 
 MAIN_JOB = "return_accounting_transactions"
 
@@ -148,3 +149,15 @@ def test_validation_puts_every_line_whole_into_exactly_one_table(spark, hostile_
     lines = Extract.from_folder(spark, hostile_extract)[LEDGER].distinct()
     assert bag(clean) and bag(clean) + bag(quarantined.drop("broken_rules")) == bag(lines)
     assert bag(quarantined, *LEDGER_LINE).keys() == bag(findings, *LEDGER_LINE).keys()
+
+
+def test_the_last_stage_sifts_the_matches_and_shuffles_the_return_lines_sparingly(spark, tmp_path, monkeypatch):
+    books, recorded = Business(), record_plans(spark, monkeypatch)
+    for memo, booked in [(1, 100), (2, 50)]:
+        books.memo(memo, [100])
+        books.post(memo, booked)
+    with settings(spark, STATIC_SHUFFLES):
+        run_stages(spark, books.write(tmp_path / "source"), str(tmp_path))
+    assert bag(Target(spark, str(tmp_path)).read(MAIN_JOB), "subpost_number", "type") == Counter([(2, 5)])
+    assert any("BroadcastHashJoin LeftSemi" in plan and "max_gl_row_count" in plan for plan in recorded)
+    assert shuffles_of("so_rtdtl_whstoretu", recorded) == 3
